@@ -36,13 +36,9 @@ class Restarts:
     def fit(self, points: DataFrame, sizes: Iterable[int]) -> dict[int, KMeansModel]:
         """The best model of the members' z-scores for each number of clusters."""
         vectors = training_vectors(points, Z_SCORES)
-        attempts = [
-            # MLlib bounds each centre's own movement, so the allowance is divided among them.
-            KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=(SETTLED_MOVEMENT / k) ** 0.5)
-            for k in sizes
-            for seed in range(self.seed, self.seed + self.count)
-        ]
-        fits = concurrently(vectors.sparkSession, [partial(each.fit, vectors) for each in attempts])
+        seeds = range(self.seed, self.seed + self.count)
+        attempts = [partial(_fit_once, vectors, k, seed) for k in sizes for seed in seeds]
+        fits = concurrently(vectors.sparkSession, attempts)
         best = {}
         for model in sorted(fits, key=lambda fit: fit.summary.trainingCost):
             best.setdefault(model.getK(), model)
@@ -52,6 +48,16 @@ class Restarts:
 TEN_STARTS = Restarts()
 
 
+def _fit_once(vectors: DataFrame, k: int, seed: int) -> KMeansModel:
+    # MLlib bounds each centre's own movement, so the allowance is divided among the centres.
+    estimator = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=(SETTLED_MOVEMENT / k) ** 0.5)
+    model = estimator.fit(vectors)
+    if len(model.clusterCenters()) < k:
+        # An extreme account uses up a whole seeding step, which can leave too few candidates.
+        return estimator.setInitSteps(k).fit(vectors)
+    return model
+
+
 def _nearest(model: KMeansModel) -> Column:
     """A struct of the ``squared_error`` to the model's nearest centre and its ``cluster``."""
     options = [

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.errors import UnusableDataError
@@ -137,7 +137,7 @@ def odds_ratios(members: DataFrame) -> DataFrame:
     count, churners = rows.agg(F.count("*"), F.count_if(F.col("churned") == 1)).first()
     ratios = [None] * (len(_ODDS_TERMS) + 1)
     if 0 < churners < count:
-        estimator = LogisticRegression(labelCol="churned", regParam=0.0, tol=1e-14, maxIter=200)
+        estimator = GeneralizedLinearRegression(labelCol="churned", family="binomial")
         fitted = estimator.fit(training_vectors(rows, _ODDS_TERMS, "churned"))
         ratios = [_exp(weight) for weight in (fitted.intercept, *fitted.coefficients)]
     terms = zip(("intercept", *_ODDS_TERMS), ratios, strict=True)

@@ -95,11 +95,12 @@ def test_a_saved_model_scores_like_the_fitted_one(spark, sample_dir):
     assert pairwise_auc(found) >= 0.78
 
 
-class TestSavedModel:
-    @pytest.fixture(scope="class")
-    def model(self, spark, messy_dir):
-        return ChurnModel.fit(complete_members(inputs.members(spark, messy_dir)), FEW_TREES)
+@pytest.fixture(scope="module")
+def model(spark, messy_dir):
+    return ChurnModel.fit(complete_members(inputs.members(spark, messy_dir)), FEW_TREES)
 
+
+class TestSavedModel:
     def test_a_second_save_replaces_the_first(self, spark, model, tmp_path):
         members = local_table(spark, [made_up.member(n, churned=n % 2) for n in range(9)], MEMBERS)
         ChurnModel.fit(members, FEW_TREES).save(spark, str(tmp_path))
@@ -225,7 +226,7 @@ def test_odds_ratios_equal_newtons_solution(spark, any_dir):
 
     found = modelling.churn_odds_ratios(spark, any_dir).toPandas()
     assert found.term.tolist() == list(terms) and set(found.members) == {len(rows)}
-    assert found.odds_ratio.tolist() == pytest.approx(np.exp(weights), rel=1e-8)
+    assert found.odds_ratio.tolist() == pytest.approx(np.exp(weights).tolist(), rel=1e-8)
 
 
 def test_odds_ratios_survive_tables_without_a_unique_fit(spark, empty_dir, two_causes_dir):

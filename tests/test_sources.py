@@ -19,7 +19,7 @@ from tests import made_up
 from tests.support import assert_rows
 
 MIXED = schema_of(first=STRING, number=DOUBLE, day=DATE, last=STRING)
-AWKWARD = [None, *made_up.ODD_TEXTS, "\r", "a\r\nb", "\\", '\\"', "#x", "\\N", "null", "﻿x"]
+AWKWARD = [None, *made_up.ODD_TEXTS, "\r", "a\r\nb", "\\", '\\"', "#x", "\\N", "null", "\ufeffx"]
 TEXTS = st.none() | st.text(st.sampled_from('ab ,"\\\n\r\t#\'é\x00'))
 
 

@@ -94,7 +94,7 @@ def test_redoing_one_snapshot_leaves_the_others(spark, request, messy_dir, tmp_p
 def test_a_folder_of_exports_is_ingested(spark, tmp_path):
     (tmp_path / "in").mkdir()
     # A made-up export, with its last line corrupted on purpose.
-    lines = ["﻿" + made_up.HEADER, made_up.GOOD_LINE, "", made_up.GOOD_LINE + ","]
+    lines = ["\ufeff" + made_up.HEADER, made_up.GOOD_LINE, "", made_up.GOOD_LINE + ","]
     (tmp_path / "in" / "members_2025-02-03.csv").write_bytes("\r\n".join(lines).encode())
     out = tmp_path / "out"
     accepted = intake.ingest_member_csv(spark, str(tmp_path), str(out), str(tmp_path / "in"))

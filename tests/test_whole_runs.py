@@ -28,7 +28,8 @@ def test_scoring_writes_everything_that_reporting_needs(spark, messy_dir, tmp_pa
     assert_rows(scored.select(*features.columns), features.fetchall())
     assert_rows(read_scored_csv(spark, str(tmp_path / "members_scored")), scored.collect())
 
-    rescored = modelling.score_with_saved_model(spark, messy_dir, str(tmp_path / "model"))
+    model_dir, same_members = str(tmp_path / "model"), str(tmp_path / "members_scored")
+    rescored = modelling.score_with_saved_model(spark, messy_dir, model_dir, same_members)
     assert_rows(rescored, scored.select(*rescored.columns).collect())
 
     found = scored.toPandas()
