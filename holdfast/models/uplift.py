@@ -8,14 +8,13 @@ pulls thinly supported differences towards a flat effect.
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast import policy
 from holdfast.errors import UnusableDataError
 from holdfast.functions.numeric import flag
-from holdfast.models.training import assembler, training_vectors
+from holdfast.models.training import training_vectors
 from holdfast.operators.campaign_effects import win_back
 from holdfast.operators.small_tables import attach, collect_parameters
 
@@ -71,14 +70,18 @@ class UpliftModel:
         regression = estimator.fit(training_vectors(rows, list(terms), "churned"))
         return cls(campaigns, regression, _arm_sizes(targeted, "campaign", *_PROFILE))
 
+    def _churn_chance(self, is_treated: int) -> Column:
+        """The regression as plain arithmetic, which spares packing a vector for every option."""
+        terms = _terms(self.campaigns, F.lit(is_treated)).values()
+        weights = self.regression.coefficients.toArray().tolist()
+        log_odds = sum(term * weight for term, weight in zip(terms, weights, strict=True))
+        return 1 / (1 + F.exp(-(log_odds + self.regression.intercept)))
+
     def with_uplift(self, rows: DataFrame) -> DataFrame:
         """For rows with a ``campaign``, add both churn chances and the ``uplift`` between them."""
-        for name, is_treated in (("churn_if_left", 0), ("churn_if_contacted", 1)):
-            terms = _terms(self.campaigns, F.lit(is_treated))
-            vectors = assembler(list(terms)).transform(rows.withColumns(terms))
-            chance = vector_to_array("probability")[1]
-            rows = self.regression.transform(vectors).select(*rows.columns, chance.alias(name))
-        return rows.withColumn("uplift", F.col("churn_if_left") - F.col("churn_if_contacted"))
+        return rows.withColumns(
+            {"churn_if_left": self._churn_chance(0), "churn_if_contacted": self._churn_chance(1)}
+        ).withColumn("uplift", F.col("churn_if_left") - F.col("churn_if_contacted"))
 
     def recommend(self, members: DataFrame, fee: float = policy.ANNUAL_FEE) -> DataFrame:
         """Each member's uplift and its worth under each campaign.

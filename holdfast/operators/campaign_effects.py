@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast import policy
-from holdfast.functions.dates import date_of, days
+from holdfast.functions.dates import date_of, day_block, days
 from holdfast.functions.numeric import total
 from holdfast.operators.time_joins import join_days_before, sum_of_earlier_events
+from holdfast.runtime import materialize
 
 
 def targeted_renewals(
@@ -47,18 +48,24 @@ def spend_response(contacts: DataFrame, purchases: DataFrame, period_days: int =
     """Mean visits and dollars per contact in the periods before and after it.
 
     A period's total is the difference between the member's running totals at its two ends, so
-    contacts and receipts are never paired.
+    contacts and receipts are never paired. Receipts far from any contact would cancel out of these
+    differences, and are left out first.
     """
     groups = ["campaign", "is_control"]
-    sent = contacts.where(F.col("sent_at").isNotNull()).distinct()
-    probes = sent.withColumn("edge", F.explode(F.lit([-1, 0, 1]))).withColumn(
-        "moment", F.col("sent_at") + F.col("edge") * days(period_days)
+    sent_at, period = F.col("sent_at"), days(period_days)
+    sent = contacts.where(sent_at.isNotNull()).distinct()
+    blocks = F.sequence(
+        day_block(sent_at - period, period_days), day_block(sent_at + period, period_days)
     )
-    receipts = (
-        purchases.select("receipt_id", "member_no", "bought_at", "amount_cents")
-        .where(F.col("member_no").isNotNull() & F.col("bought_at").isNotNull())
+    near_contacts = sent.select("member_no", F.explode(blocks).alias("block")).distinct()
+    receipts = materialize(
+        purchases.withColumn("block", day_block("bought_at", period_days))
+        .join(near_contacts, ["member_no", "block"], "semi")
+        .select("receipt_id", "member_no", F.col("bought_at").alias("moment"), "amount_cents")
         .distinct()
-        .withColumns({"moment": F.col("bought_at"), "visits": F.lit(1)})
+    ).withColumn("visits", F.lit(1))
+    probes = sent.withColumn("edge", F.explode(F.lit([-1, 0, 1]))).withColumn(
+        "moment", sent_at + F.col("edge") * period
     )
     running = sum_of_earlier_events(probes, receipts, ["visits", "amount_cents"], [*groups, "edge"])
 

@@ -31,70 +31,73 @@ _FIELD_PATTERNS = {name: f'(?:{rule}|"(?:{rule})")' for name, rule in _FIELD_RUL
 # Any one field, where commas after an unclosed quote do not split. Possessive quantifiers keep
 # the match linear and off the stack, however long the line is.
 _ANY_FIELD = r'(?:[^,"]++|"[^"]*+"?+)*+'
+# One byte order mark before a line and one carriage return after it are not part of it.
+_BOM = r"\uFEFF"
+_RETURN = r"\r"
+_GOOD_LINE = f"{_BOM}?{','.join(_FIELD_PATTERNS.values())}{_RETURN}?"
+_HEADER_OR_BLANK = f"{_BOM}?(?:member_id,(?s:.*)|{_RETURN}?)"
 
 
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
-def _field(name: str) -> Column:
-    return F.get("fields", MEMBER_EXPORT.names.index(name))
-
+def _has_real_date() -> Column:
+    """Whether the second field, already known to look like a date, is in the calendar."""
+    field = F.split_part("line_text", F.lit(","), F.lit(2))
+    return F.btrim(field, F.lit('"')).try_cast("date").isNotNull()
 
-def _typed(name: str) -> Column:
-    return F.btrim(_field(name), F.lit('"')).try_cast(MEMBER_EXPORT[name].dataType)
 
-
-def _first_fault(text: Column) -> Column:
-    """``field_count``, the name of the leftmost bad field, or null for a good line.
-
-    No valid field holds a comma, so splitting at every comma is right up to the first bad field.
-    """
-    is_real_date = _typed("join_date").isNotNull()
-    is_valid = {name: _matches(_field(name), rule) for name, rule in _FIELD_PATTERNS.items()}
-    is_valid["join_date"] &= is_real_date
-    fault = F.coalesce(
-        F.when(~_matches(text, ",".join([_ANY_FIELD] * len(is_valid))), "field_count"),
-        *[F.when(~valid, name) for name, valid in is_valid.items()],
-    )
-    # Most lines are good, and one match settles those.
-    is_good = _matches(text, ",".join(_FIELD_PATTERNS.values())) & is_real_date
-    return F.when(~is_good, fault)
+def _field(name: str) -> Column:
+    return F.get("fields", MEMBER_EXPORT.names.index(name))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``fields``, its ``status`` and the ``reason`` for not accepting it.
+    """Add each line's ``status``: accepted, skipped (a header or a blank line) or rejected.
 
-    Headers and blank lines are skipped. No content can make this fail, and it works on streams.
+    No content can make this fail, and it works on streams.
     """
-    text = F.col("text")
+    line = F.col("line_text")
     status = (
-        F.when(F.col("reason").isNull(), "accepted")
-        .when((text == "") | text.startswith("member_id,"), "skipped")
+        F.when(_matches(line, _GOOD_LINE) & _has_real_date(), "accepted")
+        .when(_matches(line, _HEADER_OR_BLANK), "skipped")
         .otherwise("rejected")
     )
-    return (
-        lines.withColumn("text", F.regexp_replace("line_text", r"\A\uFEFF|\r\z", ""))
-        .withColumn("fields", F.split(text, ",", len(MEMBER_EXPORT) + 1))
-        .withColumn("reason", _first_fault(text))
-        .withColumn("status", status)
-        .drop("text")
-    )
+    return lines.withColumn("status", status)
 
 
 def accepted_lines(checked: DataFrame) -> DataFrame:
     """The good lines as typed member rows."""
+    bare = F.regexp_replace("line_text", f'["{_BOM}{_RETURN}]', "")
+    typed = {field.name: _field(field.name).try_cast(field.dataType) for field in MEMBER_EXPORT}
     return (
         checked.where(F.col("status") == "accepted")
-        .withColumns({name: _typed(name) for name in MEMBER_EXPORT.names})
+        .withColumn("fields", F.split(bare, ","))
+        .withColumns(typed)
         .withColumn("member_no", member_no_of("member_id"))
         .select(*ACCEPTED_LINES.names)
     )
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The bad lines, untouched, each with its reason."""
-    return checked.where(F.col("status") == "rejected").select(*REJECTED_LINES.names)
+    """The bad lines, untouched. The ``reason`` is ``field_count`` or the leftmost bad field.
+
+    No valid field holds a comma, so splitting at every comma is right up to the first bad field.
+    """
+    has_all_fields = _matches(F.col("text"), ",".join([_ANY_FIELD] * len(MEMBER_EXPORT)))
+    is_valid = {name: _matches(_field(name), rule) for name, rule in _FIELD_PATTERNS.items()}
+    is_valid["join_date"] &= _has_real_date()
+    reason = F.coalesce(
+        F.when(~has_all_fields, "field_count"),
+        *[F.when(~valid, name) for name, valid in is_valid.items()],
+    )
+    return (
+        checked.where(F.col("status") == "rejected")
+        .withColumn("text", F.regexp_replace("line_text", rf"\A{_BOM}|{_RETURN}\z", ""))
+        .withColumn("fields", F.split("text", ",", len(MEMBER_EXPORT) + 1))
+        .withColumn("reason", reason)
+        .select(*REJECTED_LINES.names)
+    )
 
 
 def line_counts(checked: DataFrame, *by: str) -> DataFrame:
