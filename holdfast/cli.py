@@ -51,7 +51,8 @@ def build_parser(jobs: dict[str, Job] = JOBS) -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        command.add_argument("--data-dir", default=".", help="folder of input tables; default: .")
+        for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
         command.add_argument(
             "--save-to", metavar="PATH", help="write the result to a new Parquet folder"

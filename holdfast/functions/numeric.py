@@ -34,6 +34,19 @@ def total(value: ColumnOrName, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(counted), F.lit(0))
 
 
+def mean_and_variance(value: ColumnOrName) -> Column:
+    """Aggregate to a struct of ``mean`` and population ``variance``.
+
+    Equal values give exactly that value and 0. Merging partial aggregates would otherwise leave
+    rounding noise, which dividing by the deviation blows up.
+    """
+    is_constant = F.min(value) == F.max(value)
+    return F.struct(
+        F.when(is_constant, F.min(value)).otherwise(F.avg(value)).alias("mean"),
+        F.when(is_constant, 0.0).otherwise(F.var_pop(value)).alias("variance"),
+    )
+
+
 def ratio_or_zero(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """Divide, giving 0 where the quotient is undefined."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

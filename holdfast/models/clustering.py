@@ -13,7 +13,7 @@ from holdfast.models.training import training_vectors
 from holdfast.operators.scaling import Z_SCORES, Scale, fit_scales, with_z_scores
 from holdfast.operators.segments import Centres, nearest_centre, squared_length, with_segment
 from holdfast.operators.small_tables import local_table
-from holdfast.runtime import cached, concurrently, materialize
+from holdfast.runtime import cached, concurrently
 from holdfast.schemas import BIGINT, DOUBLE, INPUT_TABLES, INT, MEASURES, schema_of
 
 MAX_ITERATIONS = 300
@@ -79,11 +79,12 @@ def with_kmeans_segment(
 ) -> DataFrame:
     """Cluster members that have an RFM score into one segment per name.
 
-    Adds their z-scores, ``cluster``, ``cluster_rank`` and ``segment``.
+    Adds their z-scores, ``cluster``, ``cluster_rank`` and ``segment``. The members are read several
+    times, so materialize them first if they are costly to compute.
     """
     points = with_z_scores(members)
     model = restarts.fit(points, [len(names)])[len(names)]
-    return with_segment(materialize(points.withColumn("cluster", _nearest(model).cluster)), names)
+    return with_segment(points.withColumn("cluster", _nearest(model).cluster), names)
 
 
 def cluster_count_sweep(members: DataFrame, sizes: Iterable[int], restarts: Restarts) -> DataFrame:

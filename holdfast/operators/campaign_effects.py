@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast import policy
 from holdfast.functions.dates import date_of, day_block, days
+from holdfast.functions.members import fee_revenue
 from holdfast.functions.numeric import total
 from holdfast.operators.time_joins import join_days_before, sum_of_earlier_events
 from holdfast.runtime import materialize
@@ -44,6 +45,19 @@ def win_back(targeted: DataFrame, *by: str, fee: float = policy.ANNUAL_FEE) -> D
     )
 
 
+def impacts_at_measured_rates(impacts: DataFrame, targeted: DataFrame) -> DataFrame:
+    """Each campaign's estimated revenue beside what its measured win-back rate would give."""
+    rate = F.col("win_back_rate")
+    return impacts.join(win_back(targeted, "campaign"), "campaign", "left").select(
+        "campaign",
+        "target_count",
+        F.coalesce("controls", F.lit(0)).alias("controls"),
+        rate,
+        "est_revenue_impact",
+        fee_revenue(F.col("target_count"), rate).alias("measured_revenue_impact"),
+    )
+
+
 def spend_response(contacts: DataFrame, purchases: DataFrame, period_days: int = 30) -> DataFrame:
     """Mean visits and dollars per contact in the periods before and after it.
 
@@ -57,7 +71,10 @@ def spend_response(contacts: DataFrame, purchases: DataFrame, period_days: int =
     blocks = F.sequence(
         day_block(sent_at - period, period_days), day_block(sent_at + period, period_days)
     )
-    near_contacts = sent.select("member_no", F.explode(blocks).alias("block")).distinct()
+    # Adaptive execution splits the blocks of a hot member only if neither side is an aggregate.
+    near_contacts = materialize(
+        sent.select("member_no", F.explode(blocks).alias("block")).distinct()
+    )
     receipts = materialize(
         purchases.withColumn("block", day_block("bought_at", period_days))
         .join(near_contacts, ["member_no", "block"], "semi")

@@ -1,4 +1,4 @@
-"""Watching delivered scores over time: drift, backtests and long-run quality."""
+"""Watching scores and their inputs over time: drift, backtests and long-run quality."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import month_of
 from holdfast.functions.members import is_at_risk
 from holdfast.functions.numeric import doubles, flag, is_finite, total
+from holdfast.operators import rfm
 from holdfast.operators.evaluation import SCORE_BINS, is_correct, judged, score_bin
 from holdfast.operators.order_statistics import SKETCH_ACCURACY
 from holdfast.operators.ranking import with_running_totals
@@ -17,6 +18,11 @@ from holdfast.operators.time_joins import with_last_before
 from holdfast.runtime import materialize
 
 
+def _stability_term(share: Column, base_share: Column) -> Column:
+    """One bin's part of the population stability index."""
+    return (share - base_share) * F.log(share / base_share)
+
+
 def drift(score_log: DataFrame) -> DataFrame:
     """How far each run's probabilities have moved from those of the first run.
 
@@ -57,7 +63,7 @@ def drift(score_log: DataFrame) -> DataFrame:
             F.max(widest_gap).alias("max_gap"),
         )
     )
-    terms = F.zip_with("shares", "base_shares", lambda now, then: (now - then) * F.log(now / then))
+    terms = F.zip_with("shares", "base_shares", _stability_term)
     return attach(runs, runs.where(is_base).select(F.col("shares").alias("base_shares"))).select(
         "run_date",
         "members",
@@ -67,6 +73,39 @@ def drift(score_log: DataFrame) -> DataFrame:
     )
 
 
+def input_drift(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The population stability index of each model input between two tables of scorable members.
+
+    Measures are binned at the earlier table's quintile edges, other columns by value. Each bin
+    that occurs gets half a member more on both sides, so that a new value has a finite effect.
+    """
+    bins = {"recency_days": "r", "frequency_annual": "f", "monetary_annual": "m"}
+    bins |= {name: name for name in ("has_credit_card", "visit_frequency", "member_tier")}
+    both = before.withColumn("is_after", F.lit(False)).unionByName(
+        after.withColumn("is_after", F.lit(True))
+    )
+    counts = (
+        rfm.with_rfm_scores(both, rfm.value_edges(rfm.exact_edges(before)))
+        .withColumns({name: F.col(source).cast("string") for name, source in bins.items()})
+        .unpivot("is_after", list(bins), "column_name", "bin")
+        .groupBy("column_name", "bin")
+        .agg(F.count_if(~F.col("is_after")).alias("before"), F.count_if("is_after").alias("after"))
+    )
+    column = Window.partitionBy("column_name")
+    then, now = (
+        (F.col(side) + 0.5) / F.sum(F.col(side) + 0.5).over(column) for side in ("before", "after")
+    )
+    return (
+        counts.withColumn("term", _stability_term(now, then))
+        .groupBy("column_name")
+        .agg(
+            F.sum("before").alias("members_before"),
+            F.sum("after").alias("members_after"),
+            F.sum("term").alias("stability_index"),
+        )
+    )
+
+
 def backtest(renewals: DataFrame, score_log: DataFrame) -> DataFrame:
     """Per month due, how the last usable score from before each renewal foretold its outcome."""
     usable = run_scores(score_log.where(is_finite("churn_probability")))

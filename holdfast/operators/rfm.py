@@ -1,7 +1,7 @@
 """Recency, frequency and monetary (RFM) scores from 1 to 5, where 5 is best.
 
 A quintile score depends only on which side of four edges a member lies. So the edges are looked
-up once and scoring is a plain projection: members are never sorted, ranked or shuffled. All
+up once, and scoring is a plain projection that neither sorts nor shuffles the members. All
 functions expect members whose three measures are filled and finite.
 """
 
@@ -18,6 +18,7 @@ from holdfast.operators.order_statistics import (
     at_or_below,
     values_at_ranks,
 )
+from holdfast.operators.ranking import with_rank
 from holdfast.schemas import MEASURES
 
 _QUINTILES = [Fraction(fifths, 5) for fifths in range(1, 5)]
@@ -105,6 +106,13 @@ def with_rfm_scores(members: DataFrame, edges: Edges | None = None) -> DataFrame
     return members.withColumns(scores).withColumn("rfm_score", F.col("r") + F.col("f") + F.col("m"))
 
 
+def measure_ranks(members: DataFrame) -> DataFrame:
+    """Each member's exact place, from the lowest, in frequency and in spend; ties by number."""
+    amounts = members.unpivot("member_no", list(_SPLIT_TIES), "measure", "amount")
+    ranked = with_rank(amounts, ["amount", "member_no"], by=["measure"])
+    return ranked.withColumnRenamed("n", "members")
+
+
 def cell_churn(scored: DataFrame) -> DataFrame:
     """Size, churn and spend of each occupied cell of the 5 x 5 x 5 grid."""
     return scored.groupBy("r", "f", "m").agg(

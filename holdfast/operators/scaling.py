@@ -1,5 +1,6 @@
 """Standard scores, and the rule-based churn score that builds on them."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast import policy
-from holdfast.functions.numeric import clip, finite_or_null, flag
+from holdfast.functions.numeric import clip, finite_or_null, flag, mean_and_variance
 from holdfast.schemas import MEASURES
 
 Z_SCORES = ("recency_z", "frequency_z", "monetary_z")
@@ -31,10 +32,10 @@ class Scale(NamedTuple):
 def fit_scales(rows: DataFrame, measures: Sequence[str] = MEASURES) -> dict[str, Scale]:
     """The scale of each measure over its finite values, from one scan."""
     values = [finite_or_null(F.col(name).cast("double")) for name in measures]
-    moments = rows.agg(*[F.struct(F.avg(value), F.stddev_pop(value)) for value in values]).first()
+    moments = rows.agg(*map(mean_and_variance, values)).first()
     return {
-        name: Scale(mean or 0.0, deviation or 0.0)
-        for name, (mean, deviation) in zip(measures, moments, strict=True)
+        name: Scale(mean or 0.0, math.sqrt(variance or 0.0))
+        for name, (mean, variance) in zip(measures, moments, strict=True)
     }
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast import policy
 from holdfast.errors import UnusableDataError
-from holdfast.functions.numeric import ratio_or_zero
+from holdfast.functions.numeric import mean_and_variance, ratio_or_zero
 from holdfast.operators.scaling import Z_SCORES, Scale, with_z_scores
 from holdfast.operators.small_tables import attach, collect_parameters, numbered_report
 from holdfast.runtime import materialize
@@ -89,9 +89,7 @@ def silhouettes(members: DataFrame) -> DataFrame:
     """
     points = with_z_scores(materialize(members.select("segment", *MEASURES)))
     shapes = points.groupBy("segment").agg(
-        F.count("*").alias("size"),
-        sum(F.var_pop(z) for z in Z_SCORES).alias("variance"),
-        *[F.when(F.min(z) == F.max(z), F.min(z)).otherwise(F.avg(z)).alias(z) for z in Z_SCORES],
+        F.count("*").alias("size"), *[mean_and_variance(z).alias(z) for z in Z_SCORES]
     )
     points = points.withColumns(dict.fromkeys(["own", "other"], F.lit(None).cast("double")))
     for scan, some in enumerate(batched(shapes.toLocalIterator(), _SEGMENTS_PER_SCAN)):
@@ -110,7 +108,8 @@ def _compared_with(points: DataFrame, shapes: Sequence[Row]) -> DataFrame:
     """Update each point's mean distance to its ``own`` segment and to the nearest ``other``."""
     own, other = [F.col("own")], [F.col("other")]
     for shape in shapes:
-        distance = squared_length([F.col(z) - shape[z] for z in Z_SCORES]) + shape.variance
+        to_mean = squared_length([F.col(z) - shape[z].mean for z in Z_SCORES])
+        distance = to_mean + sum(shape[z].variance for z in Z_SCORES)
         other.append(F.when(F.col("segment") != shape.segment, distance))
         if shape.size > 1:
             without_itself = distance * (shape.size / (shape.size - 1))

@@ -2,6 +2,7 @@
 
 import operator
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -86,3 +87,31 @@ def member_faults(members: DataFrame) -> DataFrame:
 def fault_counts(faults: DataFrame) -> DataFrame:
     """How many members have each problem in each column."""
     return faults.groupBy("column_name", "problem").agg(F.count("*").alias("members"))
+
+
+def disagreements(
+    members: DataFrame, accounts: DataFrame, labels: DataFrame, as_of: date
+) -> DataFrame:
+    """One row per ``finding`` on which a member table and the offices' own records differ.
+
+    ``labels`` is churn as the bills show it. A value that either side lacks is no disagreement.
+    """
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("member_no", F.struct(*rows.columns).alias(name))
+
+    member, account, billed = F.col("member"), F.col("account"), F.col("billed")
+    findings = {
+        "no_account": member.isNotNull() & account.isNull(),
+        "left_out": member.isNull() & (account.join_date < as_of) & billed.isNotNull(),
+        "join_date_differs": member.join_date != account.join_date,
+        "card_differs": member.has_credit_card != account.has_credit_card,
+        "label_differs": member.churned != billed.churned,
+    }
+    found = F.array_compact(F.array([F.when(holds, name) for name, holds in findings.items()]))
+    return (
+        side(members.select("member_no", "join_date", "has_credit_card", "churned"), "member")
+        .join(side(accounts, "account"), "member_no", "full")
+        .join(side(labels, "billed"), "member_no", "left")
+        .select("member_no", F.explode(found).alias("finding"))
+    )

@@ -105,6 +105,12 @@ def campaign_win_back(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_effects.win_back(_targeted(spark, data_dir), "campaign")
 
 
+def measured_campaign_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redo the dashboard's revenue estimates with measured instead of assumed win-back rates."""
+    impacts = audiences.campaign_impacts(inputs.candidates(spark, data_dir))
+    return campaign_effects.impacts_at_measured_rates(impacts, _targeted(spark, data_dir))
+
+
 def campaign_spend_response(spark: SparkSession, data_dir: str, period_days: int = 30) -> DataFrame:
     """Compare visits and spend before and after a contact, for contacted members and controls."""
     return campaign_effects.spend_response(

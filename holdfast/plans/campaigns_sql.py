@@ -19,9 +19,9 @@ SELECT * FROM {_CAMPAIGNS} LEFT JOIN ({CANDIDATES}) ON [in_card, in_engagement,
 """
 
 CAMPAIGN_IMPACTS = f"""
-SELECT priority, {count_of("churn_probability > 0.5")} AS target_count,
+SELECT campaign, priority, {count_of("churn_probability > 0.5")} AS target_count,
        {rounded("target_count * rate * 65")} AS est_revenue_impact
-FROM ({_ELIGIBLE}) GROUP BY priority, rate
+FROM ({_ELIGIBLE}) GROUP BY campaign, priority, rate
 """
 
 AT_RISK_HIGH_VALUE = f"""
@@ -103,6 +103,12 @@ SELECT campaign, {count_of("is_treated")} AS treated, {count_of("NOT is_treated"
 FROM targeted GROUP BY campaign
 """
 
+MEASURED_CAMPAIGN_IMPACT = f"""
+SELECT campaign, target_count, coalesce(controls, 0) AS controls, win_back_rate, est_revenue_impact,
+       {rounded("target_count * win_back_rate * 65")} AS measured_revenue_impact
+FROM ({CAMPAIGN_IMPACTS}) LEFT JOIN ({CAMPAIGN_WIN_BACK}) USING (campaign)
+"""
+
 CAMPAIGN_SPEND_RESPONSE = f"""
 SELECT campaign, is_control, count(DISTINCT contact_id) AS contacts,
        {count_of("bought_at < sent_at")} / contacts AS visits_before,

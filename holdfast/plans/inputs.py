@@ -9,18 +9,22 @@ from holdfast.operators.profiles import member_table
 from holdfast.operators.renewals import renewal_outcomes
 from holdfast.operators.scores import with_current_score
 from holdfast.operators.validation import measured_members
+from holdfast.runtime import materialize
 from holdfast.sources.csv_tables import read_members_csv
 from holdfast.sources.tables import read_table
 
 # The membership year that jobs report on unless told otherwise: its first day and the day after.
 YEAR_START = date(2025, 1, 1)
 NEXT_YEAR_START = date(2026, 1, 1)
+# The member snapshot is measured before this date and labelled by the year from it.
+SNAPSHOT_DATE = date(2024, 1, 1)
 
 
 def members(spark: SparkSession, data_dir: str, members_csv: str | None = None) -> DataFrame:
     """The member snapshot, or the member table at ``members_csv`` in its place."""
     if members_csv:
-        return read_members_csv(spark, members_csv)
+        # Jobs scan their members several times, and text is worth parsing only once.
+        return materialize(read_members_csv(spark, members_csv))
     return read_table(spark, data_dir, "members_raw")
 
 

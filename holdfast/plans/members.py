@@ -76,6 +76,22 @@ def validate_members(
     return faults
 
 
+def reconcile_snapshot(
+    spark: SparkSession, data_dir: str, as_of: date = inputs.SNAPSHOT_DATE
+) -> DataFrame:
+    """List where the member snapshot contradicts the accounts and bills, before training on it.
+
+    Finds members without an account, billed members whom the snapshot left out, and differing
+    join dates, card flags and churn labels.
+    """
+    return validation.disagreements(
+        inputs.members(spark, data_dir),
+        read_table(spark, data_dir, "member_accounts"),
+        profiles.churn_labels(read_table(spark, data_dir, "renewal_bills"), as_of),
+        as_of,
+    )
+
+
 def member_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Show the members with the lowest numbers, as a first look at a loaded table."""
     first = inputs.members(spark, data_dir).orderBy("member_no").limit(count)

@@ -59,6 +59,25 @@ UNPIVOT (
 ) ON COLUMNS(* EXCLUDE member_no) INTO NAME column_name VALUE problem
 """
 
+RECONCILE_SNAPSHOT = """
+WITH billed AS (
+    SELECT member_no, (count(paid_date) = 0)::INT AS churned
+    FROM renewal_bills WHERE year(due_date) = 2024 GROUP BY ALL
+)
+SELECT member_no, 'no_account' AS finding
+FROM members_raw ANTI JOIN member_accounts USING (member_no)
+UNION ALL SELECT member_no, 'left_out'
+FROM member_accounts JOIN billed USING (member_no) ANTI JOIN members_raw USING (member_no)
+WHERE year(join_date) < 2024
+UNION ALL SELECT member_no, 'join_date_differs'
+FROM members_raw m JOIN member_accounts a USING (member_no) WHERE m.join_date <> a.join_date
+UNION ALL SELECT member_no, 'card_differs'
+FROM members_raw m JOIN member_accounts a USING (member_no)
+WHERE m.has_credit_card <> a.has_credit_card
+UNION ALL SELECT member_no, 'label_differs'
+FROM members_raw m JOIN billed b USING (member_no) WHERE m.churned <> b.churned
+"""
+
 MEMBER_PREVIEW = """
 SELECT row_number() OVER (ORDER BY member_no)::INT AS row_no, *
 FROM members_raw ORDER BY member_no LIMIT 5

@@ -20,7 +20,7 @@ from holdfast.models.churn import (
     with_prediction,
 )
 from holdfast.models.tuning import cross_validate_depths
-from holdfast.operators import evaluation, splits, thresholds
+from holdfast.operators import evaluation, monitoring, splits, thresholds
 from holdfast.operators.features import FEATURES, FeatureEncoder
 from holdfast.operators.validation import SCORING_COLUMNS, complete_members
 from holdfast.plans import inputs
@@ -140,6 +140,18 @@ def next_year_validation(
     return scored
 
 
+def feature_drift(spark: SparkSession, data_dir: str, as_of: date = inputs.YEAR_START) -> DataFrame:
+    """Show which model inputs have shifted between the training snapshot and today's members.
+
+    Unlike ``next_year_validation`` this needs no outcomes, so it warns a year sooner. A stability
+    index above 0.25 is commonly taken as a reason to retrain.
+    """
+    return monitoring.input_drift(
+        complete_members(inputs.members(spark, data_dir), SCORING_COLUMNS),
+        complete_members(inputs.built_members(spark, data_dir, as_of), SCORING_COLUMNS),
+    )
+
+
 def churn_feature_importance(
     spark: SparkSession, data_dir: str, boosting: Boosting = LIGHT_BOOSTING
 ) -> DataFrame:

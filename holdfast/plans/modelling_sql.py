@@ -1,6 +1,7 @@
 """The results of ``modelling`` in DuckDB SQL, where no fitted model is involved."""
 
 from holdfast.plans.inputs_sql import FINITE_MEMBERS, with_rfm
+from holdfast.plans.members_sql import BUILD_MEMBERS
 
 _COMPLETE = f"SELECT * FROM ({FINITE_MEMBERS}) WHERE COLUMNS(* EXCLUDE join_date) IS NOT NULL"
 
@@ -12,3 +13,31 @@ SELECT member_no, has_credit_card,
        (member_tier = 'Gold')::INT AS is_high_value, churned
 FROM ({with_rfm(_COMPLETE)})
 """
+
+FEATURE_DRIFT = f"""
+WITH members AS (
+    SELECT * FROM (SELECT *, 0 AS is_after FROM ({FINITE_MEMBERS})
+                   UNION ALL SELECT *, 1 FROM ({BUILD_MEMBERS}))
+    WHERE COLUMNS(* EXCLUDE (join_date, churned)) IS NOT NULL
+), placed AS (
+    SELECT *, sum(1 - is_after) OVER (PARTITION BY column_name) AS n,
+           sum(1 - is_after) OVER (PARTITION BY column_name ORDER BY amount)
+           - sum(1 - is_after) OVER (PARTITION BY column_name, amount) AS smaller
+    FROM members
+    UNPIVOT (amount FOR column_name IN (recency_days, frequency_annual, monetary_annual))
+), binned(column_name, bin, is_after) AS (
+    SELECT column_name, least(5, greatest(1, ceil(5 * smaller / (n - 1))))::VARCHAR, is_after
+    FROM placed
+    UNION ALL SELECT 'has_credit_card', has_credit_card::VARCHAR, is_after FROM members
+    UNION ALL SELECT 'visit_frequency', visit_frequency, is_after FROM members
+    UNION ALL SELECT 'member_tier', member_tier, is_after FROM members
+), shares AS (
+    SELECT *, (before + 0.5e0) / sum(before + 0.5e0) OVER (PARTITION BY column_name) AS old_share,
+           (after + 0.5e0) / sum(after + 0.5e0) OVER (PARTITION BY column_name) AS new_share
+    FROM (SELECT column_name, bin, sum(1 - is_after) AS before, sum(is_after) AS after
+          FROM binned GROUP BY ALL)
+)
+SELECT column_name, sum(before)::BIGINT AS members_before, sum(after)::BIGINT AS members_after,
+       sum((new_share - old_share) * ln(new_share / old_share)) AS stability_index
+FROM shares GROUP BY ALL
+"""

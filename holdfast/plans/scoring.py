@@ -29,7 +29,6 @@ def write_scores(
 ) -> DataFrame:
     """Segment and score a member table, write all that ``score_members`` lists, and return it."""
     spark = members.sparkSession
-    members = materialize(members)
     write_csv(incomplete_members(members), files.join(folder, "set_aside"))
 
     training = TrainingSet.of(members)

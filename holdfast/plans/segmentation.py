@@ -29,6 +29,11 @@ def approx_rfm_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.with_rfm_scores(members, rfm.approximate_edges(members)).select(*_RFM_COLUMNS)
 
 
+def rank_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all members by frequency and by spend, to trace a quintile score or cut a finer one."""
+    return rfm.measure_ranks(inputs.measured(spark, data_dir))
+
+
 def rfm_cell_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show size, churn and spend for each combination of the three RFM scores."""
     return rfm.cell_churn(rfm.with_rfm_scores(inputs.measured(spark, data_dir)))

@@ -38,6 +38,13 @@ FROM members m
 
 RFM_SCORE = f"SELECT member_no, r, f, m, rfm_score FROM ({with_rfm(MEASURED_MEMBERS)})"
 
+RANK_FIRST = f"""
+SELECT member_no, measure, amount,
+       row_number() OVER (PARTITION BY measure ORDER BY amount, member_no) AS rank,
+       count(*) OVER (PARTITION BY measure) AS members
+FROM ({MEASURED_MEMBERS}) UNPIVOT (amount FOR measure IN (frequency_annual, monetary_annual))
+"""
+
 RFM_CELL_CHURN = f"""
 SELECT r, f, m, count(*) AS members, avg(churned) AS churn_rate,
        avg(monetary_annual) AS avg_monetary,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from holdfast.errors import HoldfastError
 from holdfast.operators.ranking import latest_per_key
 from holdfast.runtime import cached
 from holdfast.sources import files
@@ -21,7 +22,7 @@ from holdfast.sources.batch_table import BatchTable
 Merge = Callable[[DataFrame], DataFrame]
 
 # State without a watermark outgrows the heap, so it lives in RocksDB unless the session differs.
-_STATE_SETTINGS = {
+_STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -39,9 +40,11 @@ class StreamJob(ABC):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, **settings: object) -> None:
+        """``settings`` are those that shape the stored state; a folder never changes them."""
         self._spark = spark
         self._folder = folder
+        self._settings = {name: str(value) for name, value in settings.items()}
 
     @abstractmethod
     def changes(self, *streams: DataFrame) -> DataFrame:
@@ -57,6 +60,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Runs at an interval such as ``"5 minutes"``, or until caught up."""
+        self._pin_settings()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.changes(*streams)
@@ -65,7 +69,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", files.join(self._folder, "checkpoint"))
             .trigger(**trigger)
         )
-        with _default_settings(self._spark, _STATE_SETTINGS):
+        with _session_defaults(self._spark, _STATE_OPTIONS):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
@@ -76,6 +80,14 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: StructType, merge: Merge | None = None) -> BatchTable:
         return BatchTable(self._spark, files.join(self._folder, name), schema, merge)
 
+    def _pin_settings(self) -> None:
+        path = files.join(self._folder, "settings.json")
+        pinned = files.read_json(self._spark, path)
+        if pinned is None:
+            files.write_json(self._spark, path, self._settings)
+        elif pinned != self._settings:
+            raise HoldfastError(f"{self._folder} was started with {pinned}; use a new folder")
+
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # State is committed by evaluating the batch, so do that even if every table skips it.
@@ -84,11 +96,11 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _session_defaults(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
     """Fill in unset options during a block. A query keeps the options it was started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    unset = [name for name in options if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, settings[name])
+        spark.conf.set(name, options[name])
     try:
         yield
     finally:

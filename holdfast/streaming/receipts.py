@@ -17,10 +17,13 @@ UNKNOWN_TIER = "Unknown"
 
 
 class MemberProfiles(StreamJob):
-    """Each member's recency, frequency, spend and visit band over the year before ``as_of``."""
+    """Each member's recency, frequency, spend and visit band over the year before ``as_of``.
+
+    A batch upserts only the members with new receipts: it inserts them or adds to their totals.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: date) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, as_of=as_of)
         self._as_of = as_of
         self._totals = self._table(
             "member_totals",
@@ -93,7 +96,7 @@ class LapseAlerts(StreamJob):
     _MEMBERS = schema_of(member_no=BIGINT, lapses=ArrayType(_LAPSE), batch_id=BIGINT)
 
     def __init__(self, spark: SparkSession, folder: str, as_of: date, lapse_days: int = 90) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, as_of=as_of, lapse_days=lapse_days)
         self._as_of = as_of
         self._lapse_days = lapse_days
         self._lapses = self._table("lapses", self._MEMBERS, newest_by("member_no"))
@@ -129,7 +132,6 @@ class CampaignConversions(StreamJob):
 
     The streams are joined on member, block of days and a salt. Receipts take one salt and the far
     fewer contacts take all, so the busiest account is spread over many tasks and state keys.
-    ``window_days`` and ``salts`` shape the state and cannot change for an existing folder.
     """
 
     output_mode = "append"
@@ -147,7 +149,7 @@ class CampaignConversions(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, window_days: int = 14, salts: int = 8
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, window_days=window_days, salts=salts)
         self._window_days = window_days
         self._salts = salts
         self._pairs = self._table("conversions", self._PAIRS)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from holdfast import policy
-from holdfast.operators import segments
+from holdfast.operators import scaling, segments
 from holdfast.plans import segmentation
 from holdfast.plans.inputs_sql import MEASURED_MEMBERS
 from holdfast.plans.segmentation_sql import RFM_SCORE, STANDARDIZE_MEASURES
@@ -21,10 +21,20 @@ def squared_distances(points, others):
     return ((points[:, None, :] - others[None, :, :]) ** 2).sum(axis=2)
 
 
+@pytest.mark.parametrize("spend", [0.1, 950.27, 1234567.89])
+def test_a_constant_measure_scales_to_zero_across_partitions(spark, spend):
+    members = spark.range(1_003, numPartitions=37).selectExpr(
+        "int(id) AS recency_days", "7 AS frequency_annual", f"{spend}D AS monetary_annual"
+    )
+    found = scaling.with_z_scores(members).toPandas()
+    assert set(found.frequency_z) == set(found.monetary_z) == {0}
+    assert found.recency_z.std(ddof=0) == pytest.approx(1)
+
+
 def test_kmeans_segments(spark, any_dir):
     result = segmentation.kmeans_segment(spark, any_dir)
-    assert_rows(result.select("member_no", "rfm_score"), in_duckdb(
-        f"SELECT member_no, rfm_score FROM ({RFM_SCORE})", any_dir).fetchall())
+    scores = in_duckdb(f"SELECT member_no, rfm_score FROM ({RFM_SCORE})", any_dir)
+    assert_rows(result.select(*scores.columns), scores.fetchall())
     found = result.toPandas().set_index("member_no").sort_index()
     points = z_scores(any_dir)
     means = points.groupby(found.cluster).mean()

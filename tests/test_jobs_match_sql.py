@@ -1,12 +1,13 @@
 """Every job with an exactly stated result agrees with its plain SQL formulation."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from holdfast.catalog import JOBS
-from tests.support import LIKE_A_CLUSTER, assert_matches_sql, settings
+from tests.support import LIKE_A_CLUSTER, assert_matches_sql, physical_plan, settings
 
 
 def _stated_in_sql() -> list:
@@ -27,7 +28,9 @@ def test_on_sample_tables(spark, sample_dir, job, sql):
 
 def test_on_messy_tables_in_many_partitions(spark, messy_dir, job, sql):
     with settings(spark, LIKE_A_CLUSTER):
-        assert_matches_sql(job(spark, messy_dir), sql, messy_dir)
+        result = job(spark, messy_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+        assert_matches_sql(result, sql, messy_dir)
 
 
 def test_on_empty_tables(spark, empty_dir, job, sql):

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from holdfast.errors import HoldfastError
 from holdfast.models.churn import Boosting, ChurnModel
 from holdfast.plans import intake_sql, streams, streams_sql
 from holdfast.plans.modelling_sql import FEATURE_MATRIX
@@ -108,6 +109,13 @@ def test_a_running_job_picks_up_new_files(spark, inbox):
     assert_matches_sql(job.result(), streams_sql.STREAM_MEMBER_PROFILE, inbox.path)
 
 
+def test_a_folder_cannot_be_resumed_for_another_year(spark, inbox):
+    inbox.deliver_third("purchases", 0)
+    streams.stream_member_profile(spark, inbox.path, inbox.output, date(2026, 1, 1))
+    with pytest.raises(HoldfastError, match="use a new folder"):
+        streams.stream_member_profile(spark, inbox.path, inbox.output, date(2025, 1, 1))
+
+
 def test_late_receipts_split_and_withdraw_a_lapse(spark, inbox):
     def lapses_after(*months):
         moments = [datetime(2025, month, 1) for month in months]
