@@ -41,7 +41,8 @@ FROM ({AT_RISK_HIGH_VALUE})
 """
 
 AUDIENCE_OVERLAP = f"""
-SELECT *, members * (in_card * 0.3e0 + in_engagement * 0.2e0 + in_vip * 0.4e0) * 65 AS summed_impact,
+SELECT *, members * (in_card * 0.3e0 + in_engagement * 0.2e0 + in_vip * 0.4e0) * 65
+           AS summed_impact,
        members * greatest(in_card * 0.3e0, in_engagement * 0.2e0, in_vip * 0.4e0) * 65
            AS single_impact
 FROM (
@@ -70,13 +71,14 @@ GROUP BY member_no, churn_probability
 """
 
 STORE_OUTREACH_LIST = f"""
-SELECT store_no,
-       row_number() OVER (PARTITION BY store_no
-                          ORDER BY churn_probability * monetary_annual DESC, member_no)::INT AS place,
-       store_name, member_no, member_id, churn_probability * monetary_annual AS spend_at_risk
+SELECT store_no, (row_number() OVER by_stake)::INT AS place, store_name, member_no, member_id,
+       churn_probability * monetary_annual AS spend_at_risk
 FROM ({SCORED_MEMBERS}) JOIN member_accounts USING (member_no)
 JOIN stores ON store_no = home_store_no
-WHERE churn_probability > 0.5 AND monetary_annual > 0 QUALIFY place <= 10
+WHERE churn_probability > 0.5 AND monetary_annual > 0
+WINDOW by_stake AS (PARTITION BY store_no
+                    ORDER BY churn_probability * monetary_annual DESC, member_no)
+QUALIFY place <= 10
 """
 
 REVENUE_AT_RISK_BY_STORE = f"""

@@ -51,7 +51,8 @@ FROM stacked WHERE stored IS NOT NULL GROUP BY block, driver, stored, category
 
 DASH_RECOMMENDATIONS = f"""
 SELECT priority AS row_no, priority,
-       ['Credit Card Promotion', 'Engagement Campaign', 'VIP Retention Program'][priority] AS action,
+       ['Credit Card Promotion', 'Engagement Campaign',
+        'VIP Retention Program'][priority] AS action,
        ['At-Risk Non-Card Holders (Gold/Silver)', 'At-Risk Low-Frequency Visitors',
         'At-Risk Top 15% by Spend'][priority] AS target_segment,
        target_count, {[campaign.rationale for campaign in CAMPAIGNS]}[priority] AS rationale,

@@ -32,7 +32,8 @@ FROM compared
 
 CHURN_DRIVER_COMBINATIONS = f"""
 SELECT (1 - grouping(has_credit_card))::INT AS by_card,
-       (1 - grouping(visit_frequency))::INT AS by_visit, (1 - grouping(member_tier))::INT AS by_tier,
+       (1 - grouping(visit_frequency))::INT AS by_visit,
+       (1 - grouping(member_tier))::INT AS by_tier,
        has_credit_card, visit_frequency, member_tier, count(*) AS members,
        count(churned) AS labelled, avg(churned) AS churn_rate, avg(monetary_annual) AS avg_monetary
 FROM ({FINITE_MEMBERS})

@@ -26,7 +26,8 @@ WITH members AS (
     FROM members
     UNPIVOT (amount FOR column_name IN (recency_days, frequency_annual, monetary_annual))
 ), binned(column_name, bin, is_after) AS (
-    SELECT column_name, least(5, greatest(1, ceil(5 * smaller / (n - 1))))::VARCHAR, is_after
+    SELECT column_name, least(5, greatest(1, ceil(5 * smaller / greatest(n - 1, 1))))::VARCHAR,
+           is_after
     FROM placed
     UNION ALL SELECT 'has_credit_card', has_credit_card::VARCHAR, is_after FROM members
     UNION ALL SELECT 'visit_frequency', visit_frequency, is_after FROM members

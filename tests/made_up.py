@@ -156,7 +156,8 @@ def _score(dice: _Dice, score_id: int) -> tuple:
 
 
 def _bill(dice: _Dice, bill_id: int) -> tuple:
-    due = dice.choice([dice.day(2024, 2), dice.choice([*_RUNS, date(2025, 1, 1), date(2026, 1, 1)])])
+    any_day = dice.day(2024, 2)
+    due = dice.choice([any_day, dice.choice([*_RUNS, date(2025, 1, 1), date(2026, 1, 1)])])
     return bill_id, dice.member_no(), due, dice.choice([None, due])
 
 

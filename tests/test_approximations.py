@@ -34,7 +34,9 @@ def test_approximate_rfm_scores(spark, any_dir):
 
 def test_approximate_rfm_scores_once_the_sketch_compresses(spark):
     members = spark.range(200_000).selectExpr(
-        "int(id % 365) AS recency_days", "int(id % 3) AS frequency_annual", "randn(1) monetary_annual"
+        "int(id % 365) AS recency_days",
+        "int(id % 3) AS frequency_annual",
+        "randn(1) AS monetary_annual",
     )
     scored = rfm.with_rfm_scores(members, rfm.approximate_edges(members))
     assert_levels_are_near_quintiles(scored.toPandas())
@@ -60,7 +62,7 @@ def test_store_shoppers(spark, any_dir):
     SELECT m.store_no, m.month, count(DISTINCT member_no) FILTER (v.month = m.month),
            count(DISTINCT member_no)
     FROM (SELECT DISTINCT store_no, month FROM visits) m
-    JOIN visits v ON v.store_no = m.store_no AND datediff('month', v.month, m.month) BETWEEN 0 AND 11
+    JOIN visits v USING (store_no) WHERE datediff('month', v.month, m.month) BETWEEN 0 AND 11
     GROUP BY ALL ORDER BY ALL
     """
     expected = in_duckdb(exact, any_dir).fetchall()
@@ -80,7 +82,8 @@ def test_store_shoppers_once_the_sketches_are_dense(spark):
 
 
 def test_auc_per_model_version(spark, any_dir):
-    judged = """SELECT DISTINCT score_log.*, churned FROM score_log JOIN members_raw USING (member_no)
+    judged = """SELECT DISTINCT score_log.*, churned
+                FROM score_log JOIN members_raw USING (member_no)
                 WHERE isfinite(churn_probability) AND churned IS NOT NULL"""
     versions = dict(list(in_duckdb(judged, any_dir).df().groupby("model_version")))
     found = approx_auc(spark, any_dir).collect()
@@ -95,12 +98,15 @@ def test_sketched_auc_on_distributions_that_defeat_fixed_bins(spark):
     scored = spark.range(120_000).selectExpr("int(id % 7 = 0) AS churned", "rand(1) AS noise")
     scored = scored.selectExpr(
         "churned",
-        """stack(4, 'narrow', 0.5 + (noise + churned / 3) * 1e-9, 'tied', round(noise + churned / 4),
-                 'constant', 0.5D, 'one class', if(churned = 1, noise, NULL)
+        """stack(4, 'narrow', 0.5 + (noise + churned / 3) * 1e-9,
+                 'tied', round(noise + churned / 4), 'constant', 0.5D,
+                 'one class', if(churned = 1, noise, NULL)
            ) AS (shape, churn_probability)""",
     )
-    exact = {row.shape: row.roc_auc for row in evaluation.score_quality(scored, ["shape"]).collect()}
-    found = {row.shape: row.roc_auc for row in monitoring.sketched_auc(scored, ["shape"]).collect()}
+    exact, found = (
+        dict(measure(scored, ["shape"]).select("shape", "roc_auc").collect())
+        for measure in (evaluation.score_quality, monitoring.sketched_auc)
+    )
     assert found.pop("one class") is exact.pop("one class") is None
     assert found == pytest.approx(exact, abs=0.002)
 
@@ -116,7 +122,7 @@ def test_lift_intervals_agree_with_resampling_the_members_themselves(spark, samp
     assert found == insights.lift_intervals(spark, sample_dir).collect()
     for comparison, lift, low, high in found:
         group, base = sides[comparison]
-        rates = [(side & kept)[draws].sum(axis=1) / side[draws].sum(axis=1) for side in (group, base)]
+        rates = [kept[draws].mean(axis=1, where=side[draws]) for side in (group, base)]
         ends = np.percentile(rates[0] / rates[1] - 1, [2.5, 97.5])
         assert math.isclose(lift, kept[group].mean() / kept[base].mean() - 1)
         assert [low, high] == pytest.approx(ends, abs=0.05 * (ends[1] - ends[0]))

@@ -83,7 +83,8 @@ def test_training_on_nothing_fails_clearly(spark, empty_dir):
 
 
 def test_the_forest_recalls_both_classes(spark, sample_dir):
-    holdout = checked_holdout(modelling.forest_churn_model(spark, sample_dir).toPandas(), sample_dir)
+    found = modelling.forest_churn_model(spark, sample_dir).toPandas()
+    holdout = checked_holdout(found, sample_dir)
     assert pairwise_auc(holdout) >= 0.73
     assert (holdout.churn_predicted == holdout.churned).groupby(holdout.churned).mean().min() >= 0.5
 
@@ -167,7 +168,7 @@ def test_feature_importance(spark, sample_dir):
 
 @pytest.fixture(scope="module")
 def two_causes_dir(tmp_path_factory):
-    """Members who churn exactly if they lack the card (every fifth) or stay away (every seventh)."""
+    """Members churn exactly if they lack the card (every fifth) or stay away (every seventh)."""
     rows = [
         made_up.member(
             number,

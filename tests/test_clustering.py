@@ -85,13 +85,15 @@ def test_refined_centres_follow_lloyds_algorithm(spark, any_dir):
     while movement > 1e-4:
         nearest = squared_distances(points, centres).argmin(axis=1)
         groups = [points[nearest == place] for place in range(len(centres))]
-        moved = [group.mean(axis=0) if len(group) else old for group, old in zip(groups, centres)]
-        iterations, movement, centres = iterations + 1, ((moved - centres) ** 2).sum(), np.array(moved)
-
-    expected = [
-        (number, *(centre * deviation + mean), len(group), ((group - centre) ** 2).sum(), iterations)
-        for number, centre, group in zip(given.centre_no, centres, groups, strict=True)
-    ]
+        before = centres.copy()
+        for place in set(nearest):
+            centres[place] = groups[place].mean(axis=0)
+        iterations, movement = iterations + 1, ((centres - before) ** 2).sum()
+
+    expected = []
+    for number, centre, group in zip(given.centre_no, centres, groups, strict=True):
+        error = ((group - centre) ** 2).sum()
+        expected.append((number, *(centre * deviation + mean), len(group), error, iterations))
     assert_rows(segmentation.refine_centres(spark, any_dir), expected)
 
 

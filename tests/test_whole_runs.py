@@ -33,7 +33,8 @@ def test_scoring_writes_everything_that_reporting_needs(spark, messy_dir, tmp_pa
     assert_rows(rescored, scored.select(*rescored.columns).collect())
 
     found = scored.toPandas()
-    aside = read_csv(spark, str(tmp_path / "set_aside"), schema_of(MEMBERS, reason=STRING)).collect()
+    with_reason = schema_of(MEMBERS, reason=STRING)
+    aside = read_csv(spark, str(tmp_path / "set_aside"), with_reason).collect()
     assert len(aside) + len(found) == len(made_up.messy_tables()["members_raw"])
     assert all(("churned" in row.reason) == (row.churned is None) for row in aside)
 
@@ -63,7 +64,8 @@ def test_the_whole_run_with_full_size_models(spark, sample_dir, tmp_path):
 
     overview = read_report(tmp_path, "dash_overview").set_index("metric").value
     assert overview["Total Members"] == f"{len(scored):,}"
-    assert overview["Model Accuracy"] == f"{(holdout.churn_predicted == holdout.churned).mean():.0%}"
+    accuracy = (holdout.churn_predicted == holdout.churned).mean()
+    assert overview["Model Accuracy"] == f"{accuracy:.0%}"
     sizes = read_report(tmp_path, "dash_segments").set_index("segment").member_count
     assert sizes.to_dict() == scored.segment.value_counts().to_dict()
 
