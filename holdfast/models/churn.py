@@ -85,6 +85,7 @@ def with_prediction(
     featured: DataFrame, classifier: PipelineModel, threshold: float = policy.AT_RISK_THRESHOLD
 ) -> DataFrame:
     """Add ``churn_probability`` and ``churn_predicted``; null for a band unseen in training."""
+    featured = featured.drop("churn_probability")
     probability = F.when(F.col("visit_freq_enc").isNotNull(), vector_to_array("probability")[1])
     return (
         classifier.transform(featured)

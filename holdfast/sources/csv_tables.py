@@ -27,8 +27,10 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A file that may hold quoted line breaks cannot be split, so none may outgrow one task.
-_MAX_ROWS_PER_FILE = 2_000_000
+# A file that may hold quoted line breaks cannot be split, so none is written larger than a task
+# can read. Far larger files from elsewhere are split, and must keep each row on one line.
+_MAX_ROWS_PER_FILE = 1_000_000
+_MAX_UNSPLIT_BYTES = 512 * 2**20
 _LOGGED_LINES = 50
 
 
@@ -51,13 +53,11 @@ def read_csv(
     *,
     optional: Collection[str] = (),
     made_by: str | None = None,
-    line_breaks: bool = True,
 ) -> DataFrame:
     """Read the schema's columns, matched to the header by name; a malformed row fails the read.
 
     ``optional`` columns are left out if the files lack them. ``made_by`` is the job to name when
-    the path does not exist. Turn ``line_breaks`` off for very large files in which no value
-    spans lines, so that Spark can split them.
+    the path does not exist.
     """
     files.require(spark, path, made_by)
     header = [name.lower() for name in spark.read.options(**_DIALECT).csv(path).columns]
@@ -67,6 +67,7 @@ def read_csv(
     types = {field.name: field.dataType for field in schema}
     in_file = schema_of(**{name: types.get(name, STRING) for name in header})
     wanted = [name for name in schema.names if name in header]
+    line_breaks = files.mean_file_bytes(spark, path) <= _MAX_UNSPLIT_BYTES
     return _scan(spark, path, in_file, line_breaks).select(*wanted)
 
 

@@ -1,6 +1,7 @@
 """The command line, and where working files go."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pandas as pd
@@ -53,6 +54,16 @@ def test_default_output_goes_to_a_new_folder_in_the_shared_one(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_materialized_rows_need_neither_their_source_nor_any_executor(spark, tmp_path):
+    path, shared = str(tmp_path / "source"), Path(runtime.shared_folder(spark))
+    spark.range(100).write.parquet(path)
+    before = set(shared.glob("*/rdd-*"))
+    rows = runtime.materialize(spark.read.parquet(path))
+    spark.range(0).write.mode("overwrite").parquet(path)
+    assert rows.count() == 100
+    assert len(set(shared.glob("*/rdd-*")) - before) == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -15,7 +15,7 @@ from holdfast.schemas import BIGINT, DATE, DOUBLE, MEMBERS, STRING, schema_of
 from holdfast.sources import csv_tables, tables
 from holdfast.sources.batch_table import BatchTable
 from holdfast.streaming.job import summed_by
-from tests import made_up
+from tests import made_up, support
 from tests.support import assert_rows
 
 MIXED = schema_of(first=STRING, number=DOUBLE, day=DATE, last=STRING)
@@ -43,6 +43,15 @@ def test_a_ten_column_export_is_a_member_table(spark, tmp_path, line_end):
     assert_rows(members, [made_up.member(123)])
 
 
+def test_a_huge_export_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_tables, "_MAX_UNSPLIT_BYTES", 1_000)
+    (tmp_path / "members.csv").write_text("\n".join([made_up.HEADER, *[made_up.GOOD_LINE] * 500]))
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        members = csv_tables.read_members_csv(spark, str(tmp_path))
+        per_task = dict(members.groupBy(F.spark_partition_id()).count().collect())
+    assert len(per_task) > 1 and sum(per_task.values()) == 500
+
+
 def test_scored_columns_are_matched_by_name(spark, tmp_path):
     path = tmp_path / "scored.csv"
     header = f"note,churn_probability,RFM_Score,segment,{made_up.HEADER}"
