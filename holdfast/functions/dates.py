@@ -46,9 +46,6 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def in_days_before(moment: ColumnOrName, day: date, count: int) -> Column:
-    """Whether a store time falls on one of the ``count`` dates before ``day``.
-
-    The column is compared as stored, so that the test is pushed down to the scan.
-    """
+    """Whether a store time falls on one of the ``count`` dates before ``day``."""
     moment = as_column(moment)
     return (moment >= store_time(day - timedelta(days=count))) & (moment < store_time(day))

@@ -43,7 +43,9 @@ def drift(score_log: DataFrame) -> DataFrame:
         per_run.withColumn("base", F.when(is_base, F.col("own")).otherwise(0)),
         ["base"],
         ["churn_probability", "run_date"],
-    ).withColumn("base", F.max("base").over(Window.partitionBy("churn_probability")))
+    )
+    # To look just before a probability, every run needs the first run's count at it.
+    points = points.withColumn("base", F.max("base").over(Window.partitionBy("churn_probability")))
 
     def gap(own: Column, base: Column) -> Column:
         return F.abs(own / F.col("total_own") - base / F.col("total_base"))

@@ -96,6 +96,7 @@ def _brackets(values: DataFrame, targets: Sequence[Target], by: Sequence[str]) -
     )
 
     def bracket(rank: Column, index: Column) -> Column:
+        # ``ends`` follows ``shares``: by margin, then by target, the low end before the high.
         low = (tightest * len(targets) + index) * 2
         return F.struct(
             index.alias("target"),

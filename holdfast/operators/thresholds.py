@@ -30,6 +30,7 @@ def counts_by_threshold(
     histogram = scored.groupBy(reached).agg(
         *[F.count_if(belongs).alias(name) for name, belongs in groups.items()]
     )
+    # One row of nulls counts nobody, but carries the thresholds when there are no members.
     placeholder = scored.sparkSession.range(1, numPartitions=1).drop("id")
     passes = F.col("reached") >= F.col("threshold_pct")
     grid = F.sequence(F.lit(percents[0]), F.lit(percents[-1]), F.lit(percents.step))

@@ -14,7 +14,7 @@ from holdfast.schemas import BIGINT, DATE, MEMBERS, schema_of
 from holdfast.sources import files
 from holdfast.sources.batch_table import BatchTable
 from holdfast.sources.csv_tables import read_export_lines, store_report
-from holdfast.sources.tables import read_table, store_table
+from holdfast.sources.tables import FILE_LISTING, read_files, read_table, store_table, table_files
 
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -70,6 +70,7 @@ class ActivityStore:
             schema_of(self._KEYS, receipts.ACTIVITY),
             lambda rows: receipts.combined_activity(rows, *self._KEYS.names),
         )
+        self._done_files = BatchTable(spark, files.join(folder, "loaded_files"), FILE_LISTING)
 
     def loaded_until(self) -> datetime | None:
         """The time of arrival up to which receipts have been loaded, if any have."""
@@ -77,12 +78,29 @@ class ActivityStore:
         return None if batch_id is None else datetime.min + batch_id * _MICROSECOND
 
     def load(self, purchases: DataFrame, until: datetime) -> None:
-        """Add what was received since the last load, up to and including ``until``."""
-        is_new = F.col("received_at") <= store_time(until)
-        if (since := self.loaded_until()) is not None:
-            is_new &= F.col("received_at") > store_time(since)
+        """Add what was received since the last load, from purchases complete up to ``until``."""
+        batch = self._not_loaded(purchases).where(F.col("received_at") <= store_time(until))
         batch_id = (until - datetime.min) // _MICROSECOND
-        self.months.commit(receipts.monthly_activity(purchases.where(is_new)), batch_id)
+        self.months.commit(receipts.monthly_activity(batch), batch_id)
+
+    def catch_up(self, purchase_files: DataFrame, batches: int) -> None:
+        """Load all new receipts of the listed files, in equal spans of their time of arrival.
+
+        Spark cannot skip Parquet row groups by a zoneless timestamp. So that history is not
+        scanned again, files are remembered once they are loaded, and reopened only if they change.
+        """
+        new_files = purchase_files.join(self._done_files.read(), FILE_LISTING.names, "anti")
+        purchases = self._not_loaded(read_files(new_files, "purchases"))
+        first, last = purchases.agg(F.min("received_at"), F.max("received_at")).first()
+        if first is None:
+            return
+        for batch in range(1, batches + 1):
+            self.load(purchases, until=first + (last - first) * batch // batches)
+        self._done_files.commit(new_files)
+
+    def _not_loaded(self, purchases: DataFrame) -> DataFrame:
+        since = self.loaded_until()
+        return purchases.where(F.col("received_at") > store_time(since)) if since else purchases
 
 
 def _lines(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
@@ -129,7 +147,8 @@ def upsert_members(
     """Merge corrected and added members from the exports into the stored member table.
 
     The table starts as the member snapshot. Lines are merged in ``batches`` by order of arrival,
-    and an older export that arrives late never undoes a newer one.
+    and an older export that arrives late never undoes a newer one. ``csv_dir``, if given, is the
+    one folder in which all exports gather, so that their lines keep their numbers.
     """
     store = MemberStore(spark, output_folder(spark, output_dir))
     store.seed(inputs.members(spark, data_dir))
@@ -147,17 +166,11 @@ def incremental_member_activity(
 ) -> DataFrame:
     """Bring the stored monthly activity of every member up to date with new receipts.
 
-    Only what was received since the last run is read, in ``batches`` equal spans of time, so a
-    stop costs one span at most. A late receipt corrects the month in which it was bought.
+    Only new files are read. Their receipts are loaded in ``batches`` by time of arrival, so a
+    stop costs one batch at most. A late receipt corrects the month in which it was bought.
     """
     store = ActivityStore(spark, output_folder(spark, output_dir))
-    purchases = read_table(spark, data_dir, "purchases")
-    if (since := store.loaded_until()) is not None:
-        purchases = purchases.where(F.col("received_at") > store_time(since))
-    first, last = purchases.agg(F.min("received_at"), F.max("received_at")).first()
-    if first is not None:
-        for batch in range(1, batches + 1):
-            store.load(purchases, until=first + (last - first) * batch // batches)
+    store.catch_up(table_files(spark, data_dir, "purchases"), batches)
     return store.months.read()
 
 

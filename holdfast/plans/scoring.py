@@ -47,14 +47,12 @@ def write_scores(
         "segment_summary": dashboard.short_segment_profiles(scored),
         "retention_lifts": lifts.card_and_visit_lifts(scored),
     }
-    concurrently(
-        spark,
-        [
-            partial(model.save, spark, files.join(folder, MODEL_FOLDER)),
-            partial(write_csv, scored, files.join(folder, SCORED_FOLDER)),
-            *[partial(store_report, rows, folder, name, True) for name, rows in reports.items()],
-        ],
-    )
+    writes = [
+        partial(model.save, spark, files.join(folder, MODEL_FOLDER)),
+        partial(write_csv, scored, files.join(folder, SCORED_FOLDER)),
+        *[partial(store_report, rows, folder, name, log=True) for name, rows in reports.items()],
+    ]
+    concurrently(spark, writes)
     return scored
 
 

@@ -4,10 +4,14 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from holdfast.schemas import INPUT_TABLES, conform
+from holdfast.operators.small_tables import local_table
+from holdfast.schemas import BIGINT, INPUT_TABLES, STRING, conform, schema_of
 from holdfast.sources import files
 
+FILE_LISTING = schema_of(path=STRING, length=BIGINT, modified=BIGINT)
+
 # A micro-batch takes about this much input per core, so a backlog is worked off in steps.
 BATCH_BYTES_PER_CORE = 128 * 2**20
 
@@ -24,6 +28,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(path), INPUT_TABLES[name], name)
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """List the files that an input table has now, without opening them."""
+    path = table_path(data_dir, name)
+    files.require(spark, path)
+    listing = spark.read.format("binaryFile").load(path)
+    return listing.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+
+
+def read_files(listing: DataFrame, name: str) -> DataFrame:
+    """Read only some of an input table's files, given as rows of ``table_files``."""
+    spark, schema = listing.sparkSession, INPUT_TABLES[name]
+    # These are no more names than Spark holds in memory to plan any scan of the table.
+    paths = [row.path for row in listing.select("path").collect()]
+    if not paths:
+        return local_table(spark, [], schema)
+    return conform(spark.read.parquet(*paths), schema, name)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
 ) -> DataFrame:

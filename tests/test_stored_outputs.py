@@ -1,6 +1,7 @@
 """What jobs leave behind, and what happens when they run again."""
 
 import itertools
+import os
 from datetime import date, datetime
 
 import pandas as pd
@@ -129,6 +130,23 @@ def test_activity_loading_remembers_how_far_it_came(spark, messy_dir, tmp_path):
         assert_matches_sql(caught_up, intake_sql.INCREMENTAL_MEMBER_ACTIVITY, messy_dir)
 
 
+def test_activity_loading_does_not_reopen_loaded_files(spark, messy_dir, tmp_path):
+    rows = made_up.messy_tables()["purchases"]
+    early = [row for row in rows if row[-1] < datetime(2025, 1, 1)]
+    old_file, out = tmp_path / "purchases.parquet" / "old.parquet", str(tmp_path / "out")
+    made_up.write_rows(old_file, "purchases", early)
+    intake.incremental_member_activity(spark, str(tmp_path), out)
+
+    # The old file is corrupted on purpose, keeping its size and time, so that opening it fails.
+    stat = old_file.stat()
+    old_file.write_bytes(bytes(stat.st_size))
+    os.utime(old_file, ns=(stat.st_atime_ns, stat.st_mtime_ns))
+    later = [row for row in rows if row[-1] >= datetime(2025, 1, 1)]
+    made_up.write_rows(old_file.with_name("new.parquet"), "purchases", later + early[:50])
+    caught_up = intake.incremental_member_activity(spark, str(tmp_path), out)
+    assert_matches_sql(caught_up, intake_sql.INCREMENTAL_MEMBER_ACTIVITY, messy_dir)
+
+
 def test_dashboard_files_are_ordered_and_hold_no_row_numbers(spark, messy_dir, tmp_path):
     for _ in range(2):
         dashboard.export_dashboard(spark, messy_dir, str(tmp_path))
