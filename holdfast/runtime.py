@@ -14,17 +14,24 @@ from holdfast.errors import HoldfastError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SESSION_OPTIONS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs add no per-session artifacts and build many column expressions. Without these two
+    # features, short jobs take about a fifth less time.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 Result = TypeVar("Result")
 
 
-def build_session(app_name: str = "holdfast") -> SparkSession:
-    """Get a session for the jobs. Master and resources are left to ``spark-submit``."""
-    spark = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+def build_session(
+    app_name: str = "holdfast", options: dict[str, str] | None = None
+) -> SparkSession:
+    """Get a session. Master and resources come from ``spark-submit`` or from ``options``."""
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map=_SESSION_OPTIONS | (options or {})).getOrCreate()
     partitions = "spark.sql.shuffle.partitions"
     if _is_one_machine(spark) and spark.conf.get(partitions, None) is None:
         spark.conf.set(partitions, spark.sparkContext.defaultParallelism)

@@ -32,8 +32,8 @@ class BatchTable:
 
     ``merge`` reduces rows to one per key, for example the latest or the sum. It has to give the
     same result however the rows were divided. A small batch is stored as its changes alone and
-    merged in by readers. Once the changes outweigh the table they are folded into a new version,
-    so the cost of writing follows the size of the batches and not that of the table.
+    merged in by readers. Only when the changes have grown numerous, or to half the size of the
+    table, are they folded into a new version of it.
 
     One job may write at a time, with rising batch ids.
     """

@@ -36,6 +36,7 @@ _LOGGED_LINES = 50
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a table of any size as parallel part files, replacing earlier output."""
+    files.require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
     writer.options(**_DIALECT).csv(path)
 
@@ -78,6 +79,7 @@ def store_report(report: DataFrame, folder: str, name: str, log: bool = False) -
     comes back as the row's place in the file. With ``log`` the first lines are logged too.
     """
     path = files.join(folder, name)
+    files.require_replaceable(report.sparkSession, path)
     lines = report.repartition(1).sortWithinPartitions(*report.columns).drop("row_no")
     lines.write.mode("overwrite").options(**_DIALECT).csv(path)
     stored = _scan(report.sparkSession, path, lines.schema, line_breaks=True)

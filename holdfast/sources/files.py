@@ -6,7 +6,7 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from holdfast.errors import MissingInputError
+from holdfast.errors import HoldfastError, MissingInputError
 
 
 def join(folder: str, *names: str) -> str:
@@ -32,6 +32,16 @@ def require(spark: SparkSession, path: str, made_by: str | None = None) -> None:
         raise MissingInputError(f"{path} does not exist{advice}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless the path is free or holds nothing but the part files of an earlier write."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    _, written_by_spark = _locate(spark, join(path, "{part-*,_SUCCESS,_temporary}"))
+    if len(file_system.globStatus(written_by_spark) or []) < len(file_system.listStatus(location)):
+        raise HoldfastError(f"{path} holds other files than earlier output; choose another folder")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)

@@ -60,6 +60,7 @@ def stream_table(
 def store_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write rows as the table ``name`` in a folder, replacing it, and return what is stored."""
     path = files.join(folder, name)
+    files.require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -7,23 +7,24 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from holdfast.runtime import build_session
 from tests import made_up
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+    options = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # The same plans run on several sets of tables, so their compiled code is worth keeping.
+        "spark.sql.codegen.cache.maxEntries": "3000",
         # A zone with daylight saving shows up any arithmetic that gives store times a zone.
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    session = build_session("holdfast tests", options)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

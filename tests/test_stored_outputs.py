@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.errors import MissingInputError
+from holdfast.errors import HoldfastError, MissingInputError
 from holdfast.plans import (
     campaigns,
     dashboard,
@@ -60,6 +60,15 @@ def test_a_rerun_replaces_its_own_output_and_nothing_else(spark, messy_dir, tmp_
     assert (tmp_path / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("own_file", ["segment_summary", "segment_summary/notes.txt"])
+def test_files_that_are_not_earlier_output_are_never_replaced(spark, messy_dir, tmp_path, own_file):
+    (tmp_path / own_file).parent.mkdir(exist_ok=True)
+    (tmp_path / own_file).write_text("keep me")
+    with pytest.raises(HoldfastError, match="choose another folder"):
+        segmentation.segment_summary(spark, messy_dir, str(tmp_path))
+    assert (tmp_path / own_file).read_text() == "keep me"
+
+
 def test_member_counts_and_fault_counts_are_reported(spark, messy_dir, tmp_path):
     built = members.build_members(spark, messy_dir, str(tmp_path)).toPandas()
     counts = read_report(tmp_path, "member_counts").iloc[0].tolist()
