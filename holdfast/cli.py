@@ -48,7 +48,7 @@ def build_parser(jobs: dict[str, Job] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("holdfast", description="Membership retention analytics.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--data-dir", default=".", help="folder of input tables; default: .")

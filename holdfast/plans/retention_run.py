@@ -22,21 +22,25 @@ from holdfast.runtime import output_folder
 from holdfast.schemas import SCORED_MEMBERS
 from holdfast.sources import files
 from holdfast.sources.csv_tables import read_members_csv, read_scored_csv
+from holdfast.sources.tables import table_fingerprint
 
 logger = logging.getLogger(__name__)
 
+_RAW_TABLES = ("member_accounts", "purchases", "renewal_bills")
+
 
 class _Stage(NamedTuple):
     job: Callable[..., DataFrame]
     settings: dict[str, object]
     after: str | None = None
+    tables: tuple[str, ...] = ()
 
 
 class _Run:
     """The stages of one output folder, and a record of each that has finished.
 
-    A record holds the stage's settings and the id of the upstream run that it read. Changing a
-    setting or redoing a stage thereby outdates everything downstream.
+    A record holds the stage's settings, the state of its input tables and the id of the upstream
+    run that it read. A change in any of them outdates the stage and everything downstream.
     """
 
     def __init__(
@@ -73,8 +77,11 @@ class _Run:
         return upstream["id"] if upstream else None
 
     def _settings(self, name: str) -> dict[str, str]:
-        settings = {"data_dir": self._data_dir, **self._stages[name].settings}
-        return {key: str(value) for key, value in settings.items()}
+        stage = self._stages[name]
+        states = {
+            table: table_fingerprint(self._spark, self._data_dir, table) for table in stage.tables
+        }
+        return {key: str(value) for key, value in (stage.settings | states).items()}
 
     def _record_path(self, name: str) -> str:
         return files.join(self._folder, "stages", f"{name}.json")
@@ -89,16 +96,18 @@ def full_retention_run(
     boosting: Boosting = FULL_BOOSTING,
     restarts: Restarts = TEN_STARTS,
 ) -> DataFrame:
-    """Run ``build_members``, ``score_members`` and ``export_dashboard``, each on the last's files.
+    """Go from raw receipts to dashboard files, and resume after a stop.
 
-    Run again on the same ``output_dir``, it keeps finished stages and redoes the rest. Naming a
-    ``stage`` redoes only that one. Returns every built member, with their scores if they have any.
+    The stages are ``build_members``, ``score_members`` and ``export_dashboard``; each reads the
+    files of the one before. Run again on the same ``output_dir``, it keeps the finished stages
+    whose input and settings are unchanged. Naming a ``stage`` redoes only that one. Returns every
+    built member, with their scores if they have any.
     """
     folder = output_folder(spark, output_dir)
     members_csv, scored_csv = files.join(folder, MEMBERS_FOLDER), files.join(folder, SCORED_FOLDER)
     scoring = {"members_csv": members_csv, "boosting": boosting, "restarts": restarts}
     stages = {
-        "build_members": _Stage(build_members, {"as_of": as_of}),
+        "build_members": _Stage(build_members, {"as_of": as_of}, tables=_RAW_TABLES),
         "score_members": _Stage(score_members, scoring, after="build_members"),
         "export_dashboard": _Stage(export_dashboard, {"scored_csv": scored_csv}, "score_members"),
     }

@@ -120,7 +120,7 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     files.require(spark, folder)
     lines = spark.read.text(folder, lineSep="\n").select(
         F.col("value").alias("line_text"),
-        "_metadata.file_name",
+        F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B")).alias("file_name"),
         "_metadata.file_modification_time",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("place"),

@@ -36,6 +36,12 @@ def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return listing.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
 
 
+def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> int | None:
+    """A number that changes when a file of an input table is added, changed or removed."""
+    listing = table_files(spark, data_dir, name)
+    return listing.agg(F.bit_xor(F.xxhash64(*listing.columns))).first()[0]
+
+
 def read_files(listing: DataFrame, name: str) -> DataFrame:
     """Read only some of an input table's files, given as rows of ``table_files``."""
     spark, schema = listing.sparkSession, INPUT_TABLES[name]

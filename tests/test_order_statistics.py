@@ -58,6 +58,13 @@ def test_percentiles_interpolate_like_numpy(spark):
     assert_rows(exact_percentiles(rows, F.col("x"), percentiles, ["size"]), expected)
 
 
+def test_brackets_hold_when_a_thousand_sketches_are_merged(spark):
+    rows = spark.range(3_000_001, numPartitions=1_000)
+    scrambled = F.col("id") * 7_919 % 3_000_001
+    found = exact_percentiles(rows, scrambled, {"low": Fraction(1, 5), "high": Fraction(85, 100)})
+    assert_rows(found, [(3_000_001, 600_000.0, 2_550_000.0)])
+
+
 def test_a_rank_far_from_its_share_fails_instead_of_guessing(spark):
     misplaced = values_at_ranks(spark.range(50_000), F.col("id"), [Target(0.9, F.lit(5))])
     with pytest.raises(PySparkException, match="outside the bracket"):

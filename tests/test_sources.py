@@ -73,12 +73,13 @@ def test_broken_member_files_fail_the_read(spark, tmp_path):
 
 
 def test_export_files_are_numbered_in_order_of_arrival(spark, tmp_path):
-    for seconds, name in ((1_750_000_000, "z_2025-02-03.csv"), (1_750_000_001, "undated.csv")):
+    for seconds, name in ((1_750_000_000, "z_2025-02-03.csv"), (1_750_000_001, "a+b 100%.csv")):
         (tmp_path / name).write_bytes(b"first\r\n\nlast")
         os.utime(tmp_path / name, (seconds, seconds))
     found = sorted(csv_tables.read_export_lines(spark, str(tmp_path)).collect())
     assert [row.line_id for row in found] == [1, 2, 3, 4, 5, 6]
     assert [row.line_text for row in found] == ["first\r", "", "last"] * 2
+    assert found[-1].file_name == "a+b 100%.csv"
     assert [row.export_date for row in found[::3]] == [date(2025, 2, 3), date(2025, 6, 15)]
 
 

@@ -97,6 +97,14 @@ class TestResuming:
         other_model = partial(run, boosting=Boosting(trees=2, depth=2))
         assert self.rewritten(tmp_path, other_model) == ["members_scored", "dash_overview"]
 
+    def test_new_input_starts_the_run_afresh(self, spark, tmp_path):
+        tables = made_up.messy_tables()
+        data_dir = made_up.write_tables(tmp_path, **tables)
+        run = partial(retention_run.full_retention_run, spark, data_dir, data_dir, **QUICK)
+        run(stage="build_members")
+        made_up.write_tables(tmp_path, renewal_bills=tables["renewal_bills"][1:])
+        assert self.rewritten(tmp_path, run) == ["members", "members_scored", "dash_overview"]
+
     def test_a_stage_without_its_input_names_the_missing_one(self, run):
         with pytest.raises(MissingInputError, match="run build_members first"):
             run(stage="score_members")
