@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -123,6 +124,21 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     )
 
 
+def with_fewer_copies(stream: DataFrame) -> DataFrame:
+    """Drop copies that lie in the same Arrow batch, so that a flood of them is not shuffled.
+
+    This stands in for partial aggregation ahead of a stream join, where Spark allows none. It
+    keeps no state, and an exact deduplication still has to follow.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema)
+
+
 def summed_by(*keys: str) -> Merge:
     """Merge rows of a key by adding up all other columns."""
 

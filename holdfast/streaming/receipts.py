@@ -11,7 +11,13 @@ from holdfast.functions.dates import day_block, days, in_days_before, seconds_be
 from holdfast.operators.profiles import profile_columns
 from holdfast.operators.receipts import ACTIVITY, activity, combined_activity, dated_receipts
 from holdfast.schemas import BIGINT, DATE, INT, STRING, schema_of
-from holdfast.streaming.job import StreamJob, first_sightings, newest_by, summed_by
+from holdfast.streaming.job import (
+    StreamJob,
+    first_sightings,
+    newest_by,
+    summed_by,
+    with_fewer_copies,
+)
 
 UNKNOWN_TIER = "Unknown"
 
@@ -159,16 +165,14 @@ class CampaignConversions(StreamJob):
         closes_at = F.col("sent_at") + days(length)
         blocks = F.sequence(day_block("sent_at", length), day_block(closes_at, length))
         offers = (
-            contacts.where(F.col("sent_at").isNotNull())
+            with_fewer_copies(contacts.where(F.col("sent_at").isNotNull()))
             .dropDuplicates(["contact_id"])
             .withColumn("block", F.explode(blocks))
             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
         )
-        receipts = purchases.where(F.col("amount_cents") > 0).select(
-            "receipt_id",
-            "member_no",
-            "bought_at",
-            "amount_cents",
+        sales = purchases.select("receipt_id", "member_no", "bought_at", "amount_cents")
+        receipts = with_fewer_copies(sales.where(F.col("amount_cents") > 0)).select(
+            "*",
             day_block("bought_at", length).alias("block"),
             F.pmod(F.hash("receipt_id"), F.lit(self._salts)).alias("salt"),
         )

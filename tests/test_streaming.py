@@ -14,6 +14,7 @@ from holdfast.plans import intake_sql, streams, streams_sql
 from holdfast.plans.modelling_sql import FEATURE_MATRIX
 from holdfast.sources.batch_table import BatchTable
 from holdfast.sources.tables import stream_table
+from holdfast.streaming.job import with_fewer_copies
 from holdfast.streaming.member_lines import CsvIntake, RecordScoring
 from holdfast.streaming.receipts import MemberProfiles
 from tests import made_up
@@ -109,6 +110,13 @@ def test_a_running_job_picks_up_new_files(spark, inbox):
     assert_matches_sql(job.result(), streams_sql.STREAM_MEMBER_PROFILE, inbox.path)
 
 
+def test_a_flood_of_copies_is_thinned_without_losing_a_row(spark):
+    flooded = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, NULL, id) AS id")
+    thinned = with_fewer_copies(flooded)
+    assert thinned.distinct().count() == 60_001
+    assert thinned.where("id IS NULL").count() < 30
+
+
 def test_a_folder_cannot_be_resumed_for_another_year(spark, inbox):
     inbox.deliver_third("purchases", 0)
     streams.stream_member_profile(spark, inbox.path, inbox.output, date(2026, 1, 1))
