@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import MissingInputError
 from holdfast.llm.decontamination import with_benchmark_hits
+from holdfast.llm.jaccard_join import similar_groups
 from holdfast.llm.language import learn_profiles, with_language
+from holdfast.llm.line_dedup import without_repeated_lines
+from holdfast.llm.page_difference import extract_main_text
+from holdfast.llm.quality import STYLE_RULES, with_quality_verdict, with_text_measures
+from holdfast.llm.sentence_pieces import with_piece_ids
+from holdfast.llm.shingles import Similarity
+from holdfast.llm.token_counts import with_token_counts
 from holdfast.llm.token_store import read_tokens, write_tokens
 from holdfast.llm.url_filter import ALLOW, BLOCK, RuleTrie, UrlRule, with_url_verdict
 from holdfast.runtime import output_folder
@@ -54,6 +61,11 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, without its site's template and furniture."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
 def stored_token_ids(
     spark: SparkSession,
     data_dir: str,
@@ -82,7 +94,46 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where texts link that share 90% of their three-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return similar_groups(docs, Similarity(words=3, percent=90))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict under ``URL_RULES``; a page that no rule fits is allowed."""
     judged = with_url_verdict(read_corpus_table(spark, data_dir, "pages"), RuleTrie(URL_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of pre-tokens and of SentencePiece tokens."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    counted = with_token_counts(docs, tokenizer_file(SENTENCE_PIECE_MODEL, tokenizer_dir))
+    return counted.select("doc_id", "n_pre_tokens", "n_tokens")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that came before, exactly or nearly."""
+    cleaned = without_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "n_removed_lines")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text measures, and whether it passes the base test and the style rules."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    judged = with_text_measures(with_quality_verdict(docs, STYLE_RULES))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    kept = F.col("kept") & ~F.col("base_failed")
+    return judged.select("doc_id", *counts, "base_failed", kept.alias("kept"))
+
+
+def sentence_piece_ids(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    encoded = with_piece_ids(docs, tokenizer_file(SENTENCE_PIECE_MODEL, tokenizer_dir))
+    return encoded.select("doc_id", "ids", "n_tokens", "round_trip")

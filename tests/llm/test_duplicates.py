@@ -1,0 +1,217 @@
+"""Connected components, the Jaccard join and fuzzy line removal, against all-pairs computations."""
+
+import random
+import re
+from collections import Counter
+from collections.abc import Iterable
+from itertools import combinations
+
+import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from xxhash import xxh64_intdigest
+
+from holdfast.llm import jaccard_join
+from holdfast.llm.components import connected_components
+from holdfast.llm.divide_skip import InvertedIndex, merge_skip
+from holdfast.llm.jaccard_join import first_of_each_group, similar_groups, similar_pairs
+from holdfast.llm.line_dedup import LineMatch, fingerprinted_lines, without_repeated_lines
+from holdfast.llm.near_fingerprints import near_pairs
+from holdfast.llm.shingles import Similarity
+from tests.llm import made_up
+from tests.llm.made_up import edited, table, words
+from tests.support import assert_rows, physical_plan
+
+
+def roots_of(nodes: Iterable, links: Iterable[tuple]) -> dict:
+    roots = {node: node for node in nodes}
+    for link in links:
+        kept, merged = sorted(roots[node] for node in link)
+        roots |= {node: kept for node, root in roots.items() if root == merged != kept}
+    return roots
+
+
+def test_components_of_chains_stars_and_loops(spark):
+    chance = random.Random(0)
+    chain = chance.sample(range(-100, 100), 200)
+    links = [*zip(chain, chain[1:]), *[(999, leaf) for leaf in range(500, 600)], (700, 700)]
+    links += [(chance.randrange(200, 400), chance.randrange(200, 400)) for _ in range(120)]
+    roots = roots_of({node for link in links for node in link}, links)
+    found = connected_components(spark.createDataFrame([*links, (1, None)], "a long, b long"))
+    assert_rows(found, [pair for pair in roots.items() if pair[0] != pair[1]])
+
+
+@given(st.lists(st.sets(st.integers(0, 15)).map(sorted)), st.integers(1, 5))
+def test_merge_skip_counts_like_a_tally(lists, threshold):
+    postings, bounds = sum(lists, []), np.cumsum([0, *map(len, lists)]).tolist()
+    expected = sorted(pair for pair in Counter(postings).items() if pair[1] >= threshold)
+    assert list(merge_skip(postings, list(zip(bounds, bounds[1:])), threshold)) == expected
+
+
+@given(st.integers(1, 600), st.sampled_from([30, 50, 80, 90, 100]), st.floats(0, 1), st.integers(0))
+@settings(deadline=None, max_examples=300)
+def test_sets_on_the_threshold_share_signatures_and_link(common, percent, share, seed):
+    similarity, differing = Similarity(percent=percent), common * 100 // percent - common
+    hashes = np.random.default_rng(seed).integers(0, 2**64, common + differing + 1, np.uint64)
+    own = round(share * differing)
+    left, right, beyond = map(np.sort, (hashes[: own + common], hashes[own:-1], hashes[own:]))
+    size_class = (max(len(left), len(right)) - 1).bit_length()
+    signed = [dict(similarity.signatures(each))[size_class] for each in (left, right)]
+    assert len(np.intersect1d(*signed)) >= similarity.shared_signatures(size_class)
+    assert list(InvertedIndex([beyond, right, left]).search(2, 2, similarity)) == [1]
+
+
+@pytest.fixture(scope="module")
+def related_texts() -> list[str | None]:
+    """Families of near copies of many lengths, a drifting chain and a passage many texts have."""
+    chance, texts = random.Random(3), []
+    for length, copies in [(1, 2), (4, 3), (12, 8), (30, 12), (64, 40), (130, 12), (9000, 3)]:
+        original = words(chance, length)
+        texts += [edited(chance, original, chance.randint(0, 3)) for _ in range(copies)]
+    texts.append(words(chance, 90))
+    for _ in range(25):
+        texts.append(edited(chance, texts[-1], 1))
+    passage = words(chance, 60)
+    texts += [passage + words(chance, chance.randint(1, 25)) for _ in range(25)]
+    return chance.sample([*map(" ".join, texts), *made_up.ODD_TEXTS], len(texts) + len(made_up.ODD_TEXTS))
+
+
+def brute_force_links(texts: list, similarity: Similarity) -> tuple[list[set], list[tuple]]:
+    def shingles(text: str | None) -> set:
+        found = (text or "").encode().lower().split()
+        starts = range(max(bool(found), len(found) - similarity.words + 1))
+        return {tuple(found[start : start + similarity.words]) for start in starts}
+
+    sets = list(map(shingles, texts))
+    return sets, [
+        (j, i)
+        for (i, a), (j, b) in combinations(enumerate(sets), 2)
+        if a & b and 100 * len(a & b) >= similarity.percent * len(a | b)
+    ]
+
+
+@pytest.mark.parametrize(("similarity", "block_docs"), [(Similarity(3, 90), 4), (Similarity(), 128)])
+def test_groups_equal_those_of_all_pairs(spark, related_texts, similarity, block_docs):
+    sets, links = brute_force_links(related_texts, similarity)
+    roots = roots_of(range(len(sets)), links)
+    found = similar_groups(table(spark, enumerate(related_texts)), similarity, block_docs)
+    assert_rows(found, [(doc, len(sets[doc]), root) for doc, root in roots.items()])
+
+
+def test_no_link_between_different_sets_is_lost(spark, related_texts):
+    sets, links = brute_force_links(related_texts, Similarity())
+    firsts = [sets.index(each) if each else doc for doc, each in enumerate(sets)]
+    found = similar_pairs(table(spark, enumerate(related_texts)), block_docs=7)
+    assert_rows(found.members.drop("n_shingles"), enumerate(firsts))
+    assert_rows(found.pairs, [link for link in links if all(firsts[doc] == doc for doc in link)])
+
+
+def test_a_large_group_of_near_copies_needs_no_pairs_of_blocks(spark, monkeypatch):
+    original, searched, search = words(random.Random(5), 200), [], jaccard_join._search
+
+    def counting_search(blocked, *options):
+        searched.append(blocked.count())
+        return search(blocked, *options)
+
+    monkeypatch.setattr(jaccard_join, "_search", counting_search)
+    docs = table(spark, [(doc, " ".join([*original, str(doc)])) for doc in range(400)])
+    assert_rows(similar_groups(docs, block_docs=20).select("component_id").distinct(), [(0,)])
+    assert searched == [400 + 19, 0]
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = [(2, "a b"), (2, "a b"), (3, "A  b"), (None, "a b"), (4, None), (5, ""), (6, "")]
+    rows += [(7, "d"), (7, "c"), (8, "d")]
+    docs = table(spark, rows).selectExpr("*", "1 AS component_id", "2 AS row")
+    kept = [(2, "a b"), (None, "a b"), (4, None), (5, ""), (6, ""), (7, "c")]
+    assert_rows(first_of_each_group(docs), [(*row, 1, 2) for row in kept])
+
+
+@pytest.mark.parametrize("bucket_size", [12, 512])
+def test_all_near_fingerprints_are_paired(spark, bucket_size):
+    chance, weak_bits = random.Random(2), [0, 5, 9, 20, 31, 32, 40, 47, 55, 63]
+    centres = [chance.getrandbits(64) for _ in range(3)]
+    flips = [sum(1 << bit for bit in chance.sample(weak_bits, chance.randint(0, 4))) for _ in range(60)]
+    prints = sorted({(centre ^ flip) - 2**63 for centre in centres for flip in flips})
+    expected = [(b, a) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= 3]
+    rows = spark.createDataFrame([(each,) for each in prints], "print long")
+    assert_rows(near_pairs(rows, 3, bucket_size), expected)
+
+
+def normalised(line: str) -> tuple[str, ...]:
+    return tuple(re.findall(r"[^\W_]+", line.lower()))
+
+
+def simhash(line: tuple[str, ...]) -> int:
+    features = [(xxh64_intdigest(w.encode(), 42), min(len(w.encode()), 8)) for w in set(line)]
+    votes = [sum(w if bits >> bit & 1 else -w for bits, w in features) for bit in range(64)]
+    return sum(1 << bit for bit, vote in enumerate(votes) if vote > 0)
+
+
+def edit_distance(left: tuple, right: tuple) -> int:
+    row = list(range(len(right) + 1))
+    for word in left:
+        above, row = row, [row[0] + 1]
+        for place, other in enumerate(right):
+            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (word != other)))
+    return row[-1]
+
+
+def test_fingerprints_are_simhashes_made_in_the_jvm(spark):
+    lines = ["Hello, hello World_wide 42", " ".join(words(random.Random(0), 20_000))]
+    found = fingerprinted_lines(table(spark, [(1, "\n--\n".join(lines))]))
+    prints = {row.line_no: row.print % 2**64 for row in found.collect()}
+    assert prints == {0: simhash(normalised(lines[0])), 2: simhash(normalised(lines[1]))}
+    assert not re.search("Python|MapInArrow", physical_plan(found))
+
+
+@pytest.mark.parametrize("match", [LineMatch(), LineMatch(radius=6, percent=95, min_words=3)])
+def test_the_first_line_of_each_connected_group_stays(spark, match):
+    chance, pool = random.Random(4), [[], ["--"], ["Yes."], ["yes"]]
+    for length in (3, 10, 40, 60, 80):
+        original = words(chance, length)
+        # The same words in another order have the same fingerprint, but are no near copy.
+        for source in (original, chance.sample(original, length), original[::-1]):
+            pool += [edited(chance, source, chance.randint(0, 3)) for _ in range(5)]
+            pool.append([source[1].upper() + ",", source[0], *source[2:]])
+    docs = [[" ".join(line) for line in chance.choices(pool, k=6)] for _ in range(50)]
+
+    def is_link(left: tuple, right: tuple) -> bool:
+        allowed = (100 - match.percent) * max(len(left), len(right)) // 100
+        is_near = (prints[left] ^ prints[right]).bit_count() <= match.radius
+        return is_near and edit_distance(left, right) <= allowed
+
+    first = {}
+    for place in np.ndindex(50, 6):
+        first.setdefault(normalised(docs[place[0]][place[1]]), place)
+    prints = {line: simhash(line) for line in first if len(line) >= match.min_words}
+    links = [(first[a], first[b]) for a, b in combinations(prints, 2) if is_link(a, b)]
+    staying = set(roots_of(first.values(), links).values())
+    kept = [
+        [line for no, line in enumerate(lines) if (doc, no) in staying or normalised(line) not in prints]
+        for doc, lines in enumerate(docs)
+    ]
+    assert len(links) > 20
+    assert_rows(
+        without_repeated_lines(table(spark, enumerate(map("\n".join, docs))), match),
+        [(doc, "\n".join(lines), 6 - len(lines)) for doc, lines in enumerate(kept)],
+    )
+
+
+def test_line_removal_on_odd_rows(spark):
+    long_line = " ".join(words(random.Random(0), 20_000))
+    cases = [
+        (None, "No id", "No id"),
+        (1, "no ID!\n\nTwice\n\ntwice\r\n", "\nTwice\n\n"),
+        (1, "no ID!\n\nTwice\n\ntwice\r\n", "\nTwice\n\n"),
+        (2, "TWICE", ""),
+        (3, None, None),
+        (4, "", ""),
+        (5, f"École 漢字\n{long_line}", f"École 漢字\n{long_line}"),
+        (6, f"«éCOLE» 漢字。\nnew {long_line}\nend", "end"),
+    ]
+    docs = table(spark, [case[:2] for case in cases]).selectExpr("*", "7 AS text_hash", "8 AS _row")
+    found = without_repeated_lines(docs).drop("n_removed_lines")
+    assert_rows(found, [(doc, text, 7, 8) for doc, _, text in cases])
+    assert without_repeated_lines(docs.limit(0)).collect() == []
