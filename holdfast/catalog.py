@@ -18,6 +18,7 @@ from holdfast.plans import (
     scoring,
     segmentation,
     streams,
+    targeting,
 )
 
 Job = Callable[..., DataFrame]
@@ -29,6 +30,7 @@ _MODULES = (
     segmentation,
     modelling,
     scoring,
+    targeting,
     evaluation,
     campaigns,
     insights,

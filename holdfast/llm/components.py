@@ -7,7 +7,7 @@ task and has its join split by adaptive execution; no task gathers a node's neig
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.frames import settle
+from holdfast.llm.frames import as_lookup, settle
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -42,11 +42,12 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge at the least neighbour of its smaller end."""
     least = edges.groupBy("node").agg(F.min("root"))
-    return with_root(edges, "root", least, "root")
+    return with_root(edges, "root", as_lookup(least), "root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and all its smaller neighbours, at the least of these."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(least, "node").select(moved, "least").toDF("node", "root").distinct()
+    joined = edges.join(as_lookup(least), "node")
+    return joined.select(moved, "least").toDF("node", "root").distinct()

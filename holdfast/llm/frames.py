@@ -17,7 +17,10 @@ from holdfast.runtime import materialize
 # A Python worker handles this much text at a time, and needs some forty times as much memory.
 BATCH_BYTES = 4 * 2**20
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_OPTIONS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def let_workers_import(spark: SparkSession) -> None:
@@ -102,16 +105,28 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def as_lookup(aggregate: DataFrame) -> DataFrame:
+    """Prepare one row per key for being joined back to rows in which a key may be hot.
+
+    Adaptive execution splits a hot key only where both sides come straight from a shuffle. This
+    merges no partitions, but makes Spark forget that the aggregate is partitioned by the key.
+    """
+    return aggregate.coalesce(2**30)
+
+
 def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint rows in the shared folder and let Spark free the shuffle files behind them.
+    """Run one step of a job, splitting every skewed join, and checkpoint it in the shared folder.
 
-    Disk use then peaks with a job's largest step instead of adding up over all steps.
+    Spark then frees the step's shuffle files, so disk use peaks with a job's largest step instead
+    of adding up over all steps.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
+    before = {name: settings.get(name) for name in _STEP_OPTIONS}
+    for option in _STEP_OPTIONS.items():
+        settings.set(*option)
     try:
-        # A DataFrame reads the setting when it is created.
+        # A DataFrame reads the first option when it is created.
         return materialize(rows.select("*"))
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        for option in before.items():
+            settings.set(*option)

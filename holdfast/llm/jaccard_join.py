@@ -22,7 +22,7 @@ from xxhash import xxh3_128_digest
 
 from holdfast.llm.components import connected_components, with_root
 from holdfast.llm.divide_skip import InvertedIndex
-from holdfast.llm.frames import settle, text_of, with_computed
+from holdfast.llm.frames import as_lookup, settle, text_of, with_computed
 from holdfast.llm.shingles import SIZE_CLASSES, Similarity
 
 BLOCK_DOCS = 128
@@ -53,7 +53,7 @@ def _sketched(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     sketches = settle(with_computed(docs, [text_of("text")], added, sketch).drop("text"))
     takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     sets = sketches.where(takes_part).select("set_hash", "doc_id", "n_shingles")
-    first = sets.groupBy("set_hash").agg(F.min("doc_id").alias("representative"))
+    first = settle(sets.groupBy("set_hash").agg(F.min("doc_id").alias("representative")))
     apart = sketches.where(~takes_part).select("doc_id", "n_shingles", "doc_id")
     members = sets.join(first, "set_hash").drop("set_hash").union(apart)
     distinct = sketches.join(first.toDF("set_hash", "doc_id"), ["set_hash", "doc_id"], "semi")
@@ -66,7 +66,8 @@ def _families(signed: DataFrame, similarity: Similarity) -> DataFrame:
     holders = postings.groupBy("signature").agg(
         F.count("*").alias("holders"), F.min("doc_id").alias("first_holder")
     )
-    shared = postings.join(holders.where("holders > 1").hint("shuffle_hash"), "signature")
+    recurring = as_lookup(holders.where("holders > 1"))
+    shared = postings.join(recurring.hint("shuffle_hash"), "signature")
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "signature", "first_holder")))
     per_doc = shared.groupBy("doc_id", "size_class").agg(
         rarest_first.alias("shared"), F.sum("holders").alias("typicality")
@@ -103,7 +104,7 @@ def _relatives(docs: DataFrame, families: DataFrame, similarity: Similarity, siz
         F.max_by("doc_id", "typicality").alias("pivot"),
         F.least(F.count("*"), F.ceil(F.sum(_weight()) / size)).alias("n_blocks"),
     )
-    return settle(sets.join(shapes, "family"))
+    return settle(sets.join(as_lookup(shapes), "family"))
 
 
 def _tile_links(tile: pa.Table, similarity: Similarity, all_links: bool) -> Iterator[tuple]:
@@ -146,7 +147,10 @@ def _search(
         "doc_id",
         "shingles",
     )
-    return tiles.groupBy("family", "low", "high").applyInArrow(of_tile, "doc_id long, other_id long")
+    # Tiles cost more time than bytes, so their tasks are not left to be merged by size.
+    tasks, tile = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")), tiles.columns[:3]
+    dealt = tiles.repartition(tasks, *tile).groupBy(*tile)
+    return dealt.applyInArrow(of_tile, "doc_id long, other_id long")
 
 
 def _blocks_below(stop: Column) -> Column:
@@ -163,9 +167,9 @@ def _spanning_links(relatives: DataFrame, similarity: Similarity, size: int) ->
     reached = within.toDF("doc_id", "pivot").distinct().withColumn("reached", F.lit(True))
     marked = relatives.where(n_blocks > 1).join(reached, ["doc_id", "pivot"], "left")
     is_loose = F.col("reached").isNull() & ~is_pivot
-    loose = marked.where(is_loose).groupBy("family")
-    n_loose = F.col("n_loose")
-    unsettled = marked.join(loose.agg(F.ceil(F.sum(_weight()) / size).alias("n_loose")), "family")
+    blocks = F.ceil(F.sum(_weight()) / size)
+    loose = marked.where(is_loose).groupBy("family").agg(blocks.alias("n_loose"))
+    unsettled, n_loose = marked.join(as_lookup(loose), "family"), F.col("n_loose")
     # Blocks of loose documents come first and meet all blocks; the others meet only those.
     block = F.when(is_loose, _block_among(n_loose)).otherwise(n_loose + _block_among(n_blocks))
     partners = _blocks_below(F.when(is_loose, n_loose + n_blocks).otherwise(n_loose))

@@ -4,9 +4,9 @@ Lines are normalised to their lower-cased words. Two lines link when their SimHa
 within a few bits and their edit similarity, counted in words, is high enough. Of each connected
 group only the first occurrence stays.
 
-Equal lines are folded by an aggregate before anything is paired, and lines with one fingerprint
-are compared with a leader. Only lines that this leaves in different groups, though their
-fingerprints are near, are then compared one by one.
+Equal lines are folded by an aggregate before anything is paired. Lines with one fingerprint are
+compared with a leader, and leaders with those of the commonest fingerprints near them. Only lines
+that this leaves in different groups, though their fingerprints are near, are compared one by one.
 """
 
 from dataclasses import dataclass
@@ -15,14 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.components import connected_components, with_root
-from holdfast.llm.frames import bind, settle, with_matching
-from holdfast.llm.near_fingerprints import BITS, near_pairs
+from holdfast.llm.frames import as_lookup, bind, settle, with_matching
+from holdfast.llm.near_fingerprints import BITS, hub_pairs, pairs_across_groups, shared_buckets
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # A word weighs its length up to this, so the short words that all lines have count little.
 _MAX_WEIGHT = 8
 # Two bit positions are tallied in the halves of one sum, which no line is long enough to overflow.
 _LANES = BITS // 2
+_BOTH_HALVES = 1 << _LANES | 1
+_CARRY_BIT = _LANES - 2
 # For the edit distance a word is one of these code points, which lie below the surrogates.
 _SYMBOLS = range(0x1000, 0xD800)
 
@@ -70,16 +72,17 @@ def fingerprinted_lines(docs: DataFrame) -> DataFrame:
         .withColumn("weight", F.least(F.octet_length("word"), F.lit(_MAX_WEIGHT)))
     )
     tallies = [
-        F.expr(f"sum((shiftright(bits, {lane}) & {1 << _LANES | 1}) * weight) AS lane_{lane}")
+        F.expr(f"sum((shiftright(bits, {lane}) & {_BOTH_HALVES}) * weight) AS lane_{lane}")
         for lane in range(_LANES)
     ]
     tallied = features.groupBy(*line).agg(F.sum("weight").alias("total"), *tallies)
+    # Adding the lift to a tally sets the carry bit exactly if the tally is over half the total.
+    lifted = tallied.withColumn("lift", F.expr(f"({2**_CARRY_BIT - 1} - total div 2) * {_BOTH_HALVES}"))
     majorities = [
-        f"shiftleft(bigint(2 * (shiftright(lane_{bit % _LANES}, {bit - bit % _LANES})"
-        f" & {2**_LANES - 1}) > total), {bit})"
-        for bit in range(BITS)
+        f"shiftleft(shiftright(lane_{lane} + lift, {_CARRY_BIT}) & {_BOTH_HALVES}, {lane})"
+        for lane in range(_LANES)
     ]
-    return tallied.select(*line, F.expr(" | ".join(majorities)).alias("print"))
+    return lifted.select(*line, F.expr(" | ".join(majorities)).alias("print"))
 
 
 def _spelt(line: Column) -> Column:
@@ -129,20 +132,20 @@ def _verified(pairs: DataFrame, lines: DataFrame, keys: list[str], percent: int)
 def _line_groups(docs: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
     """The connected components of distinct lines."""
     prints = settle(lines.groupBy("print").count())
-    near = near_pairs(prints, match.radius).union(prints.where("count > 1").select("print", "print"))
-    involved = near.select(F.explode(F.array("print", "other")).alias("print")).distinct()
+    buckets = shared_buckets(prints, match.radius)
+    hubs = settle(hub_pairs(buckets, prints, match.radius))
+    near = hubs.union(prints.where("count > 1").select("print", "print"))
+    involved = as_lookup(near.select("print").distinct())
     spelt = _spellings(docs, lines.join(involved.hint("shuffle_hash"), "print"))
 
-    leaders = spelt.groupBy("print").agg(F.min("line_id").alias("leader"))
+    leaders = as_lookup(spelt.groupBy("print").agg(F.min("line_id").alias("leader")))
     ranked = spelt.join(leaders, "print").withColumn("leads", F.col("line_id") == F.col("leader"))
     with_leaders = near.select("print", F.lit(True), "other", F.col("print") != F.col("other"))
     groups = connected_components(_verified(with_leaders, ranked, ["print", "leads"], match.percent))
 
     grouped = with_root(spelt, "line_id", groups, "group")
     parts = grouped.select("print", "group").distinct()
-    apart = near.join(parts, "print").join(parts.toDF("other", "other_group"), "other")
-    apart = apart.where("group != other_group AND (print != other OR group < other_group)")
-    unsettled = apart.select("print", "group", "other", "other_group")
+    unsettled = pairs_across_groups(buckets, parts, match.radius)
     rest = settle(_verified(unsettled, grouped, ["print", "group"], match.percent))
     return connected_components(groups.union(rest)) if rest.count() else groups
 
@@ -158,7 +161,7 @@ def repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame
     groups = _line_groups(docs, lines, match).toDF("line_id", "group")
     members = groups.union(groups.select("group", "group").distinct())
     linked = lines.join(members.hint("shuffle_hash"), "line_id")
-    earliest = linked.groupBy("group").agg(F.min("first").alias("earliest"))
+    earliest = as_lookup(linked.groupBy("group").agg(F.min("first").alias("earliest")))
     near_copies = linked.join(earliest, "group").where("first != earliest").select("first.*")
     recurring = occurrences.join(lines.where("n > 1").hint("shuffle_hash"), _LINE)
     return recurring.where(place != F.col("first")).select(*_DOC, "line_no").union(near_copies)

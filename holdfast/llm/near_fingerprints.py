@@ -1,17 +1,17 @@
-"""All pairs of 64-bit fingerprints within a Hamming distance (Manku et al., 2007), as joins.
+"""Finding 64-bit fingerprints within a Hamming distance of each other (Manku et al., 2007).
 
 With the bits dealt into blocks, two near fingerprints differ in at most ``radius`` blocks and agree
 in all others. Each choice of those others is a mask, and fingerprints meet only if they agree under
-it. The number of blocks and the splitting of crowded buckets change the cost, never the pairs.
+it. The number of blocks and the splitting of crowded buckets change the cost, never who meets.
 """
 
 import random
 from itertools import combinations, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.frames import settle
+from holdfast.llm.frames import as_lookup, settle
 
 BITS = 64
 BUCKET_SIZE = 512
@@ -38,12 +38,12 @@ def _in_shared_buckets(prints: DataFrame, masks: list[int]) -> DataFrame:
     wider = F.explode(F.array(*[F.col("mask").bitwiseOR(F.lit(mask)) for mask in masks]))
     bucket = F.xxhash64("mask", F.col("print").bitwiseAND(F.col("mask")))
     keyed = prints.select("print", wider.alias("mask")).withColumn("bucket", bucket)
-    shared = keyed.groupBy("bucket").count().where("count > 1")
+    shared = as_lookup(keyed.groupBy("bucket").count().where("count > 1"))
     return settle(keyed.join(shared.hint("shuffle_hash"), "bucket"))
 
 
-def near_pairs(prints: DataFrame, radius: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
-    """From distinct values in ``print``, each with every smaller ``other`` within ``radius`` bits.
+def shared_buckets(prints: DataFrame, radius: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+    """Put distinct values of ``print`` into a ``bucket`` with each other one within ``radius`` bits.
 
     A bucket of over ``bucket_size`` is split again by the same principle, until none is left.
     """
@@ -61,6 +61,32 @@ def near_pairs(prints: DataFrame, radius: int, bucket_size: int = BUCKET_SIZE) -
             break
         crowded = crowded.distinct()
         masks = _masks(random.Random(level).sample(range(BITS), BITS), radius + 1, 1)
-    pairs = roomy.join(roomy.toDF("bucket", "other"), "bucket")
-    near = pairs.where(f"other < print AND bit_count(print ^ other) <= {radius}")
-    return settle(near.select("print", "other").distinct())
+    return roomy
+
+
+def _is_near(left: Column, right: Column, radius: int) -> Column:
+    return F.bit_count(left.bitwiseXOR(right)) <= radius
+
+
+def hub_pairs(buckets: DataFrame, prints: DataFrame, radius: int) -> DataFrame:
+    """Pair each ``print``, per bucket, with the near ``other`` that has the highest ``count``.
+
+    Every fingerprint that has a neighbour gets a pair, but a dense cluster yields few of its pairs.
+    """
+    ranked = F.sort_array(F.collect_set(F.struct("count", "print")), asc=False)["print"]
+    members = buckets.join(prints, "print").groupBy("bucket").agg(ranked.alias("members"))
+
+    def with_hub(own: Column) -> Column:
+        near = F.filter("members", lambda other: _is_near(own, other, radius) & (own != other))
+        return F.struct(own.alias("print"), F.get(near, 0).alias("other"))
+
+    return members.select(F.inline(F.transform("members", with_hub))).dropna().distinct()
+
+
+def pairs_across_groups(buckets: DataFrame, parts: DataFrame, radius: int) -> DataFrame:
+    """Pair the rows of ``print`` and ``group`` that are near or equal in one and differ in the other."""
+    alone = parts.select("print", F.col("print").alias("bucket"), "group")
+    placed = buckets.join(parts, "print").unionByName(alone)
+    pairs = placed.join(placed.toDF("other", "bucket", "other_group"), "bucket")
+    wanted = (F.col("group") < F.col("other_group")) & _is_near(F.col("print"), F.col("other"), radius)
+    return pairs.where(wanted).select("print", "group", "other", "other_group").distinct()

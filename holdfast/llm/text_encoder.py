@@ -1,6 +1,7 @@
 """Token ids from the ``tokenizers`` library, asking it only once for each distinct word."""
 
 import json
+from collections.abc import Sequence
 from functools import lru_cache
 from itertools import batched, pairwise
 
@@ -10,7 +11,8 @@ from tokenizers import Tokenizer
 
 from holdfast.llm.words import WordMemo, bounds_of, cut_words, ids_per_text
 
-_WORDS_PER_CALL = 1000
+_WORDS_PER_CALL = 200
+_REMEMBERED_WORDS = 1_200_000
 
 
 def _white_space_endings() -> np.ndarray:
@@ -64,7 +66,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._memo = None
         if _encodes_words_alone(json.loads(tokenizer_json)):
-            self._memo = WordMemo(_WordEncoder(self._tokenizer))
+            self._memo = WordMemo(_WordEncoder(self._tokenizer), _REMEMBERED_WORDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's ids."""
@@ -78,6 +80,17 @@ class TextEncoder:
         return np.concatenate(each), bounds_of([len(ids) for ids in each])
 
 
+def _chained(words: Sequence[bytes]) -> list[str]:
+    """Join words wherever they would be cut apart again, as the library is slow per text."""
+    texts = []
+    for word in map(bytes.decode, words):
+        if texts and word[0] in " \n" and not texts[-1][-1].isspace():
+            texts[-1] += word
+        else:
+            texts.append(word)
+    return texts
+
+
 class _WordEncoder:
     """Encodes many words per call. A byte-level token is as long as its bytes, which parts them."""
 
@@ -91,7 +104,7 @@ class _WordEncoder:
         results = []
         for group in batched(words, _WORDS_PER_CALL):
             (encoding,) = self._tokenizer.encode_batch_fast(
-                [[word.decode() for word in group]], is_pretokenized=True, add_special_tokens=False
+                [_chained(group)], is_pretokenized=True, add_special_tokens=False
             )
             ids = np.array(encoding.ids, np.int32)
             word_bounds = bounds_of([len(word) for word in group])

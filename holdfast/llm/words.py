@@ -91,10 +91,14 @@ class WordMemo:
         """The result for each word of the vocabulary. New words are computed in sorted order."""
         if len(self._known) >= self._capacity:
             self._known = {}
-        known, distinct = self._known, words.distinct()
-        new = sorted(word for word in distinct if word not in known)
-        known.update(zip(new, self._compute(new), strict=True))
-        return [known[word] for word in distinct]
+        distinct = words.distinct()
+        results = list(map(self._known.get, distinct))
+        places = [place for place, result in enumerate(results) if result is None]
+        places.sort(key=distinct.__getitem__)
+        computed = self._compute([distinct[place] for place in places])
+        for place, result in zip(places, computed, strict=True):
+            results[place] = self._known[distinct[place]] = result
+        return results
 
 
 def ids_per_text(words: Words, ids_per_word: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

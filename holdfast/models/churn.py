@@ -1,6 +1,8 @@
 """The churn classifier: fitting, scoring, saving and loading."""
 
-from dataclasses import dataclass
+import logging
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -13,7 +15,7 @@ from holdfast import policy
 from holdfast.errors import MissingInputError, SchemaError
 from holdfast.functions.members import is_at_risk
 from holdfast.functions.numeric import flag
-from holdfast.models.training import assembler, training_vectors
+from holdfast.models.training import SPREAD, assembler, training_vectors
 from holdfast.operators.features import FEATURES, FeatureEncoder
 from holdfast.operators.rfm import Edge
 from holdfast.operators.small_tables import attach
@@ -22,17 +24,25 @@ from holdfast.operators.validation import SCORING_COLUMNS, complete_members
 from holdfast.runtime import concurrently, materialize
 from holdfast.schemas import MEMBERS, conform
 from holdfast.sources import files
+from holdfast.sources.tables import store_table
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees without class weights."""
+    """Gradient-boosted trees without class weights.
+
+    ``spread`` is the number of tasks for a training set of medium size. Raise it to use more of a
+    cluster; like the seed, it changes which rows each tree samples.
+    """
 
     trees: int = 300
     depth: int = 5
     learning_rate: float = 0.05
     subsample: float = 0.8
     seed: int = policy.SEED
+    spread: int = SPREAD
 
     def fit(self, labelled: DataFrame) -> PipelineModel:
         """Fit on rows that have the features and ``churned``."""
@@ -44,7 +54,7 @@ class Boosting:
             subsamplingRate=self.subsample,
             seed=self.seed,
         )
-        vectors = training_vectors(labelled, FEATURES, "churned")
+        vectors = training_vectors(labelled, FEATURES, "churned", spread=self.spread)
         return PipelineModel([assembler(FEATURES), estimator.fit(vectors)])
 
 
@@ -55,6 +65,7 @@ class BalancedForest:
     trees: int = 200
     depth: int = 7
     seed: int = policy.SEED
+    spread: int = SPREAD
 
     def fit(self, labelled: DataFrame) -> PipelineModel:
         """Fit on rows that have the features and ``churned``."""
@@ -69,7 +80,7 @@ class BalancedForest:
             maxDepth=self.depth,
             seed=self.seed,
         )
-        vectors = training_vectors(weighted, FEATURES, "churned", "weight")
+        vectors = training_vectors(weighted, FEATURES, "churned", "weight", spread=self.spread)
         return PipelineModel([assembler(FEATURES), estimator.fit(vectors)])
 
 
@@ -96,17 +107,21 @@ def with_prediction(
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """A classifier with the quintile edges and band codes of the members it learned from."""
+    """A classifier with the quintile edges and band codes of the members it learned from.
+
+    ``settings`` are those of its learner, which repeat the fit on the same members.
+    """
 
     encoder: FeatureEncoder
     classifier: PipelineModel
+    settings: dict[str, float]
 
     @classmethod
     def fit(cls, members: DataFrame, learner: Learner) -> "ChurnModel":
         """Encode over all the given members and train on those with a label."""
         encoder = FeatureEncoder.fit(members)
         labelled = encoder.transform(members).where(F.col("churned").isNotNull())
-        return cls(encoder, learner.fit(labelled))
+        return cls(encoder, learner.fit(labelled), asdict(learner))
 
     def score_table(self, members: DataFrame) -> DataFrame:
         """Score the scorable rows of a member table, with quintiles taken over those rows."""
@@ -122,13 +137,15 @@ class ChurnModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save classifier, feature list, band codes and edges, replacing an earlier save."""
         self.classifier.write().overwrite().save(files.join(folder, "classifier"))
+        store_table(self.encoder.band_codes, folder, "band_codes")
         description = {
             "classifier_uid": self.classifier.uid,
             "features": FEATURES,
-            "visit_bands": self.encoder.visit_bands,
+            "settings": self.settings,
             "quintile_edges": self.encoder.edges,
         }
         files.write_json(spark, files.join(folder, "model.json"), description)
+        logger.info("Saved the model to %s", folder)
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -140,7 +157,8 @@ class ChurnModel:
         """Load a saved model, refusing one whose parts come from different saves."""
         missing = MissingInputError(f"{folder} holds no complete model; run churn_model first")
         saved = files.read_json(spark, files.join(folder, "model.json"))
-        if saved is None or not files.exists(spark, files.join(folder, "classifier")):
+        parts = [files.join(folder, name) for name in ("classifier", "band_codes")]
+        if saved is None or not all(files.exists(spark, part) for part in parts):
             raise missing
         if tuple(saved["features"]) != FEATURES:
             raise SchemaError(f"The model in {folder} needs other features: {saved['features']}")
@@ -151,7 +169,9 @@ class ChurnModel:
             measure: [Edge(*edge) for edge in each]
             for measure, each in saved["quintile_edges"].items()
         }
-        return cls(FeatureEncoder(edges, saved["visit_bands"]), classifier)
+        # A copy of the codes outlives a later save to the same folder.
+        codes = materialize(spark.read.parquet(files.join(folder, "band_codes")))
+        return cls(FeatureEncoder(edges, codes), classifier, saved["settings"])
 
 
 def _scorable(members: DataFrame) -> DataFrame:
@@ -178,7 +198,17 @@ class TrainingSet:
 
     def fit(self, learner: Learner) -> ChurnModel:
         """Train on the rows outside the holdout."""
-        return ChurnModel(self.encoder, learner.fit(self.rows.where(F.col("is_holdout") == 0)))
+        classifier = learner.fit(self.rows.where(F.col("is_holdout") == 0))
+        return ChurnModel(self.encoder, classifier, asdict(learner))
+
+    def scored_by(self, models: Mapping[str, ChurnModel]) -> DataFrame:
+        """Add each model's probability under its name, from its band codes and these quintiles."""
+        rows = self.rows
+        for name, model in models.items():
+            featured = replace(model.encoder, edges=self.encoder.edges).transform(rows)
+            scored = with_prediction(featured, model.classifier).drop("churn_predicted")
+            rows = scored.withColumnRenamed("churn_probability", name)
+        return rows
 
 
 def holdout_of(rows: DataFrame) -> DataFrame:

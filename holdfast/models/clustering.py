@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from holdfast import policy
-from holdfast.models.training import training_vectors
+from holdfast.models.training import SPREAD, training_vectors
 from holdfast.operators.scaling import Z_SCORES, Scale, fit_scales, with_z_scores
 from holdfast.operators.segments import Centres, nearest_centre, squared_length, with_segment
 from holdfast.operators.small_tables import local_table
@@ -32,13 +32,15 @@ class Restarts:
 
     count: int = 10
     seed: int = policy.SEED
+    spread: int = SPREAD
 
     def fit(self, points: DataFrame, sizes: Iterable[int]) -> dict[int, KMeansModel]:
         """The best model of the members' z-scores for each number of clusters."""
-        vectors = training_vectors(points, Z_SCORES)
         seeds = range(self.seed, self.seed + self.count)
-        attempts = [partial(_fit_once, vectors, k, seed) for k in sizes for seed in seeds]
-        fits = concurrently(vectors.sparkSession, attempts)
+        # MLlib would otherwise cache a copy of its own for every start.
+        with cached(training_vectors(points, Z_SCORES, spread=self.spread)) as vectors:
+            attempts = [partial(_fit_once, vectors, k, seed) for k in sizes for seed in seeds]
+            fits = concurrently(vectors.sparkSession, attempts)
         best = {}
         for model in sorted(fits, key=lambda fit: fit.summary.trainingCost):
             best.setdefault(model.getK(), model)

@@ -9,6 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast import policy
 from holdfast.errors import UnusableDataError
 from holdfast.functions.members import is_at_risk
 from holdfast.models.churn import with_prediction
@@ -44,7 +45,9 @@ def permutation_importance(holdout: DataFrame, classifier: PipelineModel) -> Dat
     Rows stand in a random circle and each takes the values of the next, so a single ranking and
     join shuffle every feature across the whole holdout, and one pass scores all variants.
     """
-    circle = with_rank(holdout.select(lot().alias("lot"), "churned", *FEATURES), ["lot"])
+    # The lots that cut the holdout end at another value in each class, so new ones are drawn.
+    place = lot(policy.SEED + 1).alias("lot")
+    circle = with_rank(holdout.select(place, "churned", *FEATURES), ["lot"])
     donors = circle.select(
         (F.col("rank") % F.col("n") + 1).alias("rank"), F.struct(*FEATURES).alias("donor")
     )

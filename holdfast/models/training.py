@@ -13,6 +13,8 @@ from holdfast.runtime import materialize
 # run; above the second its cached rows get unwieldy.
 _MIN_ROWS_PER_TASK = 4_000
 _MAX_ROWS_PER_TASK = 2_000_000
+# Between those sizes, rows are spread over this many tasks unless a learner says otherwise.
+SPREAD = 8
 
 
 def assembler(features: Sequence[str]) -> VectorAssembler:
@@ -20,18 +22,19 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
 
 
-def training_vectors(rows: DataFrame, features: Sequence[str], *others: str) -> DataFrame:
+def training_vectors(
+    rows: DataFrame, features: Sequence[str], *others: str, spread: int = SPREAD
+) -> DataFrame:
     """Materialize feature vectors, and further columns, in a layout fixed by member number.
 
-    MLlib draws its samples by position. A fixed layout makes a seeded fit repeatable, also when
-    lost partitions are recomputed halfway.
+    MLlib draws its samples by position. The layout depends on the rows and ``spread`` alone, so a
+    seeded fit is the same on any cluster, also when lost partitions are recomputed halfway.
     """
     count = rows.count()
     if not count:
         raise UnusableDataError("There are no complete members to train on")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(
-        math.ceil(count / _MAX_ROWS_PER_TASK), min(cores, math.ceil(count / _MIN_ROWS_PER_TASK))
+        math.ceil(count / _MAX_ROWS_PER_TASK), min(spread, math.ceil(count / _MIN_ROWS_PER_TASK))
     )
     laid_out = rows.repartition(tasks, "member_no").sortWithinPartitions("member_no")
     return materialize(assembler(features).transform(laid_out).select("features", *others))

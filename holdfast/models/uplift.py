@@ -5,18 +5,24 @@ if the offer was sent, an effect of that campaign that varies with the traits. A
 pulls thinly supported differences towards a flat effect.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import Interaction, OneHotEncoder
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from holdfast import policy
 from holdfast.errors import UnusableDataError
 from holdfast.functions.numeric import flag
-from holdfast.models.training import training_vectors
+from holdfast.models.training import assembler, training_vectors
 from holdfast.operators.campaign_effects import win_back
-from holdfast.operators.small_tables import attach, collect_parameters
+from holdfast.operators.ranking import text_codes
+from holdfast.operators.small_tables import attach, broadcast_if_small, local_table
+from holdfast.schemas import DOUBLE, INT, schema_of
 
 _RIDGE = 0.01
 # Members who agree in these columns count as alike when judging how well an estimate is supported.
@@ -32,15 +38,20 @@ def _traits() -> dict[str, Column]:
     }
 
 
-def _terms(campaigns: list[str], is_treated: Column) -> dict[str, Column]:
-    traits = _traits()
-    terms = {f"_{name}": trait for name, trait in traits.items()}
-    for index, campaign in enumerate(campaigns):
-        picked = flag(F.col("campaign") == campaign)
-        sent = picked * is_treated
-        terms |= {f"_picked_{index}": picked, f"_sent_{index}": sent}
-        terms |= {f"_sent_{index}_{name}": sent * trait for name, trait in traits.items()}
-    return terms
+def _campaign_terms(is_treated: Column) -> dict[str, Column]:
+    """The terms that each campaign has weights of its own for."""
+    sent = {f"sent_{name}": is_treated * trait for name, trait in _traits().items()}
+    return {"picked": F.lit(1), "sent": is_treated, **sent}
+
+
+def _design(coded: DataFrame) -> DataFrame:
+    """Sparse vectors of the traits, followed by the campaign terms at the place of the ``code``."""
+    traits = {f"trait_{name}": trait for name, trait in _traits().items()}
+    terms = _campaign_terms(F.col("is_treated"))
+    rows = assembler(list(terms)).setOutputCol("terms").transform(coded.withColumns(traits | terms))
+    chosen = OneHotEncoder(inputCol="code", outputCol="chosen", dropLast=False).fit(rows)
+    placed = Interaction(inputCols=["chosen", "terms"], outputCol="placed")
+    return training_vectors(placed.transform(chosen.transform(rows)), [*traits, "placed"], "churned")
 
 
 def _arm_sizes(targeted: DataFrame, *by: str) -> DataFrame:
@@ -51,37 +62,48 @@ def _arm_sizes(targeted: DataFrame, *by: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class UpliftModel:
-    """Churn with and without an offer, for the campaigns that had both arms."""
+    """Churn with and without an offer, for the campaigns that had both arms.
 
-    campaigns: list[str]
-    regression: LogisticRegressionModel
+    ``campaigns`` is a table of each ``campaign`` and its ``weights``, so no plan grows with them.
+    """
+
+    intercept: float
+    trait_weights: Sequence[float]
+    campaigns: DataFrame
     evidence: DataFrame
 
     @classmethod
     def fit(cls, targeted: DataFrame) -> "UpliftModel":
         """Fit on targeted renewals that carry their member's columns and RFM scores."""
         tested = _arm_sizes(targeted, "campaign").where(F.col("evidence") > 0)
-        campaigns = sorted(row.campaign for row in collect_parameters(tested, "campaigns"))
-        if not campaigns:
+        codes = text_codes(tested, "campaign", "code")
+        if codes.isEmpty():
             raise UnusableDataError("No campaign has both treated and control renewals")
-        terms = _terms(campaigns, F.col("is_treated"))
-        rows = targeted.where(F.col("campaign").isin(campaigns)).withColumns(terms)
-        estimator = LogisticRegression(labelCol="churned", regParam=_RIDGE)
-        regression = estimator.fit(training_vectors(rows, list(terms), "churned"))
-        return cls(campaigns, regression, _arm_sizes(targeted, "campaign", *_PROFILE))
-
-    def _churn_chance(self, is_treated: int) -> Column:
-        """The regression as plain arithmetic, which spares packing a vector for every option."""
-        terms = _terms(self.campaigns, F.lit(is_treated)).values()
-        weights = self.regression.coefficients.toArray().tolist()
-        log_odds = sum(term * weight for term, weight in zip(terms, weights, strict=True))
-        return 1 / (1 + F.exp(-(log_odds + self.regression.intercept)))
+        design = _design(targeted.join(broadcast_if_small(codes), "campaign"))
+        regression = LogisticRegression(labelCol="churned", regParam=_RIDGE).fit(design)
+        weights, n_traits = regression.coefficients.toArray().tolist(), len(_traits())
+        per_code = enumerate(batched(weights[n_traits:], len(_campaign_terms(F.lit(1)))))
+        schema = schema_of(code=INT, weights=ArrayType(DOUBLE))
+        campaigns = codes.join(local_table(codes.sparkSession, per_code, schema), "code").drop("code")
+        evidence = _arm_sizes(targeted, "campaign", *_PROFILE)
+        return cls(regression.intercept, weights[:n_traits], campaigns, evidence)
+
+    def _effect(self, weights: Column) -> dict[str, Column]:
+        """Both churn chances under a campaign's weights, and the ``uplift`` between them."""
+        weighted = zip(_traits().values(), self.trait_weights, strict=True)
+        base = self.intercept + sum(trait * weight for trait, weight in weighted)
+
+        def chance(is_treated: int) -> Column:
+            terms = enumerate(_campaign_terms(F.lit(is_treated)).values())
+            return 1 / (1 + F.exp(-base - sum(term * weights[place] for place, term in terms)))
+
+        left, contacted = chance(0), chance(1)
+        return {"churn_if_left": left, "churn_if_contacted": contacted, "uplift": left - contacted}
 
     def with_uplift(self, rows: DataFrame) -> DataFrame:
-        """For rows with a ``campaign``, add both churn chances and the ``uplift`` between them."""
-        return rows.withColumns(
-            {"churn_if_left": self._churn_chance(0), "churn_if_contacted": self._churn_chance(1)}
-        ).withColumn("uplift", F.col("churn_if_left") - F.col("churn_if_contacted"))
+        """The rows with a known ``campaign``, with both churn chances and the ``uplift``."""
+        weighted = rows.join(broadcast_if_small(self.campaigns), "campaign")
+        return weighted.withColumns(self._effect(F.col("weights"))).drop("weights")
 
     def recommend(self, members: DataFrame, fee: float = policy.ANNUAL_FEE) -> DataFrame:
         """Each member's uplift and its worth under each campaign.
@@ -89,21 +111,34 @@ class UpliftModel:
         ``is_recommended`` marks the member's best campaign among those that help and that were
         tested, in both arms, on members alike. Elsewhere the uplift is an extrapolation.
         """
-        options = members.withColumn("campaign", F.explode(F.lit(self.campaigns)))
-        supported = attach(options, self.evidence, ["campaign", *_PROFILE]).fillna(0, ["evidence"])
-        is_sound = (F.col("evidence") > 0) & (F.col("uplift") > 0)
-        best_first = Window.partitionBy("member_no").orderBy(
-            is_sound.desc(), F.desc("uplift"), "campaign"
+        every = self.campaigns.agg(F.collect_list(F.struct("campaign", "weights")).alias("every"))
+        tested = self.evidence.groupBy(*_PROFILE).agg(
+            F.map_from_entries(F.collect_list(F.struct("campaign", "evidence"))).alias("tested")
         )
-        return self.with_uplift(supported).select(
-            "campaign",
-            "member_no",
-            "churn_if_left",
-            "churn_if_contacted",
-            "uplift",
-            (F.col("uplift") * fee).alias("expected_revenue"),
-            "evidence",
-            flag(is_sound & (F.row_number().over(best_first) == 1)).alias("is_recommended"),
+
+        def option(each: Column) -> Column:
+            effect = [value.alias(name) for name, value in self._effect(each.weights).items()]
+            evidence = F.coalesce(F.try_element_at("tested", each.campaign), F.lit(0))
+            return F.struct(each.campaign.alias("campaign"), *effect, evidence.alias("evidence"))
+
+        # A member's options are compared within their own row, so members are never shuffled.
+        sound = F.filter("options", lambda each: (each.evidence > 0) & (each.uplift > 0))
+        ranked = F.transform(sound, lambda each: F.struct(-each.uplift, each.campaign.alias("name")))
+        return (
+            attach(attach(members, every), tested, _PROFILE)
+            .withColumn("options", F.transform("every", option))
+            .select("member_no", F.array_min(ranked)["name"].alias("best"), "options")
+            .select("member_no", "best", F.inline_outer("options"))
+            .select(
+                "campaign",
+                "member_no",
+                "churn_if_left",
+                "churn_if_contacted",
+                "uplift",
+                (F.col("uplift") * fee).alias("expected_revenue"),
+                "evidence",
+                flag(F.col("campaign").eqNullSafe(F.col("best"))).alias("is_recommended"),
+            )
         )
 
     def check(self, unseen: DataFrame) -> DataFrame:
@@ -112,7 +147,7 @@ class UpliftModel:
         Each campaign's renewals are split at their mean predicted uplift. A useful model shows
         the larger observed effect where ``is_promising`` is 1.
         """
-        scored = self.with_uplift(unseen.where(F.col("campaign").isin(self.campaigns)))
+        scored = self.with_uplift(unseen)
         means = scored.groupBy("campaign").agg(F.avg("uplift").alias("mean_uplift"))
         halves = attach(scored, means, ["campaign"]).withColumn(
             "is_promising", flag(F.col("uplift") > F.col("mean_uplift"))

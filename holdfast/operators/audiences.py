@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast import policy
 from holdfast.functions.dates import in_days_before
-from holdfast.functions.members import fee_revenue, is_at_risk
+from holdfast.functions.members import fee_revenue, is_at_risk, is_at_risk_high_value
 from holdfast.functions.numeric import finite_or_null, flag
 from holdfast.operators.order_statistics import at_or_above, values_at_ranks
 from holdfast.operators.small_tables import broadcast_if_small
@@ -34,6 +34,13 @@ def with_eligibility(members: DataFrame, campaigns: Sequence[Campaign] = CAMPAIG
     )
 
 
+def high_value_list(scored: DataFrame) -> DataFrame:
+    """The members of a high-value tier who are predicted to churn."""
+    return scored.where(is_at_risk_high_value()).select(
+        "member_no", "member_id", "member_tier", "monetary_annual", "churn_probability"
+    )
+
+
 def _per_campaign(
     campaigns: Sequence[Campaign], columns: Callable[[Campaign], dict[str, Column]]
 ) -> Column:

@@ -76,6 +76,14 @@ def score_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def roc_auc_by_column(scored: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """The exact area of each probability column on the rows that have all; None if undefined."""
+    shared = scored.select("churned", *columns).dropna()
+    stacked = shared.unpivot("churned", list(columns), "scorer", "churn_probability")
+    areas = score_quality(stacked, ["scorer"]).select("scorer", "roc_auc").collect()
+    return dict.fromkeys(columns) | dict(areas)
+
+
 def compare_scorers(scored: DataFrame, scorers: Mapping[str, str]) -> DataFrame:
     """Judge several probability columns, by scorer name, on the members who have them all.
 

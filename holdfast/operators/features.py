@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import flag
 from holdfast.operators import rfm
-from holdfast.operators.small_tables import collect_parameters
+from holdfast.operators.ranking import text_codes
+from holdfast.operators.small_tables import attach
 
 # The model's input columns, in the order of its feature vector.
 FEATURES = (
@@ -31,17 +32,17 @@ FEATURES = (
 class FeatureEncoder:
     """What the features take from the member base as a whole: quintile edges and band codes.
 
-    A visit band's code is its place in ``visit_bands``.
+    ``band_codes`` is a table of ``visit_frequency`` and ``visit_freq_enc``, of any size.
     """
 
     edges: rfm.Edges
-    visit_bands: list[str]
+    band_codes: DataFrame
 
     @classmethod
     def fit(cls, members: DataFrame) -> "FeatureEncoder":
         """Learn edges and codes from complete members. Bands are coded in code point order."""
-        bands = collect_parameters(members.select("visit_frequency").distinct(), "visit bands")
-        return cls(rfm.exact_edges(members), sorted(row.visit_frequency for row in bands))
+        codes = text_codes(members, "visit_frequency", "visit_freq_enc")
+        return cls(rfm.exact_edges(members), codes)
 
     def ranked_over(self, members: DataFrame) -> "FeatureEncoder":
         """Keep the band codes, but take the quintiles of another member table."""
@@ -53,23 +54,24 @@ class FeatureEncoder:
 
     def transform(self, members: DataFrame) -> DataFrame:
         """Add the features that members do not hold yet. An unknown band gets a null code."""
-        bands = F.lit(self.visit_bands).cast("array<string>")
-        place = F.array_position(bands, F.col("visit_frequency"))
-        encoded = rfm.with_rfm_scores(members, self.edges).withColumns(
-            {
-                "visit_freq_enc": F.when(place > 0, place - 1).cast("int"),
-                "is_high_value": flag(F.col("member_tier") == "Gold"),
-            }
+        coded = attach(members.drop("visit_freq_enc"), self.band_codes, ["visit_frequency"])
+        encoded = rfm.with_rfm_scores(coded, self.edges).withColumn(
+            "is_high_value", flag(F.col("member_tier") == "Gold")
         )
         return with_combined_features(encoded)
 
 
+def spend_per_visit() -> Column:
+    """Spend over visits plus one, which is defined without visits too."""
+    return F.col("monetary_annual") / (F.col("frequency_annual") + 1.0)
+
+
 def with_combined_features(rows: DataFrame) -> DataFrame:
     """Compute, or bring up to date, the features that are made of other features."""
     return rows.withColumns(
         {
             "rfm_score": F.col("r") + F.col("f") + F.col("m"),
             "rfm_recency_x_freq": F.col("r") * F.col("f"),
-            "spend_per_visit": F.col("monetary_annual") / (F.col("frequency_annual") + 1.0),
+            "spend_per_visit": spend_per_visit(),
         }
     )

@@ -1,6 +1,7 @@
 """Watching scores and their inputs over time: drift, backtests and long-run quality."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,14 +9,19 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import month_of
 from holdfast.functions.members import is_at_risk
 from holdfast.functions.numeric import doubles, flag, is_finite, total
-from holdfast.operators import rfm
 from holdfast.operators.evaluation import SCORE_BINS, is_correct, judged, score_bin
-from holdfast.operators.order_statistics import SKETCH_ACCURACY
+from holdfast.operators.features import spend_per_visit
+from holdfast.operators.order_statistics import SKETCH_ACCURACY, at_or_below, values_at_ranks
 from holdfast.operators.ranking import with_running_totals
 from holdfast.operators.scores import run_scores
 from holdfast.operators.small_tables import attach
 from holdfast.operators.time_joins import with_last_before
 from holdfast.runtime import materialize
+from holdfast.schemas import MEASURES
+
+# The model's other features are functions of these.
+_AMOUNTS = (*MEASURES, "avg_transaction_value", "spend_per_visit")
+_CATEGORIES = ("has_credit_card", "visit_frequency", "member_tier")
 
 
 def _stability_term(share: Column, base_share: Column) -> Column:
@@ -78,17 +84,20 @@ def drift(score_log: DataFrame) -> DataFrame:
 def input_drift(before: DataFrame, after: DataFrame) -> DataFrame:
     """The population stability index of each model input between two tables of scorable members.
 
-    Measures are binned at the earlier table's quintile edges, other columns by value. Each bin
+    Amounts are binned at the earlier table's quintile edges, other columns by value. Each bin
     that occurs gets half a member more on both sides, so that a new value has a finite effect.
     """
-    bins = {"recency_days": "r", "frequency_annual": "f", "monetary_annual": "m"}
-    bins |= {name: name for name in ("has_credit_card", "visit_frequency", "member_tier")}
+    before, after = (rows.withColumn("spend_per_visit", spend_per_visit()) for rows in (before, after))
+    amounts = before.unpivot([], list(_AMOUNTS), "name", "amount")
+    quintiles = [at_or_below(Fraction(fifths, 5)) for fifths in range(1, 5)]
+    bins = dict.fromkeys(_AMOUNTS, F.lit(0)) | {name: F.col(name) for name in _CATEGORIES}
+    for edge in values_at_ranks(amounts, F.col("amount"), quintiles, ["name"]).collect():
+        bins[edge.name] += flag(F.col(edge.name) > edge.value)
     both = before.withColumn("is_after", F.lit(False)).unionByName(
         after.withColumn("is_after", F.lit(True))
     )
     counts = (
-        rfm.with_rfm_scores(both, rfm.value_edges(rfm.exact_edges(before)))
-        .withColumns({name: F.col(source).cast("string") for name, source in bins.items()})
+        both.withColumns({name: place.cast("string") for name, place in bins.items()})
         .unpivot("is_after", list(bins), "column_name", "bin")
         .groupBy("column_name", "bin")
         .agg(F.count_if(~F.col("is_after")).alias("before"), F.count_if("is_after").alias("after"))

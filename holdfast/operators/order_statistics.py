@@ -3,7 +3,8 @@
 Spark's exact ``percentile`` gathers all values of a group in one task. Here a first scan sketches
 each group and brackets every wanted rank. A second scan counts the values below and above each
 bracket and tallies those inside it. Only these tallies are shuffled and sorted: a few
-ten-thousandths of a group per task, with equal values folded into one row.
+ten-thousandths of a group, with equal values folded into one row. For a huge group even these are
+totalled in slices, by many tasks.
 
 The input is scanned twice, so materialize it first if it is costly to compute.
 """
@@ -16,10 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import ceil_div, doubles, whole_div
-from holdfast.operators.small_tables import attach
+from holdfast.operators.ranking import with_running_totals
+from holdfast.operators.small_tables import attach, fetch_if_small
 
 # The sketch misplaces a rank by at most 1 / SKETCH_ACCURACY of the group.
 SKETCH_ACCURACY = 10_000
+# Up to this size of group, a bracket has at most 60,000 tallies and one task adds them up.
+MAX_UNSLICED_GROUP = 100_000_000
 # Half-widths of a bracket as shares of the group, each with the least group size for which it
 # covers the sketch's error and three more ranks. The last one spans a whole, tiny group.
 _MARGINS = ((0.0002, 30_000), (0.01, 400), (1.0, 0))
@@ -62,9 +66,12 @@ def values_at_ranks(
     rank, how many values are ``smaller`` and how many are ``equal``.
     """
     values = rows.select(*by, value.alias("value")).where(F.col("value").isNotNull())
-    bracketed = attach(values, _brackets(values, targets, by), by).select(
-        *by, "value", F.inline("brackets")
-    )
+    brackets = _brackets(values, targets, by)
+    few = fetch_if_small(brackets)
+    is_huge = few is None or max(few["n"].to_pylist(), default=0) > MAX_UNSLICED_GROUP
+    if few is not None:
+        brackets = rows.sparkSession.createDataFrame(few, brackets.schema)
+    bracketed = attach(values, brackets.drop("n"), by).select(*by, "value", F.inline("brackets"))
     # The sketch works in doubles, so the bracket is tested in doubles; tallies keep the type.
     sketched = F.col("value").cast("double")
     side = F.when(sketched < F.col("low"), -1).when(sketched > F.col("high"), 1).otherwise(0)
@@ -73,8 +80,13 @@ def values_at_ranks(
         *lookup, side.alias("_side"), F.when(side == 0, F.col("value")).alias("value")
     ).agg(F.count("*").alias("equal"))
 
-    ascending = Window.partitionBy(*lookup).orderBy("_side", "value")
-    placed = tallies.withColumn("smaller", F.sum("equal").over(ascending) - F.col("equal"))
+    order = ["_side", "value"]
+    if is_huge:
+        running = with_running_totals(tallies, ["equal"], order, lookup)
+    else:
+        ascending = Window.partitionBy(*lookup).orderBy(*order)
+        running = tallies.withColumn("running_equal", F.sum("equal").over(ascending))
+    placed = running.withColumn("smaller", F.col("running_equal") - F.col("equal"))
     found = F.coalesce("value", F.raise_error("A rank lies outside the bracket of its share"))
     return placed.where((F.col("rank") - F.col("smaller")).between(1, F.col("equal"))).select(
         *lookup, found.alias("value"), "smaller", "equal"
@@ -82,7 +94,7 @@ def values_at_ranks(
 
 
 def _brackets(values: DataFrame, targets: Sequence[Target], by: Sequence[str]) -> DataFrame:
-    """Per group, an array with each target's rank and two values that enclose it."""
+    """Per group, ``n`` and an array with each target's rank and two values that enclose it."""
     shares = [
         min(1.0, max(0.0, target.share + direction * margin))
         for margin, _ in _MARGINS
@@ -108,7 +120,7 @@ def _brackets(values: DataFrame, targets: Sequence[Target], by: Sequence[str]) -
 
     brackets = F.transform(F.array(*[target.rank.cast("bigint") for target in targets]), bracket)
     wanted = F.filter(brackets, lambda each: each["rank"].isNotNull())
-    return sketches.select(*by, wanted.alias("brackets"))
+    return sketches.select(*by, "n", wanted.alias("brackets"))
 
 
 def cut_points(

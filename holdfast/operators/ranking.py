@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import ColumnOrName
-from holdfast.operators.small_tables import attach
+from holdfast.operators.small_tables import attach, fetch_if_small, local_table
 from holdfast.runtime import materialize
+from holdfast.schemas import INT, schema_of
 
 SLICE = "_slice"
 
@@ -79,12 +80,25 @@ def with_running_totals(
     )
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def text_codes(rows: DataFrame, column: str, code: str) -> DataFrame:
+    """Number the distinct texts of a column from 0 in code point order, however many there are."""
+    texts = rows.select(column).dropna().distinct()
+    few = fetch_if_small(texts)
+    if few is None:
+        return with_rank(texts, [column]).select(column, (F.col("rank") - 1).cast(INT).alias(code))
+    numbered = [(text, number) for number, text in enumerate(sorted(few[column].to_pylist()))]
+    return local_table(rows.sparkSession, numbered, schema_of(texts.schema, **{code: INT}))
+
+
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] | Column
+) -> DataFrame:
     """Keep the row of each key that is last in ``order``, where nulls come first.
 
     Rows that tie in key and order have to be copies. This is an aggregation, so each task reduces
-    a hot key to one row before the shuffle, and unused columns are pruned from the scan.
+    a hot key to one row before the shuffle, and unused columns are pruned from the scan. With one
+    number that is never null as the order, and no text to keep, Spark hashes instead of sorting.
     """
-    recency = F.struct(*order)
+    recency = order if isinstance(order, Column) else F.struct(*order)
     others = [F.max_by(name, recency).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*others).select(*rows.columns)

@@ -15,13 +15,14 @@ from holdfast.schemas import BIGINT, DATE, schema_of
 ACTIVITY = schema_of(visits=BIGINT, spend_cents=BIGINT, last_purchase_date=DATE)
 
 
-def dated_receipts(purchases: DataFrame) -> DataFrame:
+def dated_receipts(purchases: DataFrame, *others: str) -> DataFrame:
     """Purchases that have a time, with ``purchase_date`` and ``spend_cents``; copies remain."""
     return purchases.where(F.col("bought_at").isNotNull()).select(
         "receipt_id",
         "member_no",
         date_of("bought_at").alias("purchase_date"),
         F.coalesce("amount_cents", F.lit(0)).alias("spend_cents"),
+        *others,
     )
 
 
@@ -48,10 +49,10 @@ def combined_activity(parts: DataFrame, *by: ColumnOrName) -> DataFrame:
     )
 
 
-def monthly_activity(purchases: DataFrame) -> DataFrame:
-    """Activity per member and the ``activity_month`` of buying."""
+def monthly_activity(receipts: DataFrame) -> DataFrame:
+    """Activity per member and the ``activity_month`` of buying, from distinct dated receipts."""
     month = month_of("purchase_date").alias("activity_month")
-    return activity(member_receipts(purchases), "member_no", month)
+    return activity(receipts.where(F.col("member_no").isNotNull()), "member_no", month)
 
 
 def delivery_audit(purchases: DataFrame, accounts: DataFrame, stores: DataFrame) -> DataFrame:

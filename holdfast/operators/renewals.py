@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast import policy
+from holdfast.functions.dates import month_of
 from holdfast.functions.numeric import flag, total
 from holdfast.operators.receipts import activity, member_receipts
 from holdfast.operators.time_joins import join_days_before
+from holdfast.runtime import materialize
 
 
 def renewal_outcomes(bills: DataFrame) -> DataFrame:
@@ -47,3 +49,43 @@ def survival_by_card(renewals: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("has_credit_card").orderBy("membership_year")
     return years.withColumn("survival", F.product("renewal_rate").over(so_far))
+
+
+def roll_forward(renewals: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The member base month by month, from the first renewal after joining to the last.
+
+    A member is active from joining until a renewal is lost, and again once one is paid. Only these
+    changes are counted; the balances are running totals over the months.
+    """
+    joined = accounts.where(F.col("join_date").isNotNull())
+    month_ends = (
+        renewals.join(joined, "member_no")
+        .where(F.col("due_date") > F.col("join_date"))
+        .groupBy("member_no", month_of("due_date").alias("report_month"))
+        .agg(F.max_by("churned", "due_date").alias("churned"))
+    )
+    before = F.lag("churned", default=0).over(Window.partitionBy("member_no").orderBy("report_month"))
+    step = F.col("step")
+    changes = materialize(
+        month_ends.withColumn("step", F.col("churned") - before)
+        .groupBy("report_month")
+        .agg(F.count_if(step > 0).alias("lost"), F.count_if(step < 0).alias("returned"))
+    )
+    span = F.sequence(F.min("report_month"), F.max("report_month"), F.expr("INTERVAL 1 MONTH"))
+    months = changes.agg(span.alias("span")).select(
+        F.explode("span").alias("report_month"), F.lit(True).alias("is_reported")
+    )
+    joiners = joined.groupBy(month_of("join_date").alias("report_month")).agg(
+        F.count("*").alias("joined")
+    )
+    growth = F.col("joined") - F.col("lost") + F.col("returned")
+    return (
+        months.join(changes, "report_month", "left")
+        .join(joiners, "report_month", "full")
+        .fillna(0)
+        .withColumn("closing", F.sum(growth).over(Window.orderBy("report_month")))
+        .withColumn("opening", F.col("closing") - growth)
+        .where("is_reported")
+        .select("report_month", "opening", "joined", "lost", "returned", "closing")
+        .withColumn("churn_rate", F.try_divide("lost", "opening"))
+    )

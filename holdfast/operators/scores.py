@@ -1,5 +1,7 @@
 """The log of delivered scores, reduced to the rows that count."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,12 +11,14 @@ from holdfast.operators.validation import with_finite_numbers
 
 def current_scores(score_log: DataFrame) -> DataFrame:
     """Each member's last score of their newest run. A late row of an older run does not count."""
-    return latest_per_key(with_finite_numbers(score_log), ["member_no"], ["run_date", "score_id"])
+    run_then_id = F.unix_date("run_date") * F.lit(Decimal(2**64)) + F.col("score_id")
+    return latest_per_key(with_finite_numbers(score_log), ["member_no"], run_then_id)
 
 
 def run_scores(score_log: DataFrame) -> DataFrame:
     """Each member's last score in each run."""
-    return latest_per_key(with_finite_numbers(score_log), ["member_no", "run_date"], ["score_id"])
+    keys = ["member_no", "run_date"]
+    return latest_per_key(with_finite_numbers(score_log), keys, F.col("score_id"))
 
 
 def successive_runs(score_log: DataFrame) -> DataFrame:

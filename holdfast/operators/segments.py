@@ -1,30 +1,31 @@
 """Member segments: assigning members to centres, naming the clusters and judging them."""
 
+import math
 from collections.abc import Mapping, Sequence
-from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast import policy
 from holdfast.errors import UnusableDataError
 from holdfast.functions.numeric import mean_and_variance, ratio_or_zero
 from holdfast.operators.scaling import Z_SCORES, Scale, with_z_scores
-from holdfast.operators.small_tables import attach, collect_parameters, numbered_report
+from holdfast.operators.small_tables import attach, numbered_report
 from holdfast.runtime import materialize
 from holdfast.schemas import MEASURES
 
 # Recency, frequency and spend of each cluster's centre, in the members' own units.
 Centres = Mapping[int, Sequence[float]]
 
-_SEGMENTS_PER_SCAN = 50
+# Segments reach the members in arrays of about this length; there is hardly ever more than one.
+SEGMENTS_PER_BLOCK = 10_000
 # Distances that differ by less than this share are equal but for rounding.
 _DISTANCE_NOISE = 1e-12
 
 
 def centres_of(table: DataFrame) -> Centres:
-    """Load a table of ``centre_no`` and the three measures."""
-    rows = collect_parameters(table, "centres")
+    """Load a table of ``centre_no`` and the three measures, which is set by hand and stays small."""
+    rows = table.collect()
     if not rows:
         raise UnusableDataError("At least one centre is needed")
     return {row.centre_no: tuple(row[name] for name in MEASURES) for row in rows}
@@ -87,13 +88,18 @@ def silhouettes(members: DataFrame) -> DataFrame:
     The mean squared distance from a point to a segment's members equals its squared distance to
     their mean plus their variance. So the result is exact without forming any pair of members.
     """
-    points = with_z_scores(materialize(members.select("segment", *MEASURES)))
-    shapes = points.groupBy("segment").agg(
-        F.count("*").alias("size"), *[mean_and_variance(z).alias(z) for z in Z_SCORES]
+    points = with_z_scores(materialize(members.select("member_no", "segment", *MEASURES)))
+    moments = [mean_and_variance(z).alias(z) for z in Z_SCORES]
+    shapes = materialize(points.groupBy("segment").agg(F.count("*").alias("size"), *moments))
+    n_blocks = max(1, math.ceil(shapes.count() / SEGMENTS_PER_BLOCK))
+    blocks = shapes.groupBy(F.pmod(F.hash("segment"), F.lit(n_blocks)).alias("block")).agg(
+        F.collect_list(F.struct(*shapes.columns)).alias("shapes")
     )
-    points = points.withColumns(dict.fromkeys(["own", "other"], F.lit(None).cast("double")))
-    for scan, some in enumerate(batched(shapes.toLocalIterator(), _SEGMENTS_PER_SCAN)):
-        points = _compared_with(materialize(points) if scan else points, some)
+    points = points.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    points = _with_distances(attach(points, blocks, ["block"]))
+    if n_blocks > 1:
+        nearest = [F.min(name).alias(name) for name in ("own", "other")]
+        points = points.groupBy("member_no", "segment").agg(*nearest)
 
     raw = ratio_or_zero(F.col("other") - F.col("own"), F.greatest("own", "other"))
     silhouette = F.when(F.abs(raw) > _DISTANCE_NOISE, raw).otherwise(0.0)
@@ -104,14 +110,19 @@ def silhouettes(members: DataFrame) -> DataFrame:
     )
 
 
-def _compared_with(points: DataFrame, shapes: Sequence[Row]) -> DataFrame:
-    """Update each point's mean distance to its ``own`` segment and to the nearest ``other``."""
-    own, other = [F.col("own")], [F.col("other")]
-    for shape in shapes:
-        to_mean = squared_length([F.col(z) - shape[z].mean for z in Z_SCORES])
-        distance = to_mean + sum(shape[z].variance for z in Z_SCORES)
-        other.append(F.when(F.col("segment") != shape.segment, distance))
-        if shape.size > 1:
-            without_itself = distance * (shape.size / (shape.size - 1))
-            own.append(F.when(F.col("segment") == shape.segment, without_itself))
-    return points.withColumns({"own": F.coalesce(*own), "other": F.least(*other)})
+def _with_distances(points: DataFrame) -> DataFrame:
+    """Add the mean distance to the ``own`` segment and the nearest ``other`` among ``shapes``."""
+
+    def distance(shape: Column) -> Column:
+        to_mean = squared_length([F.col(z) - shape[z]["mean"] for z in Z_SCORES])
+        return to_mean + sum(shape[z]["variance"] for z in Z_SCORES)
+
+    def own(shape: Column) -> Column:
+        without_itself = distance(shape) * F.try_divide(shape["size"], shape["size"] - 1)
+        return F.when(shape["segment"] == F.col("segment"), without_itself)
+
+    def other(shape: Column) -> Column:
+        return F.when(shape["segment"] != F.col("segment"), distance(shape))
+
+    nearest = [F.array_min(F.transform("shapes", each)).alias(each.__name__) for each in (own, other)]
+    return points.select("member_no", "segment", *nearest)

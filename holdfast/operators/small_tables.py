@@ -13,7 +13,12 @@ from holdfast.functions.numeric import ColumnOrName
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
-MAX_PARAMETER_ROWS = 10_000
+
+
+def fetch_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
+    """All rows of a table that is small enough to broadcast, or else nothing."""
+    head = rows.limit(max_rows + 1).toArrow()
+    return None if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES else head
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -22,8 +27,8 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     The measured rows are reused, so a small side is computed once. A larger one is returned as it
     is and joins by shuffle, where adaptive execution splits hot keys.
     """
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
+    head = fetch_if_small(rows, max_rows)
+    if head is None:
         return rows
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
@@ -44,7 +49,7 @@ def attach(rows: DataFrame, statistics: DataFrame, by: Sequence[str] = ()) -> Da
     return rows.join(lookup, same_group, "left").select(*rows.columns, *names)
 
 
-def collect_parameters(rows: DataFrame, what: str, max_rows: int = MAX_PARAMETER_ROWS) -> list[Row]:
+def collect_parameters(rows: DataFrame, what: str, max_rows: int) -> list[Row]:
     """Fetch rows that become part of a model, refusing a table too large to be one."""
     head = rows.limit(max_rows + 1).collect()
     if len(head) > max_rows:

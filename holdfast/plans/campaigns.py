@@ -1,4 +1,7 @@
-"""Choosing whom to contact, sizing the revenue at stake and measuring what campaigns achieved."""
+"""Choosing whom to contact, sizing the revenue at stake and measuring what campaigns achieved.
+
+Jobs read the delivered scores, or with ``scored_csv`` the table that ``score_members`` wrote.
+"""
 
 from datetime import date
 
@@ -6,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import policy
-from holdfast.functions.members import is_at_risk_high_value
+from holdfast.functions.numeric import total
 from holdfast.models.uplift import UpliftModel
-from holdfast.operators import audiences, campaign_effects, revenue, rfm
+from holdfast.operators import audiences, campaign_costs, campaign_effects, revenue, rfm
 from holdfast.operators.splits import with_holdout
 from holdfast.operators.validation import SCORING_COLUMNS, complete_members
 from holdfast.plans import inputs
@@ -18,6 +21,7 @@ from holdfast.sources.csv_tables import store_report, write_csv
 from holdfast.sources.tables import read_table
 
 PLANNING_DATE = date(2024, 12, 1)
+BUDGET_CENTS_PER_MEMBER = 30
 
 
 def _targeted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,76 +29,117 @@ def _targeted(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_effects.targeted_renewals(inputs.renewals(spark, data_dir), contacts)
 
 
-def at_risk_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def at_risk_high_value(
+    spark: SparkSession, data_dir: str, scored_csv: str | None = None
+) -> DataFrame:
     """List the Gold and Silver members who are predicted to churn."""
-    return (
-        inputs.scored(spark, data_dir)
-        .where(is_at_risk_high_value())
-        .select("member_no", "member_id", "member_tier", "monetary_annual", "churn_probability")
-    )
+    return audiences.high_value_list(inputs.scored(spark, data_dir, scored_csv))
 
 
-def campaign_audiences(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Export the at-risk members of each campaign, as CSV folders under ``audiences``."""
-    folder = output_folder(spark, output_dir)
-    lists = materialize(
-        audiences.audience_members(inputs.candidates(spark, data_dir)).select(
-            "campaign", "member_no", "priority", "member_id", "churn_probability"
-        )
-    )
+def write_audiences(candidates: DataFrame, folder: str) -> DataFrame:
+    """Write one CSV folder per campaign under ``audiences``, and return all their rows."""
+    columns = ("campaign", "member_no", "priority", "member_id", "churn_probability")
+    lists = materialize(audiences.audience_members(candidates).select(*columns))
     for campaign in policy.CAMPAIGNS:
         audience = lists.where(F.col("campaign") == campaign.key)
         write_csv(audience, files.join(folder, "audiences", campaign.key))
     return lists
 
 
+def campaign_audiences(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scored_csv: str | None = None
+) -> DataFrame:
+    """Export the at-risk members of each campaign, as CSV folders under ``audiences``."""
+    candidates = inputs.candidates(spark, data_dir, scored_csv)
+    return write_audiences(candidates, output_folder(spark, output_dir))
+
+
+def campaign_budget_plan(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    budget_cents: int | None = None,
+    on: date = PLANNING_DATE,
+    scored_csv: str | None = None,
+) -> DataFrame:
+    """Choose contacts by expected revenue per dollar of cost until the budget is spent.
+
+    The budget defaults to 30 cents a member, and prices are those valid ``on`` the planning date.
+    Writes the list ``contact_plan`` and the reports ``plan_by_campaign`` and ``budget_left``.
+    """
+    candidates = inputs.candidates(spark, data_dir, scored_csv)
+    if budget_cents is None:
+        members = candidates if scored_csv else inputs.members(spark, data_dir)
+        budget_cents = BUDGET_CENTS_PER_MEMBER * members.count()
+    offers = audiences.audience_members(candidates)
+    costs = read_table(spark, data_dir, "campaign_costs")
+    plan = campaign_costs.budget_plan(offers, costs, budget_cents, on)
+    left = plan.agg(
+        F.lit(budget_cents).alias("budget_cents"),
+        (budget_cents - total("cost_cents")).alias("left_cents"),
+    )
+    folder = output_folder(spark, output_dir)
+    write_csv(plan, files.join(folder, "contact_plan"))
+    store_report(campaign_costs.plan_summary(plan), folder, "plan_by_campaign", log=True)
+    store_report(left, folder, "budget_left", log=True)
+    return plan
+
+
 def revenue_recovery(
     spark: SparkSession,
     data_dir: str,
     retained_value: float = policy.RETAINED_VALUE,
     win_back_rate: float = policy.WIN_BACK_RATE,
+    scored_csv: str | None = None,
 ) -> DataFrame:
     """Size what winning back high-value members, or running all campaigns, would bring in."""
-    return revenue.opportunities(inputs.candidates(spark, data_dir), retained_value, win_back_rate)
+    candidates = inputs.candidates(spark, data_dir, scored_csv)
+    return revenue.opportunities(candidates, retained_value, win_back_rate)
 
 
-def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_overlap(
+    spark: SparkSession, data_dir: str, scored_csv: str | None = None
+) -> DataFrame:
     """Show how the audiences overlap, and how much of the opportunity counts a member twice."""
-    return audiences.overlap(inputs.candidates(spark, data_dir))
+    return audiences.overlap(inputs.candidates(spark, data_dir, scored_csv))
 
 
-def threshold_revenue_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_revenue_scenarios(
+    spark: SparkSession, data_dir: str, scored_csv: str | None = None
+) -> DataFrame:
     """Show how each campaign's audience and revenue would change with the decision threshold."""
-    return audiences.impacts_by_threshold(inputs.candidates(spark, data_dir))
+    return audiences.impacts_by_threshold(inputs.candidates(spark, data_dir, scored_csv))
 
 
 def next_campaign_per_member(
-    spark: SparkSession, data_dir: str, on: date = PLANNING_DATE
+    spark: SparkSession, data_dir: str, on: date = PLANNING_DATE, scored_csv: str | None = None
 ) -> DataFrame:
     """Pick one campaign for each at-risk member by priority, skipping recent offers."""
     return audiences.next_offers(
-        audiences.audience_members(inputs.candidates(spark, data_dir)),
+        audiences.audience_members(inputs.candidates(spark, data_dir, scored_csv)),
         read_table(spark, data_dir, "campaign_contacts"),
         on,
     )
 
 
-def store_outreach_list(spark: SparkSession, data_dir: str, per_store: int = 10) -> DataFrame:
+def store_outreach_list(
+    spark: SparkSession, data_dir: str, per_store: int = 10, scored_csv: str | None = None
+) -> DataFrame:
     """Give each store the at-risk members with the most spend at stake, for a personal call."""
     return audiences.outreach_list(
-        inputs.scored(spark, data_dir),
+        inputs.scored(spark, data_dir, scored_csv),
         read_table(spark, data_dir, "member_accounts"),
         read_table(spark, data_dir, "stores"),
         per_store,
     )
 
 
-def revenue_at_risk_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_at_risk_by_store(
+    spark: SparkSession, data_dir: str, scored_csv: str | None = None
+) -> DataFrame:
     """Break expected fee loss and recovery opportunity down by home store and region."""
     return revenue.risk_by_store(
-        inputs.scored(spark, data_dir),
+        inputs.scored(spark, data_dir, scored_csv),
         read_table(spark, data_dir, "member_accounts"),
         read_table(spark, data_dir, "stores"),
     )
@@ -105,9 +150,20 @@ def campaign_win_back(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_effects.win_back(_targeted(spark, data_dir), "campaign")
 
 
-def measured_campaign_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each campaign's measured recovered revenue against what its offers cost."""
+    return campaign_costs.returns(
+        read_table(spark, data_dir, "campaign_contacts"),
+        read_table(spark, data_dir, "campaign_costs"),
+        campaign_win_back(spark, data_dir),
+    )
+
+
+def measured_campaign_impact(
+    spark: SparkSession, data_dir: str, scored_csv: str | None = None
+) -> DataFrame:
     """Redo the dashboard's revenue estimates with measured instead of assumed win-back rates."""
-    impacts = audiences.campaign_impacts(inputs.candidates(spark, data_dir))
+    impacts = audiences.campaign_impacts(inputs.candidates(spark, data_dir, scored_csv))
     return campaign_effects.impacts_at_measured_rates(impacts, _targeted(spark, data_dir))
 
 

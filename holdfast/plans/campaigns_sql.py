@@ -122,3 +122,39 @@ LEFT JOIN ({RECEIPTS}) r ON r.member_no = c.member_no
     AND bought_at >= sent_at - INTERVAL 30 DAYS AND bought_at < sent_at + INTERVAL 30 DAYS
 GROUP BY campaign, is_control
 """
+
+
+def _price_on(day: str) -> str:
+    return f"""(SELECT cost_cents FROM campaign_costs p
+                WHERE p.campaign = o.campaign AND valid_from <= {day}
+                ORDER BY valid_from DESC, cost_id DESC LIMIT 1)"""
+
+
+CAMPAIGN_BUDGET_PLAN = f"""
+WITH priced AS (
+    SELECT *, churn_probability * rate * 65 AS expected_revenue,
+           {_price_on("DATE '2024-12-01'")} AS cost_cents
+    FROM ({_ELIGIBLE}) o WHERE churn_probability > 0.5
+), best AS (
+    SELECT *, expected_revenue * 100 / cost_cents AS payback FROM priced WHERE payback > 1
+    QUALIFY row_number() OVER (PARTITION BY member_no ORDER BY payback DESC, priority) = 1
+)
+SELECT member_no, campaign, row_number() OVER queue AS place, churn_probability, expected_revenue,
+       cost_cents, payback, (sum(cost_cents) OVER queue)::BIGINT AS spent_cents
+FROM best WINDOW queue AS (ORDER BY payback DESC, member_no)
+QUALIFY spent_cents <= 30 * (SELECT count(*) FROM members_raw)
+"""
+
+CAMPAIGN_ROI = f"""
+WITH priced AS (
+    SELECT *, {_price_on("sent_at::DATE")} AS price FROM (SELECT DISTINCT * FROM campaign_contacts) o
+), costs AS (
+    SELECT campaign, {count_of("is_control = 0")} AS offers,
+           {count_of("is_control = 0 AND price IS NULL")} AS unpriced,
+           coalesce(sum(price) FILTER (is_control = 0), 0)::BIGINT AS cost_cents
+    FROM priced GROUP BY campaign
+)
+SELECT costs.*, recovered_revenue, recovered_revenue - cost_cents / 100 AS net_revenue,
+       net_revenue / nullif(cost_cents / 100, 0) AS roi
+FROM costs LEFT JOIN ({CAMPAIGN_WIN_BACK}) USING (campaign)
+"""

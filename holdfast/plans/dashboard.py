@@ -1,4 +1,7 @@
-"""The four dashboard pages, one by one or exported together for a reporting tool."""
+"""The four dashboard pages, one by one or exported together for a reporting tool.
+
+Each job reads the delivered scores, or with ``scored_csv`` the table that ``score_members`` wrote.
+"""
 
 from functools import partial, reduce
 
@@ -28,29 +31,34 @@ _PAGE_INPUTS = {
 }
 
 
-def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def overview_kpis(spark: SparkSession, data_dir: str, scored_csv: str | None = None) -> DataFrame:
     """Give the headline figures as numbers, for alerts and trend lines."""
-    return dashboard.headline_figures(inputs.scored(spark, data_dir))
+    return dashboard.headline_figures(inputs.scored(spark, data_dir, scored_csv))
 
 
-def dash_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def dash_overview(spark: SparkSession, data_dir: str, scored_csv: str | None = None) -> DataFrame:
     """Page one: six formatted headline figures on members, churn, risk, spend and accuracy."""
-    return dashboard.overview_page(inputs.scored(spark, data_dir))
+    return dashboard.overview_page(inputs.scored(spark, data_dir, scored_csv))
 
 
-def dash_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def dash_segments(spark: SparkSession, data_dir: str, scored_csv: str | None = None) -> DataFrame:
     """Page two: each segment's profile and the fee revenue at risk in it."""
-    return dashboard.segments_page(inputs.scored(spark, data_dir))
+    return dashboard.segments_page(inputs.scored(spark, data_dir, scored_csv))
 
 
-def dash_churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dash_churn_drivers(
+    spark: SparkSession, data_dir: str, scored_csv: str | None = None
+) -> DataFrame:
     """Page three: churn rates by credit card, visit band and tier."""
-    return dashboard.churn_drivers_page(inputs.members(spark, data_dir))
+    members = read_scored_csv(spark, scored_csv) if scored_csv else inputs.members(spark, data_dir)
+    return dashboard.churn_drivers_page(members)
 
 
-def dash_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def dash_recommendations(
+    spark: SparkSession, data_dir: str, scored_csv: str | None = None
+) -> DataFrame:
     """Page four: the retention campaigns with audience size and estimated revenue."""
-    return dashboard.recommendations_page(inputs.candidates(spark, data_dir))
+    return dashboard.recommendations_page(inputs.candidates(spark, data_dir, scored_csv))
 
 
 def write_dashboard(scored: DataFrame, folder: str) -> dict[str, DataFrame]:

@@ -8,9 +8,9 @@ from holdfast.operators.audiences import with_eligibility
 from holdfast.operators.profiles import member_table
 from holdfast.operators.renewals import renewal_outcomes
 from holdfast.operators.scores import with_current_score
-from holdfast.operators.validation import measured_members
+from holdfast.operators.validation import measured_members, with_finite_numbers
 from holdfast.runtime import materialize
-from holdfast.sources.csv_tables import read_members_csv
+from holdfast.sources.csv_tables import read_members_csv, read_scored_csv
 from holdfast.sources.tables import read_table
 
 # The membership year that jobs report on unless told otherwise: its first day and the day after.
@@ -28,18 +28,22 @@ def members(spark: SparkSession, data_dir: str, members_csv: str | None = None)
     return read_table(spark, data_dir, "members_raw")
 
 
-def measured(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot's members that have a usable recency, frequency and spend."""
-    return measured_members(members(spark, data_dir))
+def measured(spark: SparkSession, data_dir: str, members_csv: str | None = None) -> DataFrame:
+    """The ``members`` that have a usable recency, frequency and spend."""
+    return measured_members(members(spark, data_dir, members_csv))
 
 
-def scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot's members with their current delivered score."""
+def scored(spark: SparkSession, data_dir: str, scored_csv: str | None = None) -> DataFrame:
+    """The snapshot with its current delivered scores, or the table at ``scored_csv`` instead."""
+    if scored_csv:
+        return materialize(with_finite_numbers(read_scored_csv(spark, scored_csv)))
     return with_current_score(members(spark, data_dir), read_table(spark, data_dir, "score_log"))
 
 
-def candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored members with their campaign eligibility, which is settled before the join."""
+def candidates(spark: SparkSession, data_dir: str, scored_csv: str | None = None) -> DataFrame:
+    """The ``scored`` members with their campaign eligibility, which is settled before any join."""
+    if scored_csv:
+        return with_eligibility(scored(spark, data_dir, scored_csv))
     eligible = with_eligibility(members(spark, data_dir))
     return with_current_score(eligible, read_table(spark, data_dir, "score_log"))
 

@@ -39,6 +39,12 @@ def renewal_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return renewals.survival_by_card(inputs.renewals(spark, data_dir), accounts)
 
 
+def membership_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile each month's opening and closing members by joiners, losses and returns."""
+    accounts = read_table(spark, data_dir, "member_accounts")
+    return renewals.roll_forward(inputs.renewals(spark, data_dir), accounts)
+
+
 def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the share of each year's revenue that top spenders bring, the case for VIP care."""
     return spending.concentration(read_table(spark, data_dir, "purchases"))

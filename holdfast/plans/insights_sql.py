@@ -103,3 +103,27 @@ SELECT cohort_month, datediff('month', join_date, purchase_date)::INT AS months_
 FROM cohorts JOIN ({RECEIPTS}) USING (member_no) WHERE purchase_date >= join_date
 GROUP BY cohort_month, months_since_join, cohort_size
 """
+
+MEMBERSHIP_ROLL_FORWARD = f"""
+WITH counted AS (
+    SELECT * FROM ({RENEWALS}) JOIN member_accounts USING (member_no) WHERE due_date > join_date
+), months AS (
+    SELECT unnest(generate_series(date_trunc('month', min(due_date)), max(due_date),
+                                  INTERVAL 1 MONTH))::DATE AS report_month
+    FROM counted
+), states AS (
+    SELECT report_month, date_trunc('month', a.join_date) = report_month AS is_new,
+           a.join_date < report_month
+           AND coalesce(arg_max(churned, due_date) FILTER (due_date < report_month), 0) = 0 AS was_in,
+           a.join_date <= last_day(report_month)
+           AND coalesce(arg_max(churned, due_date), 0) = 0 AS is_in
+    FROM months CROSS JOIN member_accounts a
+    LEFT JOIN counted c ON c.member_no = a.member_no AND due_date <= last_day(report_month)
+    WHERE a.join_date IS NOT NULL GROUP BY report_month, a.member_no, a.join_date
+)
+SELECT report_month, count(*) FILTER (was_in) AS opening, count(*) FILTER (is_new) AS joined,
+       count(*) FILTER ((was_in OR is_new) AND NOT is_in) AS lost,
+       count(*) FILTER (is_in AND NOT (was_in OR is_new)) AS returned,
+       count(*) FILTER (is_in) AS closing, lost / nullif(opening, 0) AS churn_rate
+FROM states GROUP BY report_month
+"""

@@ -1,6 +1,8 @@
 """Taking deliveries in: member exports and till receipts."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +14,19 @@ from holdfast.plans import inputs
 from holdfast.runtime import cached, output_folder
 from holdfast.schemas import BIGINT, DATE, MEMBERS, schema_of
 from holdfast.sources import files
-from holdfast.sources.batch_table import BatchTable
+from holdfast.sources.batch_table import BatchTable, Ledger
 from holdfast.sources.csv_tables import read_export_lines, store_report
-from holdfast.sources.tables import FILE_LISTING, read_files, read_table, store_table, table_files
+from holdfast.sources.receipt_ledger import ReceiptLedger
+from holdfast.sources.tables import (
+    FILE_LISTING,
+    list_files,
+    paths_of,
+    read_files,
+    read_table,
+    store_table,
+    table_files,
+    table_path,
+)
 
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -29,6 +41,11 @@ class MemberStore:
     _SCHEMA = schema_of(MEMBERS, export_date=DATE, line_id=BIGINT)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._progress_path = files.join(folder, "merge_progress.json")
+        self._files = Ledger(
+            spark, files.join(folder, "merged_files"), FILE_LISTING, FILE_LISTING.names
+        )
         self.members = BatchTable(
             spark,
             files.join(folder, "merged_members"),
@@ -53,58 +70,93 @@ class MemberStore:
             self.quarantine.commit(member_lines.rejected_lines(checked))
             self.members.commit(member_lines.accepted_lines(checked))
 
+    def catch_up(
+        self, listing: DataFrame, read: Callable[[DataFrame, int], DataFrame], batches: int
+    ) -> None:
+        """Merge the listed files that are new. ``read`` takes them and the first free line number.
+
+        The files of a delivery are recorded before it is merged. One that was stopped is finished
+        first, with the same files and thus the same line numbers.
+        """
+        start = {"deliveries": 0, "last_line_id": 0}
+        progress = files.read_json(self._spark, self._progress_path) or start
+        delivery, last_line_id = progress["deliveries"], progress["last_line_id"]
+        was_stopped = self._files.last_batch_id() == delivery
+        arrived = self._files.admit(listing, delivery)
+        if not arrived.isEmpty():
+            with cached(read(arrived, last_line_id + 1)) as lines:
+                last_line_id = max(last_line_id, self._merge_in_batches(lines, batches))
+        progress = {"deliveries": delivery + 1, "last_line_id": last_line_id}
+        files.write_json(self._spark, self._progress_path, progress)
+        if was_stopped:
+            self.catch_up(listing, read, batches)
+
+    def _merge_in_batches(self, lines: DataFrame, batches: int) -> int:
+        """Merge equal ranges of line numbers, and return the last number; 0 without lines."""
+        first, last = lines.agg(F.min("line_id"), F.max("line_id")).first()
+        if first is None:
+            return 0
+        width = (last - first) // batches + 1
+        for start in range(first, last + 1, width):
+            self.merge(lines.where(F.col("line_id").between(start, min(start + width - 1, last))))
+        return last
+
 
 class ActivityStore:
     """Monthly visits and spend per member, kept current from newly received receipts.
 
-    A batch's id is the time up to which it loaded, so figures and progress are committed together.
-    Copies of a receipt share their time of arrival and thus always fall into one batch.
+    Receipts first enter a ledger that holds each once. The months then take in whatever the ledger
+    has admitted since their own last batch, so a stop between the two loses and repeats nothing.
     """
 
     _KEYS = schema_of(member_no=BIGINT, activity_month=DATE)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._progress_path = files.join(folder, "activity_progress.json")
+        self._ledger = ReceiptLedger(spark, folder)
+        self._done_files = BatchTable(spark, files.join(folder, "loaded_files"), FILE_LISTING)
         self.months = BatchTable(
             spark,
             files.join(folder, "member_activity"),
             schema_of(self._KEYS, receipts.ACTIVITY),
             lambda rows: receipts.combined_activity(rows, *self._KEYS.names),
         )
-        self._done_files = BatchTable(spark, files.join(folder, "loaded_files"), FILE_LISTING)
 
     def loaded_until(self) -> datetime | None:
-        """The time of arrival up to which receipts have been loaded, if any have."""
-        batch_id = self.months.last_batch_id()
-        return None if batch_id is None else datetime.min + batch_id * _MICROSECOND
+        """The latest time of arrival that a load has reached. Earlier receipts may still come."""
+        progress = files.read_json(self._spark, self._progress_path)
+        return progress and datetime.fromisoformat(progress["loaded_until"])
 
     def load(self, purchases: DataFrame, until: datetime) -> None:
-        """Add what was received since the last load, from purchases complete up to ``until``."""
-        batch = self._not_loaded(purchases).where(F.col("received_at") <= store_time(until))
-        batch_id = (until - datetime.min) // _MICROSECOND
-        self.months.commit(receipts.monthly_activity(batch), batch_id)
+        """Add the receipts received up to ``until`` that have not been loaded yet."""
+        batch_id = self._ledger.next_batch_id()
+        due = purchases.where(F.col("received_at") <= store_time(until))
+        self._ledger.new_receipts(due, batch_id)
+        admitted = self._ledger.admitted_since(self.months.next_batch_id())
+        self.months.commit(receipts.monthly_activity(admitted), batch_id)
+        furthest = max(until, self.loaded_until() or until)
+        files.write_json(self._spark, self._progress_path, {"loaded_until": furthest.isoformat()})
 
     def catch_up(self, purchase_files: DataFrame, batches: int) -> None:
-        """Load all new receipts of the listed files, in equal spans of their time of arrival.
+        """Load every row of the listed files that are new, in equal spans of the time of arrival.
 
-        Spark cannot skip Parquet row groups by a zoneless timestamp. So that history is not
-        scanned again, files are remembered once they are loaded, and reopened only if they change.
+        New files are read once. They are then remembered, and reopened only if they change.
         """
         new_files = purchase_files.join(self._done_files.read(), FILE_LISTING.names, "anti")
-        purchases = self._not_loaded(read_files(new_files, "purchases"))
-        first, last = purchases.agg(F.min("received_at"), F.max("received_at")).first()
-        if first is None:
-            return
-        for batch in range(1, batches + 1):
-            self.load(purchases, until=first + (last - first) * batch // batches)
+        with cached(read_files(new_files, "purchases").drop("store_no")) as purchases:
+            first, last = purchases.agg(F.min("received_at"), F.max("received_at")).first()
+            if first is None:
+                return
+            cuts = [first + (last - first) * batch // batches for batch in range(1, batches + 1)]
+            for since, until in pairwise([first - _MICROSECOND, *cuts]):
+                self.load(purchases.where(F.col("received_at") > store_time(since)), until)
         self._done_files.commit(new_files)
 
-    def _not_loaded(self, purchases: DataFrame) -> DataFrame:
-        since = self.loaded_until()
-        return purchases.where(F.col("received_at") > store_time(since)) if since else purchases
-
 
 def _lines(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
     if csv_dir:
+        files.require(spark, csv_dir)
         return read_export_lines(spark, csv_dir)
     return read_table(spark, data_dir, "member_csv_lines")
 
@@ -146,18 +198,20 @@ def upsert_members(
 ) -> DataFrame:
     """Merge corrected and added members from the exports into the stored member table.
 
-    The table starts as the member snapshot. Lines are merged in ``batches`` by order of arrival,
-    and an older export that arrives late never undoes a newer one. ``csv_dir``, if given, is the
-    one folder in which all exports gather, so that their lines keep their numbers.
+    The table starts as the member snapshot. Only new files are read, of ``member_csv_lines`` or of
+    ``csv_dir``, where a changed file counts as sent again. Their lines are merged in ``batches`` by
+    order of arrival, and an older export that arrives late never undoes a newer one.
     """
     store = MemberStore(spark, output_folder(spark, output_dir))
     store.seed(inputs.members(spark, data_dir))
-    lines = _lines(spark, data_dir, csv_dir)
-    first, last = lines.agg(F.min("line_id"), F.max("line_id")).first()
-    if first is not None:
-        width = (last - first) // batches + 1
-        for start in range(first, last + 1, width):
-            store.merge(lines.where(F.col("line_id").between(start, min(start + width - 1, last))))
+
+    def read(arrived: DataFrame, first_line_id: int) -> DataFrame:
+        if csv_dir:
+            return read_export_lines(spark, *paths_of(arrived), first_line_id=first_line_id)
+        return read_files(arrived, "member_csv_lines")
+
+    listing = list_files(spark, csv_dir or table_path(data_dir, "member_csv_lines"))
+    store.catch_up(listing, read, batches)
     return store.members.read()
 
 

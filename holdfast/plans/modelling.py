@@ -1,5 +1,6 @@
 """Training, validating and explaining churn models."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import flag
-from holdfast.models import explain
+from holdfast.models import calibration, explain, spend_forecast
 from holdfast.models.churn import (
     BALANCED_FOREST,
     FULL_BOOSTING,
@@ -19,6 +20,7 @@ from holdfast.models.churn import (
     holdout_of,
     with_prediction,
 )
+from holdfast.models.registry import ModelRegistry
 from holdfast.models.tuning import cross_validate_depths
 from holdfast.operators import evaluation, monitoring, splits, thresholds
 from holdfast.operators.features import FEATURES, FeatureEncoder
@@ -26,14 +28,18 @@ from holdfast.operators.validation import SCORING_COLUMNS, complete_members
 from holdfast.plans import inputs
 from holdfast.runtime import materialize, output_folder
 from holdfast.sources import files
-from holdfast.sources.csv_tables import store_report
+from holdfast.sources.csv_tables import store_report, write_csv
+from holdfast.sources.tables import read_table
+
+logger = logging.getLogger(__name__)
 
 MODEL_FOLDER = "model"
+REGISTRY_FOLDER = "models"
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_matrix(spark: SparkSession, data_dir: str, members_csv: str | None = None) -> DataFrame:
     """Build the churn model's thirteen features and its label for every complete member."""
-    members = complete_members(inputs.members(spark, data_dir))
+    members = complete_members(inputs.members(spark, data_dir, members_csv))
     return FeatureEncoder.fit(members).transform(members).select("member_no", *FEATURES, "churned")
 
 
@@ -49,6 +55,7 @@ def churn_model(
     data_dir: str,
     output_dir: str | None = None,
     boosting: Boosting = FULL_BOOSTING,
+    members_csv: str | None = None,
 ) -> DataFrame:
     """Train the boosted churn model, tune its threshold on the holdout and score every member.
 
@@ -56,7 +63,7 @@ def churn_model(
     on holdout rows what the tuned one would say. Writes ``model`` and ``model_report``.
     """
     folder = output_folder(spark, output_dir)
-    training = TrainingSet.of(inputs.members(spark, data_dir))
+    training = TrainingSet.of(inputs.members(spark, data_dir, members_csv))
     model = training.fit(boosting)
     model.save(spark, files.join(folder, MODEL_FOLDER))
 
@@ -140,6 +147,87 @@ def next_year_validation(
     return scored
 
 
+def retrain_and_promote(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = inputs.YEAR_START,
+    boosting: Boosting = LIGHT_BOOSTING,
+) -> DataFrame:
+    """Retrain on newer members, and replace the model in use only if the new one ranks better.
+
+    Both are judged by ROC AUC on the same holdout of the members built for ``as_of``. A first run
+    starts by putting a model of the snapshot in use. Versions and decisions gather in ``models``,
+    and ``current_scores`` holds the scores of the version in use.
+    """
+    folder = output_folder(spark, output_dir)
+    registry = ModelRegistry(spark, files.join(folder, REGISTRY_FOLDER))
+    if registry.version_in_use() is None:
+        first = ChurnModel.fit(complete_members(inputs.members(spark, data_dir)), boosting)
+        registry.use(registry.add(first))
+    training = TrainingSet.of(materialize(inputs.built_members(spark, data_dir, as_of)))
+    challenger = training.fit(boosting)
+    versions = {"incumbent": registry.version_in_use(), "challenger": registry.add(challenger)}
+    models = {"incumbent": registry.load(versions["incumbent"]), "challenger": challenger}
+
+    scored = materialize(training.scored_by(models))
+    areas = evaluation.roc_auc_by_column(holdout_of(scored), list(models))
+    promoted = None not in areas.values() and areas["challenger"] > areas["incumbent"]
+    winner = "challenger" if promoted else "incumbent"
+    registry.use(versions[winner], promoted=promoted, versions=versions, holdout_auc=areas)
+    logger.info("Holdout ROC AUC %s; version %d is in use", areas, versions[winner])
+
+    result = scored.select(
+        "member_no",
+        "churned",
+        "rfm_score",
+        "is_holdout",
+        *[F.col(name).alias(f"{name}_probability") for name in models],
+        F.lit(int(promoted)).alias("promoted"),
+        F.col(winner).alias("churn_probability"),
+    )
+    current = result.select("member_no", "churn_probability")
+    path = files.join(folder, "current_scores")
+    write_csv(current.withColumn("model_version", F.lit(versions[winner])), path)
+    return result
+
+
+def calibrated_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Recalibrate the delivered probabilities on observed churn, each without its own label.
+
+    Writes the CSV folder ``calibrated_scores`` and the report ``calibration_effect``.
+    """
+    folder = output_folder(spark, output_dir)
+    calibrated = materialize(calibration.out_of_fold(inputs.scored(spark, data_dir)))
+    write_csv(calibrated, files.join(folder, "calibrated_scores"))
+    store_report(calibration.effect(calibrated), folder, "calibration_effect", log=True)
+    return calibrated
+
+
+def member_value_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = inputs.YEAR_START,
+) -> DataFrame:
+    """Predict each member's spend in the year from ``as_of``, from what was known before it.
+
+    Writes the report ``forecast_errors``, which compares with repeating last year's spend.
+    """
+    history = spend_forecast.spend_history(
+        read_table(spark, data_dir, "member_accounts"),
+        read_table(spark, data_dir, "purchases"),
+        read_table(spark, data_dir, "renewal_bills"),
+        as_of,
+    )
+    forecasts = spend_forecast.forecast(history)
+    errors = spend_forecast.holdout_errors(forecasts)
+    store_report(errors, output_folder(spark, output_dir), "forecast_errors", log=True)
+    return forecasts
+
+
 def feature_drift(spark: SparkSession, data_dir: str, as_of: date = inputs.YEAR_START) -> DataFrame:
     """Show which model inputs have shifted between the training snapshot and today's members.
 
@@ -162,11 +250,18 @@ def churn_feature_importance(
 
 
 def member_churn_reasons(
-    spark: SparkSession, data_dir: str, per_member: int = 3, boosting: Boosting = LIGHT_BOOSTING
+    spark: SparkSession,
+    data_dir: str,
+    per_member: int = 3,
+    boosting: Boosting = LIGHT_BOOSTING,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Tell outreach what sets each at-risk member apart from a typical member who renewed."""
+    """Tell outreach what sets each at-risk member apart from a typical member who renewed.
+
+    Explains the model saved in ``model_dir``, or else one that is fitted for the purpose.
+    """
     members = complete_members(inputs.members(spark, data_dir), SCORING_COLUMNS)
-    model = ChurnModel.fit(members, boosting)
+    model = ChurnModel.load(spark, model_dir) if model_dir else ChurnModel.fit(members, boosting)
     featured = model.encoder.transform(members)
     typical = explain.typical_renewer(featured)
     return explain.churn_reasons(featured, model.classifier, typical, per_member)

@@ -16,15 +16,17 @@ FROM ({with_rfm(_COMPLETE)})
 
 FEATURE_DRIFT = f"""
 WITH members AS (
-    SELECT * FROM (SELECT *, 0 AS is_after FROM ({FINITE_MEMBERS})
-                   UNION ALL SELECT *, 1 FROM ({BUILD_MEMBERS}))
+    SELECT *, monetary_annual / (frequency_annual + 1e0) AS spend_per_visit
+    FROM (SELECT *, 0 AS is_after FROM ({FINITE_MEMBERS})
+          UNION ALL SELECT *, 1 FROM ({BUILD_MEMBERS}))
     WHERE COLUMNS(* EXCLUDE (join_date, churned)) IS NOT NULL
 ), placed AS (
     SELECT *, sum(1 - is_after) OVER (PARTITION BY column_name) AS n,
            sum(1 - is_after) OVER (PARTITION BY column_name ORDER BY amount)
            - sum(1 - is_after) OVER (PARTITION BY column_name, amount) AS smaller
     FROM members
-    UNPIVOT (amount FOR column_name IN (recency_days, frequency_annual, monetary_annual))
+    UNPIVOT (amount FOR column_name IN (recency_days, frequency_annual, monetary_annual,
+                                        avg_transaction_value, spend_per_visit))
 ), binned(column_name, bin, is_after) AS (
     SELECT column_name, least(5, greatest(1, ceil(5 * smaller / greatest(n - 1, 1))))::VARCHAR,
            is_after

@@ -15,12 +15,12 @@ from holdfast.sources.tables import read_table, store_table
 _RFM_COLUMNS = ("member_no", "r", "f", "m", "rfm_score")
 
 
-def rfm_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_score(spark: SparkSession, data_dir: str, members_csv: str | None = None) -> DataFrame:
     """Score every member 1 to 5 on recency, frequency and spend by exact quintiles.
 
     Equal recencies share a score. Ties in frequency and spend are split by member number.
     """
-    return rfm.with_rfm_scores(inputs.measured(spark, data_dir)).select(*_RFM_COLUMNS)
+    return rfm.with_rfm_scores(inputs.measured(spark, data_dir, members_csv)).select(*_RFM_COLUMNS)
 
 
 def approx_rfm_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +68,9 @@ def refine_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.refined_centres(inputs.measured(spark, data_dir), centres)
 
 
-def kmeans_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_segment(spark: SparkSession, data_dir: str, members_csv: str | None = None) -> DataFrame:
     """Cluster members into five named segments by the best of ten k-means fits."""
-    members = rfm.with_rfm_scores(inputs.measured(spark, data_dir))
+    members = rfm.with_rfm_scores(inputs.measured(spark, data_dir, members_csv))
     segmented = clustering.with_kmeans_segment(members.select("member_no", "rfm_score", *MEASURES))
     return segments.with_distance_to_mean(segmented).select(
         "member_no", "rfm_score", "cluster", "segment", "squared_distance"
@@ -92,9 +92,11 @@ def segment_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.silhouettes(measured_members(segmented))
 
 
-def segment_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def segment_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scored_csv: str | None = None
+) -> DataFrame:
     """Write the report ``segment_summary``: size, churn rate and mean spend of each segment."""
-    summary = short_segment_profiles(inputs.scored(spark, data_dir))
+    summary = short_segment_profiles(inputs.scored(spark, data_dir, scored_csv))
     return store_report(summary, output_folder(spark, output_dir), "segment_summary")
 
 

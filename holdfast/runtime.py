@@ -1,5 +1,6 @@
 """Session set-up, shared working storage and reuse of intermediate results."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.errors import HoldfastError
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SESSION_OPTIONS = {
@@ -61,7 +64,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Return the caller's output folder, or else a new one in the shared folder."""
-    return output_dir or f"{shared_folder(spark).rstrip('/')}/holdfast-{uuid.uuid4().hex}"
+    if output_dir:
+        return output_dir
+    folder = f"{shared_folder(spark).rstrip('/')}/holdfast-{uuid.uuid4().hex}"
+    logger.warning("No output folder was given; writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

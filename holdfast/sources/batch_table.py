@@ -1,41 +1,51 @@
-"""A Parquet table that takes numbered batches, each exactly once.
+"""Parquet tables that take numbered batches, each exactly once.
 
-A batch goes to a folder of its own and counts only once its marker file exists. A job that stops
-halfway therefore leaves the previous table readable, and a batch that is sent again is ignored.
-Committed folders are never changed.
+A batch goes to a folder of its own and counts only once its marker file exists. The marker lists
+all folders that make up the table from then on. A job that stops halfway therefore leaves the
+previous table readable, and a batch that is sent again is ignored. Committed folders never change.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.errors import HoldfastError
 from holdfast.operators.small_tables import local_table
-from holdfast.schemas import conform
+from holdfast.schemas import BIGINT, conform, schema_of
 from holdfast.sources import files
 
+# Partition numbers wrap around here, which bounds the subfolders of a batch and the markers.
+MAX_PARTITIONS = 4096
+
 _MARKER = "_COMMITTED"
-_WHOLE = "table"
-_CHANGES = "changes"
-_MAX_PENDING_BATCHES = 32
+_BATCH = "batch_"
+_PARTITION = "part"
+# A folder is folded into a new batch once the later ones have this many times its size.
+_FOLD_RATIO = 2
+
+Merge = Callable[[DataFrame], DataFrame]
 
 
-class _Part(NamedTuple):
+class _Folder(NamedTuple):
     batch_id: int
-    kind: str
-    path: str
+    size: int
+    partitions: list[int]
 
 
 class BatchTable:
     """An append-only table, or with ``merge`` a keyed one.
 
     ``merge`` reduces rows to one per key, for example the latest or the sum. It has to give the
-    same result however the rows were divided. A small batch is stored as its changes alone and
-    merged in by readers. Only when the changes have grown numerous, or to half the size of the
-    table, are they folded into a new version of it.
+    same result however the rows were divided. A batch is stored as its changes alone and merged in
+    by readers. Small folders are folded together as they pile up, and a large one only when twice
+    as much has followed it. So the live folders, and how often a row is rewritten, grow only with
+    the logarithm of the table's size.
 
-    One job may write at a time, with rising batch ids.
+    ``partition`` is an integer derived from a row's key. It lets a batch look up its own keys
+    without scanning the others. One job may write at a time, with rising batch ids.
     """
 
     def __init__(
@@ -43,73 +53,141 @@ class BatchTable:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
+        merge: Merge | None = None,
+        partition: Column | None = None,
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
         self._merge = merge
+        self._partition = None if partition is None else F.pmod(partition, F.lit(MAX_PARTITIONS))
 
     def last_batch_id(self) -> int | None:
         """The id of the newest committed batch, if there is one."""
-        return next((part.batch_id for part in self._newest_first()), None)
+        live = self._live()
+        return live[-1].batch_id if live else None
+
+    def next_batch_id(self) -> int:
+        """The id that follows the newest committed batch."""
+        last_id = self.last_batch_id()
+        return 0 if last_id is None else last_id + 1
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before the given batch.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before the given batch."""
-        parts = self._live_parts(before)
-        rows = self._scan(parts)
-        return self._merge(rows) if self._merge and len(parts) > 1 else rows
+        With ``near``, only the partitions that those rows would fall into are read.
+        """
+        live = self._live(before)
+        rows = self._scan(live, near)
+        return self._merge(rows) if self._merge and len(live) > 1 else rows
 
     def commit(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Apply a batch, by default as the next one. Nothing happens if the table is past it."""
-        last_id = self.last_batch_id()
+        live = self._live()
         if batch_id is None:
-            batch_id = 0 if last_id is None else last_id + 1
-        elif last_id is not None and batch_id <= last_id:
+            batch_id = self.next_batch_id()
+        elif live and batch_id <= live[-1].batch_id:
             return
         rows = conform(rows, self._schema, f"A batch for {self._path}")
-        kind = _CHANGES
-        if self._merge and self._is_due_for_rewrite(parts := self._live_parts()):
-            kind, rows = _WHOLE, self._scan(parts).unionByName(rows)
-        path = files.join(self._path, f"{kind}_{batch_id}")
-        (self._merge(rows) if self._merge else rows).write.mode("overwrite").parquet(path)
-        files.write_json(self._spark, files.join(path, _MARKER), {"batch_id": batch_id})
+        kept = _unfolded(live)
+        if folded := live[len(kept) :]:
+            rows = self._scan(folded).unionByName(rows)
+            if not self._merge and self._partition is None:
+                # Nothing else would join the small files.
+                rows = rows.hint("rebalance")
+        written = self._write(self._merge(rows) if self._merge else rows, batch_id)
+        marker = {"folders": [folder._asdict() for folder in (*kept, written)]}
+        files.write_json(self._spark, files.join(self._path_of(batch_id), _MARKER), marker)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither readers nor a replay of the last batch need; they may be expired."""
-        needed = self._live_parts(before=self.last_batch_id())
-        return [part.path for part in self._parts() if needed and part < needed[0]]
-
-    def _parts(self) -> list[_Part]:
-        parts = []
-        for name in files.list_names(self._spark, self._path):
-            kind, _, batch_id = name.partition("_")
-            if kind in (_WHOLE, _CHANGES):
-                parts.append(_Part(int(batch_id), kind, files.join(self._path, name)))
-        return sorted(parts)
-
-    def _newest_first(self, before: int | None = None) -> Iterator[_Part]:
-        for part in reversed(self._parts()):
-            is_wanted = before is None or part.batch_id < before
-            if is_wanted and files.exists(self._spark, files.join(part.path, _MARKER)):
-                yield part
-
-    def _live_parts(self, before: int | None = None) -> list[_Part]:
-        """The newest committed version and the changes committed since, oldest first."""
-        live = []
-        for part in self._newest_first(before):
-            live.append(part)
-            if part.kind == _WHOLE:
-                break
-        return live[::-1]
-
-    def _is_due_for_rewrite(self, parts: list[_Part]) -> bool:
-        if not parts or len(parts) > _MAX_PENDING_BATCHES:
-            return True
-        version, *pending = (files.size_in_bytes(self._spark, part.path) for part in parts)
-        return 2 * sum(pending) >= version
-
-    def _scan(self, parts: list[_Part]) -> DataFrame:
-        if not parts:
+        last_id = self.last_batch_id()
+        needed = {folder.batch_id for folder in (*self._live(), *self._live(before=last_id))}
+        older = [number for number in self._batch_ids() if needed and number < last_id]
+        return [self._path_of(number) for number in older if number not in needed]
+
+    def _path_of(self, batch_id: int) -> str:
+        return files.join(self._path, f"{_BATCH}{batch_id}")
+
+    def _batch_ids(self) -> list[int]:
+        names = files.list_names(self._spark, self._path)
+        if any(name.startswith(("table_", "changes_")) for name in names):
+            raise HoldfastError(f"{self._path} has the layout of version 0.1; use a new folder")
+        return sorted(int(name.removeprefix(_BATCH)) for name in names if name.startswith(_BATCH))
+
+    def _live(self, before: int | None = None) -> list[_Folder]:
+        """The folders that the newest finished marker lists, oldest first."""
+        for number in reversed(self._batch_ids()):
+            if before is None or number < before:
+                marker = files.read_json(self._spark, files.join(self._path_of(number), _MARKER))
+                if marker:
+                    return [_Folder(**folder) for folder in marker["folders"]]
+        return []
+
+    def _write(self, rows: DataFrame, batch_id: int) -> _Folder:
+        path, partitions = self._path_of(batch_id), []
+        if self._partition is None:
+            rows.write.mode("overwrite").parquet(path)
+        else:
+            placed = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+            writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy(_PARTITION).parquet(path)
+            names = files.list_names(self._spark, path)
+            partitions = sorted(int(name.partition("=")[2]) for name in names if "=" in name)
+        return _Folder(batch_id, files.size_in_bytes(self._spark, path), partitions)
+
+    def _scan(self, folders: list[_Folder], near: DataFrame | None = None) -> DataFrame:
+        paths = [self._path_of(folder.batch_id) for folder in folders]
+        if paths and self._partition is not None:
+            wanted = range(MAX_PARTITIONS)
+            if near is not None:
+                wanted = {row[0] for row in near.select(self._partition).distinct().collect()}
+            paths = [
+                files.join(path, f"{_PARTITION}={number}")
+                for path, folder in zip(paths, folders, strict=True)
+                for number in folder.partitions
+                if number in wanted
+            ]
+        if not paths:
             return local_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*[part.path for part in parts])
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+
+def _unfolded(live: list[_Folder]) -> list[_Folder]:
+    """The folders before the first one that the later ones have outgrown."""
+    for place, folder in enumerate(live[:-1]):
+        if sum(later.size for later in live[place + 1 :]) >= _FOLD_RATIO * folder.size:
+            return live[:place]
+    return live
+
+
+class Ledger(BatchTable):
+    """An append-only table that holds each key once, with the ``batch_id`` that first brought it.
+
+    Rows with equal keys have to be copies. Unlike streaming state, a ledger costs a batch only the
+    partitions that it touches, and needs no watermark to stay affordable.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        partition: Column | None = None,
+    ) -> None:
+        super().__init__(spark, path, schema_of(schema, batch_id=BIGINT), partition=partition)
+        self._columns = schema.names
+        self._keys = list(keys)
+
+    def admit(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows with new keys and return them. A replay returns the same rows again."""
+        known = self.read(before=batch_id, near=rows).select(*self._keys)
+        new = rows.select(*self._columns).distinct().join(known, self._keys, "anti")
+        self.commit(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        return self.admitted_since(batch_id).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+    def admitted_since(self, batch_id: int) -> DataFrame:
+        """The rows of this and later batches, without opening older folders."""
+        recent = [folder for folder in self._live() if folder.batch_id >= batch_id]
+        return self._scan(recent).where(F.col("batch_id") >= batch_id)

@@ -28,9 +28,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # A file that may hold quoted line breaks cannot be split, so none is written larger than a task
-# can read. Far larger files from elsewhere are split, and must keep each row on one line.
+# can read.
 _MAX_ROWS_PER_FILE = 1_000_000
-_MAX_UNSPLIT_BYTES = 512 * 2**20
 _LOGGED_LINES = 50
 
 
@@ -39,6 +38,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     files.require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
     writer.options(**_DIALECT).csv(path)
+    logger.info("Wrote %s", path)
 
 
 def _scan(spark: SparkSession, path: str, schema: StructType, line_breaks: bool) -> DataFrame:
@@ -54,11 +54,13 @@ def read_csv(
     *,
     optional: Collection[str] = (),
     made_by: str | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read the schema's columns, matched to the header by name; a malformed row fails the read.
 
     ``optional`` columns are left out if the files lack them. ``made_by`` is the job to name when
-    the path does not exist.
+    the path does not exist. Quoted values may hold line breaks, so each file is read by one task. A
+    caller who knows that none does can turn ``line_breaks`` off, and huge files are then split.
     """
     files.require(spark, path, made_by)
     header = [name.lower() for name in spark.read.options(**_DIALECT).csv(path).columns]
@@ -68,7 +70,6 @@ def read_csv(
     types = {field.name: field.dataType for field in schema}
     in_file = schema_of(**{name: types.get(name, STRING) for name in header})
     wanted = [name for name in schema.names if name in header]
-    line_breaks = files.mean_file_bytes(spark, path) <= _MAX_UNSPLIT_BYTES
     return _scan(spark, path, in_file, line_breaks).select(*wanted)
 
 
@@ -82,6 +83,7 @@ def store_report(report: DataFrame, folder: str, name: str, log: bool = False) -
     files.require_replaceable(report.sparkSession, path)
     lines = report.repartition(1).sortWithinPartitions(*report.columns).drop("row_no")
     lines.write.mode("overwrite").options(**_DIALECT).csv(path)
+    logger.info("Wrote %s", path)
     stored = _scan(report.sparkSession, path, lines.schema, line_breaks=True)
     if log and logger.isEnabledFor(logging.INFO):
         for row in stored.take(_LOGGED_LINES):
@@ -97,9 +99,11 @@ def _with_member_no(members: DataFrame) -> DataFrame:
     return members.select(member_no_of("member_id").alias("member_no"), "*")
 
 
-def read_members_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_members_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read a member table. A ten-column export gets its ``member_no`` from the member id."""
-    members = read_csv(spark, path, MEMBERS, optional=["member_no"], made_by="build_members")
+    members = read_csv(
+        spark, path, MEMBERS, optional=["member_no"], made_by="build_members", line_breaks=line_breaks
+    )
     return _with_member_no(members)
 
 
@@ -111,14 +115,13 @@ def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
     return _with_member_no(scored)
 
 
-def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of member exports as raw lines, shaped like ``member_csv_lines``.
+def read_export_lines(spark: SparkSession, *paths: str, first_line_id: int = 1) -> DataFrame:
+    """Read member exports, or a folder of them, as raw lines shaped like ``member_csv_lines``.
 
     Lines are numbered in order of arrival: by file time, file name and place in the file. The
     export date is the ``yyyy-MM-dd`` in the file's name, or else the day it was last changed.
     """
-    files.require(spark, folder)
-    lines = spark.read.text(folder, lineSep="\n").select(
+    lines = spark.read.text(list(paths), lineSep="\n").select(
         F.col("value").alias("line_text"),
         F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B")).alias("file_name"),
         "_metadata.file_modification_time",
@@ -128,7 +131,7 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     arrival = ["file_modification_time", "file_name", "file_block_start", "place"]
     date_in_name = F.regexp_extract("file_name", r"\d{4}-\d\d-\d\d", 0).try_cast("date")
     return with_rank(lines, arrival).select(
-        F.col("rank").alias("line_id"),
+        (F.col("rank") + (first_line_id - 1)).alias("line_id"),
         "file_name",
         F.coalesce(date_in_name, F.to_date("file_modification_time")).alias("export_date"),
         "line_text",

@@ -56,13 +56,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def mean_file_bytes(spark: SparkSession, path: str) -> float:
-    """The size of a file, or the mean size of the files below a folder."""
-    file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return summary.getLength() / max(1, summary.getFileCount())
-
-
 def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Create or replace a small JSON file."""
     file_system, location = _locate(spark, path)

@@ -1,5 +1,7 @@
 """Parquet tables: the inputs, read whole or as streams, and stored results."""
 
+import logging
+import re
 from collections.abc import Collection
 from datetime import date
 
@@ -10,6 +12,8 @@ from holdfast.operators.small_tables import local_table
 from holdfast.schemas import BIGINT, INPUT_TABLES, STRING, conform, schema_of
 from holdfast.sources import files
 
+logger = logging.getLogger(__name__)
+
 FILE_LISTING = schema_of(path=STRING, length=BIGINT, modified=BIGINT)
 
 # A micro-batch takes about this much input per core, so a backlog is worked off in steps.
@@ -28,25 +32,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(path), INPUT_TABLES[name], name)
 
 
-def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """List the files that an input table has now, without opening them."""
-    path = table_path(data_dir, name)
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """List the files that a folder has now, without opening them."""
     files.require(spark, path)
     listing = spark.read.format("binaryFile").load(path)
     return listing.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """List the files that an input table has now."""
+    return list_files(spark, table_path(data_dir, name))
+
+
 def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> int | None:
     """A number that changes when a file of an input table is added, changed or removed."""
     listing = table_files(spark, data_dir, name)
     return listing.agg(F.bit_xor(F.xxhash64(*listing.columns))).first()[0]
 
 
+def paths_of(listing: DataFrame) -> list[str]:
+    """The listed files as paths for a reader, which would take some characters for wildcards."""
+    # These are no more names than Spark holds in memory to plan any scan of the files.
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in listing.select("path").collect()]
+
+
 def read_files(listing: DataFrame, name: str) -> DataFrame:
     """Read only some of an input table's files, given as rows of ``table_files``."""
-    spark, schema = listing.sparkSession, INPUT_TABLES[name]
-    # These are no more names than Spark holds in memory to plan any scan of the table.
-    paths = [row.path for row in listing.select("path").collect()]
+    spark, schema, paths = listing.sparkSession, INPUT_TABLES[name], paths_of(listing)
     if not paths:
         return local_table(spark, [], schema)
     return conform(spark.read.parquet(*paths), schema, name)
@@ -68,6 +80,7 @@ def store_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     path = files.join(folder, name)
     files.require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
+    logger.info("Wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,15 +1,14 @@
-"""What the streaming jobs share: running, resuming, and counting repeated rows once.
+"""What the streaming jobs share: running, resuming and their stored tables.
 
 No job sets a watermark. Receipts arrive weeks late and have to count anyway, so results must not
 depend on the order or batching of arrival.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -18,9 +17,7 @@ from holdfast.errors import HoldfastError
 from holdfast.operators.ranking import latest_per_key
 from holdfast.runtime import cached
 from holdfast.sources import files
-from holdfast.sources.batch_table import BatchTable
-
-Merge = Callable[[DataFrame], DataFrame]
+from holdfast.sources.batch_table import BatchTable, Ledger, Merge
 
 # State without a watermark outgrows the heap, so it lives in RocksDB unless the session differs.
 _STATE_OPTIONS = {
@@ -39,8 +36,6 @@ class StreamJob(ABC):
     hold that batch ignore it, so nothing is lost or counted twice.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, **settings: object) -> None:
         """``settings`` are those that shape the stored state; a folder never changes them."""
         self._spark = spark
@@ -65,7 +60,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.changes(*streams)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .foreachBatch(self._apply)
             .option("checkpointLocation", files.join(self._folder, "checkpoint"))
             .trigger(**trigger)
@@ -78,8 +73,19 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema: StructType, merge: Merge | None = None) -> BatchTable:
-        return BatchTable(self._spark, files.join(self._folder, name), schema, merge)
+    def _table(
+        self,
+        name: str,
+        schema: StructType,
+        merge: Merge | None = None,
+        partition: Column | None = None,
+    ) -> BatchTable:
+        return BatchTable(self._spark, files.join(self._folder, name), schema, merge, partition)
+
+    def _ledger(
+        self, name: str, schema: StructType, keys: Sequence[str], partition: Column
+    ) -> Ledger:
+        return Ledger(self._spark, files.join(self._folder, name), schema, keys, partition)
 
     def _pin_settings(self) -> None:
         path = files.join(self._folder, "settings.json")
@@ -109,34 +115,10 @@ def _session_defaults(spark: SparkSession, options: dict[str, str]) -> Iterator[
             spark.conf.unset(name)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Pass each distinct row on once, in the micro-batch that first holds it. For update mode.
-
-    Streaming ``dropDuplicates`` sends every copy of a row to one task. An aggregation folds
-    copies together before the shuffle; a row is new if all its sightings share one batch time.
-    """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
-def with_fewer_copies(stream: DataFrame) -> DataFrame:
-    """Drop copies that lie in the same Arrow batch, so that a flood of them is not shuffled.
-
-    This stands in for partial aggregation ahead of a stream join, where Spark allows none. It
-    keeps no state, and an exact deduplication still has to follow.
-    """
-
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct_rows, stream.schema)
+def tiers_near(members: DataFrame, batch: DataFrame) -> DataFrame:
+    """The tiers within a batch's range of member numbers, which lets Parquet skip the others."""
+    first, last = batch.agg(F.min("member_no"), F.max("member_no")).first()
+    return members.where(F.col("member_no").between(first, last)).select("member_no", "member_tier")
 
 
 def summed_by(*keys: str) -> Merge:

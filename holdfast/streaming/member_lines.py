@@ -20,6 +20,7 @@ from holdfast.streaming.job import StreamJob, summed_by
 class CsvIntake(StreamJob):
     """Routes lines to the ``accepted`` and ``quarantine`` tables and keeps a tally per file."""
 
+    _MEMBER = schema_of(file_name=STRING, member_no=BIGINT)
     _TALLY = schema_of(
         file_name=STRING, **dict.fromkeys(("line_count", *STATUSES, "members"), BIGINT)
     )
@@ -28,6 +29,9 @@ class CsvIntake(StreamJob):
         super().__init__(spark, folder)
         self.accepted = self._table("accepted", ACCEPTED_LINES)
         self.quarantine = self._table("quarantine", REJECTED_LINES)
+        # A file can span batches, so its members are checked against those of its earlier lines.
+        by_file = F.hash("file_name")
+        self._members = self._ledger("file_members", self._MEMBER, self._MEMBER.names, by_file)
         self._tally = self._table("file_tally", self._TALLY, summed_by("file_name"))
 
     def changes(self, lines: DataFrame) -> DataFrame:
@@ -37,16 +41,8 @@ class CsvIntake(StreamJob):
         accepted = accepted_lines(batch)
         self.accepted.commit(accepted, batch_id)
         self.quarantine.commit(rejected_lines(batch), batch_id)
-
-        # A file can span batches, so its members are checked against its earlier lines. The range
-        # of file names lets Parquet skip the lines of other deliveries.
-        first, last = batch.agg(F.min("file_name"), F.max("file_name")).first()
-        keys = ["file_name", "member_no"]
-        earlier = self.accepted.read(before=batch_id).where(F.col("file_name").between(first, last))
         new_members = (
-            accepted.select(*keys)
-            .distinct()
-            .join(earlier.select(*keys).distinct(), keys, "anti")
+            self._members.admit(accepted, batch_id)
             .groupBy("file_name")
             .agg(F.count("*").alias("members"))
         )
@@ -58,7 +54,10 @@ class CsvIntake(StreamJob):
 
 
 class RecordScoring(StreamJob):
-    """Scores each good line with a fixed model, and sends bad ones to ``quarantine``."""
+    """Scores each good line with a fixed model, and sends bad ones to ``quarantine``.
+
+    A folder belongs to the model it was started with, and refuses to resume with a retrained one.
+    """
 
     _SCORED = schema_of(
         line_id=BIGINT,
@@ -71,8 +70,8 @@ class RecordScoring(StreamJob):
     )
 
     def __init__(self, spark: SparkSession, folder: str, model_dir: str) -> None:
-        super().__init__(spark, folder)
         self._model = ChurnModel.load(spark, model_dir)
+        super().__init__(spark, folder, model=self._model.classifier.uid)
         self._scored = self._table("scored_lines", self._SCORED)
         self.quarantine = self._table("quarantine", REJECTED_LINES)
 

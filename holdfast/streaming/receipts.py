@@ -10,14 +10,9 @@ from holdfast import policy
 from holdfast.functions.dates import day_block, days, in_days_before, seconds_between
 from holdfast.operators.profiles import profile_columns
 from holdfast.operators.receipts import ACTIVITY, activity, combined_activity, dated_receipts
-from holdfast.schemas import BIGINT, DATE, INT, STRING, schema_of
-from holdfast.streaming.job import (
-    StreamJob,
-    first_sightings,
-    newest_by,
-    summed_by,
-    with_fewer_copies,
-)
+from holdfast.schemas import BIGINT, DATE, INPUT_TABLES, INT, STORE_TIME, STRING, schema_of
+from holdfast.sources.receipt_ledger import PARTITION_DAYS, ReceiptLedger
+from holdfast.streaming.job import StreamJob, newest_by, summed_by, tiers_near
 
 UNKNOWN_TIER = "Unknown"
 
@@ -31,6 +26,7 @@ class MemberProfiles(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, as_of: date) -> None:
         super().__init__(spark, folder, as_of=as_of)
         self._as_of = as_of
+        self._receipts = ReceiptLedger(spark, folder)
         self._totals = self._table(
             "member_totals",
             schema_of(schema_of(member_no=BIGINT), ACTIVITY),
@@ -39,51 +35,52 @@ class MemberProfiles(StreamJob):
 
     def changes(self, purchases: DataFrame) -> DataFrame:
         in_year = in_days_before("bought_at", self._as_of, policy.LOOKBACK_DAYS)
-        counted = purchases.where(in_year & F.col("member_no").isNotNull())
-        return first_sightings(dated_receipts(counted))
+        return purchases.where(in_year & F.col("member_no").isNotNull()).drop("store_no")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._totals.commit(activity(batch, "member_no"), batch_id)
+        receipts = self._receipts.new_receipts(batch, batch_id)
+        self._totals.commit(activity(receipts, "member_no"), batch_id)
 
     def result(self) -> DataFrame:
         return self._totals.read().select("member_no", *profile_columns(F.lit(self._as_of)))
 
 
 class DailyTierSpend(StreamJob):
-    """Visits, distinct shoppers and spend per day and tier. Late receipts correct earlier days."""
+    """Visits, distinct shoppers and spend per day and tier. Late receipts correct earlier days.
 
+    A member's day enters a ledger with their first receipt of it, which makes the count of distinct
+    shoppers a plain sum.
+    """
+
+    _SHOPPER = schema_of(purchase_date=DATE, member_no=BIGINT)
     _DAYS = schema_of(
         purchase_date=DATE, member_tier=STRING, visits=BIGINT, shoppers=BIGINT, spend_cents=BIGINT
     )
 
     def __init__(self, spark: SparkSession, folder: str, members: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._tiers = members.select("member_no", "member_tier")
+        self._members = members
+        self._receipts = ReceiptLedger(spark, folder)
+        bought = day_block("purchase_date", PARTITION_DAYS)
+        self._shoppers = self._ledger("shoppers", self._SHOPPER, self._SHOPPER.names, bought)
         self._days = self._table("days", self._DAYS, summed_by("purchase_date", "member_tier"))
 
     def changes(self, purchases: DataFrame) -> DataFrame:
-        # Each receipt also stands for its member's day, as a row without id or amount. The first
-        # sighting of that row is a new shopper, which makes the distinct count a plain sum.
-        is_receipt = F.col("is_receipt")
-        return first_sightings(
-            dated_receipts(purchases)
-            .withColumn("is_receipt", F.explode(F.lit([True, False])))
-            .select(
-                "purchase_date",
-                "member_no",
-                F.when(is_receipt, F.col("receipt_id")).alias("receipt_id"),
-                F.when(is_receipt, F.col("spend_cents")).otherwise(0).alias("spend_cents"),
-            )
-        )
+        return purchases.where(F.col("bought_at").isNotNull()).drop("store_no")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        is_new_shopper = F.col("receipt_id").isNull() & F.col("member_no").isNotNull()
-        member_days = batch.groupBy("purchase_date", "member_no").agg(
-            F.count("receipt_id").alias("visits"),
-            F.count_if(is_new_shopper).alias("shoppers"),
-            F.sum("spend_cents").alias("spend_cents"),
+        receipts = self._receipts.new_receipts(batch, batch_id)
+        shoppers = self._shoppers.admit(receipts.where(F.col("member_no").isNotNull()), batch_id)
+        member_days = (
+            receipts.unionByName(shoppers, allowMissingColumns=True)
+            .groupBy(*self._SHOPPER.names)
+            .agg(
+                F.count("receipt_id").alias("visits"),
+                F.count_if(F.col("receipt_id").isNull()).alias("shoppers"),
+                F.sum("spend_cents").alias("spend_cents"),
+            )
         )
-        tiered = member_days.join(self._tiers, "member_no", "left")
+        tiered = member_days.join(tiers_near(self._members, batch), "member_no", "left")
         self._days.commit(tiered.fillna(UNKNOWN_TIER, ["member_tier"]), batch_id)
 
     def result(self) -> DataFrame:
@@ -136,12 +133,12 @@ class LapseAlerts(StreamJob):
 class CampaignConversions(StreamJob):
     """Each contact with each purchase that followed within ``window_days``, in any arrival order.
 
-    The streams are joined on member, block of days and a salt. Receipts take one salt and the far
-    fewer contacts take all, so the busiest account is spread over many tasks and state keys.
+    Both sides are kept in ledgers, in blocks as long as the window. New rows of either side are
+    joined only to the blocks that can hold a match. These are batch joins, so adaptive execution
+    splits the busiest account over as many tasks as it needs.
     """
 
-    output_mode = "append"
-
+    _SALE = schema_of(receipt_id=BIGINT, member_no=BIGINT, bought_at=STORE_TIME, amount_cents=BIGINT)
     _PAIRS = schema_of(
         contact_id=BIGINT,
         receipt_id=BIGINT,
@@ -152,40 +149,45 @@ class CampaignConversions(StreamJob):
         delay_seconds=BIGINT,
     )
 
-    def __init__(
-        self, spark: SparkSession, folder: str, window_days: int = 14, salts: int = 8
-    ) -> None:
-        super().__init__(spark, folder, window_days=window_days, salts=salts)
+    def __init__(self, spark: SparkSession, folder: str, window_days: int = 14) -> None:
+        super().__init__(spark, folder, window_days=window_days)
         self._window_days = window_days
-        self._salts = salts
+        sent, bought = (day_block(moment, window_days) for moment in ("sent_at", "bought_at"))
+        contact = INPUT_TABLES["campaign_contacts"]
+        self._contacts = self._ledger("contacts", contact, ["contact_id"], sent)
+        self._sales = self._ledger("sales", self._SALE, ["receipt_id"], bought)
         self._pairs = self._table("conversions", self._PAIRS)
 
     def changes(self, contacts: DataFrame, purchases: DataFrame) -> DataFrame:
+        sales = purchases.where(F.col("amount_cents") > 0).select(*self._SALE.names)
+        return contacts.dropna(subset=["member_no", "sent_at"]).unionByName(
+            sales.dropna(), allowMissingColumns=True
+        )
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        offers, sales = (batch.dropna(subset=key) for key in ("contact_id", "receipt_id"))
+        window = days(self._window_days)
+        earlier = F.explode(F.array(F.col("bought_at") - window, "bought_at")).alias("sent_at")
+        later = F.explode(F.array("sent_at", F.col("sent_at") + window)).alias("bought_at")
+        new_offers = self._contacts.admit(offers, batch_id)
+        new_sales = self._sales.admit(sales, batch_id)
+        old_offers = self._contacts.read(before=batch_id, near=sales.select(earlier))
+        all_sales = self._sales.read(near=offers.select(later))
+        pairs = self.matches(new_offers, all_sales).union(self.matches(old_offers, new_sales))
+        self._pairs.commit(pairs, batch_id)
+
+    def matches(self, offers: DataFrame, sales: DataFrame) -> DataFrame:
+        """Pair distinct contacts with the distinct sales in their windows."""
         length = self._window_days
         closes_at = F.col("sent_at") + days(length)
         blocks = F.sequence(day_block("sent_at", length), day_block(closes_at, length))
-        offers = (
-            with_fewer_copies(contacts.where(F.col("sent_at").isNotNull()))
-            .dropDuplicates(["contact_id"])
-            .withColumn("block", F.explode(blocks))
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))))
-        )
-        sales = purchases.select("receipt_id", "member_no", "bought_at", "amount_cents")
-        receipts = with_fewer_copies(sales.where(F.col("amount_cents") > 0)).select(
-            "*",
-            day_block("bought_at", length).alias("block"),
-            F.pmod(F.hash("receipt_id"), F.lit(self._salts)).alias("salt"),
-        )
         return (
-            offers.join(receipts, ["member_no", "block", "salt"])
+            offers.withColumn("block", F.explode(blocks))
+            .join(sales.withColumn("block", day_block("bought_at", length)), ["member_no", "block"])
             .where((F.col("bought_at") >= F.col("sent_at")) & (F.col("bought_at") < closes_at))
             .withColumn("delay_seconds", seconds_between("sent_at", "bought_at"))
             .select(*self._PAIRS.names)
-            .dropDuplicates(["contact_id", "receipt_id"])
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._pairs.commit(batch, batch_id)
-
     def result(self) -> DataFrame:
         return self._pairs.read()

@@ -1,18 +1,29 @@
-"""Jobs on the stream of delivered scores. Their state is the stored tables themselves."""
+"""Jobs on the stream of delivered scores.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+Their state is the stored tables themselves, partitioned by ranges of member numbers. A batch reads
+only the ranges of its own members.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from holdfast.functions.members import is_at_risk, is_at_risk_high_value, recovery_revenue
+from holdfast.functions.numeric import whole_div
 from holdfast.operators.scores import current_scores, run_scores
 from holdfast.runtime import cached
 from holdfast.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
-from holdfast.streaming.job import StreamJob, newest_by, summed_by
+from holdfast.streaming.job import StreamJob, newest_by, summed_by, tiers_near
+
+MEMBERS_PER_PARTITION = 2**17
 
 _SCORE = schema_of(member_no=BIGINT, run_date=DATE, score_id=BIGINT, churn_probability=DOUBLE)
 
 
+def _member_range() -> Column:
+    return whole_div(F.col("member_no"), MEMBERS_PER_PARTITION)
+
+
 class SegmentDashboard(StreamJob):
     """Size, risk and recovery opportunity of each segment, by each member's current score.
 
@@ -24,17 +35,18 @@ class SegmentDashboard(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, members: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._tiers = members.select("member_no", "member_tier")
-        self._current = self._table("current_scores", self._CURRENT, current_scores)
+        self._members = members
+        self._current = self._table("current_scores", self._CURRENT, current_scores, _member_range())
         self._figures = self._table("segment_figures", self._FIGURES, summed_by("segment"))
 
     def changes(self, score_log: DataFrame) -> DataFrame:
         return score_log.select(*_SCORE.names, "segment")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self._current.read(before=batch_id)
+        stored = self._current.read(before=batch_id, near=batch)
+        tiers = tiers_near(self._members, batch)
         with (
-            cached(current_scores(batch).join(self._tiers, "member_no")) as arrived,
+            cached(current_scores(batch).join(tiers, "member_no")) as arrived,
             cached(stored.join(arrived, "member_no", "semi")) as before,
         ):
             after = current_scores(before.unionByName(arrived))
@@ -74,7 +86,7 @@ class RiskAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._history = self._table("run_scores", _SCORE, run_scores)
+        self._history = self._table("run_scores", _SCORE, run_scores, _member_range())
         self._alerts = self._table("alerts", self._MEMBERS, newest_by("member_no"))
 
     def changes(self, score_log: DataFrame) -> DataFrame:
@@ -91,7 +103,7 @@ class RiskAlerts(StreamJob):
         previous = F.last("churn_probability", ignorenulls=True).over(earlier)
         crosses = is_at_risk() & ~is_at_risk("previous_probability").eqNullSafe(True)
         alerts = (
-            self._history.read()
+            self._history.read(near=batch)
             .join(touched, "member_no", "semi")
             .withColumn("previous_probability", previous)
             .groupBy("member_no")

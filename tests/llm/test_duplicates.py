@@ -17,7 +17,7 @@ from holdfast.llm.components import connected_components
 from holdfast.llm.divide_skip import InvertedIndex, merge_skip
 from holdfast.llm.jaccard_join import first_of_each_group, similar_groups, similar_pairs
 from holdfast.llm.line_dedup import LineMatch, fingerprinted_lines, without_repeated_lines
-from holdfast.llm.near_fingerprints import near_pairs
+from holdfast.llm.near_fingerprints import hub_pairs, pairs_across_groups, shared_buckets
 from holdfast.llm.shingles import Similarity
 from tests.llm import made_up
 from tests.llm.made_up import edited, table, words
@@ -136,7 +136,14 @@ def test_all_near_fingerprints_are_paired(spark, bucket_size):
     prints = sorted({(centre ^ flip) - 2**63 for centre in centres for flip in flips})
     expected = [(b, a) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= 3]
     rows = spark.createDataFrame([(each,) for each in prints], "print long")
-    assert_rows(near_pairs(rows, 3, bucket_size), expected)
+    buckets = shared_buckets(rows, 3, bucket_size)
+    found = pairs_across_groups(buckets, rows.selectExpr("print", "print AS group"), 3)
+    assert_rows(found.select("other", "print"), expected)
+    assert buckets.groupBy("bucket").count().where(f"count > {bucket_size}").isEmpty()
+
+    hubs = hub_pairs(buckets, rows.selectExpr("print", "1 AS count"), 3).collect()
+    assert {(max(pair), min(pair)) for pair in hubs} < set(expected)
+    assert {pair.print for pair in hubs} == {each for pair in expected for each in pair}
 
 
 def normalised(line: str) -> tuple[str, ...]:

@@ -188,6 +188,15 @@ def messy_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "renewal_bills": [_bill(dice, number) for number in range(900)],
         "score_log": dice.with_copies([_score(dice, number) for number in range(1_500)]),
         "campaign_contacts": dice.with_copies([_contact(dice, number) for number in range(600)]),
+        "campaign_costs": [
+            (1, "card", date(2024, 3, 1), 300),
+            (2, "card", date(2024, 12, 1), 150),
+            (3, "card", date(2024, 12, 2), 90),
+            (4, "card", date(2024, 12, 1), 300),
+            (5, "engagement", date(2024, 1, 1), 200),
+            (6, "vip", date(2024, 9, 2), 2_000),
+            (7, "never ran", date(2026, 1, 1), 1),
+        ],
         "stores": [
             (1, "Quay", "North"),
             (2, "Quay", "north"),

@@ -3,13 +3,16 @@
 import json
 import math
 import random
+from dataclasses import asdict
 from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from holdfast.errors import MissingInputError, SchemaError, UnusableDataError
+from holdfast.models import explain
 from holdfast.models.churn import Boosting, ChurnModel, TrainingSet
 from holdfast.operators.features import FEATURES
 from holdfast.operators.small_tables import local_table
@@ -77,6 +80,27 @@ def test_neither_holdout_labels_nor_layout_reach_the_model(spark, sample_dir):
     assert trees[0] == trees[1]
 
 
+def test_the_size_of_the_cluster_does_not_reach_the_model(spark, monkeypatch):
+    dice = random.Random(0)
+    rows = [
+        made_up.member(no, recency_days=dice.randrange(300), churned=dice.randrange(2))
+        for no in range(9_000)
+    ]
+    members, scores = local_table(spark, rows, MEMBERS), []
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        scored = ChurnModel.fit(members, FEW_TREES).score_records(members)
+        scores.append(dict(scored.select("member_no", "churn_probability").collect()))
+    assert scores[0] == scores[1]
+
+
+@pytest.mark.parametrize("bands", [10_001, 100_001])
+def test_any_number_of_bands_is_coded(spark, tmp_path, bands):
+    rows = [made_up.member(number, visit_frequency=f"{number:06d}") for number in range(bands)]
+    coded = modelling.feature_matrix(spark, made_up.write_tables(tmp_path, members_raw=rows))
+    assert coded.where("visit_freq_enc = member_no").count() == bands
+
+
 def test_training_on_nothing_fails_clearly(spark, empty_dir):
     with pytest.raises(UnusableDataError, match="no complete members"):
         modelling.churn_model(spark, empty_dir)
@@ -106,7 +130,9 @@ class TestSavedModel:
         members = local_table(spark, [made_up.member(n, churned=n % 2) for n in range(9)], MEMBERS)
         ChurnModel.fit(members, FEW_TREES).save(spark, str(tmp_path))
         model.save(spark, str(tmp_path))
-        assert ChurnModel.load(spark, str(tmp_path)).encoder == model.encoder
+        loaded = ChurnModel.load(spark, str(tmp_path))
+        assert (loaded.encoder.edges, loaded.settings) == (model.encoder.edges, asdict(FEW_TREES))
+        assert_rows(loaded.encoder.band_codes, model.encoder.band_codes.collect())
 
     def test_missing_and_half_replaced_saves_are_refused(self, spark, model, tmp_path):
         with pytest.raises(MissingInputError, match="run churn_model first"):
@@ -166,6 +192,13 @@ def test_feature_importance(spark, sample_dir):
     assert card.importance_rank <= 3 and card.importance > 0.02
 
 
+def test_features_are_shuffled_independently_of_the_split(spark, sample_dir, monkeypatch):
+    circles, with_rank = [], explain.with_rank
+    monkeypatch.setattr(explain, "with_rank", lambda *it: circles.append(with_rank(*it)) or circles[0])
+    modelling.churn_feature_importance(spark, sample_dir, FEW_TREES)
+    assert circles[0].toPandas().nlargest(30, "rank").churned.nunique() == 2
+
+
 @pytest.fixture(scope="module")
 def two_causes_dir(tmp_path_factory):
     """Members churn exactly if they lack the card (every fifth) or stay away (every seventh)."""

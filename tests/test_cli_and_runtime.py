@@ -49,9 +49,10 @@ def test_a_missing_input_ends_with_a_message(spark, tmp_path, capsys):
     assert "run score_members first" in capsys.readouterr().err
 
 
-def test_default_output_goes_to_a_new_folder_in_the_shared_one(spark):
+def test_default_output_goes_to_a_new_folder_in_the_shared_one(spark, caplog):
     first, second = (runtime.output_folder(spark, None) for _ in range(2))
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert first in caplog.text
 
 
 def test_materialized_rows_need_neither_their_source_nor_any_executor(spark, tmp_path):

@@ -5,10 +5,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.operators import campaign_effects
-from holdfast.plans import campaigns, dashboard, evaluation, insights, modelling, segmentation
+from holdfast.models import clustering
+from holdfast.operators import campaign_effects, order_statistics, segments
+from holdfast.plans import (
+    campaigns,
+    dashboard,
+    evaluation,
+    insights,
+    members,
+    modelling,
+    segmentation,
+)
 from holdfast.runtime import materialize
-from tests.support import LIKE_A_CLUSTER, physical_plan, settings
+from holdfast.streaming.receipts import CampaignConversions
+from tests.support import LIKE_A_CLUSTER, assert_rows, physical_plan, settings
 
 # With these, adaptive execution treats a few hundred kilobytes as it would a few gigabytes.
 SPLIT_EARLY = {
@@ -44,6 +54,43 @@ def test_the_top_members_of_a_store_are_picked_before_the_shuffle(spark, sample_
     assert "row_number(), 10, Partial" in plan
 
 
+def test_the_latest_score_is_found_without_sorting(spark, sample_dir):
+    assert "SortAggregate" not in physical_plan(campaigns.at_risk_high_value(spark, sample_dir))
+
+
+def test_the_best_campaign_is_picked_without_shuffling_members(spark, messy_dir):
+    with settings(spark, LIKE_A_CLUSTER):
+        plan = physical_plan(campaigns.campaign_uplift_model(spark, messy_dir))
+    assert not re.search(r"\b(Exchange|Sort|Window)\b", plan.partition("Subqueries")[0])
+
+
+def test_all_starts_of_k_means_share_one_cache(spark, messy_dir, monkeypatch):
+    were_cached, fit_once = [], clustering._fit_once
+
+    def recording_fit(vectors, *options):
+        were_cached.append(vectors.storageLevel.useMemory)
+        return fit_once(vectors, *options)
+
+    monkeypatch.setattr(clustering, "_fit_once", recording_fit)
+    segmentation.segment_count_sweep(spark, messy_dir, most_clusters=2, starts=2)
+    assert were_cached == [True, True]
+
+
+def test_the_brackets_of_huge_groups_are_totalled_in_slices(spark, messy_dir, monkeypatch):
+    expected = members.spend_quantiles(spark, messy_dir).collect()
+    monkeypatch.setattr(order_statistics, "MAX_UNSLICED_GROUP", 10)
+    with settings(spark, LIKE_A_CLUSTER):
+        sliced = members.spend_quantiles(spark, messy_dir)
+        assert "Window" not in physical_plan(sliced)
+        assert_rows(sliced, expected)
+
+
+def test_many_segments_are_compared_in_blocks(spark, messy_dir, monkeypatch):
+    expected = segmentation.segment_separation(spark, messy_dir).collect()
+    monkeypatch.setattr(segments, "SEGMENTS_PER_BLOCK", 2)
+    assert_rows(segmentation.segment_separation(spark, messy_dir), expected)
+
+
 def hot_rows(spark):
     """Rows of which a third belong to member 0."""
     member_no = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5_000 + 1)
@@ -66,6 +113,20 @@ def test_the_scores_of_a_hot_member_are_joined_in_several_tasks(spark, sample_di
         assert "skew=true" in physical_plan(result)
 
 
+def test_the_sales_of_a_hot_member_meet_their_offers_in_many_tasks(spark, tmp_path):
+    moment = "TIMESTAMP_NTZ '2024-05-01'"
+    offers = spark.range(5_001).selectExpr(
+        "id AS contact_id", "id AS member_no", "'' AS campaign", f"{moment} AS sent_at", "0 AS is_control"
+    )
+    sales = hot_rows(spark).repartition(24).selectExpr(
+        "xxhash64(id) AS receipt_id", "member_no", f"{moment} AS bought_at", "id AS amount_cents"
+    )
+    with settings(spark, SPLIT_EARLY | {"spark.sql.shuffle.partitions": "64"}):
+        pairs = CampaignConversions(spark, str(tmp_path)).matches(offers, sales)
+        found = pairs.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(found) == 150_000 and found[found.member_no == 0].task.nunique() > 8
+
+
 def test_a_member_who_dominates_contacts_and_receipts_is_never_paired_up(spark, monkeypatch):
     plans = []
 

@@ -43,11 +43,19 @@ def test_a_ten_column_export_is_a_member_table(spark, tmp_path, line_end):
     assert_rows(members, [made_up.member(123)])
 
 
-def test_a_huge_export_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_tables, "_MAX_UNSPLIT_BYTES", 1_000)
+def test_quoted_line_breaks_parse_alike_in_a_file_of_many_splits(spark, tmp_path):
+    rows = [made_up.member(number, member_tier="two\nlines") for number in range(300)]
+    csv_tables.write_csv(local_table(spark, rows, MEMBERS).coalesce(1), str(tmp_path))
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        members = csv_tables.read_members_csv(spark, str(tmp_path))
+        assert members.count() == 300
+        assert_rows(members.select("member_tier"), [("two\nlines",)] * 300)
+
+
+def test_an_export_without_line_breaks_can_be_read_by_many_tasks(spark, tmp_path):
     (tmp_path / "members.csv").write_text("\n".join([made_up.HEADER, *[made_up.GOOD_LINE] * 500]))
     with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        members = csv_tables.read_members_csv(spark, str(tmp_path))
+        members = csv_tables.read_members_csv(spark, str(tmp_path), line_breaks=False)
         per_task = dict(members.groupBy(F.spark_partition_id()).count().collect())
     assert len(per_task) > 1 and sum(per_task.values()) == 500
 
@@ -122,13 +130,26 @@ class TestBatchTable:
 
     def test_files_without_a_marker_are_not_part_of_the_table(self, spark, table, tmp_path):
         table.commit(self.ones(spark, 1), 0)
-        self.ones(spark, 5).write.parquet(str(tmp_path / "changes_1"))
+        self.ones(spark, 5).write.parquet(str(tmp_path / "batch_1"))
         assert_rows(table.read(), [(0, 1)])
 
-    def test_only_large_changes_cause_a_rewrite(self, spark, table, tmp_path):
-        for keys in (50_000, 1, 1, 50_000, 1, 1):
+    @staticmethod
+    def live_folders(table):
+        return {path.split("/")[-2] for path in table.read().inputFiles()}
+
+    def test_only_large_changes_cause_a_rewrite(self, spark, table):
+        for keys in (50_000, 1, 1, 1, 1, 1):
             table.commit(self.ones(spark, keys))
-        assert sorted(path.name for path in tmp_path.glob("table_*")) == ["table_0", "table_4"]
-        assert_rows(table.read().groupBy("amount").count(), [(6, 1), (2, 49_999)])
+        assert self.live_folders(table) == {"batch_0", "batch_4", "batch_5"}
+        for keys in (120_000, 1, 1):
+            table.commit(self.ones(spark, keys))
+        assert self.live_folders(table) == {"batch_7", "batch_8"}
+        assert_rows(table.read().groupBy("amount").count(), [(9, 1), (2, 49_999), (1, 70_000)])
         expired = [os.path.basename(path) for path in table.superseded_folders()]
-        assert expired == ["table_0", "changes_1", "changes_2", "changes_3"]
+        assert expired == [f"batch_{number}" for number in range(7)]
+
+    def test_a_hundred_appends_leave_few_live_folders(self, spark, tmp_path):
+        table = BatchTable(spark, str(tmp_path), self.SCHEMA)
+        for _ in range(100):
+            table.commit(self.ones(spark, 1).coalesce(1))
+        assert table.read().count() == 100 and len(table.read().inputFiles()) <= 12

@@ -21,6 +21,7 @@ from holdfast.plans import (
     scoring,
     segmentation,
 )
+from holdfast.sources.batch_table import BatchTable
 from holdfast.sources.tables import read_table
 from tests import made_up
 from tests.support import assert_matches_sql, assert_rows, in_duckdb, read_report
@@ -128,6 +129,60 @@ def test_exports_merge_alike_in_any_order_and_twice(spark, messy_dir, tmp_path):
     assert_matches_sql(store.quarantine.read(), intake_sql.QUARANTINE_MEMBER_CSV, messy_dir)
 
 
+def stop_after_commits(count, run):
+    """Run a job that dies right after its tables have taken so many batches."""
+    commit, done = BatchTable.commit, itertools.count(1)
+
+    def commit_then_die(*arguments, **options):
+        commit(*arguments, **options)
+        if next(done) == count:
+            raise RuntimeError("power cut")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(BatchTable, "commit", commit_then_die)
+        run()
+
+
+def test_an_older_export_that_comes_late_renumbers_no_line(spark, tmp_path):
+    data_dir, inbox, out = made_up.write_tables(tmp_path, members_raw=[]), tmp_path / "in", tmp_path / "out"
+    inbox.mkdir()
+
+    def deliver(name, seconds, *lines):
+        (inbox / name).write_text("\n".join(lines))
+        os.utime(inbox / name, (seconds, seconds))
+
+    def run():
+        return intake.upsert_members(spark, data_dir, str(out), str(inbox), batches=1)
+
+    # The bad lines are corrupted on purpose.
+    deliver("new [2025-03-01].csv", 3_000, "bad a", made_up.GOOD_LINE)
+    run()
+    deliver("old 100% 2025-02-01.csv", 2_000, made_up.GOOD_LINE.replace("Silver", "Gold"), "bad b")
+    stop_after_commits(3, run)
+    deliver("older_2025-01-01.csv", 1_000, "bad c")
+    for _ in range(2):
+        assert_rows(run(), [(*made_up.member(123), date(2025, 3, 1), 2)])
+    quarantine = intake.MemberStore(spark, str(out)).quarantine.read()
+    assert_rows(quarantine[["line_id", "line_text"]], [(1, "bad a"), (4, "bad b"), (5, "bad c")])
+
+
+@pytest.mark.parametrize("commits", [1, 2])
+def test_receipts_from_before_the_last_load_still_count(spark, tmp_path, commits):
+    def deliver(name, *receipts):
+        rows = [(no, 1, 1, datetime(2024, 3, day), 100, datetime(2024, 3, day)) for no, day in receipts]
+        made_up.write_rows(tmp_path / "purchases.parquet" / f"{name}.parquet", "purchases", rows)
+
+    def run():
+        return intake.incremental_member_activity(spark, str(tmp_path), str(tmp_path / "out"))
+
+    deliver("a", (1, 1), (2, 5))
+    run()
+    deliver("b", (3, 4), (4, 5), (5, 6), (2, 5))
+    stop_after_commits(commits, run)
+    deliver("c", (6, 2), (3, 4), (1, 1))
+    assert_rows(run(), [(1, date(2024, 3, 1), 6, 600, date(2024, 3, 6))])
+
+
 def test_activity_loading_remembers_how_far_it_came(spark, messy_dir, tmp_path):
     purchases = read_table(spark, messy_dir, "purchases")
     cuts = [datetime(2024, 9, 2), datetime(2024, 9, 2), datetime(2025, 1, 1), datetime(2024, 2, 1)]

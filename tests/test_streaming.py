@@ -10,11 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from holdfast.errors import HoldfastError
 from holdfast.models.churn import Boosting, ChurnModel
-from holdfast.plans import intake_sql, streams, streams_sql
+from holdfast.plans import intake_sql, modelling, streams, streams_sql
 from holdfast.plans.modelling_sql import FEATURE_MATRIX
 from holdfast.sources.batch_table import BatchTable
 from holdfast.sources.tables import stream_table
-from holdfast.streaming.job import with_fewer_copies
 from holdfast.streaming.member_lines import CsvIntake, RecordScoring
 from holdfast.streaming.receipts import MemberProfiles
 from tests import made_up
@@ -110,11 +109,36 @@ def test_a_running_job_picks_up_new_files(spark, inbox):
     assert_matches_sql(job.result(), streams_sql.STREAM_MEMBER_PROFILE, inbox.path)
 
 
-def test_a_flood_of_copies_is_thinned_without_losing_a_row(spark):
-    flooded = spark.range(90_000, numPartitions=3).selectExpr("if(id % 3 = 0, NULL, id) AS id")
-    thinned = with_fewer_copies(flooded)
-    assert thinned.distinct().count() == 60_001
-    assert thinned.where("id IS NULL").count() < 30
+def one_row(name, place):
+    """A row of an input table; each place has a member, a month and a file of its own."""
+    member_no, moment = place * 10**6, datetime(2025, place, 10)
+    return {
+        "purchases": (place, member_no, 1, moment, 100, moment),
+        "campaign_contacts": (place, member_no, "vip", moment, 0),
+        "score_log": (place, member_no, moment.date(), "v1", 0.9, "Loyal"),
+        "member_csv_lines": (place, f"{place}.csv", moment.date(), made_up.GOOD_LINE),
+    }[name]
+
+
+@pytest.mark.parametrize("name", sorted(STREAMED_TABLES.keys() - {"stream_lapse_alerts"}))
+def test_a_small_batch_reads_only_its_own_partitions(spark, inbox, name, monkeypatch):
+    made_up.write_tables(Path(inbox.path), members_raw=[made_up.member(n * 10**6) for n in range(9)])
+    job, scan, opened = getattr(streams, name), BatchTable._scan, []
+    for table in STREAMED_TABLES[name]:
+        inbox.deliver(table, [one_row(table, place) for place in range(1, 9)])
+    job(spark, inbox.path, inbox.output)
+
+    def recording_scan(*arguments):
+        rows = scan(*arguments)
+        opened.append([path for path in rows.inputFiles() if "batch_0/part=" in path])
+        return rows
+
+    monkeypatch.setattr(BatchTable, "_scan", recording_scan)
+    for table in STREAMED_TABLES[name]:
+        inbox.deliver(table, [(99, *one_row(table, 4)[1:])])
+    result = job(spark, inbox.path, inbox.output)
+    assert max(map(len, opened)) == 1
+    assert_matches_sql(result, getattr(streams_sql, name.upper()), inbox.path)
 
 
 def test_a_folder_cannot_be_resumed_for_another_year(spark, inbox):
@@ -182,3 +206,7 @@ def test_scoring_resumes_with_the_model_it_started_with(spark, inbox):
     assert_scored_against_training_rows(found, inbox.path)
     quarantine = RecordScoring(spark, folder, f"{folder}/model").quarantine.read()
     assert_matches_sql(quarantine, intake_sql.QUARANTINE_MEMBER_CSV, inbox.path)
+
+    modelling.saved_model_scoring(spark, inbox.path, folder, Boosting(trees=1, depth=1))
+    with pytest.raises(HoldfastError, match="use a new folder"):
+        streams.stream_churn_scoring(spark, inbox.path, inbox.output, f"{folder}/model")
