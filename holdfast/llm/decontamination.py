@@ -6,16 +6,19 @@ benchmark comes to the shards in broadcast blocks of bounded size, one pass per
 
 import re
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.fm_index import FmIndex
-from holdfast.llm.frames import settle, text_of, with_computed
+from holdfast.llm.frames import text_of, with_computed
+from holdfast.llm.passes import blocks_of, in_passes
 from holdfast.llm.words import Words, lower_case_words, ranges
 
 WINDOW_WORDS = 13
@@ -36,22 +39,11 @@ class _Block(NamedTuple):
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Block]:
-    """Cut the benchmark into at least one block, each over the bound by less than one item."""
-
-    def block_of(items: list) -> _Block:
-        texts = pa.array([item.text for item in items], pa.large_string())
-        return _Block([item.item_id for item in items], lower_case_words(texts, _SEPARATORS))
-
     rows = benchmark.select(F.col("item_id").cast("string"), text_of("text").alias("text"))
-    sized = rows.where("text != ''").withColumn("size", F.octet_length(F.concat_ws("", "*")))
-    items, size = [], 0
-    for item in sized.toLocalIterator():
-        if size >= block_bytes:
-            yield block_of(items)
-            items, size = [], 0
-        items.append(item)
-        size += item.size
-    yield block_of(items)
+    size = F.octet_length(F.concat_ws("", "item_id", "text"))
+    for items in blocks_of(rows.where("text != ''"), size, block_bytes):
+        texts = pa.array([item.text for item in items], pa.large_string())
+        yield _Block([item.item_id for item in items], lower_case_words(texts, _SEPARATORS))
 
 
 def _windows(items: Words, is_known: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
@@ -107,20 +99,20 @@ def _merged_spans(text: str, word_ranges: list[tuple[int, int]]) -> list[dict]:
     ]
 
 
-def _with_block_searched(docs: DataFrame, block: _Block, window: int) -> DataFrame:
+def _with_block_searched(docs: DataFrame, block: Broadcast, window: int) -> DataFrame:
     """Extend each document's ``spans`` and ``item_ids`` by what one more block finds."""
-    shared = docs.sparkSession.sparkContext.broadcast(block)
 
     def search(texts: pa.Array, earlier_spans: pa.Array, earlier_items: pa.Array) -> tuple:
         shard = lower_case_words(texts, _SEPARATORS)
         spans, items = earlier_spans.to_pylist(), list(map(set, earlier_items.to_pylist()))
         hits: dict[int, list] = {}
-        for doc, word_ranges, found in _occurrences(shard, shared.value, window):
+        for doc, word_ranges, found in _occurrences(shard, block.value, window):
             hits.setdefault(doc, []).extend(word_ranges)
             items[doc] |= found
         for doc, word_ranges in hits.items():
-            earlier = [(old["first_word"], old["first_word"] + old["n_words"]) for old in spans[doc]]
-            spans[doc] = _merged_spans(texts[doc].as_py(), earlier + word_ranges)
+            for span in spans[doc]:
+                word_ranges.append((span["first_word"], span["first_word"] + span["n_words"]))
+            spans[doc] = _merged_spans(texts[doc].as_py(), word_ranges)
         return np.diff(shard.bounds), spans, [sorted(found - {None}) for found in items]
 
     inputs = [text_of("text"), F.col("spans"), F.col("item_ids")]
@@ -147,9 +139,8 @@ def with_benchmark_hits(
     row without an id hits words but is not listed. An empty benchmark hits nothing.
     """
     nothing = {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
-    marked = docs.withColumns(nothing)
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        marked = _with_block_searched(settle(marked) if number else marked, block, window)
+    search = partial(_with_block_searched, window=window)
+    marked = in_passes(docs.withColumns(nothing), _blocks(benchmark, block_bytes), search)
     n_hit = F.aggregate("spans.n_words", F.lit(0).cast("long"), lambda total, n: total + n)
     contaminated = (n_hit > 0) & (words_per_hit * n_hit >= F.col("n_words"))
     return marked.withColumns({"n_hit": n_hit, "contaminated": contaminated})

@@ -6,23 +6,23 @@ each word's ends. A document gets the language whose profile puts its n-grams le
 
 import sys
 import unicodedata
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.frames import let_workers_import, text_batches, text_of, with_computed
-from holdfast.operators.small_tables import attach, collect_parameters
+from holdfast.llm.passes import blocks_of, in_passes
+from holdfast.operators.small_tables import attach
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 1000
-# Profiles are broadcast. This is room for two thousand languages, in about 16 MB.
-MAX_PROFILE_ENTRIES = 2_000_000
-
-Profiles = Mapping[str, Sequence[str]]
+# The n-grams that are broadcast at once, in about 24 MB. More languages take more passes.
+BLOCK_GRAMS = 1_000_000
 
 _BLANK = ord(" ")
 _BITS = sys.maxunicode.bit_length()
@@ -76,17 +76,19 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 texts.setdefault(row["lang"], []).append(row["text"])
             for lang, group in texts.items():
                 keys, counts = _count_grams(" ".join(group))
-                yield pa.record_batch({"lang": pa.repeat(lang, len(keys)), "key": keys, "n": counts})
+                langs = pa.repeat(lang, len(keys))
+                yield pa.record_batch({"lang": langs, "key": keys, "n": counts})
 
 
 def learn_profiles(
     labelled: DataFrame, profile_size: int = PROFILE_SIZE, docs_per_language: int = 20_000
-) -> Profiles:
-    """Rank the n-grams of each ``lang`` in ``text``; equal counts go by length, then code points.
+) -> DataFrame:
+    """One row per ``lang`` with the commonest ``grams`` of its ``text``, in rank order.
 
-    A language with more than ``docs_per_language`` rows is learnt from about that many, drawn by a
-    hash of the text. Rows with a null label or without letters teach nothing, repeated rows count
-    each time, and an empty table gives no profiles.
+    Equal counts go by length, then code points. A language with more than ``docs_per_language``
+    rows is learnt from about that many, drawn by a hash of the text. Rows with a null label or
+    without letters teach nothing, repeated rows count each time, and an empty table gives no
+    profiles.
     """
     let_workers_import(labelled.sparkSession)
     rows = labelled.select(F.col("lang").cast("string"), text_of("text").alias("text")).dropna()
@@ -96,22 +98,26 @@ def learn_profiles(
     totals = partial.groupBy("lang", "key").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "key"))
     top = totals.select("lang", rank.alias("rank"), "key").where(F.col("rank") <= profile_size)
-    profiles: dict[str, list[str]] = {}
-    for lang, _, key in sorted(collect_parameters(top, "n-grams", MAX_PROFILE_ENTRIES)):
-        profiles.setdefault(lang, []).append(_gram_of(key))
-    return profiles
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "key")))["key"]
+    return with_computed(
+        top.groupBy("lang").agg(in_order.alias("grams")),
+        [F.col("grams")],
+        "grams array<string>",
+        lambda profiles: [[list(map(_gram_of, keys)) for keys in profiles.to_pylist()]],
+    )
 
 
 class _Ranker:
-    """The profiles as one table sorted by n-gram, which a document's n-grams are looked up in."""
+    """Profiles as one table sorted by n-gram, which a document's n-grams are looked up in."""
 
-    def __init__(self, profiles: Profiles, profile_size: int) -> None:
-        self._languages = sorted(profiles)
+    def __init__(self, profiles: Iterable[tuple[str, Sequence[str]]], profile_size: int) -> None:
+        grams_of = dict(profiles)
+        self.languages = sorted(grams_of)
         self._size = profile_size
         entries = sorted(
             (_key_of(gram), number, rank)
-            for number, lang in enumerate(self._languages)
-            for rank, gram in enumerate(profiles[lang][:profile_size])
+            for number, lang in enumerate(self.languages)
+            for rank, gram in enumerate(grams_of[lang][:profile_size])
         )
         self._keys, self._numbers, self._ranks = np.array(entries, np.int64).reshape(-1, 3).T.copy()
 
@@ -126,11 +132,33 @@ class _Ranker:
         shared = (keys[places] == self._keys) & (ranks >= 0)
         saved = np.bincount(self._numbers, shared * (self._size - np.abs(ranks - self._ranks)))
         best = int(saved.argmax())
-        return self._languages[best], saved[best] / (self._size * len(top))
+        return self.languages[best], saved[best] / (self._size * len(top))
+
+
+def _with_nearest(docs: DataFrame, ranker: Broadcast) -> DataFrame:
+    """Replace ``lang_pred`` and ``score`` where one more block of profiles has a nearer language.
+
+    A text without a letter gets no score, and one that has met no profile yet gets no language.
+    """
+
+    def judge(text: str, lang: str | None, score: float | None) -> tuple:
+        if not any(map(str.isalpha, text)):
+            return None, None
+        candidates = [] if lang is None else [(lang, score)]
+        if ranker.value.languages:
+            candidates.append(ranker.value.nearest(text))
+        return min(candidates, key=lambda each: (-each[1], each[0]), default=(None, 0.0))
+
+    return with_computed(
+        docs,
+        [text_of("text"), F.col("lang_pred"), F.col("score")],
+        "lang_pred string, score double",
+        lambda *columns: list(zip(*map(judge, *[column.to_pylist() for column in columns]))),
+    )
 
 
 def with_language(
-    docs: DataFrame, profiles: Profiles, profile_size: int = PROFILE_SIZE, min_score: float = 0.1
+    docs: DataFrame, profiles: DataFrame, profile_size: int = PROFILE_SIZE, min_score: float = 0.1
 ) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``accepted``, judged from the whole ``text`` alone.
 
@@ -138,21 +166,19 @@ def with_language(
     near languages go by name. A text is accepted from ``min_score`` up, which an unknown script
     does not reach. A null text, or one without a letter, is ``und`` with score 0 and not accepted.
     Without any profile all texts are ``und``, but those with letters are accepted, as nothing
-    speaks against them.
+    speaks against them. Repeated rows, clashing columns and empty tables are treated as in
+    ``holdfast.llm``.
     """
-    ranker = docs.sparkSession.sparkContext.broadcast(_Ranker(profiles, profile_size))
-    can_judge = any(profiles.values())
-
-    def judge(text: str) -> tuple[str, float, bool]:
-        has_letter = any(map(str.isalpha, text))
-        if not (has_letter and can_judge):
-            return UNDETERMINED, 0.0, has_letter
-        lang, score = ranker.value.nearest(text)
-        return lang, score, bool(score >= min_score)
-
-    return with_computed(
-        docs,
-        [text_of("text")],
-        "lang_pred string, score double, accepted boolean",
-        lambda texts: list(zip(*map(judge, texts.to_pylist()))),
+    usable = profiles.select("lang", "grams").where("lang IS NOT NULL AND size(grams) > 0")
+    blocks = blocks_of(usable, F.size("grams"), BLOCK_GRAMS)
+    unjudged = {"lang_pred": F.lit(None).cast("string"), "score": F.lit(None).cast("double")}
+    rankers = (_Ranker(block, profile_size) for block in blocks)
+    judged = in_passes(docs.drop("accepted").withColumns(unjudged), rankers, _with_nearest)
+    has_letter = F.col("score").isNotNull()
+    return judged.withColumns(
+        {
+            "lang_pred": F.coalesce("lang_pred", F.lit(UNDETERMINED)),
+            "score": F.coalesce("score", F.lit(0.0)),
+            "accepted": has_letter & (F.col("lang_pred").isNull() | (F.col("score") >= min_score)),
+        }
     )

@@ -21,7 +21,7 @@ from holdfast.llm.sentence_pieces import with_piece_ids
 from holdfast.llm.shingles import Similarity
 from holdfast.llm.token_counts import with_token_counts
 from holdfast.llm.token_store import read_tokens, write_tokens
-from holdfast.llm.url_filter import ALLOW, BLOCK, RuleTrie, UrlRule, with_url_verdict
+from holdfast.llm.url_filter import ALLOW, BLOCK, UrlRule, rule_table, with_url_verdict
 from holdfast.runtime import output_folder
 from holdfast.sources import files
 from holdfast.sources.tables import table_path
@@ -102,7 +102,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict under ``URL_RULES``; a page that no rule fits is allowed."""
-    judged = with_url_verdict(read_corpus_table(spark, data_dir, "pages"), RuleTrie(URL_RULES))
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = with_url_verdict(pages, rule_table(spark, URL_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -5,16 +5,20 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import UnusableDataError
 from holdfast.llm.frames import text_of, with_computed
+from holdfast.llm.passes import blocks_of, in_passes
+from holdfast.operators.small_tables import local_table
+from holdfast.schemas import STRING, schema_of
 
 ALLOW = "allow"
 BLOCK = "block"
-# Every Python worker holds the trie, which takes up to some forty times the rules' text.
-MAX_RULE_CHARS = 8 * 2**20
+# The rule text in one trie. Every Python worker holds it, in up to forty times as much memory.
+TRIE_CHARS = 8 * 2**20
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -37,6 +41,14 @@ class UrlRule(NamedTuple):
         return len(self.name), len(self.host), self.verdict == BLOCK
 
 
+_RULE = schema_of(**dict.fromkeys(UrlRule._fields, STRING))
+
+
+def rule_table(spark: SparkSession, rules: Iterable[UrlRule]) -> DataFrame:
+    """Rules that are written out in code, as a table."""
+    return local_table(spark, rules, _RULE).coalesce(1)
+
+
 def url_host(url: Column) -> Column:
     """From the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case."""
     return F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), _UPPER, _UPPER.lower())
@@ -47,6 +59,10 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(url, _HOST_AND_PATH, 2)
 
 
+def _winner(rules: Iterable[UrlRule | None]) -> UrlRule | None:
+    return max(filter(None, rules), key=lambda rule: rule.precedence, default=None)
+
+
 @dataclass(slots=True)
 class _Node:
     """Edges are host labels, or path segments with their closing slash.
@@ -62,15 +78,11 @@ class _Node:
 class RuleTrie:
     """Rules by reversed host labels and then path segments; a lookup costs the URL's length."""
 
-    def __init__(self, rules: Iterable[UrlRule], max_chars: int = MAX_RULE_CHARS) -> None:
+    def __init__(self, rules: Iterable[tuple[str, str, str]]) -> None:
         self._root = _Node()
-        chars = 0
-        for rule in rules:
+        for rule in map(UrlRule._make, rules):
             if rule.verdict not in (ALLOW, BLOCK) or not rule.host or "/" in rule.host:
-                raise ValueError(f"{rule} needs a host and the verdict {ALLOW} or {BLOCK}")
-            chars += len(rule.name)
-            if chars > max_chars:
-                raise UnusableDataError(f"Rules of over {max_chars:,} characters are not broadcast")
+                raise UnusableDataError(f"{rule} needs a host and the verdict {ALLOW} or {BLOCK}")
             self._add(rule._replace(host=rule.host.encode().lower().decode()))
 
     def _add(self, rule: UrlRule) -> None:
@@ -78,12 +90,12 @@ class RuleTrie:
         node = self._root
         for edge in [*reversed(rule.host.split(".")), *[segment + "/" for segment in segments]]:
             node = node.children.setdefault(edge, _Node())
-        node.rules[tail] = max(rule, node.rules.get(tail, rule), key=lambda each: each.precedence)
+        node.rules[tail] = _winner([rule, node.rules.get(tail)])
         node.tail_lengths = tuple({*node.tail_lengths, len(tail)})
 
     def longest_match(self, host: str, path: str) -> UrlRule | None:
         """The fitting rule with the highest precedence, if any rule fits."""
-        return max(self._fitting(host, path), key=lambda rule: rule.precedence, default=None)
+        return _winner(self._fitting(host, path))
 
     def _fitting(self, host: str, path: str) -> Iterator[UrlRule]:
         segments = path.split("/")
@@ -100,20 +112,33 @@ class RuleTrie:
                     break
 
 
-def with_url_verdict(pages: DataFrame, rules: RuleTrie, default: str = ALLOW) -> DataFrame:
-    """Add the ``host`` and ``path`` of ``url``, the winning ``rule`` and its ``verdict``.
+def _with_trie_matched(pages: DataFrame, trie: Broadcast) -> DataFrame:
+    """Replace each page's ``rule`` where one more trie has a better one."""
 
-    Where no rule fits, ``rule`` is null and the verdict is ``default``. A null URL, or one without
-    ``://``, has an empty host and path. A port or user name stays part of the host. Nothing is
-    shuffled, so a host with most of the pages costs no more than any other.
-    """
-    trie = pages.sparkSession.sparkContext.broadcast(rules)
+    def match(paths: pa.Array, hosts: pa.Array, earlier: pa.Array) -> list:
+        found = map(trie.value.longest_match, hosts.to_pylist(), paths.to_pylist())
+        held = (rule and UrlRule(**rule) for rule in earlier.to_pylist())
+        return [list(map(_winner, zip(held, found)))]
+
+    inputs = [F.col(name) for name in ("path", "host", "rule")]
+    return with_computed(pages, inputs, f"rule {_RULE.simpleString()}", match)
 
-    def judge(paths: pa.Array, hosts: pa.Array) -> tuple:
-        found = list(map(trie.value.longest_match, hosts.to_pylist(), paths.to_pylist()))
-        names = [rule and rule.name for rule in found]
-        return hosts, paths, names, [rule.verdict if rule else default for rule in found]
 
+def with_url_verdict(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, trie_chars: int = TRIE_CHARS
+) -> DataFrame:
+    """Add the ``host`` and ``path`` of ``url``, the winning ``rule`` and its ``verdict``.
+
+    ``rules`` has the columns of ``UrlRule``, a null path being an empty one; a list too long for
+    one trie is matched in several. Where no rule fits, ``rule`` is null and the verdict is
+    ``default``. A null URL, or one without ``://``, has an empty host and path. A port or user name
+    stays part of the host. Nothing is shuffled, so a host with most of the pages costs no more than
+    any other. Repeated rows, clashing columns and empty tables are treated as in ``holdfast.llm``.
+    """
     url = text_of("url")
-    added = "host string, path string, rule string, verdict string"
-    return with_computed(pages, [url_path(url), url_host(url)], added, judge)
+    unmatched = {"host": url_host(url), "path": url_path(url), "rule": F.lit(None).cast(_RULE)}
+    listed = rules.select(*[text_of(name).alias(name) for name in _RULE.names])
+    tries = map(RuleTrie, blocks_of(listed, F.length(F.concat("host", "path")), trie_chars))
+    matched = in_passes(pages.drop("verdict").withColumns(unmatched), tries, _with_trie_matched)
+    name, verdict = F.concat("rule.host", "rule.path"), F.coalesce("rule.verdict", F.lit(default))
+    return matched.withColumns({"rule": name, "verdict": verdict})

@@ -19,6 +19,10 @@ def ranked_grams(text: str, size: int) -> list[str]:
     return sorted(grams, key=lambda gram: (-grams[gram], len(gram), gram))[:size]
 
 
+def profile_table(spark, profiles: dict[str, list[str]]):
+    return spark.createDataFrame(profiles.items(), "lang string, grams array<string>").coalesce(1)
+
+
 def test_held_out_documents_get_their_language(spark, sample_dir, sample_docs):
     judged = predicted_languages(spark, sample_dir).toPandas().merge(sample_docs, on="doc_id")
     held_out = judged[judged.held_out]
@@ -29,7 +33,8 @@ def test_held_out_documents_get_their_language(spark, sample_dir, sample_docs):
 
 def test_profiles_and_scores_equal_a_plain_computation(spark, sample_docs):
     docs, size = sample_docs[:60], 120
-    profiles = learn_profiles(spark.createDataFrame(docs), size)
+    learnt = learn_profiles(spark.createDataFrame(docs), size)
+    profiles = dict(learnt.collect())
     by_lang = docs.groupby("lang").text.agg(" ".join)
     assert profiles == {lang: ranked_grams(text, size) for lang, text in by_lang.items()}
 
@@ -41,24 +46,27 @@ def test_profiles_and_scores_equal_a_plain_computation(spark, sample_docs):
         )
         return lang, 1 - distance / (size * len(own))
 
-    judged = with_language(spark.createDataFrame(docs), profiles, size)
+    judged = with_language(spark.createDataFrame(docs), learnt, size)
     expected = [(doc.doc_id, *nearest(doc.text)) for doc in docs.itertuples()]
     assert_rows(judged.select("doc_id", "lang_pred", "score"), expected)
 
 
 def test_a_long_text_is_counted_whole(spark, monkeypatch):
-    profiles = {"aa": ranked_grams("aaa", 9), "bb": ranked_grams("bbb", 9)}
+    profiles = profile_table(spark, {"aa": ranked_grams("aaa", 9), "bb": ranked_grams("bbb", 9)})
     text = "aaa " * 200_000 + "bbb " * 300_000
     assert with_language(table(spark, [(1, text)]), profiles).first().lang_pred == "bb"
     at_once = language._count_grams("the cat sat on the mat")
     monkeypatch.setattr(language, "_CHARS_AT_ONCE", 5)
-    assert all(map(lambda a, b: (a == b).all(), at_once, language._count_grams("the cat sat on the mat")))
+    in_steps = language._count_grams("the cat sat on the mat")
+    assert [each.tolist() for each in in_steps] == [each.tolist() for each in at_once]
 
 
-def test_odd_rows_ties_and_clashing_columns(spark):
+@pytest.mark.parametrize("block_grams", [1, 1000])
+def test_odd_rows_ties_and_clashing_columns(spark, monkeypatch, block_grams):
+    monkeypatch.setattr(language, "BLOCK_GRAMS", block_grams)
     rows = [(1, None), (2, ""), (3, "12 !?"), (4, "漢字"), (None, "ab"), (5, "AB"), (5, "AB")]
     docs = table(spark, rows).selectExpr("*", "'old' AS score", "7 AS `a.b`")
-    twins = dict.fromkeys(["yy", "xx"], ranked_grams("ab", 9))
+    twins = profile_table(spark, dict.fromkeys(["yy", "xx", "zz"], ranked_grams("ab", 9)))
     assert_rows(
         with_language(docs, twins).drop("text"),
         [(number, 7, "und", 0.0, False) for number in (1, 2, 3)]
@@ -76,5 +84,9 @@ def test_without_labels_nothing_is_identified(spark, rows):
 
 def test_the_training_sample_ignores_partitioning(spark, sample_docs):
     docs = spark.createDataFrame(sample_docs[:200])
-    sampled = learn_profiles(docs.repartition(5), docs_per_language=20)
-    assert sampled == learn_profiles(docs.coalesce(1), docs_per_language=20) != learn_profiles(docs)
+
+    def learnt(rows, **options) -> dict:
+        return dict(learn_profiles(rows, **options).collect())
+
+    sampled = learnt(docs.repartition(5), docs_per_language=20)
+    assert sampled == learnt(docs.coalesce(1), docs_per_language=20) != learnt(docs)

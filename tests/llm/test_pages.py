@@ -15,7 +15,7 @@ from holdfast.errors import UnusableDataError
 from holdfast.llm.html_lines import Zone, text_lines
 from holdfast.llm.page_difference import common_subsequence, extract_main_text
 from holdfast.llm.queries import URL_RULES, page_texts
-from holdfast.llm.url_filter import ALLOW, BLOCK, RuleTrie, UrlRule, with_url_verdict
+from holdfast.llm.url_filter import ALLOW, BLOCK, RuleTrie, UrlRule, rule_table, with_url_verdict
 from tests.llm import made_up
 from tests.support import assert_rows
 
@@ -101,7 +101,8 @@ def test_copies_odd_rows_and_long_pages(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
-def test_url_verdicts_worked_by_hand(spark):
+@pytest.mark.parametrize("trie_chars", [1, 1000])
+def test_url_verdicts_worked_by_hand(spark, trie_chars):
     cases = [
         ("https://WWW.Example.ORG/en/1291/?a=/", "www.example.org", "/en/1291/", "example.org/en/1"),
         ("http://example.org/es/#top", "example.org", "/es/", "example.org/es/"),
@@ -117,8 +118,9 @@ def test_url_verdicts_worked_by_hand(spark):
     pages = spark.createDataFrame([(case[0], 1) for case in cases], "url string, verdict int")
     verdicts = {rule.name: rule.verdict for rule in URL_RULES}
     expected = [(*case, verdicts.get(case[3], "review")) for case in cases]
-    assert_rows(with_url_verdict(pages, RuleTrie(URL_RULES), default="review"), expected)
-    assert with_url_verdict(pages.limit(0), RuleTrie([])).collect() == []
+    rules = rule_table(spark, [*URL_RULES, UrlRule(ALLOW, "COM", "/de/")])
+    assert_rows(with_url_verdict(pages, rules, "review", trie_chars), expected)
+    assert with_url_verdict(pages.limit(0), rules.limit(0)).collect() == []
 
 
 HOSTS = st.lists(st.sampled_from(["a", "b", "ab"]), min_size=1, max_size=3).map(".".join)
@@ -132,6 +134,7 @@ def test_the_trie_finds_what_a_scan_of_the_rules_finds(rules, host, path):
     assert RuleTrie(rules).longest_match(host, path) == longest
 
 
-def test_rules_too_large_to_broadcast_are_refused():
+@pytest.mark.parametrize("rule", [("maybe", "org", ""), (BLOCK, "", "/"), (BLOCK, "org/a", "")])
+def test_a_malformed_rule_is_refused(rule):
     with pytest.raises(UnusableDataError):
-        RuleTrie(URL_RULES, max_chars=20)
+        RuleTrie([rule])
