@@ -36,7 +36,7 @@ def _neighbourhoods(edges: DataFrame) -> DataFrame:
 
 
 def _are_stars(edges: DataFrame) -> bool:
-    return _neighbourhoods(edges).where("least < end AND degree > 1").count() == 0
+    return _neighbourhoods(edges).where("least < end AND degree > 1").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

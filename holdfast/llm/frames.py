@@ -17,6 +17,8 @@ from holdfast.runtime import materialize
 # A Python worker handles this much text at a time, and needs some forty times as much memory.
 BATCH_BYTES = 4 * 2**20
 
+# The 64-bit words of a Bloom filter, which takes some 12 MB when it is broadcast.
+_FILTER_WORDS = 2**18
 _STEP_OPTIONS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -53,13 +55,21 @@ def text_of(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
+def _quoted(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFrame:
     """Add the fields of a struct as columns, replacing those of the same names.
 
     Expanding it by a generator keeps a later filter from evaluating the struct a second time.
     """
-    others = [F.col("`" + name.replace("`", "``") + "`") for name in rows.drop(*names).columns]
-    return rows.select(*others, F.inline(F.array(record)))
+    return rows.select(*map(_quoted, rows.drop(*names).columns), F.inline(F.array(record)))
+
+
+def in_order_of(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """The columns that another table has, in its order."""
+    return rows.select(*map(_quoted, model.columns))
 
 
 def with_computed(
@@ -100,6 +110,23 @@ def with_matching(rows: DataFrame, keys: Mapping[str, Column], found: DataFrame)
     return joined.select(*kept, *added)
 
 
+def probably_among(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """Spare a later join from shuffling most rows whose ``key`` is not in the column of ``keys``.
+
+    This is a Bloom filter of fixed size. It passes every match, and more other rows as it fills.
+    """
+
+    def word_and_bit(value: Column) -> tuple[Column, Column]:
+        place = F.pmod(F.xxhash64(value), F.lit(64 * _FILTER_WORDS))
+        return F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+
+    word, bit = word_and_bit(keys[0])
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word, bit = word_and_bit(key)
+    is_set = (words["_word"] == word) & (words["_bits"].bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(words), is_set, "semi")
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often ``body`` uses it, even inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

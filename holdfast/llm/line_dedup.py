@@ -4,9 +4,10 @@ Lines are normalised to their lower-cased words. Two lines link when their SimHa
 within a few bits and their edit similarity, counted in words, is high enough. Of each connected
 group only the first occurrence stays.
 
-Equal lines are folded by an aggregate before anything is paired. Lines with one fingerprint are
-compared with a leader, and leaders with those of the commonest fingerprints near them. Only lines
-that this leaves in different groups, though their fingerprints are near, are compared one by one.
+Equal lines are folded by an aggregate before anything is paired, and from then on a line is known
+by the place of its first occurrence. Lines with one fingerprint are compared with a leader, and
+leaders with those of the commonest fingerprints near them. Only lines that this leaves in different
+groups, though their fingerprints are near, are compared one by one.
 """
 
 from dataclasses import dataclass
@@ -15,12 +16,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.components import connected_components, with_root
-from holdfast.llm.frames import as_lookup, bind, settle, with_matching
+from holdfast.llm.frames import (
+    bind,
+    in_order_of,
+    probably_among,
+    settle,
+    with_fields,
+    with_matching,
+)
 from holdfast.llm.near_fingerprints import BITS, hub_pairs, pairs_across_groups, shared_buckets
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+_GAP = r"[^\p{L}\p{M}\p{N}]*"
 # A word weighs its length up to this, so the short words that all lines have count little.
 _MAX_WEIGHT = 8
+# A feature is the hash of a word, with the word's weight in these bits.
+_WEIGHT_BITS = 0b1111
 # Two bit positions are tallied in the halves of one sum, which no line is long enough to overflow.
 _LANES = BITS // 2
 _BOTH_HALVES = 1 << _LANES | 1
@@ -28,8 +39,7 @@ _CARRY_BIT = _LANES - 2
 # For the edit distance a word is one of these code points, which lie below the surrogates.
 _SYMBOLS = range(0x1000, 0xD800)
 
-_DOC = ["doc_id", "text_hash"]
-_LINE = ["print", "line_hash"]
+_DOC = ["doc_id", "doc_hash"]
 
 
 @dataclass(frozen=True)
@@ -43,46 +53,68 @@ class LineMatch:
     percent: int = 80
     min_words: int = 1
 
+    def __post_init__(self) -> None:
+        if self.radius < 0 or not 0 < self.percent <= 100 or self.min_words < 1:
+            raise ValueError("A match needs a radius from 0, a percentage above 0 and a word")
+
 
 def normalised_words(line: Column) -> Column:
     """The runs of letters and digits of a line, in lower case."""
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
+def _has_words(line: Column, at_least: int) -> Column:
+    return line.rlike(f"^(?>{_GAP}{_WORD}){{{at_least}}}")
+
+
+def _doc_keys() -> dict[str, Column]:
+    return {"doc_id": F.col("doc_id"), "doc_hash": F.xxhash64("doc_id", "text")}
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return docs.withColumns(_doc_keys()).select(*_DOC, "text")
 
 
-def fingerprinted_lines(docs: DataFrame) -> DataFrame:
-    """Each line with a word: its document, ``line_no``, ``n_words``, hash and SimHash ``print``.
+def _feature(word: Column) -> Column:
+    weight = F.least(F.octet_length(word), F.lit(_MAX_WEIGHT))
+    return F.xxhash64(word).bitwiseAND(~_WEIGHT_BITS).bitwiseOR(weight)
 
-    The features are the line's distinct words.
-    """
-    # Outer generators keep Spark from adding filters that would evaluate their input again.
-    lines = _keyed(docs).repartition(*_DOC).select(
-        *_DOC, F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line")
-    )
-    worded = lines.withColumn("words", normalised_words(F.col("line")))
-    line = [*_DOC, "line_no", "line_hash", "n_words"]
-    features = (
-        worded.withColumns({"line_hash": F.xxhash64("words"), "n_words": F.size("words")})
-        .select(*line, F.explode_outer(F.array_distinct("words")).alias("word"))
-        .where(F.col("word").isNotNull())
-        .withColumn("bits", F.xxhash64("word"))
-        .withColumn("weight", F.least(F.octet_length("word"), F.lit(_MAX_WEIGHT)))
+
+def _simhashes(features: DataFrame, line: list[str]) -> DataFrame:
+    """Per line, the ``print`` whose bits are the weighted majorities of its features' bits."""
+    votes = features.withColumns(
+        {"bits": F.xxhash64("feature"), "weight": F.col("feature").bitwiseAND(_WEIGHT_BITS)}
     )
     tallies = [
         F.expr(f"sum((shiftright(bits, {lane}) & {_BOTH_HALVES}) * weight) AS lane_{lane}")
         for lane in range(_LANES)
     ]
-    tallied = features.groupBy(*line).agg(F.sum("weight").alias("total"), *tallies)
     # Adding the lift to a tally sets the carry bit exactly if the tally is over half the total.
-    lifted = tallied.withColumn("lift", F.expr(f"({2**_CARRY_BIT - 1} - total div 2) * {_BOTH_HALVES}"))
+    lift = F.expr(f"({2**_CARRY_BIT - 1} - sum(weight) div 2) * {_BOTH_HALVES} AS lift")
     majorities = [
         f"shiftleft(shiftright(lane_{lane} + lift, {_CARRY_BIT}) & {_BOTH_HALVES}, {lane})"
         for lane in range(_LANES)
     ]
-    return lifted.select(*line, F.expr(" | ".join(majorities)).alias("print"))
+    tallied = votes.groupBy(*line).agg(lift, *tallies)
+    return tallied.select(*line, F.expr(" | ".join(majorities)).alias("print"))
+
+
+def fingerprinted_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
+    """Each line with enough words: its document, ``line_no``, ``line_hash`` and SimHash ``print``.
+
+    The features are the line's distinct words.
+    """
+    # Once rows are partitioned by document, words are tallied per line without being shuffled.
+    # Outer generators keep Spark from adding filters that would evaluate their input again.
+    numbered = F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line")
+    lines = _keyed(docs).repartition(*_DOC).select(*_DOC, numbered)
+    features = (
+        lines.where(_has_words(F.col("line"), min_words))
+        .withColumn("features", F.transform(normalised_words(F.col("line")), _feature))
+        .withColumn("line_hash", F.xxhash64("features"))
+        .withColumn("feature", F.explode_outer(F.array_distinct("features")))
+    )
+    return _simhashes(features, [*_DOC, "line_no", "line_hash"])
 
 
 def _spelt(line: Column) -> Column:
@@ -97,21 +129,19 @@ def _spelt(line: Column) -> Column:
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
-def _spellings(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``line_id``, ``print`` and ``spelling`` of the given lines, from their first occurrences."""
-    wanted = lines.groupBy(*[f"first.{name}" for name in _DOC]).agg(
-        F.collect_list(F.struct("first.line_no", "line_id", "print")).alias("wanted")
-    )
-    texts = _keyed(docs).toDF("own_id", "own_hash", "text")
-    same = F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash"))
-    picked = bind(
-        F.split("text", "\n"),
-        lambda all_lines: F.transform(
-            "wanted", lambda each: each.withField("spelling", _spelt(all_lines[each.line_no]))
-        ),
-    )
-    found = texts.join(wanted.hint("shuffle_hash"), same).select(F.inline(picked))
-    return settle(found.drop("line_no").distinct())
+def _with_spelling(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Look up each ``line`` in its document."""
+    per_doc = lines.groupBy(*[f"line.{name}" for name in _DOC])
+    wanted = settle(per_doc.agg(F.collect_list(F.struct("line", "print")).alias("wanted")))
+    texts = probably_among(_keyed(docs), F.col("doc_hash"), wanted.select("doc_hash"))
+
+    def spell(all_lines: Column) -> Column:
+        return F.transform(
+            "wanted", lambda each: each.withField("spelling", _spelt(all_lines[each.line.line_no]))
+        )
+
+    found = with_matching(texts, _doc_keys(), wanted.hint("shuffle_hash")).dropna(subset="wanted")
+    return settle(found.select(F.inline(bind(F.split("text", "\n"), spell))).distinct())
 
 
 def _is_similar(left: Column, right: Column, percent: int) -> Column:
@@ -120,51 +150,45 @@ def _is_similar(left: Column, right: Column, percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, keys: list[str], percent: int) -> DataFrame:
-    """The ids of similar lines, among those that ``pairs`` names by two sets of ``keys``."""
+    """The similar ones of the lines that ``pairs`` names by two sets of ``keys``."""
     others = [f"other_{name}" for name in keys]
-    sides = lines.select(*keys, "line_id", "spelling")
+    sides = lines.select(*keys, "line", "spelling")
     met = pairs.toDF(*keys, *others).join(sides, keys)
-    met = met.join(sides.toDF(*others, "other_id", "other_spelling"), others)
+    met = met.join(sides.toDF(*others, "other_line", "other_spelling"), others)
     similar = _is_similar(F.col("spelling"), F.col("other_spelling"), percent)
-    return met.where((F.col("line_id") != F.col("other_id")) & similar).select("line_id", "other_id")
+    return met.where((F.col("line") != F.col("other_line")) & similar)
 
 
-def _line_groups(docs: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
-    """The connected components of distinct lines."""
+def _near_copies(docs: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
+    """Each distinct ``line`` that is connected to an earlier one."""
     prints = settle(lines.groupBy("print").count())
     buckets = shared_buckets(prints, match.radius)
-    hubs = settle(hub_pairs(buckets, prints, match.radius))
-    near = hubs.union(prints.where("count > 1").select("print", "print"))
-    involved = as_lookup(near.select("print").distinct())
-    spelt = _spellings(docs, lines.join(involved.hint("shuffle_hash"), "print"))
-
-    leaders = as_lookup(spelt.groupBy("print").agg(F.min("line_id").alias("leader")))
-    ranked = spelt.join(leaders, "print").withColumn("leads", F.col("line_id") == F.col("leader"))
-    with_leaders = near.select("print", F.lit(True), "other", F.col("print") != F.col("other"))
-    groups = connected_components(_verified(with_leaders, ranked, ["print", "leads"], match.percent))
-
-    grouped = with_root(spelt, "line_id", groups, "group")
-    parts = grouped.select("print", "group").distinct()
-    unsettled = pairs_across_groups(buckets, parts, match.radius)
-    rest = settle(_verified(unsettled, grouped, ["print", "group"], match.percent))
-    return connected_components(groups.union(rest)) if rest.count() else groups
-
-
-def repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
-    """``doc_id``, ``text_hash`` and ``line_no`` of all occurrences but the first of each group."""
-    every = fingerprinted_lines(docs)
-    occurrences = settle(every).where(F.col("n_words") >= match.min_words)
-    place = F.struct(*_DOC, "line_no")
-    distinct = occurrences.groupBy(*_LINE).agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    lines = settle(distinct.withColumn("line_id", F.monotonically_increasing_id()))
-
-    groups = _line_groups(docs, lines, match).toDF("line_id", "group")
-    members = groups.union(groups.select("group", "group").distinct())
-    linked = lines.join(members.hint("shuffle_hash"), "line_id")
-    earliest = as_lookup(linked.groupBy("group").agg(F.min("first").alias("earliest")))
-    near_copies = linked.join(earliest, "group").where("first != earliest").select("first.*")
-    recurring = occurrences.join(lines.where("n > 1").hint("shuffle_hash"), _LINE)
-    return recurring.where(place != F.col("first")).select(*_DOC, "line_no").union(near_copies)
+    involved = buckets.select("print").union(prints.where("count > 1").select("print"))
+    spelt = _with_spelling(lines.join(involved.hint("shuffle_hash"), "print", "semi"), docs)
+
+    tally = F.count("*").alias("count"), F.min("line").alias("leader")
+    leaders = settle(spelt.groupBy("print").agg(*tally))
+    ranked = spelt.join(leaders, "print").withColumn("leads", F.col("line") == F.col("leader"))
+    with_followers = leaders.where("count > 1").selectExpr("print", "true", "print", "false")
+    with_hubs = hub_pairs(buckets, leaders, match.radius).selectExpr("print", "true", "other", "true")
+    likely = _verified(with_followers.union(with_hubs), ranked, ["print", "leads"], match.percent)
+    groups = connected_components(likely.select("line", "other_line"))
+
+    grouped = settle(with_root(spelt, "line", groups, "group"))
+    apart = pairs_across_groups(buckets, grouped.select("print", "group").distinct(), match.radius)
+    bridges = _verified(apart, grouped, ["print", "group"], match.percent)
+    merged = connected_components(bridges.select("group", "other_group"))
+    return groups.union(merged).select(F.col("node").alias("line"))
+
+
+def first_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
+    """Per ``doc_id`` and ``doc_hash``, the numbers of the lines that are the ``firsts`` of groups."""
+    copies = fingerprinted_lines(docs, match.min_words).groupBy("print", "line_hash")
+    lines = settle(copies.agg(F.min(F.struct(*_DOC, "line_no")).alias("line")).drop("line_hash"))
+    near = _near_copies(docs, lines, match).select("line.*").withColumnRenamed("line_no", "near_no")
+    numbers = lines.select("line.*").unionByName(near, allowMissingColumns=True)
+    firsts = F.array_except(F.collect_list("line_no"), F.collect_list("near_no"))
+    return settle(numbers.repartition(*_DOC).groupBy(*_DOC).agg(firsts.alias("firsts")))
 
 
 def without_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
@@ -173,18 +197,26 @@ def without_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> D
     Lines end at line feeds. The first occurrence is that with the least ``doc_id``, null first, and
     then the least line number; rows that share an id go by a hash of their text. Rows equal in id
     and text are one document and all get its result. Lines without a word always stay, and a null
-    text stays null. Every row is returned with its other columns, even if no line is left.
+    text stays null. Every row is returned with its other columns, even if no line is left; one that
+    is named ``n_removed_lines`` is replaced. An empty table gives an empty table.
     """
-    removed = repeated_lines(docs, match).groupBy(*_DOC)
-    numbers = removed.agg(F.collect_list("line_no").alias("n_removed_lines"))
-    keys = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
-    marked = with_matching(docs, keys, settle(numbers).hint("shuffle_hash"))
-    gone = F.col("n_removed_lines")
-
-    def remaining(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
-
-    text = F.when(gone.isNull(), F.col("text")).otherwise(bind(F.split("text", "\n"), remaining))
-    count = F.when(gone.isNull(), 0).otherwise(F.size(gone))
-    return marked.withColumns({"text": text, "n_removed_lines": count})
+    # The numbers travel under the one name that no column of the caller keeps.
+    numbers = first_lines(docs, match).withColumnRenamed("firsts", "n_removed_lines")
+    marked = with_matching(docs, _doc_keys(), numbers.hint("shuffle_hash"))
+    firsts = F.coalesce("n_removed_lines", F.array())
+
+    def cleaned(lines: Column) -> Column:
+        others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), firsts)
+        exempt = F.filter(others, lambda number: ~_has_words(lines[number], match.min_words))
+
+        def rejoined(kept: Column) -> Column:
+            n_removed = F.size(lines) - F.size(kept)
+            rest = F.array_join(F.transform(F.sort_array(kept), lambda number: lines[number]), "\n")
+            text = F.when(n_removed > 0, rest).otherwise(F.col("text"))
+            return F.struct(text.alias("text"), n_removed.alias("n_removed_lines"))
+
+        return bind(F.concat(firsts, exempt), rejoined)
+
+    lines = F.split(F.coalesce("text", F.lit("")), "\n")
+    result = with_fields(marked, bind(lines, cleaned), ["text", "n_removed_lines"])
+    return in_order_of(result, marked)

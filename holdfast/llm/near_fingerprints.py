@@ -6,17 +6,19 @@ it. The number of blocks and the splitting of crowded buckets change the cost, n
 """
 
 import random
+from functools import reduce
 from itertools import combinations, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.frames import as_lookup, settle
+from holdfast.llm.frames import settle
+from holdfast.operators.small_tables import MAX_BROADCAST_ROWS
 
 BITS = 64
 BUCKET_SIZE = 512
 
-_MAX_AGREEING_BLOCKS = 7
+_USUAL_BUCKET_SIZE = 64
 
 
 def _masks(bits: list[int], n_blocks: int, agreeing: int) -> list[int]:
@@ -26,46 +28,57 @@ def _masks(bits: list[int], n_blocks: int, agreeing: int) -> list[int]:
     return [mask - 2**BITS if mask >> BITS - 1 else mask for mask in unsigned]
 
 
-def _agreeing_blocks(n_prints: int, radius: int) -> int:
-    """The fewest that keep a mask's buckets several times as many as the fingerprints."""
-    needed = n_prints.bit_length() + 3
-    enough = (n for n in range(2, _MAX_AGREEING_BLOCKS) if BITS * n / (n + radius) >= needed)
-    return next(enough, _MAX_AGREEING_BLOCKS)
+def _first_masks(n_prints: int, radius: int) -> list[int]:
+    """The fewest masks under which so many unrelated fingerprints fall into small buckets.
+
+    At radius 3 these are 4 masks up to four million fingerprints, and 20 up to 270 billion.
+    """
+    for agreeing in count(1):
+        if n_prints <= _USUAL_BUCKET_SIZE * 2 ** (BITS * agreeing / (agreeing + radius)):
+            return _masks(list(range(BITS)), agreeing + radius, agreeing)
 
 
-def _in_shared_buckets(prints: DataFrame, masks: list[int]) -> DataFrame:
-    """Widen each row's ``mask`` by each of ``masks``; keep the rows not alone in their bucket."""
+def _bucketed(prints: DataFrame, masks: list[int]) -> DataFrame:
+    """Widen each row's ``mask`` by each of ``masks``, and add the ``bucket`` under it."""
     wider = F.explode(F.array(*[F.col("mask").bitwiseOR(F.lit(mask)) for mask in masks]))
     bucket = F.xxhash64("mask", F.col("print").bitwiseAND(F.col("mask")))
-    keyed = prints.select("print", wider.alias("mask")).withColumn("bucket", bucket)
-    shared = as_lookup(keyed.groupBy("bucket").count().where("count > 1"))
-    return settle(keyed.join(shared.hint("shuffle_hash"), "bucket"))
+    return prints.select("print", wider.alias("mask")).withColumn("bucket", bucket)
+
+
+def _is_near(left: Column, right: Column, radius: int) -> Column:
+    return F.bit_count(left.bitwiseXOR(right)) <= radius
+
+
+def _is_neighbour(left: Column, right: Column, radius: int) -> Column:
+    return _is_near(left, right, radius) & (left != right)
 
 
 def shared_buckets(prints: DataFrame, radius: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
-    """Put distinct values of ``print`` into a ``bucket`` with each other one within ``radius`` bits.
+    """Put distinct values of ``print`` into a ``bucket`` with each other one within ``radius``.
 
-    A bucket of over ``bucket_size`` is split again by the same principle, until none is left.
+    A bucket of over ``bucket_size`` is split again by the same principle, until none is left. Only
+    then do its fingerprints meet, and those without a neighbour in it are left out.
     """
-    agreeing = _agreeing_blocks(prints.count(), radius)
-    masks = _masks(list(range(BITS)), agreeing + radius, agreeing)
-    crowded, roomy = prints.select("print", F.lit(0).cast("long").alias("mask")), None
+    waiting = prints.select("print", F.lit(0).cast("long").alias("mask")).dropna()
+    masks, roomy = _first_masks(prints.count(), radius), []
     for level in count():
-        bucketed = _in_shared_buckets(crowded, masks)
-        is_crowded = F.col("count") > max(bucket_size, radius + 1)
-        done = bucketed.where(~is_crowded).select("bucket", "print")
-        roomy = done if roomy is None else roomy.union(done)
+        placed = _bucketed(waiting, masks)
         # Under the full mask a bucket holds one fingerprint only.
-        crowded = bucketed.where(is_crowded & (F.col("mask") != -1)).select("print", "mask")
-        if not crowded.count():
+        sizes = placed.where("mask != -1").groupBy("bucket").count()
+        crowded = settle(sizes.where(F.col("count") > max(bucket_size, radius + 1)))
+        if not (n_crowded := crowded.count()):
             break
-        crowded = crowded.distinct()
+        if n_crowded <= MAX_BROADCAST_ROWS:
+            crowded = F.broadcast(crowded)
+        roomy.append(placed.join(crowded, "bucket", "anti"))
+        waiting = settle(placed.join(crowded, "bucket", "semi").drop("bucket").distinct())
         masks = _masks(random.Random(level).sample(range(BITS), BITS), radius + 1, 1)
-    return roomy
-
 
-def _is_near(left: Column, right: Column, radius: int) -> Column:
-    return F.bit_count(left.bitwiseXOR(right)) <= radius
+    members = reduce(DataFrame.unionByName, roomy, placed).select("bucket", "print")
+    others = members.toDF("other_bucket", "other").hint("shuffle_hash")
+    together = F.col("bucket") == F.col("other_bucket")
+    near = _is_neighbour(F.col("print"), F.col("other"), radius)
+    return settle(members.join(others, together & near, "semi"))
 
 
 def hub_pairs(buckets: DataFrame, prints: DataFrame, radius: int) -> DataFrame:
@@ -77,16 +90,17 @@ def hub_pairs(buckets: DataFrame, prints: DataFrame, radius: int) -> DataFrame:
     members = buckets.join(prints, "print").groupBy("bucket").agg(ranked.alias("members"))
 
     def with_hub(own: Column) -> Column:
-        near = F.filter("members", lambda other: _is_near(own, other, radius) & (own != other))
+        near = F.filter("members", lambda other: _is_neighbour(own, other, radius))
         return F.struct(own.alias("print"), F.get(near, 0).alias("other"))
 
     return members.select(F.inline(F.transform("members", with_hub))).dropna().distinct()
 
 
 def pairs_across_groups(buckets: DataFrame, parts: DataFrame, radius: int) -> DataFrame:
-    """Pair the rows of ``print`` and ``group`` that are near or equal in one and differ in the other."""
+    """Pair the rows that are near or equal in ``print`` but differ in ``group``."""
     alone = parts.select("print", F.col("print").alias("bucket"), "group")
     placed = buckets.join(parts, "print").unionByName(alone)
     pairs = placed.join(placed.toDF("other", "bucket", "other_group"), "bucket")
-    wanted = (F.col("group") < F.col("other_group")) & _is_near(F.col("print"), F.col("other"), radius)
-    return pairs.where(wanted).select("print", "group", "other", "other_group").distinct()
+    near = pairs.where(_is_near(F.col("print"), F.col("other"), radius))
+    apart = near.where(F.col("group") < F.col("other_group"))
+    return apart.select("print", "group", "other", "other_group").distinct()

@@ -150,8 +150,14 @@ def normalised(line: str) -> tuple[str, ...]:
     return tuple(re.findall(r"[^\W_]+", line.lower()))
 
 
+def bits_and_weight(word: str) -> tuple[int, int]:
+    weight = min(len(word.encode()), 8)
+    feature = xxh64_intdigest(word.encode(), 42) & ~15 | weight
+    return xxh64_intdigest(feature.to_bytes(8, "little"), 42), weight
+
+
 def simhash(line: tuple[str, ...]) -> int:
-    features = [(xxh64_intdigest(w.encode(), 42), min(len(w.encode()), 8)) for w in set(line)]
+    features = list(map(bits_and_weight, set(line)))
     votes = [sum(w if bits >> bit & 1 else -w for bits, w in features) for bit in range(64)]
     return sum(1 << bit for bit, vote in enumerate(votes) if vote > 0)
 
@@ -180,7 +186,7 @@ def test_the_first_line_of_each_connected_group_stays(spark, match):
         original = words(chance, length)
         # The same words in another order have the same fingerprint, but are no near copy.
         for source in (original, chance.sample(original, length), original[::-1]):
-            pool += [edited(chance, source, chance.randint(0, 3)) for _ in range(5)]
+            pool += [edited(chance, source, chance.randint(0, 3)) for _ in range(9)]
             pool.append([source[1].upper() + ",", source[0], *source[2:]])
     docs = [[" ".join(line) for line in chance.choices(pool, k=6)] for _ in range(50)]
 
