@@ -39,7 +39,7 @@ _MODULES = (
 )
 
 
-def _jobs_of(module: ModuleType) -> dict[str, Job]:
+def jobs_of(module: ModuleType) -> dict[str, Job]:
     """A module's own public functions that start with a session and an input folder."""
     return {
         name: function
@@ -51,4 +51,4 @@ def _jobs_of(module: ModuleType) -> dict[str, Job]:
     }
 
 
-JOBS = {name: job for module in _MODULES for name, job in _jobs_of(module).items()}
+JOBS = {name: job for module in _MODULES for name, job in jobs_of(module).items()}

@@ -14,6 +14,8 @@ from holdfast.catalog import JOBS, Job
 from holdfast.errors import HoldfastError
 from holdfast.runtime import build_session
 
+_ABOUT = "Membership retention analytics."
+
 
 def _parser_for(kind: type) -> Callable[[str], object]:
     return date.fromisoformat if kind is date else kind
@@ -43,9 +45,9 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     parser.add_argument(flag, default=argparse.SUPPRESS, **option)
 
 
-def build_parser(jobs: dict[str, Job] = JOBS) -> argparse.ArgumentParser:
+def build_parser(jobs: dict[str, Job] = JOBS, about: str = _ABOUT) -> argparse.ArgumentParser:
     """Describe the jobs by their signatures and docstrings."""
-    parser = argparse.ArgumentParser("holdfast", description="Membership retention analytics.")
+    parser = argparse.ArgumentParser("holdfast", description=about)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
@@ -60,14 +62,16 @@ def build_parser(jobs: dict[str, Job] = JOBS) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None, jobs: dict[str, Job] = JOBS, about: str = _ABOUT
+) -> int:
     """Run one job, and show the start of its result or save all of it."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs, about).parse_args(arguments))
     name, save_to = options.pop("job"), options.pop("save_to")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
     try:
-        result = JOBS[name](build_session(f"holdfast {name}"), **options)
+        result = jobs[name](build_session(f"holdfast {name}"), **options)
     except HoldfastError as error:
         print(f"holdfast: {error}", file=sys.stderr)
         return 1

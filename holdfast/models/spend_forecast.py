@@ -37,7 +37,7 @@ _MAX_MULTIPLE = 20.0
 def spend_history(
     accounts: DataFrame, purchases: DataFrame, bills: DataFrame, as_of: date
 ) -> DataFrame:
-    """Per account that shopped in the year before ``as_of``: what was known then, and ``next_spend``.
+    """Per shopper of the year before ``as_of``: what was known then, and ``next_spend``.
 
     One scan of the receipts gives both years. A bill counts as paid only if it was by ``as_of``.
     """

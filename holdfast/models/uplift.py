@@ -51,7 +51,8 @@ def _design(coded: DataFrame) -> DataFrame:
     rows = assembler(list(terms)).setOutputCol("terms").transform(coded.withColumns(traits | terms))
     chosen = OneHotEncoder(inputCol="code", outputCol="chosen", dropLast=False).fit(rows)
     placed = Interaction(inputCols=["chosen", "terms"], outputCol="placed")
-    return training_vectors(placed.transform(chosen.transform(rows)), [*traits, "placed"], "churned")
+    expanded = placed.transform(chosen.transform(rows))
+    return training_vectors(expanded, [*traits, "placed"], "churned")
 
 
 def _arm_sizes(targeted: DataFrame, *by: str) -> DataFrame:
@@ -84,7 +85,8 @@ class UpliftModel:
         weights, n_traits = regression.coefficients.toArray().tolist(), len(_traits())
         per_code = enumerate(batched(weights[n_traits:], len(_campaign_terms(F.lit(1)))))
         schema = schema_of(code=INT, weights=ArrayType(DOUBLE))
-        campaigns = codes.join(local_table(codes.sparkSession, per_code, schema), "code").drop("code")
+        fitted = local_table(codes.sparkSession, per_code, schema)
+        campaigns = codes.join(fitted, "code").drop("code")
         evidence = _arm_sizes(targeted, "campaign", *_PROFILE)
         return cls(regression.intercept, weights[:n_traits], campaigns, evidence)
 
@@ -123,7 +125,9 @@ class UpliftModel:
 
         # A member's options are compared within their own row, so members are never shuffled.
         sound = F.filter("options", lambda each: (each.evidence > 0) & (each.uplift > 0))
-        ranked = F.transform(sound, lambda each: F.struct(-each.uplift, each.campaign.alias("name")))
+        ranked = F.transform(
+            sound, lambda each: F.struct(-each.uplift, each.campaign.alias("name"))
+        )
         return (
             attach(attach(members, every), tested, _PROFILE)
             .withColumn("options", F.transform("every", option))

@@ -42,7 +42,7 @@ def budget_plan(
     campaigns: Sequence[Campaign] = CAMPAIGNS,
     fee: float = ANNUAL_FEE,
 ) -> DataFrame:
-    """From ``audience_members``, each member's best paying offer, in order until the money is spent.
+    """Each member's best paying row of ``audience_members``, in order until the money is spent.
 
     ``payback`` is the expected revenue per dollar of cost, and has to be above 1.
     """
@@ -77,7 +77,7 @@ def plan_summary(plan: DataFrame) -> DataFrame:
 
 
 def returns(contacts: DataFrame, costs: DataFrame, win_back: DataFrame) -> DataFrame:
-    """Per campaign, the cost of the offers sent against the ``recovered_revenue`` of ``win_back``."""
+    """Per campaign, the cost of its offers against the ``recovered_revenue`` of ``win_back``."""
     days = (
         contacts.select("contact_id", "campaign", "is_control", date_of("sent_at").alias("sent_on"))
         .distinct()

@@ -87,7 +87,8 @@ def input_drift(before: DataFrame, after: DataFrame) -> DataFrame:
     Amounts are binned at the earlier table's quintile edges, other columns by value. Each bin
     that occurs gets half a member more on both sides, so that a new value has a finite effect.
     """
-    before, after = (rows.withColumn("spend_per_visit", spend_per_visit()) for rows in (before, after))
+    before = before.withColumn("spend_per_visit", spend_per_visit())
+    after = after.withColumn("spend_per_visit", spend_per_visit())
     amounts = before.unpivot([], list(_AMOUNTS), "name", "amount")
     quintiles = [at_or_below(Fraction(fifths, 5)) for fifths in range(1, 5)]
     bins = dict.fromkeys(_AMOUNTS, F.lit(0)) | {name: F.col(name) for name in _CATEGORIES}

@@ -64,7 +64,8 @@ def roll_forward(renewals: DataFrame, accounts: DataFrame) -> DataFrame:
         .groupBy("member_no", month_of("due_date").alias("report_month"))
         .agg(F.max_by("churned", "due_date").alias("churned"))
     )
-    before = F.lag("churned", default=0).over(Window.partitionBy("member_no").orderBy("report_month"))
+    in_time = Window.partitionBy("member_no").orderBy("report_month")
+    before = F.lag("churned", default=0).over(in_time)
     step = F.col("step")
     changes = materialize(
         month_ends.withColumn("step", F.col("churned") - before)

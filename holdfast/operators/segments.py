@@ -24,7 +24,7 @@ _DISTANCE_NOISE = 1e-12
 
 
 def centres_of(table: DataFrame) -> Centres:
-    """Load a table of ``centre_no`` and the three measures, which is set by hand and stays small."""
+    """Load the small, hand-set table of ``centre_no`` and the three measures."""
     rows = table.collect()
     if not rows:
         raise UnusableDataError("At least one centre is needed")
@@ -124,5 +124,9 @@ def _with_distances(points: DataFrame) -> DataFrame:
     def other(shape: Column) -> Column:
         return F.when(shape["segment"] != F.col("segment"), distance(shape))
 
-    nearest = [F.array_min(F.transform("shapes", each)).alias(each.__name__) for each in (own, other)]
-    return points.select("member_no", "segment", *nearest)
+    return points.select(
+        "member_no",
+        "segment",
+        F.array_min(F.transform("shapes", own)).alias("own"),
+        F.array_min(F.transform("shapes", other)).alias("other"),
+    )

@@ -1,14 +1,13 @@
-"""Size-checked handling of statistics, lookups and model parameters."""
+"""Size-checked handling of statistics and lookups."""
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from holdfast.errors import UnusableDataError
 from holdfast.functions.numeric import ColumnOrName
 
 MAX_BROADCAST_ROWS = 100_000
@@ -49,14 +48,6 @@ def attach(rows: DataFrame, statistics: DataFrame, by: Sequence[str] = ()) -> Da
     return rows.join(lookup, same_group, "left").select(*rows.columns, *names)
 
 
-def collect_parameters(rows: DataFrame, what: str, max_rows: int) -> list[Row]:
-    """Fetch rows that become part of a model, refusing a table too large to be one."""
-    head = rows.limit(max_rows + 1).collect()
-    if len(head) > max_rows:
-        raise UnusableDataError(f"A model cannot hold more than {max_rows:,} {what}")
-    return head
-
-
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """Turn a few computed figures into a DataFrame that needs no Python worker to read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -147,7 +147,8 @@ QUALIFY spent_cents <= 30 * (SELECT count(*) FROM members_raw)
 
 CAMPAIGN_ROI = f"""
 WITH priced AS (
-    SELECT *, {_price_on("sent_at::DATE")} AS price FROM (SELECT DISTINCT * FROM campaign_contacts) o
+    SELECT *, {_price_on("sent_at::DATE")} AS price
+    FROM (SELECT DISTINCT * FROM campaign_contacts) o
 ), costs AS (
     SELECT campaign, {count_of("is_control = 0")} AS offers,
            {count_of("is_control = 0 AND price IS NULL")} AS unpriced,

@@ -114,7 +114,8 @@ WITH counted AS (
 ), states AS (
     SELECT report_month, date_trunc('month', a.join_date) = report_month AS is_new,
            a.join_date < report_month
-           AND coalesce(arg_max(churned, due_date) FILTER (due_date < report_month), 0) = 0 AS was_in,
+           AND coalesce(arg_max(churned, due_date) FILTER (due_date < report_month), 0) = 0
+               AS was_in,
            a.join_date <= last_day(report_month)
            AND coalesce(arg_max(churned, due_date), 0) = 0 AS is_in
     FROM months CROSS JOIN member_accounts a

@@ -101,7 +101,9 @@ INPUT_TABLES = {
     "campaign_contacts": schema_of(
         contact_id=BIGINT, member_no=BIGINT, campaign=STRING, sent_at=STORE_TIME, is_control=INT
     ),
-    "campaign_costs": schema_of(cost_id=BIGINT, campaign=STRING, valid_from=DATE, cost_cents=BIGINT),
+    "campaign_costs": schema_of(
+        cost_id=BIGINT, campaign=STRING, valid_from=DATE, cost_cents=BIGINT
+    ),
     "stores": schema_of(store_no=BIGINT, store_name=STRING, region_name=STRING),
     "starting_centres": schema_of(
         centre_no=BIGINT, recency_days=DOUBLE, frequency_annual=DOUBLE, monetary_annual=DOUBLE

@@ -101,10 +101,8 @@ def _with_member_no(members: DataFrame) -> DataFrame:
 
 def read_members_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read a member table. A ten-column export gets its ``member_no`` from the member id."""
-    members = read_csv(
-        spark, path, MEMBERS, optional=["member_no"], made_by="build_members", line_breaks=line_breaks
-    )
-    return _with_member_no(members)
+    options = {"optional": ["member_no"], "made_by": "build_members", "line_breaks": line_breaks}
+    return _with_member_no(read_csv(spark, path, MEMBERS, **options))
 
 
 def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:

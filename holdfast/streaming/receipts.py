@@ -138,7 +138,9 @@ class CampaignConversions(StreamJob):
     splits the busiest account over as many tasks as it needs.
     """
 
-    _SALE = schema_of(receipt_id=BIGINT, member_no=BIGINT, bought_at=STORE_TIME, amount_cents=BIGINT)
+    _SALE = schema_of(
+        receipt_id=BIGINT, member_no=BIGINT, bought_at=STORE_TIME, amount_cents=BIGINT
+    )
     _PAIRS = schema_of(
         contact_id=BIGINT,
         receipt_id=BIGINT,

@@ -36,7 +36,9 @@ class SegmentDashboard(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, members: DataFrame) -> None:
         super().__init__(spark, folder)
         self._members = members
-        self._current = self._table("current_scores", self._CURRENT, current_scores, _member_range())
+        self._current = self._table(
+            "current_scores", self._CURRENT, current_scores, _member_range()
+        )
         self._figures = self._table("segment_figures", self._FIGURES, summed_by("segment"))
 
     def changes(self, score_log: DataFrame) -> DataFrame:

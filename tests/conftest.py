@@ -33,7 +33,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables of about 2,000 members."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.01", returncode=4)
+    return str(Path(folder) / "sf0.01")
 
 
 @pytest.fixture(scope="session")

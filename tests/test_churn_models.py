@@ -194,7 +194,12 @@ def test_feature_importance(spark, sample_dir):
 
 def test_features_are_shuffled_independently_of_the_split(spark, sample_dir, monkeypatch):
     circles, with_rank = [], explain.with_rank
-    monkeypatch.setattr(explain, "with_rank", lambda *it: circles.append(with_rank(*it)) or circles[0])
+
+    def recording_rank(*arguments):
+        circles.append(with_rank(*arguments))
+        return circles[-1]
+
+    monkeypatch.setattr(explain, "with_rank", recording_rank)
     modelling.churn_feature_importance(spark, sample_dir, FEW_TREES)
     assert circles[0].toPandas().nlargest(30, "rank").churned.nunique() == 2
 

@@ -75,7 +75,8 @@ def test_the_forecast_beats_repeating_last_year(spark, sample_dir, tmp_path):
     assert len(found) == len(built) == len(found.merge(built, on=["member_no", "monetary_annual"]))
     assert found.is_holdout.sum() == math.ceil(len(found) / 5) and (found.expected_spend >= 0).all()
     judged = found[(found.is_holdout == 1) & (found.monetary_annual <= 10_000)]
-    errors = judged[["expected_spend", "monetary_annual"]].sub(judged.next_spend, axis=0).abs().mean()
+    guesses = judged[["expected_spend", "monetary_annual"]]
+    errors = guesses.sub(judged.next_spend, axis=0).abs().mean()
     assert judged.expected_spend.rank().corr(judged.next_spend.rank()) >= 0.73
     assert errors.expected_spend <= 0.95 * errors.monetary_annual
     assert judged.expected_spend.sum() == pytest.approx(judged.next_spend.sum(), rel=0.25)
@@ -104,7 +105,8 @@ def test_a_challenger_is_promoted_only_if_it_wins(spark, sample_dir, tmp_path):
         result = modelling.retrain_and_promote(spark, sample_dir, str(tmp_path), boosting=boosting)
         found = result.toPandas()
         holdout = found[found.is_holdout == 1]
-        areas = {it: pairwise_auc(holdout, f"{it}_probability") for it in ("incumbent", "challenger")}
+        roles = ("incumbent", "challenger")
+        areas = {role: pairwise_auc(holdout, f"{role}_probability") for role in roles}
         wins = areas["challenger"] > areas["incumbent"]
         decision = json.loads((tmp_path / "models" / "decisions" / f"{run + 2}.json").read_text())
         assert decision["holdout_auc"] == pytest.approx(areas) and set(found.promoted) == {wins}
@@ -142,12 +144,14 @@ def test_from_a_member_csv_to_campaign_lists_without_any_table(spark, messy_dir,
         assert sorted(listed.member_no) == sorted(rows.member_no[rows[name] == 1])
     rates = {"in_card": 0.3, "in_engagement": 0.2, "in_vip": 0.4}
     impact = sum(round(rows[name].sum() * rate * 65) for name, rate in rates.items())
-    figures = (int(rows.at_risk_high_value.sum()), 65.0 * rows.at_risk_high_value.sum(), float(impact))
+    at_risk = int(rows.at_risk_high_value.sum())
+    figures = (at_risk, 65.0 * at_risk, float(impact))
     assert {*zip(rows.revenue_opportunity, rows.campaign_opportunity)} == {figures[1:]}
 
     alone = {"scored_csv": str(out / "members_scored")}
     assert_rows(campaigns.revenue_recovery(spark, nowhere, **alone), [figures])
-    assert campaigns.campaign_audiences(spark, nowhere, **alone).count() == rows[[*rates]].sum().sum()
+    offers = campaigns.campaign_audiences(spark, nowhere, **alone)
+    assert offers.count() == rows[[*rates]].sum().sum()
     assert dashboard.dash_segments(spark, nowhere, **alone).count() == rows.segment.nunique()
     assert not dashboard.dash_churn_drivers(spark, nowhere, **alone).isEmpty()
     from_csv = segmentation.rfm_score(spark, nowhere, members_csv)

@@ -116,7 +116,11 @@ def test_the_scores_of_a_hot_member_are_joined_in_several_tasks(spark, sample_di
 def test_the_sales_of_a_hot_member_meet_their_offers_in_many_tasks(spark, tmp_path):
     moment = "TIMESTAMP_NTZ '2024-05-01'"
     offers = spark.range(5_001).selectExpr(
-        "id AS contact_id", "id AS member_no", "'' AS campaign", f"{moment} AS sent_at", "0 AS is_control"
+        "id AS contact_id",
+        "id AS member_no",
+        "'' AS campaign",
+        f"{moment} AS sent_at",
+        "0 AS is_control",
     )
     sales = hot_rows(spark).repartition(24).selectExpr(
         "xxhash64(id) AS receipt_id", "member_no", f"{moment} AS bought_at", "id AS amount_cents"

@@ -1,7 +1,7 @@
 """A made-up shop of six members, with every expected row worked out by hand.
 
-The tables sit on the edges of the rules: receipts 0, 1, 365 and 366 days old, half cents, a score on
-a due date, a probability of exactly 0.5, offers 90 and 91 days old, ties and copies.
+The tables sit on the edges of the rules: receipts 0, 1, 365 and 366 days old, half cents, a score
+on a due date, a probability of exactly 0.5, offers 90 and 91 days old, ties and copies.
 """
 
 import math
@@ -113,7 +113,10 @@ EXPECTED = {
         (date(2025, 2, 1), 2, 352, 1, 0.03, "low", "Gold"),
         (date(2026, 1, 1), 1, 365, 1, 7.0, "low", "Bronze"),
     ],
-    "validate_members": [(6, "recency_days", "out_of_range"), (6, "visit_frequency", "band_mismatch")],
+    "validate_members": [
+        (6, "recency_days", "out_of_range"),
+        (6, "visit_frequency", "band_mismatch"),
+    ],
     "reconcile_snapshot": [
         (3, "card_differs"),
         (4, "join_date_differs"),
@@ -249,7 +252,10 @@ EXPECTED = {
         (4, "card", 1, 0.6, 11.7, 50, 23.4, 50),
         (1, "engagement", 2, 0.9, 11.7, 100, 11.7, 150),
     ],
-    "campaign_roi": [("card", 0, 0, 0, None, None, None), ("engagement", 2, 1, 100, 65.0, 64.0, 64.0)],
+    "campaign_roi": [
+        ("card", 0, 0, 0, None, None, None),
+        ("engagement", 2, 1, 100, 65.0, 64.0, 64.0),
+    ],
     "adjusted_card_lift": [(2, 5, 1.0, 0.3, 7 / 3, 2.0)],
     "churn_driver_combinations": [
         (0, 0, 0, None, None, None, 6, 6, 1 / 3, 200.0),
@@ -318,11 +324,12 @@ def test_the_job_gives_the_rows_worked_out_by_hand(spark, shop_dir, name):
 
 
 def test_drift_covers_every_input_of_the_model(spark, shop_dir):
-    found = dict(JOBS["feature_drift"](spark, shop_dir)[["column_name", "stability_index"]].collect())
+    drift = JOBS["feature_drift"](spark, shop_dir)
+    found = dict(drift.select("column_name", "stability_index").collect())
     measures = {"recency_days", "frequency_annual", "monetary_annual"}
     categories = {"has_credit_card", "visit_frequency", "member_tier"}
     assert found.keys() == measures | categories | {"avg_transaction_value", "spend_per_visit"}
-    # Both put 2, 2, 1 and 1 members of the snapshot in four bins; the later three fall in the lowest.
+    # Both put the snapshot in bins of 2, 2, 1 and 1; the later three members fall in the lowest.
     before = [2.5 / 8, 2.5 / 8, 1.5 / 8, 1.5 / 8]
     after = {"avg_transaction_value": [0.5, 0.3, 0.1, 0.1], "spend_per_visit": [0.7, 0.1, 0.1, 0.1]}
     for name, shares in after.items():

@@ -1,9 +1,8 @@
-"""Broadcasts and collections happen only below a checked size."""
+"""Broadcasts happen only below a checked size."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.errors import UnusableDataError
 from holdfast.operators import small_tables
 from tests.support import LIKE_A_CLUSTER, physical_plan, settings
 
@@ -20,9 +19,3 @@ def test_attach_gives_the_same_rows_with_and_without_a_broadcast(spark, groups,
 def test_few_but_huge_rows_are_not_broadcast(spark):
     wide = spark.range(40).select(F.repeat(F.lit("x"), 2**20).alias("text"))
     assert small_tables.broadcast_if_small(wide) is wide
-
-
-def test_a_large_table_is_refused_as_model_parameters(spark):
-    assert len(small_tables.collect_parameters(spark.range(5), "centres", max_rows=5)) == 5
-    with pytest.raises(UnusableDataError, match="centres"):
-        small_tables.collect_parameters(spark.range(6), "centres", max_rows=5)

@@ -144,7 +144,8 @@ def stop_after_commits(count, run):
 
 
 def test_an_older_export_that_comes_late_renumbers_no_line(spark, tmp_path):
-    data_dir, inbox, out = made_up.write_tables(tmp_path, members_raw=[]), tmp_path / "in", tmp_path / "out"
+    data_dir = made_up.write_tables(tmp_path, members_raw=[])
+    inbox, out = tmp_path / "in", tmp_path / "out"
     inbox.mkdir()
 
     def deliver(name, seconds, *lines):
@@ -169,7 +170,8 @@ def test_an_older_export_that_comes_late_renumbers_no_line(spark, tmp_path):
 @pytest.mark.parametrize("commits", [1, 2])
 def test_receipts_from_before_the_last_load_still_count(spark, tmp_path, commits):
     def deliver(name, *receipts):
-        rows = [(no, 1, 1, datetime(2024, 3, day), 100, datetime(2024, 3, day)) for no, day in receipts]
+        timed = [(no, datetime(2024, 3, day)) for no, day in receipts]
+        rows = [(no, 1, 1, moment, 100, moment) for no, moment in timed]
         made_up.write_rows(tmp_path / "purchases.parquet" / f"{name}.parquet", "purchases", rows)
 
     def run():

@@ -122,7 +122,8 @@ def one_row(name, place):
 
 @pytest.mark.parametrize("name", sorted(STREAMED_TABLES.keys() - {"stream_lapse_alerts"}))
 def test_a_small_batch_reads_only_its_own_partitions(spark, inbox, name, monkeypatch):
-    made_up.write_tables(Path(inbox.path), members_raw=[made_up.member(n * 10**6) for n in range(9)])
+    members = [made_up.member(place * 10**6) for place in range(9)]
+    made_up.write_tables(Path(inbox.path), members_raw=members)
     job, scan, opened = getattr(streams, name), BatchTable._scan, []
     for table in STREAMED_TABLES[name]:
         inbox.deliver(table, [one_row(table, place) for place in range(1, 9)])
