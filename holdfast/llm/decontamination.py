@@ -137,6 +137,9 @@ def with_benchmark_hits(
 
     Null and empty texts have no words on either side. Benchmark rows with one id are one item; a
     row without an id hits words but is not listed. An empty benchmark hits nothing.
+
+    Every row is returned, repeated ones too, with its other columns; one that has the name of an
+    added column is replaced. An empty table gives an empty table.
     """
     nothing = {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
     search = partial(_with_block_searched, window=window)

@@ -17,7 +17,7 @@ _MU = 0.0085
 def merge_skip(
     postings: Sequence[int], lists: Sequence[tuple[int, int]], threshold: int
 ) -> Iterator[tuple[int, int]]:
-    """Each entry of at least ``threshold`` of the sorted ``postings[start:stop]``, and its count."""
+    """Each entry of at least ``threshold`` of the sorted ``postings[start:stop]``, counted."""
     heap = [(postings[start], start, stop) for start, stop in lists if start < stop]
     heapify(heap)
     while len(heap) >= threshold:

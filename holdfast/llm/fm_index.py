@@ -106,6 +106,7 @@ class FmIndex:
         positions, waiting = np.empty(len(rows), np.int64), np.arange(len(rows))
         for steps in range(SAMPLE_EVERY):
             arrived = self._is_sampled.at(rows)
-            positions[waiting[arrived]] = self._samples[self._is_sampled.rank(rows[arrived])] + steps
+            sample_numbers = self._is_sampled.rank(rows[arrived])
+            positions[waiting[arrived]] = self._samples[sample_numbers] + steps
             rows, waiting = self._preceding.sorted_place(rows[~arrived]), waiting[~arrived]
         return positions

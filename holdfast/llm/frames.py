@@ -118,7 +118,8 @@ def probably_among(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
 
     def word_and_bit(value: Column) -> tuple[Column, Column]:
         place = F.pmod(F.xxhash64(value), F.lit(64 * _FILTER_WORDS))
-        return F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+        one = F.lit(1).cast("long")
+        return F.shiftright(place, 6), F.call_function("shiftleft", one, place % 64)
 
     word, bit = word_and_bit(keys[0])
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))

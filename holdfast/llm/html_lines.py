@@ -42,10 +42,10 @@ _FURNITURE_ROLES = _names(
 
 # Words that web authors put in class names and ids.
 _FURNITURE_WORDS = _names(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar widget"
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "comments consent cookie cookies copyright footer masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply share sharing sidebar social "
+    "sponsor sponsored subscribe toolbar widget"
 )
 _DESCRIBING_WORDS = _names("category has no tag with without")
 _ARTICLE_NAME = re.compile(r"article|(article|entry|post|story)[-_]*(body|content|text)", re.I)
@@ -177,6 +177,7 @@ def text_lines(html: str) -> list[Line]:
     def zone(block: _Element, is_furniture: bool) -> Zone:
         if is_furniture or block.scope < scope and block.tag != "h1":
             return Zone.FURNITURE
-        return Zone.PROSE if block.scope == scope == _IN_ARTICLE and block.tag in _PROSE else Zone.OPEN
+        in_article = block.scope == scope == _IN_ARTICLE
+        return Zone.PROSE if in_article and block.tag in _PROSE else Zone.OPEN
 
     return [Line(text, zone(block, is_furniture)) for text, block, is_furniture in lines]

@@ -166,8 +166,10 @@ def with_language(
     near languages go by name. A text is accepted from ``min_score`` up, which an unknown script
     does not reach. A null text, or one without a letter, is ``und`` with score 0 and not accepted.
     Without any profile all texts are ``und``, but those with letters are accepted, as nothing
-    speaks against them. Repeated rows, clashing columns and empty tables are treated as in
-    ``holdfast.llm``.
+    speaks against them.
+
+    Every row is returned, repeated ones too, with its other columns; one that has the name of an
+    added column is replaced. An empty table gives an empty table.
     """
     usable = profiles.select("lang", "grams").where("lang IS NOT NULL AND size(grams) > 0")
     blocks = blocks_of(usable, F.size("grams"), BLOCK_GRAMS)

@@ -94,13 +94,14 @@ def _differences(outlines: DataFrame, block_pages: int) -> DataFrame:
         found = []
         for place, page in enumerate(pages):
             if page["rank"] // block_pages == page["block"]:
-                around = pages[max(0, place - NEIGHBOURS) : place + NEIGHBOURS + 1]
-                near = [each for each in around if each is not page and each["host"] == page["host"]]
+                around = pages[:place][-NEIGHBOURS:] + pages[place + 1 :][:NEIGHBOURS]
+                near = [other for other in around if other["host"] == page["host"]]
                 found.append(_difference(page, near))
         return pa.Table.from_pylist(list(filter(None, found)), _DIFFERENCE)
 
     ranked = with_rank(outlines, ["host", "path", "page_url", "html_hash"])
-    first, last = (whole_div(F.col("rank") + step, block_pages) for step in (-NEIGHBOURS, NEIGHBOURS))
+    first = whole_div(F.col("rank") - NEIGHBOURS, block_pages)
+    last = whole_div(F.col("rank") + NEIGHBOURS, block_pages)
     blocks = ranked.withColumn("block", F.explode(F.sequence(first, last)))
     return blocks.groupBy("block").applyInArrow(of_block, from_arrow_schema(_DIFFERENCE))
 
@@ -113,9 +114,10 @@ def extract_main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataF
     marked article, which sites do repeat. Furniture that the markup names goes too, as adverts and
     comments differ from page to page. The other lines are joined by single blanks.
 
-    Null or empty html gives an empty text. A page without a host, or with only copies of itself
-    nearby, has no partner and is judged by its markup alone. Repeated rows get equal results, other
-    columns are dropped, and an empty table gives an empty table.
+    Null or empty html gives an empty text, and a page of any length is read whole. Of equally near
+    pages the earlier is taken. A page without a host, or with only copies of itself nearby, has no
+    partner and is judged by its markup alone. Repeated rows get equal results, other columns are
+    dropped, and an empty table gives an empty table.
     """
     keys = {"page_url": text_of("url"), "html_hash": F.col("html_hash")}
     parsed = with_computed(
@@ -135,7 +137,9 @@ def extract_main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataF
     located = outlines.distinct().withColumns({"host": url_host(url), "path": url_path(url)})
     differences = _differences(located.where("host != '' AND size(hashes) > 0"), block_pages)
 
-    content = F.transform("lines", lambda line: F.when(line.zone != Zone.FURNITURE.value, line.text))
+    content = F.transform(
+        "lines", lambda line: F.when(line.zone != Zone.FURNITURE.value, line.text)
+    )
     lines = parsed.select("page_id", "url", "html_hash", content.alias("lines"))
     shared = F.coalesce("shared", F.array().cast("array<boolean>"))
     own = F.zip_with("lines", shared, lambda line, gone: F.when(~gone.eqNullSafe(True), line))

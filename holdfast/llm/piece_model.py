@@ -68,6 +68,16 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             yield number, message[place - size : place]
 
 
+def _section(model: bytes, number: int) -> dict[int, int | bytes]:
+    """The fields of one of a model's groups of settings."""
+    return dict(_fields(dict(_fields(model)).get(number, b"")))
+
+
+def _piece_types(model: bytes) -> list[int]:
+    pieces = (content for number, content in _fields(model) if number == _PIECES)
+    return [dict(_fields(piece)).get(_PIECE_TYPE, _NORMAL) for piece in pieces]
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Where each run of word marks begins."""
     first, second, third = WORD_MARK.encode()
@@ -80,9 +90,8 @@ class PieceModel:
 
     def __init__(self, model: bytes) -> None:
         self.processor = processor = SentencePieceProcessor(model_proto=model)
-        sections = list(_fields(model))
-        trainer, normalizer = (dict(_fields(dict(sections).get(key, b""))) for key in (_TRAINER, _NORMALIZER))
-        kinds = [dict(_fields(each)).get(_PIECE_TYPE, _NORMAL) for key, each in sections if key == _PIECES]
+        trainer, normalizer = _section(model, _TRAINER), _section(model, _NORMALIZER)
+        kinds = _piece_types(model)
         self._pieces = {
             text: Piece(number, text, processor.get_score(number), np.int32(number).tobytes())
             for number, text in enumerate(map(processor.id_to_piece, range(len(kinds))))
@@ -91,7 +100,7 @@ class PieceModel:
         spans_words = any(WORD_MARK in text.lstrip(WORD_MARK) for text in self._pieces)
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
         if spans_words or model_type not in (_UNIGRAM, _BPE) or {_USER_DEFINED, _UNUSED} & {*kinds}:
-            raise UnusableDataError("Only unigram and BPE models of plain word pieces are supported")
+            raise UnusableDataError("Only unigram and BPE models of plain word pieces can be used")
         self.marks_first_word = bool(normalizer.get(_ADDS_PREFIX, 1) or normalizer.get(_TRIMS, 1))
         self.start: Cell = ("", 0.0, Piece(-1, "", 0.0, b""), 0)
         self._is_bpe, self._has_bytes = model_type == _BPE, _BYTE in kinds
@@ -109,26 +118,28 @@ class PieceModel:
 
     def extend(self, path: list[Cell], chars: str) -> None:
         """Append a cell for each character to the cells of a prefix, which begin with ``start``."""
-        endings, may_follow, numbers, is_bpe = self._endings, self._may_follow, self._numbers, self._is_bpe
-        suffix, unknown_id = path[-1][0], self._unknown_id
+        # This loop runs once per trie node, so it keeps to local names and plain tuples.
+        endings, may_follow, numbers = self._endings, self._may_follow, self._numbers
+        is_bpe, unknown_id = self._is_bpe, self._unknown_id
         for char in chars:
+            suffix, _, previous, previous_count = path[-1]
             suffix, pieces = endings.get(suffix + char) or self._find_endings(suffix + char)
-            best = None
+            best_score = best = best_count = None
             for back, number, score, tokens, piece in pieces:
                 _, forward, last, count = path[back]
                 if is_bpe:
-                    allowed = may_follow.get(last[0] * numbers + number)
+                    allowed = may_follow.get(last.number * numbers + number)
                     if allowed or allowed is None and self._survive_merging(last, piece):
-                        best = (suffix, forward + score, piece, count + tokens)
+                        best_score, best, best_count = forward + score, piece, count + tokens
                         break
-                elif best is None or forward + score > best[1]:
-                    best = (suffix, forward + score, piece, count + tokens)
-            if best[2][3] is unknown_id and path[-1][2][3] is unknown_id:
-                best = (*best[:3], path[-1][3])
-            path.append(best)
+                elif best is None or forward + score > best_score:
+                    best_score, best, best_count = forward + score, piece, count + tokens
+            if best.packed_ids is unknown_id and previous.packed_ids is unknown_id:
+                best_count = previous_count
+            path.append((suffix, best_score, best, best_count))
 
     def _find_endings(self, context: str) -> tuple:
-        """What of ``context`` later pieces may build on, and the pieces it ends in, longest first."""
+        """What of ``context`` later pieces may build on, and its last pieces, longest first."""
         if len(self._endings) >= _MAX_CACHED:
             self._endings.clear()
         suffixes = [context[start:] for start in range(len(context) + 1)]

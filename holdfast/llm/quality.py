@@ -61,7 +61,7 @@ def _repeats(items: Column) -> Column:
 
 
 def repeat_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
-    """How many words lie in a window that occurs twice or more; windows compare as 64-bit hashes."""
+    """How many words lie in a window that recurs; windows compare as 64-bit hashes."""
 
     def recurring_starts(ranked: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
@@ -200,12 +200,15 @@ def first_rejection(text: Column, rules: Sequence[Rule]) -> Column:
 
 
 def with_quality_verdict(
-    docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + STYLE_RULES, sample_docs: int = SAMPLE_DOCS
+    docs: DataFrame,
+    rules: Sequence[Rule] = BASE_RULES + STYLE_RULES,
+    sample_docs: int = SAMPLE_DOCS,
 ) -> DataFrame:
     """Add ``kept``, true if no rule rejects the whole ``text``, and else ``rejected_by``.
 
     A null text is judged as an empty one. Where several rules would reject a text, the one named
-    depends on the measured order.
+    depends on the measured order. Every row is returned, repeated ones too, with its other columns;
+    one that has the name of an added column is replaced. An empty table gives an empty table.
     """
     ordered = cascade_order(estimate_rules(docs, rules, sample_docs))
     verdict = F.struct(first_rejection(text_of("text"), ordered).alias("rejected_by"))

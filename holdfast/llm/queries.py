@@ -1,17 +1,15 @@
-"""Each text operator applied to a whole table of a corpus folder.
-
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html)
-and ``benchmark`` (item_id, text) as Parquet.
-"""
-
-import os
-from pathlib import Path
+"""Each text operator applied to a whole table of a corpus folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.errors import MissingInputError
 from holdfast.llm.decontamination import with_benchmark_hits
+from holdfast.llm.inputs import (
+    BYTE_LEVEL_TOKENIZER,
+    SENTENCE_PIECE_MODEL,
+    read_corpus_table,
+    tokenizer_file,
+)
 from holdfast.llm.jaccard_join import similar_groups
 from holdfast.llm.language import learn_profiles, with_language
 from holdfast.llm.line_dedup import without_repeated_lines
@@ -24,10 +22,6 @@ from holdfast.llm.token_store import read_tokens, write_tokens
 from holdfast.llm.url_filter import ALLOW, BLOCK, UrlRule, rule_table, with_url_verdict
 from holdfast.runtime import output_folder
 from holdfast.sources import files
-from holdfast.sources.tables import table_path
-
-BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
-SENTENCE_PIECE_MODEL = "piece_bpe_32k.model"
 
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
@@ -38,21 +32,6 @@ URL_RULES = (
 )
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a corpus folder."""
-    path = table_path(data_dir, name)
-    files.require(spark, path)
-    return spark.read.parquet(path)
-
-
-def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
-    """The path of a vocabulary in the given folder, or else in the one ``TOKENIZER_DIR`` names."""
-    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
-    if not folder or not Path(folder, name).is_file():
-        raise MissingInputError(f"Set TOKENIZER_DIR to the folder that holds {name}")
-    return str(Path(folder, name))
-
-
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by profiles learnt without the quarter marked ``held_out``."""
     docs = read_corpus_table(spark, data_dir, "documents")

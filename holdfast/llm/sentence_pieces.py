@@ -44,7 +44,8 @@ class PieceCodec:
     def __init__(self, model: PieceModel) -> None:
         self._model = model
         self._memo = WordMemo(partial(encode_sorted_words, model))
-        self._surfaces = pa.array(map(self._surface, range(len(model.processor))), pa.large_binary())
+        numbers = range(len(model.processor))
+        self._surfaces = pa.array(map(self._surface, numbers), pa.large_binary())
 
     def _surface(self, number: int) -> bytes:
         processor = self._model.processor
@@ -82,7 +83,11 @@ def with_piece_ids(docs: DataFrame, model_file: str) -> DataFrame:
 
     ``round_trip`` tells whether decoding the ids gives the text back. It does not where the model
     normalises something away or the text holds the word mark U+2581, which comes back as a blank.
-    A null or empty text has no ids and counts as given back.
+    A null or empty text has no ids and counts as given back. Equal scores are decided as in the
+    ``sentencepiece`` library.
+
+    Every row is returned, repeated ones too, with its other columns; one that has the name of an
+    added column is replaced. An empty table gives an empty table.
     """
     model = broadcast_model(docs.sparkSession, model_file)
 

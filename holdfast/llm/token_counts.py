@@ -62,6 +62,10 @@ def with_token_counts(docs: DataFrame, model_file: str) -> DataFrame:
 
     A pre-token is a word with the blanks before it. A null or empty text counts 0. Nothing is
     shuffled: each worker scores the distinct pre-tokens it meets and keeps their terminal counts.
+    Equal scores are decided as in the ``sentencepiece`` library.
+
+    Every row is returned, repeated ones too, with its other columns; one that has the name of an
+    added column is replaced. An empty table gives an empty table.
     """
     model = broadcast_model(docs.sparkSession, model_file)
 

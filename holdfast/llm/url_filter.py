@@ -133,7 +133,10 @@ def with_url_verdict(
     one trie is matched in several. Where no rule fits, ``rule`` is null and the verdict is
     ``default``. A null URL, or one without ``://``, has an empty host and path. A port or user name
     stays part of the host. Nothing is shuffled, so a host with most of the pages costs no more than
-    any other. Repeated rows, clashing columns and empty tables are treated as in ``holdfast.llm``.
+    any other.
+
+    Every row is returned, repeated ones too, with its other columns; one that has the name of an
+    added column is replaced. An empty table gives an empty table.
     """
     url = text_of("url")
     unmatched = {"host": url_host(url), "path": url_path(url), "rule": F.lit(None).cast(_RULE)}

@@ -30,7 +30,8 @@ ODD_TEXTS = [
 
 def words(chance: random.Random, count: int) -> list[str]:
     """Invented words that hardly ever repeat."""
-    return ["".join(chance.choices("abcdefghiklmnoprstuw", k=chance.randint(4, 8))) for _ in range(count)]
+    letters = "abcdefghiklmnoprstuw"
+    return ["".join(chance.choices(letters, k=chance.randint(4, 8))) for _ in range(count)]
 
 
 def edited(chance: random.Random, original: list[str], edits: int) -> list[str]:
@@ -70,7 +71,8 @@ def unigram_model(scores: Mapping[str, float], byte_fallback: bool = False) -> b
         return bytes([number << 3 | 2, len(content)]) + content
 
     def piece(text: str, score: float, kind: int) -> bytes:
-        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+        scored = field(1, text.encode()) + b"\x15" + struct.pack("<f", score)
+        return field(1, scored + bytes([24, kind]))
 
     spelt = [piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256 * byte_fallback)]
     normal = [piece(text, score, 1) for text, score in scores.items()]

@@ -34,7 +34,10 @@ PAGES = "page_id long, url string, html string"
         ("<div>x</div><article><header><h1>t</h1>by me</header><p>body</article>", ["t", "body"]),
         ('<article><p>a</p><div class="comments"><article><p>first!</article></div>', ["a"]),
         ('<form><div class="has-sidebar"><article class="tag-ads"><p>a</article></form>', ["a"]),
-        ("<div>the real story is here</div><article>ad</article>", ["the real story is here", "ad"]),
+        (
+            "<div>the real story is here</div><article>ad</article>",
+            ["the real story is here", "ad"],
+        ),
         ("</div></b><![x[ y ]]>a < b", ["a < b"]),
         pytest.param("<div>" * 20_000 + "deep" + "</i>" * 20_000, ["deep"], id="deep"),
     ],
@@ -61,14 +64,16 @@ def test_sample_pages_give_their_articles(spark, sample_dir):
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
 
     pages = pd.read_parquet(Path(sample_dir, "pages.parquet"))
-    expected = [(*row[:2], article(row.html), len(article(row.html))) for row in pages.itertuples(False)]
+    texts = list(map(article, pages.html))
+    expected = zip(pages.page_id, pages.url, texts, map(len, texts))
     assert_rows(page_texts(spark, sample_dir).drop("paired_url", "n_shared"), expected)
 
 
 @pytest.mark.parametrize("block_pages", [1, 64])
 def test_unmarked_templates_go_by_section_and_host(spark, block_pages):
     chance, rows, expected = random.Random(1), [], []
-    for host, section, count in [("a", "news", 9), ("a", "shop", 2), ("a", "wiki", 4), ("b", "news", 1)]:
+    sections = [("a", "news", 9), ("a", "shop", 2), ("a", "wiki", 4), ("b", "news", 1)]
+    for host, section, count in sections:
         for number in range(count):
             first, second = (" ".join(made_up.words(chance, 12)) for _ in range(2))
             lines = ["Our site", f"All about {section}", first, "Read on", second, "Goodbye"]
@@ -104,7 +109,12 @@ def test_copies_odd_rows_and_long_pages(spark):
 @pytest.mark.parametrize("trie_chars", [1, 1000])
 def test_url_verdicts_worked_by_hand(spark, trie_chars):
     cases = [
-        ("https://WWW.Example.ORG/en/1291/?a=/", "www.example.org", "/en/1291/", "example.org/en/1"),
+        (
+            "https://WWW.Example.ORG/en/1291/?a=/",
+            "www.example.org",
+            "/en/1291/",
+            "example.org/en/1",
+        ),
         ("http://example.org/es/#top", "example.org", "/es/", "example.org/es/"),
         ("http://example.org/es", "example.org", "/es", "org/"),
         ("http://notexample.org/es/1", "notexample.org", "/es/1", "org/"),
@@ -129,7 +139,8 @@ PATHS = st.text("x/", max_size=4).map(lambda rest: rest and "/" + rest[1:])
 
 @given(st.lists(st.builds(UrlRule, st.sampled_from([ALLOW, BLOCK]), HOSTS, PATHS)), HOSTS, PATHS)
 def test_the_trie_finds_what_a_scan_of_the_rules_finds(rules, host, path):
-    fitting = [it for it in rules if f".{host}".endswith(f".{it.host}") and path.startswith(it.path)]
+    of_host = [rule for rule in rules if f".{host}".endswith(f".{rule.host}")]
+    fitting = [rule for rule in of_host if path.startswith(rule.path)]
     longest = max(fitting, key=lambda it: (len(it.name), len(it.host), it.verdict), default=None)
     assert RuleTrie(rules).longest_match(host, path) == longest
 

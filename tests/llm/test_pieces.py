@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from holdfast.errors import UnusableDataError
+from holdfast.llm.inputs import SENTENCE_PIECE_MODEL, tokenizer_file
 from holdfast.llm.piece_model import PieceModel
-from holdfast.llm.queries import SENTENCE_PIECE_MODEL, tokenizer_file
 from holdfast.llm.sentence_pieces import (
     PieceCodec,
     encode_sorted_words,
@@ -76,14 +76,21 @@ def test_texts_come_back_exactly(spark, varied_texts):
 
 
 def test_odd_ids_decode(spark):
-    cases = [(None, ""), ([], ""), ([1, 264, 2], "a"), ([264, None, -1], "a ⁇  ⁇ "), ([258], "\ufffd")]
+    cases = [
+        (None, ""),
+        ([], ""),
+        ([1, 264, 2], "a"),
+        ([264, None, -1], "a ⁇  ⁇ "),
+        ([258], "\ufffd"),
+    ]
     rows = spark.createDataFrame([case[:1] for case in cases], "ids array<int>")
     assert_rows(with_decoded_text(rows, tokenizer_file(SENTENCE_PIECE_MODEL)), cases)
 
 
 @pytest.mark.parametrize("operator", [with_piece_ids, with_token_counts])
 def test_empty_tables_and_no_shuffle(spark, operator):
-    result = operator(spark.createDataFrame([], "text string"), tokenizer_file(SENTENCE_PIECE_MODEL))
+    nothing = spark.createDataFrame([], "text string")
+    result = operator(nothing, tokenizer_file(SENTENCE_PIECE_MODEL))
     assert result.collect() == [] and "Exchange" not in physical_plan(result)
 
 

@@ -13,7 +13,8 @@ def corpus_dir(request, sample_dir, varied_texts, tmp_path) -> str:
         return sample_dir
     if request.param == "empty":
         return made_up.write_corpus(tmp_path, [])
-    items = [*enumerate(made_up.ODD_TEXTS), (None, "same"), (4, "line"), (99, varied_texts[-2][:900])]
+    passage = varied_texts[-2][:900]
+    items = [*enumerate(made_up.ODD_TEXTS), (None, "same"), (4, "line"), (99, passage)]
     return made_up.write_corpus(tmp_path, enumerate(varied_texts[140:] * 2), items)
 
 
@@ -34,4 +35,5 @@ def test_text_measures(spark, corpus_dir):
 
 
 def test_url_verdicts(spark, sample_dir):
-    assert_matches_sql(queries.url_verdicts(spark, sample_dir), queries_sql.URL_VERDICTS, sample_dir)
+    result = queries.url_verdicts(spark, sample_dir)
+    assert_matches_sql(result, queries_sql.URL_VERDICTS, sample_dir)

@@ -12,8 +12,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from holdfast.errors import MissingInputError
+from holdfast.llm.inputs import BYTE_LEVEL_TOKENIZER, tokenizer_file
 from holdfast.llm.patched_blocks import pack, unpack
-from holdfast.llm.queries import BYTE_LEVEL_TOKENIZER, stored_token_ids, tokenizer_file
+from holdfast.llm.queries import stored_token_ids
 from holdfast.llm.text_encoder import TextEncoder
 from holdfast.llm.token_store import read_tokens, write_tokens
 from tests import support
@@ -41,11 +42,14 @@ def test_a_block_worked_by_hand():
     values[5] = 1001 + (300 << 2)
     blocks, starts = pack(np.tile(values, 2))
     header = (1000).to_bytes(4, "little") + bytes([2, 1, 2])
-    assert blocks == 2 * (header + bytes([0b11100100]) * 32 + bytes([5]) + (300).to_bytes(2, "little"))
+    exceptions = bytes([5]) + (300).to_bytes(2, "little")
+    assert blocks == 2 * (header + bytes([0b11100100]) * 32 + exceptions)
     assert starts.tolist() == [0, 42]
 
 
-@given(st.integers(0, 700), st.integers(0, 32), st.sampled_from([0.01, 0.5, 0.9, 1]), st.integers(0))
+@given(
+    st.integers(0, 700), st.integers(0, 32), st.sampled_from([0.01, 0.5, 0.9, 1]), st.integers(0)
+)
 @settings(deadline=None)
 def test_any_range_of_values_comes_back(count, bits, percentile, seed):
     chance = np.random.default_rng(seed)
@@ -57,7 +61,7 @@ def test_any_range_of_values_comes_back(count, bits, percentile, seed):
     assert unpack(*packed, first, stop).tolist() == values[first:stop].tolist()
 
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\u00a0\u2003\u3000aé1.漢😀", "  ", "'s", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\u00a0\u2003\u3000aé1.,漢😀", "  ", "'s", " the", "<|endoftext|>"]
 
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
