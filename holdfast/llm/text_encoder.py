@@ -13,6 +13,7 @@ from holdfast.llm.words import WordMemo, bounds_of, cut_words, ids_per_text
 
 _WORDS_PER_CALL = 200
 _REMEMBERED_WORDS = 1_200_000
+_STOPS = ",."
 
 
 def _white_space_endings() -> np.ndarray:
@@ -27,13 +28,20 @@ def _white_space_endings() -> np.ndarray:
 _ENDS_IN_WHITE_SPACE = _white_space_endings()
 
 
+def _places_of(data: np.ndarray, chars: str) -> np.ndarray:
+    """Where any of some ASCII characters has two bytes before it."""
+    return np.flatnonzero(np.logical_or.reduce([data[2:] == ord(char) for char in chars])) + 2
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Each blank or line feed that does not follow white space.
+    """Each blank or line feed that does not follow white space, and each stop after a to z.
 
     The byte-level split pattern neither matches nor looks across such a place.
     """
-    places = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
-    return places[~_ENDS_IN_WHITE_SPACE[data[places], data[places + 1]]] + 2
+    blanks, stops = _places_of(data, " \n"), _places_of(data, _STOPS)
+    follows_space = _ENDS_IN_WHITE_SPACE[data[blanks - 2], data[blanks - 1]]
+    follows_letter = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
+    return np.concatenate((blanks[~follows_space], stops[follows_letter]))
 
 
 def _encodes_words_alone(config: dict) -> bool:
@@ -54,7 +62,8 @@ def _encodes_words_alone(config: dict) -> bool:
 
 def _is_plain_word(token: dict) -> bool:
     looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-    return not looks_around and all("!" <= char <= "~" for char in token["content"])
+    is_never_cut = all("!" <= char <= "~" and char not in _STOPS for char in token["content"])
+    return is_never_cut and not looks_around
 
 
 class TextEncoder:
