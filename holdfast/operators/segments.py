@@ -88,7 +88,8 @@ def silhouettes(members: DataFrame) -> DataFrame:
     The mean squared distance from a point to a segment's members equals its squared distance to
     their mean plus their variance. So the result is exact without forming any pair of members.
     """
-    points = with_z_scores(materialize(members.select("member_no", "segment", *MEASURES)))
+    numbered = members.select(F.monotonically_increasing_id().alias("point"), "segment", *MEASURES)
+    points = with_z_scores(materialize(numbered))
     moments = [mean_and_variance(z).alias(z) for z in Z_SCORES]
     shapes = materialize(points.groupBy("segment").agg(F.count("*").alias("size"), *moments))
     n_blocks = max(1, math.ceil(shapes.count() / SEGMENTS_PER_BLOCK))
@@ -99,7 +100,7 @@ def silhouettes(members: DataFrame) -> DataFrame:
     points = _with_distances(attach(points, blocks, ["block"]))
     if n_blocks > 1:
         nearest = [F.min(name).alias(name) for name in ("own", "other")]
-        points = points.groupBy("member_no", "segment").agg(*nearest)
+        points = points.groupBy("point", "segment").agg(*nearest)
 
     raw = ratio_or_zero(F.col("other") - F.col("own"), F.greatest("own", "other"))
     silhouette = F.when(F.abs(raw) > _DISTANCE_NOISE, raw).otherwise(0.0)
@@ -125,7 +126,7 @@ def _with_distances(points: DataFrame) -> DataFrame:
         return F.when(shape["segment"] != F.col("segment"), distance(shape))
 
     return points.select(
-        "member_no",
+        "point",
         "segment",
         F.array_min(F.transform("shapes", own)).alias("own"),
         F.array_min(F.transform("shapes", other)).alias("other"),

@@ -117,7 +117,7 @@ def sketched_monthly_cuts(
     """Approximate percentiles of what members spent in each month, from one sketch per month."""
     shares = [pct / 100 for pct in percents]
     months = (
-        monthly_activity(purchases)
+        monthly_activity(member_receipts(purchases))
         .groupBy(F.col("activity_month").alias("spend_month"))
         .agg(
             F.lit(list(percents)).alias("pct"),
