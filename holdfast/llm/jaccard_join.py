@@ -3,12 +3,14 @@
 1. Documents with equal sets are folded into one, so copies cost a single search.
 2. Signatures sort the others into families such that no link crosses two of them. A document that
    shares too few signatures with any other has no link, and its shingles are never shuffled.
-3. A family is cut into blocks. A task indexes one block, or two, and runs the T-occurrence search.
-
-To find groups, each block is first searched together with the family's most typical document.
-Those that reach it are one group already, and only the rest meet the other blocks. A family of near
-copies therefore costs in proportion to its size, even with a third of the corpus in it. Documents
-that are alike but short of a link to the typical one do have to meet every block of their family.
+3. A family too large for one block is sorted again, by the rarest of its own shingles. Documents
+   that share a template but have too much text of their own drop out here.
+4. A family is cut into blocks. A task indexes one block, or two, and runs the T-occurrence search.
+
+No step loses a link. To find groups, each block is first searched together with the family's most
+typical document. Those that reach it are one group already, and only the rest meet the other blocks
+of their family. A family of near copies therefore costs in proportion to its size, even with a
+third of the corpus in it.
 """
 
 from collections.abc import Iterator
@@ -20,10 +22,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from holdfast.functions.numeric import ceil_div
 from holdfast.llm.components import connected_components, with_root
 from holdfast.llm.divide_skip import InvertedIndex
 from holdfast.llm.frames import as_lookup, settle, text_of, with_computed
-from holdfast.llm.shingles import SIZE_CLASSES, Similarity
+from holdfast.llm.shingles import Similarity
 
 BLOCK_DOCS = 128
 # In a block, a document counts once for every so many shingles.
@@ -43,12 +46,15 @@ class SimilarPairs(NamedTuple):
 def _sketched(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The members, and the signatures of their representatives."""
 
+    def classes_of(shingles: np.ndarray) -> list[tuple]:
+        signed = similarity.signatures(shingles) if len(shingles) else []
+        return [(similarity.shared_signatures(number), signatures) for number, signatures in signed]
+
     def sketch(texts: pa.Array) -> tuple:
         sets = list(similarity.shingle_sets(texts))
-        signatures = [list(similarity.signatures(each)) if len(each) else [] for each in sets]
-        return list(map(len, sets)), list(map(xxh3_128_digest, sets)), signatures
+        return list(map(len, sets)), list(map(xxh3_128_digest, sets)), list(map(classes_of, sets))
 
-    classes = "array<struct<size_class: int, signatures: array<long>>>"
+    classes = "array<struct<needed: int, signatures: array<long>>>"
     added = f"n_shingles long, set_hash binary, classes {classes}"
     sketches = settle(with_computed(docs, [text_of("text")], added, sketch).drop("text"))
     takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
@@ -60,22 +66,24 @@ def _sketched(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     return settle(members), distinct.select("doc_id", F.inline("classes"))
 
 
-def _families(signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id``, ``family`` and ``typicality`` of the documents that may have a link."""
-    postings = signed.select("doc_id", "size_class", F.explode("signatures").alias("signature"))
+def _families(signed: DataFrame) -> DataFrame:
+    """``doc_id``, ``family`` and ``typicality`` of the documents that may have a link.
+
+    A document shares at least ``needed`` of its ``signatures`` with any that it links to.
+    """
+    postings = signed.select("doc_id", "needed", F.explode("signatures").alias("signature"))
     holders = postings.groupBy("signature").agg(
         F.count("*").alias("holders"), F.min("doc_id").alias("first_holder")
     )
     recurring = as_lookup(holders.where("holders > 1"))
     shared = postings.join(recurring.hint("shuffle_hash"), "signature")
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "signature", "first_holder")))
-    per_doc = shared.groupBy("doc_id", "size_class").agg(
-        rarest_first.alias("shared"), F.sum("holders").alias("typicality")
+    per_doc = shared.groupBy("doc_id", "needed").agg(
+        rarest_first.alias("shared"), (F.sum("holders") / F.sqrt("needed")).alias("typicality")
     )
-    # Linked sets share so many signatures that they still meet without all but one of as many of
-    # their commonest. That keeps boilerplate from joining unrelated families.
-    needed = F.lit([similarity.shared_signatures(number) for number in range(SIZE_CLASSES)])
-    n_rare = (F.size("shared") - needed[F.col("size_class")] + 1).cast("int")
+    # Linked sets still meet without all but one of as many of their commonest signatures as they
+    # have to share. That keeps boilerplate from joining unrelated families.
+    n_rare = (F.size("shared") - F.col("needed") + 1).cast("int")
     relatives = F.array_distinct(F.slice("shared.first_holder", 1, n_rare)).alias("relatives")
     candidates = settle(per_doc.where(n_rare > 0).select("doc_id", "typicality", relatives))
     kin = connected_components(candidates.select("doc_id", F.explode("relatives")))
@@ -84,29 +92,49 @@ def _families(signed: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _weight() -> Column:
-    return F.ceil(F.length("shingles") / (8 * _SHINGLES_PER_DOC))
+    return F.ceil(F.size("shingles") / _SHINGLES_PER_DOC)
 
 
 def _block_among(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id", "shingles"), n_blocks)
 
 
-def _relatives(docs: DataFrame, families: DataFrame, similarity: Similarity, size: int) -> DataFrame:
-    """Family members with their ``shingles``, the family's ``pivot`` and its ``n_blocks``."""
-    sets = with_computed(
-        docs.join(families.hint("shuffle_hash"), "doc_id"),
-        [text_of("text")],
-        "shingles binary",
-        lambda texts: [[each.tobytes() for each in similarity.shingle_sets(texts)]],
-    )
-    sets = settle(sets.where(F.length("shingles") > 0).drop("text"))
+def _with_shape(sets: DataFrame, size: int) -> DataFrame:
+    """Add the ``pivot`` of each set's family, its ``least_size`` and its ``n_blocks``."""
+    sets = settle(sets)
     shapes = sets.groupBy("family").agg(
         F.max_by("doc_id", "typicality").alias("pivot"),
+        F.min(F.size("shingles")).alias("least_size"),
         F.least(F.count("*"), F.ceil(F.sum(_weight()) / size)).alias("n_blocks"),
     )
     return settle(sets.join(as_lookup(shapes), "family"))
 
 
+def _subfamilies(relatives: DataFrame, similarity: Similarity) -> DataFrame:
+    """Sort the members of each family into families again, with their shingles as signatures."""
+    size, percent = F.size("shingles").cast("long"), similarity.percent
+    least_partner = F.greatest("least_size", ceil_div(size * percent, 100))
+    needed = ceil_div((size + least_partner) * percent, 100 + percent).alias("needed")
+    signatures = F.transform("shingles", lambda each: F.xxhash64("family", each))
+    return _families(settle(relatives.select("doc_id", needed, signatures.alias("signatures"))))
+
+
+def _relatives(docs: DataFrame, signed: DataFrame, similarity: Similarity, size: int) -> DataFrame:
+    """The members of families, with their ``shingles`` and the shape of their ``family``."""
+    sets = with_computed(
+        docs.join(_families(signed).hint("shuffle_hash"), "doc_id"),
+        [text_of("text")],
+        "shingles array<long>",
+        lambda texts: [[each.view(np.int64) for each in similarity.shingle_sets(texts)]],
+    )
+    relatives = _with_shape(sets.where(F.size("shingles") > 0).drop("text"), size)
+    large = relatives.where("n_blocks > 1")
+    if large.isEmpty():
+        return relatives
+    regrouped = large.select("doc_id", "shingles").join(_subfamilies(large, similarity), "doc_id")
+    return relatives.where("n_blocks = 1").unionByName(_with_shape(regrouped, size))
+
+
 def _tile_links(tile: pa.Table, similarity: Similarity, all_links: bool) -> Iterator[tuple]:
     """Links inside a tile's one block, or between its two.
 
@@ -116,7 +144,7 @@ def _tile_links(tile: pa.Table, similarity: Similarity, all_links: bool) -> Iter
     tile = tile.sort_by([("block", "ascending"), ("is_pivot", "descending")])
     ids, blocks = tile["doc_id"].to_pylist(), tile["block"].to_pylist()
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    index = InvertedIndex([np.frombuffer(each, np.uint64) for each in tile["shingles"].to_pylist()])
+    index = InvertedIndex([each.values.to_numpy() for each in tile["shingles"]])
     n_low, firsts = blocks.count(low), np.arange(len(ids))
     for query in range(0 if low == high else n_low, len(ids)):
         among = min(query, n_low)
@@ -148,7 +176,8 @@ def _search(
         "shingles",
     )
     # Tiles cost more time than bytes, so their tasks are not left to be merged by size.
-    tasks, tile = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")), tiles.columns[:3]
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = ["family", "low", "high"]
     dealt = tiles.repartition(tasks, *tile).groupBy(*tile)
     return dealt.applyInArrow(of_tile, "doc_id long, other_id long")
 
@@ -179,7 +208,7 @@ def _spanning_links(relatives: DataFrame, similarity: Similarity, size: int) ->
 def _prepared(docs: DataFrame, similarity: Similarity, size: int) -> tuple[DataFrame, DataFrame]:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     members, signed = _sketched(texts, similarity)
-    return members, _relatives(texts, _families(signed, similarity), similarity, size)
+    return members, _relatives(texts, signed, similarity, size)
 
 
 def similar_groups(

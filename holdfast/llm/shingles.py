@@ -10,8 +10,6 @@ from xxhash import xxh3_64_intdigest
 
 from holdfast.llm.words import WHITE_SPACE, lower_case_words
 
-SIZE_CLASSES = 40
-
 
 def _scramble(values: np.ndarray) -> np.ndarray:
     """The bijective finaliser of the SplitMix64 generator."""
@@ -22,7 +20,7 @@ def _scramble(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts link when the Jaccard similarity of their ``words``-word shingles reaches ``percent``."""
+    """Texts link from a Jaccard similarity of ``percent`` between shingles of ``words`` words."""
 
     words: int = 5
     percent: int = 80
