@@ -7,7 +7,8 @@ group only the first occurrence stays.
 Equal lines are folded by an aggregate before anything is paired, and from then on a line is known
 by the place of its first occurrence. Lines with one fingerprint are compared with a leader, and
 leaders with those of the commonest fingerprints near them. Only lines that this leaves in different
-groups, though their fingerprints are near, are compared one by one.
+groups, though their fingerprints are near, are then compared. If both fingerprints have many lines,
+as those of a template do, only lines that share one of their rarest words meet. No link is lost.
 """
 
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.components import connected_components, with_root
 from holdfast.llm.frames import (
+    as_lookup,
     bind,
     in_order_of,
     probably_among,
@@ -24,22 +26,24 @@ from holdfast.llm.frames import (
     with_fields,
     with_matching,
 )
-from holdfast.llm.near_fingerprints import BITS, hub_pairs, pairs_across_groups, shared_buckets
+from holdfast.llm.near_fingerprints import (
+    hub_pairs,
+    in_buckets,
+    in_mixed_buckets,
+    pairs_across_groups,
+    shared_buckets,
+)
+from holdfast.llm.simhash import simhashes
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _GAP = r"[^\p{L}\p{M}\p{N}]*"
-# A word weighs its length up to this, so the short words that all lines have count little.
-_MAX_WEIGHT = 8
-# A feature is the hash of a word, with the word's weight in these bits.
-_WEIGHT_BITS = 0b1111
-# Two bit positions are tallied in the halves of one sum, which no line is long enough to overflow.
-_LANES = BITS // 2
-_BOTH_HALVES = 1 << _LANES | 1
-_CARRY_BIT = _LANES - 2
 # For the edit distance a word is one of these code points, which lie below the surrogates.
 _SYMBOLS = range(0x1000, 0xD800)
+# Up to this many lines of a fingerprint, comparing them is cheaper than ranking their words.
+_FEW_LINES = 64
 
 _DOC = ["doc_id", "doc_hash"]
+_PLACE = [*_DOC, "line_no"]
 
 
 @dataclass(frozen=True)
@@ -75,116 +79,127 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumns(_doc_keys()).select(*_DOC, "text")
 
 
-def _feature(word: Column) -> Column:
-    weight = F.least(F.octet_length(word), F.lit(_MAX_WEIGHT))
-    return F.xxhash64(word).bitwiseAND(~_WEIGHT_BITS).bitwiseOR(weight)
-
-
-def _simhashes(features: DataFrame, line: list[str]) -> DataFrame:
-    """Per line, the ``print`` whose bits are the weighted majorities of its features' bits."""
-    votes = features.withColumns(
-        {"bits": F.xxhash64("feature"), "weight": F.col("feature").bitwiseAND(_WEIGHT_BITS)}
-    )
-    tallies = [
-        F.expr(f"sum((shiftright(bits, {lane}) & {_BOTH_HALVES}) * weight) AS lane_{lane}")
-        for lane in range(_LANES)
-    ]
-    # Adding the lift to a tally sets the carry bit exactly if the tally is over half the total.
-    lift = F.expr(f"({2**_CARRY_BIT - 1} - sum(weight) div 2) * {_BOTH_HALVES} AS lift")
-    majorities = [
-        f"shiftleft(shiftright(lane_{lane} + lift, {_CARRY_BIT}) & {_BOTH_HALVES}, {lane})"
-        for lane in range(_LANES)
-    ]
-    tallied = votes.groupBy(*line).agg(lift, *tallies)
-    return tallied.select(*line, F.expr(" | ".join(majorities)).alias("print"))
-
-
 def fingerprinted_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
-    """Each line with enough words: its document, ``line_no``, ``line_hash`` and SimHash ``print``.
-
-    The features are the line's distinct words.
-    """
-    # Once rows are partitioned by document, words are tallied per line without being shuffled.
-    # Outer generators keep Spark from adding filters that would evaluate their input again.
+    """Each line with enough words: its place, a ``line_hash`` of its words and their ``print``."""
     numbered = F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line")
     lines = _keyed(docs).repartition(*_DOC).select(*_DOC, numbered)
-    features = (
-        lines.where(_has_words(F.col("line"), min_words))
-        .withColumn("features", F.transform(normalised_words(F.col("line")), _feature))
-        .withColumn("line_hash", F.xxhash64("features"))
-        .withColumn("feature", F.explode_outer(F.array_distinct("features")))
-    )
-    return _simhashes(features, [*_DOC, "line_no", "line_hash"])
+    worded = lines.withColumn("words", normalised_words(F.col("line")))
+    enough = F.when(F.size("words") >= min_words, F.col("words"))
+    hashed = worded.withColumns({"line_hash": F.xxhash64("words"), "words": enough})
+    return simhashes(hashed, [*_PLACE, "line_hash"])
 
 
-def _spelt(line: Column) -> Column:
-    """A line with one character per word, so that ``levenshtein`` counts edits of words.
-
-    Two different words get the same character once in 51,200 times.
-    """
-    codes = F.transform(
-        normalised_words(line),
-        lambda word: F.hex(F.pmod(F.hash(word), F.lit(len(_SYMBOLS))) + _SYMBOLS.start),
-    )
-    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
-
-
-def _with_spelling(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Look up each ``line`` in its document."""
+def _with_words(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Look up each ``line`` in its document, and add its ``words`` as hashes."""
     per_doc = lines.groupBy(*[f"line.{name}" for name in _DOC])
-    wanted = settle(per_doc.agg(F.collect_list(F.struct("line", "print")).alias("wanted")))
+    wanted = settle(per_doc.agg(F.collect_list(F.struct(*lines.columns)).alias("wanted")))
     texts = probably_among(_keyed(docs), F.col("doc_hash"), wanted.select("doc_hash"))
 
-    def spell(all_lines: Column) -> Column:
+    def hashed_words(line: Column) -> Column:
+        return F.transform(normalised_words(line), lambda word: F.xxhash64(word))
+
+    def looked_up(split: Column) -> Column:
         return F.transform(
-            "wanted", lambda each: each.withField("spelling", _spelt(all_lines[each.line.line_no]))
+            "wanted", lambda each: each.withField("words", hashed_words(split[each.line.line_no]))
         )
 
     found = with_matching(texts, _doc_keys(), wanted.hint("shuffle_hash")).dropna(subset="wanted")
-    return settle(found.select(F.inline(bind(F.split("text", "\n"), spell))).distinct())
+    return settle(found.select(F.inline(bind(F.split("text", "\n"), looked_up))).distinct())
+
+
+def _allowed_edits(n_words: Column, percent: int) -> Column:
+    return F.floor(n_words * (100.0 - percent) / 100).cast("int")
+
+
+def _spelt(words: Column) -> Column:
+    """A line with one character per word, so that ``levenshtein`` counts edits of words."""
+    codes = F.transform(
+        words, lambda word: F.hex(F.pmod(F.hash(word), F.lit(len(_SYMBOLS))) + _SYMBOLS.start)
+    )
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
 def _is_similar(left: Column, right: Column, percent: int) -> Column:
-    allowed = F.floor(F.greatest(F.length(left), F.length(right)) * (100.0 - percent) / 100)
-    return F.call_function("levenshtein", left, right, allowed.cast("int")) >= 0
+    """Each word that one line lacks takes an edit, even where two words are spelt alike."""
+    allowed = _allowed_edits(F.greatest(F.size(left), F.size(right)), percent)
+    lacking = F.greatest(F.size(F.array_except(left, right)), F.size(F.array_except(right, left)))
+
+    def is_within(edits: Column) -> Column:
+        return F.call_function("levenshtein", _spelt(left), _spelt(right), edits) >= 0
+
+    # The cost grows with the bound, and a tight one settles most near copies however long they are.
+    likely = F.least(allowed, 4 * lacking + 8)
+    return F.when(lacking <= allowed, is_within(likely) | is_within(allowed))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, keys: list[str], percent: int) -> DataFrame:
-    """The similar ones of the lines that ``pairs`` names by two sets of ``keys``."""
-    others = [f"other_{name}" for name in keys]
-    sides = lines.select(*keys, "line", "spelling")
-    met = pairs.toDF(*keys, *others).join(sides, keys)
-    met = met.join(sides.toDF(*others, "other_line", "other_spelling"), others)
-    similar = _is_similar(F.col("spelling"), F.col("other_spelling"), percent)
-    return met.where((F.col("line") != F.col("other_line")) & similar)
+    """The similar ones of the lines that ``pairs`` names by two sets of ``keys``, side by side."""
+    other_keys = [f"other_{name}" for name in keys]
+    others = lines.toDF(*[f"other_{name}" for name in lines.columns])
+    met = pairs.toDF(*keys, *other_keys).join(lines, keys).join(others, other_keys)
+    return met.where(_is_similar(F.col("words"), F.col("other_words"), percent))
+
+
+def _links_of_leaders(lines: DataFrame, buckets: DataFrame, match: LineMatch) -> DataFrame:
+    """Links of each fingerprint's first line with its other lines, and with the first of a hub."""
+    leaders = settle(lines.groupBy("print", "count").agg(F.min("line").alias("leader")))
+    led = lines.join(leaders.drop("count"), "print")
+    ranked = led.select("print", "line", "words", (F.col("line") == F.col("leader")).alias("leads"))
+    followers = leaders.where("count > 1").selectExpr("print", "true", "print", "false")
+    hubs = hub_pairs(buckets, leaders, match.radius).selectExpr("print", "true", "other", "true")
+    links = _verified(followers.union(hubs), ranked, ["print", "leads"], match.percent)
+    return links.select("line", "other_line")
+
+
+def _rarest_words(lines: DataFrame, percent: int) -> DataFrame:
+    """One more ``word`` of each ``line`` than a similar one can lack, rarest first."""
+    word = F.explode(F.array_distinct("words")).alias("word")
+    postings = lines.select("line", F.size("words").alias("n_words"), word)
+    counted = postings.join(as_lookup(postings.groupBy("word").count()), "word")
+    ranked = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
+    rarest = F.slice("ranked", 1, _allowed_edits(F.col("n_words"), percent) + 1)
+    per_line = counted.groupBy("line", "n_words").agg(ranked.alias("ranked"))
+    return per_line.select("line", F.explode(rarest).alias("word"))
+
+
+def _links_of_groups(lines: DataFrame, buckets: DataFrame, match: LineMatch) -> DataFrame:
+    """Links between the groups that lines are in so far."""
+    is_crowded, part = F.col("count") > _FEW_LINES, ["print", "group"]
+    parts = settle(in_buckets(lines.select(*part, "count").distinct(), buckets))
+    pairs = pairs_across_groups(parts.where(~is_crowded), parts, match.radius)
+    once = pairs.where(f"group < other_group OR other_count > {_FEW_LINES}")
+    distinct = once.select(*part, "other_print", "other_group").distinct()
+    links = _verified(distinct, lines, part, match.percent)
+
+    crowded = in_mixed_buckets(lines.where(is_crowded).drop("words"), buckets, match.radius)
+    if not crowded.isEmpty():
+        rarest = _rarest_words(lines.join(crowded, "line", "semi"), match.percent)
+        narrowed = crowded.join(rarest, "line").withColumn("bucket", F.xxhash64("bucket", "word"))
+        narrowed = settle(narrowed)
+        pairs = pairs_across_groups(narrowed, narrowed, match.radius).where("line < other_line")
+        distinct = pairs.select("line", "other_line").distinct()
+        links = links.unionByName(_verified(distinct, lines, ["line"], match.percent))
+    return links.select("group", "other_group")
 
 
 def _near_copies(docs: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
     """Each distinct ``line`` that is connected to an earlier one."""
     prints = settle(lines.groupBy("print").count())
     buckets = shared_buckets(prints, match.radius)
-    involved = buckets.select("print").union(prints.where("count > 1").select("print"))
-    spelt = _with_spelling(lines.join(involved.hint("shuffle_hash"), "print", "semi"), docs)
-
-    tally = F.count("*").alias("count"), F.min("line").alias("leader")
-    leaders = settle(spelt.groupBy("print").agg(*tally))
-    ranked = spelt.join(leaders, "print").withColumn("leads", F.col("line") == F.col("leader"))
-    with_followers = leaders.where("count > 1").selectExpr("print", "true", "print", "false")
-    with_hubs = hub_pairs(buckets, leaders, match.radius).selectExpr("print", "true", "other", "true")
-    likely = _verified(with_followers.union(with_hubs), ranked, ["print", "leads"], match.percent)
-    groups = connected_components(likely.select("line", "other_line"))
+    involved = prints.where("count > 1").union(buckets.select("print", F.lit(1)))
+    counted = as_lookup(involved.groupBy("print").agg(F.max("count").alias("count")))
+    candidates = _with_words(lines.join(counted.hint("shuffle_hash"), "print"), docs)
 
-    grouped = settle(with_root(spelt, "line", groups, "group"))
-    apart = pairs_across_groups(buckets, grouped.select("print", "group").distinct(), match.radius)
-    bridges = _verified(apart, grouped, ["print", "group"], match.percent)
-    merged = connected_components(bridges.select("group", "other_group"))
-    return groups.union(merged).select(F.col("node").alias("line"))
+    followers = connected_components(_links_of_leaders(candidates, buckets, match))
+    grouped = settle(with_root(candidates, "line", followers, "group"))
+    merged = connected_components(_links_of_groups(grouped, buckets, match))
+    return followers.union(merged).select(F.col("node").alias("line"))
 
 
 def first_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
-    """Per ``doc_id`` and ``doc_hash``, the numbers of the lines that are the ``firsts`` of groups."""
+    """Per document, the numbers of the lines that are the ``firsts`` of their groups."""
     copies = fingerprinted_lines(docs, match.min_words).groupBy("print", "line_hash")
-    lines = settle(copies.agg(F.min(F.struct(*_DOC, "line_no")).alias("line")).drop("line_hash"))
+    lines = settle(copies.agg(F.min(F.struct(*_PLACE)).alias("line")).drop("line_hash"))
     near = _near_copies(docs, lines, match).select("line.*").withColumnRenamed("line_no", "near_no")
     numbers = lines.select("line.*").unionByName(near, allowMissingColumns=True)
     firsts = F.array_except(F.collect_list("line_no"), F.collect_list("near_no"))

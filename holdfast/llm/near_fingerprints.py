@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.frames import settle
+from holdfast.llm.simhash import BITS
 from holdfast.operators.small_tables import MAX_BROADCAST_ROWS
 
-BITS = 64
 BUCKET_SIZE = 512
 
 _USUAL_BUCKET_SIZE = 64
@@ -38,11 +38,15 @@ def _first_masks(n_prints: int, radius: int) -> list[int]:
             return _masks(list(range(BITS)), agreeing + radius, agreeing)
 
 
+def _bucket(side: str = "") -> Column:
+    mask = F.col(f"{side}mask")
+    return F.xxhash64(mask, F.col(f"{side}print").bitwiseAND(mask))
+
+
 def _bucketed(prints: DataFrame, masks: list[int]) -> DataFrame:
     """Widen each row's ``mask`` by each of ``masks``, and add the ``bucket`` under it."""
     wider = F.explode(F.array(*[F.col("mask").bitwiseOR(F.lit(mask)) for mask in masks]))
-    bucket = F.xxhash64("mask", F.col("print").bitwiseAND(F.col("mask")))
-    return prints.select("print", wider.alias("mask")).withColumn("bucket", bucket)
+    return prints.select("print", wider.alias("mask")).withColumn("bucket", _bucket())
 
 
 def _is_near(left: Column, right: Column, radius: int) -> Column:
@@ -74,11 +78,12 @@ def shared_buckets(prints: DataFrame, radius: int, bucket_size: int = BUCKET_SIZ
         waiting = settle(placed.join(crowded, "bucket", "semi").drop("bucket").distinct())
         masks = _masks(random.Random(level).sample(range(BITS), BITS), radius + 1, 1)
 
-    members = reduce(DataFrame.unionByName, roomy, placed).select("bucket", "print")
-    others = members.toDF("other_bucket", "other").hint("shuffle_hash")
-    together = F.col("bucket") == F.col("other_bucket")
-    near = _is_neighbour(F.col("print"), F.col("other"), radius)
-    return settle(members.join(others, together & near, "semi"))
+    # Both sides read one shuffle, of masks, which compress far better than the buckets' hashes.
+    members = reduce(DataFrame.unionByName, roomy, placed).select("print", "mask")
+    together = _bucket("own.") == _bucket("other.")
+    near = _is_neighbour(F.col("own.print"), F.col("other.print"), radius)
+    paired = members.alias("own").join(members.alias("other"), together & near, "semi")
+    return settle(paired.select("print", _bucket().alias("bucket")))
 
 
 def hub_pairs(buckets: DataFrame, prints: DataFrame, radius: int) -> DataFrame:
@@ -96,11 +101,26 @@ def hub_pairs(buckets: DataFrame, prints: DataFrame, radius: int) -> DataFrame:
     return members.select(F.inline(F.transform("members", with_hub))).dropna().distinct()
 
 
-def pairs_across_groups(buckets: DataFrame, parts: DataFrame, radius: int) -> DataFrame:
-    """Pair the rows that are near or equal in ``print`` but differ in ``group``."""
-    alone = parts.select("print", F.col("print").alias("bucket"), "group")
-    placed = buckets.join(parts, "print").unionByName(alone)
-    pairs = placed.join(placed.toDF("other", "bucket", "other_group"), "bucket")
-    near = pairs.where(_is_near(F.col("print"), F.col("other"), radius))
-    apart = near.where(F.col("group") < F.col("other_group"))
-    return apart.select("print", "group", "other", "other_group").distinct()
+def in_buckets(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Each row with each ``bucket`` of its ``print``, and with one for equal fingerprints."""
+    return buckets.join(rows, "print").unionByName(rows.withColumn("bucket", F.col("print")))
+
+
+def in_mixed_buckets(rows: DataFrame, buckets: DataFrame, radius: int) -> DataFrame:
+    """The part of ``in_buckets`` where a row of another ``group`` is near."""
+    spans = rows.groupBy("print").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    placed = in_buckets(spans, buckets)
+    mixed = F.expr("own.bucket = other.bucket AND (own.low < other.high OR other.low < own.high)")
+    near = _is_near(F.col("own.print"), F.col("other.print"), radius)
+    contested = placed.alias("own").join(placed.alias("other"), near & mixed, "semi")
+    return settle(rows.join(contested.select("print", "bucket"), "print"))
+
+
+def pairs_across_groups(own: DataFrame, others: DataFrame, radius: int) -> DataFrame:
+    """Pair the rows of a ``bucket`` that are near or equal in ``print`` but differ in ``group``.
+
+    The columns of ``others`` get the prefix ``other_``.
+    """
+    others = others.toDF(*[f"other_{name}" for name in others.columns])
+    apart = (F.col("bucket") == F.col("other_bucket")) & (F.col("group") != F.col("other_group"))
+    return own.join(others, _is_near(F.col("print"), F.col("other_print"), radius) & apart)
