@@ -102,10 +102,12 @@ def _block_among(n_blocks: Column) -> Column:
 def _with_shape(sets: DataFrame, size: int) -> DataFrame:
     """Add the ``pivot`` of each set's family, its ``least_size`` and its ``n_blocks``."""
     sets = settle(sets)
-    shapes = sets.groupBy("family").agg(
-        F.max_by("doc_id", "typicality").alias("pivot"),
-        F.min(F.size("shingles")).alias("least_size"),
-        F.least(F.count("*"), F.ceil(F.sum(_weight()) / size)).alias("n_blocks"),
+    measured = sets.withColumns({"size": F.size("shingles"), "weight": _weight()}).drop("shingles")
+    # Ties go by id, so that a retried task gives its part of a family the same pivot as the rest.
+    shapes = measured.groupBy("family").agg(
+        F.max_by("doc_id", F.struct("typicality", "doc_id")).alias("pivot"),
+        F.min("size").alias("least_size"),
+        F.least(F.count("*"), F.ceil(F.sum("weight") / size)).alias("n_blocks"),
     )
     return settle(sets.join(as_lookup(shapes), "family"))
 
