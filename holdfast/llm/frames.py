@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +23,10 @@ _FILTER_WORDS = 2**18
 _STEP_OPTIONS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # This rule lets a query end while stages still run, whose tasks would wait for freed shuffles.
+    "spark.sql.adaptive.optimizer.excludedRules": (
+        "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    ),
 }
 
 
@@ -142,19 +147,27 @@ def as_lookup(aggregate: DataFrame) -> DataFrame:
     return aggregate.coalesce(2**30)
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Run one step of a job, splitting every skewed join, and checkpoint it in the shared folder.
+@contextmanager
+def job_step(spark: SparkSession) -> Iterator[None]:
+    """DataFrames that are made and run in this block split every skewed join.
 
-    Spark then frees the step's shuffle files, so disk use peaks with a job's largest step instead
-    of adding up over all steps.
+    Spark also frees their shuffle files at once, so disk use peaks with a job's largest step
+    instead of adding up over all steps.
     """
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _STEP_OPTIONS}
+    before = {name: spark.conf.get(name, None) for name in _STEP_OPTIONS}
     for option in _STEP_OPTIONS.items():
-        settings.set(*option)
+        spark.conf.set(*option)
     try:
-        # A DataFrame reads the first option when it is created.
-        return materialize(rows.select("*"))
+        yield
     finally:
-        for option in before.items():
-            settings.set(*option)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Compute rows as one ``job_step``, and checkpoint them in the shared folder."""
+    with job_step(rows.sparkSession):
+        return materialize(rows.select("*"))
