@@ -75,7 +75,7 @@ def _families(signed: DataFrame) -> DataFrame:
     holders = postings.groupBy("signature").agg(
         F.count("*").alias("holders"), F.min("doc_id").alias("first_holder")
     )
-    recurring = as_lookup(holders.where("holders > 1"))
+    recurring = settle(holders.where("holders > 1"))
     shared = postings.join(recurring.hint("shuffle_hash"), "signature")
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "signature", "first_holder")))
     per_doc = shared.groupBy("doc_id", "needed").agg(
