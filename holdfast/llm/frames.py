@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +18,8 @@ from holdfast.runtime import materialize
 
 # A Python worker handles this much text at a time, and needs some forty times as much memory.
 BATCH_BYTES = 4 * 2**20
+# For operators that hold several numbers per word, or a large cache beside the batch.
+SMALL_BATCH_BYTES = 2**20
 
 # The 64-bit words of a Bloom filter, which takes some 12 MB when it is broadcast.
 _FILTER_WORDS = 2**18
@@ -39,6 +42,21 @@ def let_workers_import(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([*known, root])
 
 
+class PerWorker:
+    """Broadcast this to have something large ``built`` once in each Python worker.
+
+    Unlike a global cache, it is freed with the broadcast when the worker turns to another job.
+    """
+
+    def __init__(self, build: Callable, *arguments: object) -> None:
+        self._build = build
+        self._arguments = arguments
+
+    @cached_property
+    def built(self) -> object:
+        return self._build(*self._arguments)
+
+
 def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive runs of at most ``limit`` in size; a larger item stands alone."""
     totals = np.cumsum(sizes, dtype=np.int64)
@@ -50,9 +68,9 @@ def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         first = stop
 
 
-def text_batches(texts: pa.Array) -> Iterator[slice]:
+def text_batches(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Runs of whole texts that a worker can handle at once."""
-    return runs_within(pc.binary_length(texts).fill_null(0).to_numpy(), BATCH_BYTES)
+    return runs_within(pc.binary_length(texts).fill_null(0).to_numpy(), batch_bytes)
 
 
 def text_of(name: str) -> Column:
@@ -78,7 +96,11 @@ def in_order_of(rows: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def with_computed(
-    rows: DataFrame, inputs: Sequence[Column], added: str, compute: Callable[..., Sequence]
+    rows: DataFrame,
+    inputs: Sequence[Column],
+    added: str,
+    compute: Callable[..., Sequence],
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Add the columns declared in ``added``, which ``compute`` derives from Arrow arrays.
 
@@ -92,10 +114,11 @@ def with_computed(
         for batch in batches:
             arrays = batch.flatten()
             is_text = arrays[0].type in (pa.string(), pa.large_string())
-            for part in text_batches(arrays[0]) if is_text else [slice(None)]:
+            for part in text_batches(arrays[0], batch_bytes) if is_text else [slice(None)]:
                 results = compute(*[array[part] for array in arrays])
                 typed = [pa.array(each, field.type) for each, field in zip(results, fields)]
                 yield pa.StructArray.from_arrays(typed, fields=fields)
+        pa.default_memory_pool().release_unused()
 
     packed = F.struct(*[each.alias(f"input_{place}") for place, each in enumerate(inputs)])
     return with_fields(rows, F.arrow_udf(run, schema)(packed), schema.names)

@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 from holdfast.functions.numeric import ceil_div
 from holdfast.llm.components import connected_components, with_root
 from holdfast.llm.divide_skip import InvertedIndex
-from holdfast.llm.frames import as_lookup, settle, text_of, with_computed
+from holdfast.llm.frames import SMALL_BATCH_BYTES, as_lookup, settle, text_of, with_computed
 from holdfast.llm.shingles import Similarity
 
 BLOCK_DOCS = 128
@@ -56,7 +56,8 @@ def _sketched(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
 
     classes = "array<struct<needed: int, signatures: array<long>>>"
     added = f"n_shingles long, set_hash binary, classes {classes}"
-    sketches = settle(with_computed(docs, [text_of("text")], added, sketch).drop("text"))
+    sketched = with_computed(docs, [text_of("text")], added, sketch, SMALL_BATCH_BYTES)
+    sketches = settle(sketched.drop("text"))
     takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     sets = sketches.where(takes_part).select("set_hash", "doc_id", "n_shingles")
     first = settle(sets.groupBy("set_hash").agg(F.min("doc_id").alias("representative")))
@@ -128,6 +129,7 @@ def _relatives(docs: DataFrame, signed: DataFrame, similarity: Similarity, size:
         [text_of("text")],
         "shingles array<long>",
         lambda texts: [[each.view(np.int64) for each in similarity.shingle_sets(texts)]],
+        SMALL_BATCH_BYTES,
     )
     relatives = _with_shape(sets.where(F.size("shingles") > 0).drop("text"), size)
     large = relatives.where("n_blocks > 1")

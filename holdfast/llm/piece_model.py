@@ -9,8 +9,7 @@ the BPE encoding, so for both kinds the best path is what the ``sentencepiece``
 """
 
 import sys
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
@@ -21,6 +20,7 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from holdfast.errors import UnusableDataError
+from holdfast.llm.frames import PerWorker
 from holdfast.llm.words import Words, cut_words
 
 WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -174,14 +174,14 @@ class PieceModel:
         return survive
 
 
-@lru_cache(maxsize=1)
-def piece_model(model: bytes) -> PieceModel:
-    """The model of this process, parsed once."""
-    return PieceModel(model)
+def _built_on(model: bytes, build: Callable[[PieceModel], object]) -> object:
+    return build(PieceModel(model))
 
 
-def broadcast_model(spark: SparkSession, model_file: str) -> Broadcast:
-    """Check a model file, which only the submitting machine needs, and send it to the workers."""
+def broadcast_with_model(
+    spark: SparkSession, model_file: str, build: Callable[[PieceModel], object]
+) -> Broadcast:
+    """Check a model file, which only the submitting machine needs, and let workers build on it."""
     model = Path(model_file).read_bytes()
-    piece_model(model)
-    return spark.sparkContext.broadcast(model)
+    PieceModel(model)
+    return spark.sparkContext.broadcast(PerWorker(_built_on, model, build))

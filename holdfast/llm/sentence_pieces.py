@@ -1,7 +1,7 @@
 """SentencePiece encoding by shared-prefix Viterbi, and decoding. Nothing is shuffled."""
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +9,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.frames import text_of, with_computed
-from holdfast.llm.piece_model import WORD_MARK, PieceModel, broadcast_model, piece_model
+from holdfast.llm.frames import SMALL_BATCH_BYTES, text_of, with_computed
+from holdfast.llm.piece_model import WORD_MARK, PieceModel, broadcast_with_model
 from holdfast.llm.words import WordMemo, bounds_of, byte_strings, flat_bytes, ids_per_text
 
+_REMEMBERED_WORDS = 500_000
+
 
 def encode_sorted_words(model: PieceModel, words: list[bytes]) -> Iterator[bytes]:
     """The packed ids of each word.
@@ -43,7 +45,7 @@ class PieceCodec:
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
-        self._memo = WordMemo(partial(encode_sorted_words, model))
+        self._memo = WordMemo(partial(encode_sorted_words, model), _REMEMBERED_WORDS)
         numbers = range(len(model.processor))
         self._surfaces = pa.array(map(self._surface, numbers), pa.large_binary())
 
@@ -73,11 +75,6 @@ class PieceCodec:
         return [text.decode(errors="replace").removeprefix(added) for text in texts]
 
 
-@lru_cache(maxsize=1)
-def _codec(model: bytes) -> PieceCodec:
-    return PieceCodec(piece_model(model))
-
-
 def with_piece_ids(docs: DataFrame, model_file: str) -> DataFrame:
     """Add the ``ids`` of each whole ``text``, ``n_tokens``, and ``round_trip``.
 
@@ -89,16 +86,16 @@ def with_piece_ids(docs: DataFrame, model_file: str) -> DataFrame:
     Every row is returned, repeated ones too, with its other columns; one that has the name of an
     added column is replaced. An empty table gives an empty table.
     """
-    model = broadcast_model(docs.sparkSession, model_file)
+    shared = broadcast_with_model(docs.sparkSession, model_file, PieceCodec)
 
     def encode(texts: pa.Array) -> tuple:
-        codec = _codec(model.value)
+        codec = shared.value.built
         ids = codec.encode(texts)
         given_back = pc.equal(pa.array(codec.decode(ids), texts.type), texts)
         return ids, pc.list_value_length(ids), given_back
 
     added = "ids array<int>, n_tokens long, round_trip boolean"
-    return with_computed(docs, [text_of("text")], added, encode)
+    return with_computed(docs, [text_of("text")], added, encode, SMALL_BATCH_BYTES)
 
 
 def with_decoded_text(rows: DataFrame, model_file: str) -> DataFrame:
@@ -107,7 +104,7 @@ def with_decoded_text(rows: DataFrame, model_file: str) -> DataFrame:
     A null list is the empty text. A null id, or one outside the vocabulary, reads as the unknown
     piece; control pieces read as nothing and bytes that are no UTF-8 as U+FFFD.
     """
-    model = broadcast_model(rows.sparkSession, model_file)
+    shared = broadcast_with_model(rows.sparkSession, model_file, PieceCodec)
     return with_computed(
-        rows, [F.col("ids")], "decoded string", lambda ids: [_codec(model.value).decode(ids)]
+        rows, [F.col("ids")], "decoded string", lambda ids: [shared.value.built.decode(ids)]
     )

@@ -2,7 +2,7 @@
 
 import sys
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from holdfast.llm.frames import text_of, with_computed
-from holdfast.llm.piece_model import PieceModel, broadcast_model, piece_model
+from holdfast.llm.piece_model import PieceModel, broadcast_with_model
 from holdfast.llm.words import WordMemo, bounds_of
 
 _WORDS_PER_TRIE = 20_000
@@ -52,9 +52,17 @@ def _terminal_counts(model: PieceModel, pre_tokens: list[bytes]) -> Iterator[int
         yield from map(PrefixTrie(model).insert, map(bytes.decode, group))
 
 
-@lru_cache(maxsize=1)
-def _stored_counts(model: bytes) -> WordMemo:
-    return WordMemo(partial(_terminal_counts, piece_model(model)))
+class _Counter:
+    """Counts the pre-tokens and tokens of batches of texts."""
+
+    def __init__(self, model: PieceModel) -> None:
+        self._model = model
+        self._memo = WordMemo(partial(_terminal_counts, model))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = self._model.marked_words(texts)
+        counts = np.array(self._memo.results(words), np.int64)
+        return np.diff(words.bounds), np.diff(bounds_of(counts[words.codes])[words.bounds])
 
 
 def with_token_counts(docs: DataFrame, model_file: str) -> DataFrame:
@@ -67,11 +75,6 @@ def with_token_counts(docs: DataFrame, model_file: str) -> DataFrame:
     Every row is returned, repeated ones too, with its other columns; one that has the name of an
     added column is replaced. An empty table gives an empty table.
     """
-    model = broadcast_model(docs.sparkSession, model_file)
-
-    def count(texts: pa.Array) -> tuple:
-        words = piece_model(model.value).marked_words(texts)
-        counts = np.array(_stored_counts(model.value).results(words), np.int64)
-        return np.diff(words.bounds), np.diff(bounds_of(counts[words.codes])[words.bounds])
-
-    return with_computed(docs, [text_of("text")], "n_pre_tokens long, n_tokens long", count)
+    shared = broadcast_with_model(docs.sparkSession, model_file, _Counter)
+    added = "n_pre_tokens long, n_tokens long"
+    return with_computed(docs, [text_of("text")], added, lambda texts: shared.value.built(texts))

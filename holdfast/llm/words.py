@@ -1,6 +1,7 @@
 """Splitting batches of texts into words, with one integer code per distinct word."""
 
 from collections.abc import Callable, Iterable
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -80,7 +81,10 @@ def cut_words(texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray]) ->
 
 
 class WordMemo:
-    """Remembers a result per distinct word, and starts afresh once it holds ``capacity`` words."""
+    """Remembers a result per distinct word.
+
+    At ``capacity`` it keeps the half that it met first, which holds most of the common words.
+    """
 
     def __init__(self, compute: Callable[[list[bytes]], Iterable], capacity: int = 600_000) -> None:
         self._compute = compute
@@ -90,7 +94,7 @@ class WordMemo:
     def results(self, words: Words) -> list:
         """The result for each word of the vocabulary. New words are computed in sorted order."""
         if len(self._known) >= self._capacity:
-            self._known = {}
+            self._known = dict(islice(self._known.items(), self._capacity // 2))
         distinct = words.distinct()
         results = list(map(self._known.get, distinct))
         places = [place for place, result in enumerate(results) if result is None]

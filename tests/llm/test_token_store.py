@@ -17,6 +17,7 @@ from holdfast.llm.patched_blocks import pack, unpack
 from holdfast.llm.queries import stored_token_ids
 from holdfast.llm.text_encoder import TextEncoder
 from holdfast.llm.token_store import read_tokens, write_tokens
+from holdfast.llm.words import WHITE_SPACE, WordMemo, lower_case_words
 from tests import support
 from tests.llm import made_up
 from tests.support import assert_rows
@@ -73,6 +74,18 @@ def test_encoding_by_words_equals_encoding_whole_texts(encoders, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_a_full_memo_keeps_its_first_words():
+    asked = []
+
+    def lengths(words: list[bytes]) -> list[int]:
+        asked.append(words)
+        return list(map(len, words))
+
+    memo, words = WordMemo(lengths, 4), lower_case_words(pa.array(["a bb ccc d"]), WHITE_SPACE)
+    assert memo.results(words) == memo.results(words) == [1, 2, 3, 1]
+    assert asked[1] == [b"ccc", b"d"]
+
+
 def test_the_store_holds_the_library_ids_in_id_order(spark, varied_texts, tmp_path):
     rows = [(None, "no id"), (-5, "twice"), (-5, "twice"), *enumerate(varied_texts)]
     docs = made_up.table(spark, rows).selectExpr("*", "'x' AS start", "'y' AS shard")
