@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from holdfast.functions.numeric import whole_div
-from holdfast.llm.frames import text_of, with_computed, with_matching
+from holdfast.llm.frames import job_step, settle, text_of, with_computed, with_matching
 from holdfast.llm.html_lines import Zone, text_lines
 from holdfast.llm.url_filter import url_host, url_path
 from holdfast.operators.ranking import with_rank
@@ -135,7 +135,9 @@ def extract_main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataF
     )
     url = F.col("page_url")
     located = outlines.distinct().withColumns({"host": url_host(url), "path": url_path(url)})
-    differences = _differences(located.where("host != '' AND size(hashes) > 0"), block_pages)
+    pairable = located.where("host != '' AND size(hashes) > 0")
+    with job_step(pages.sparkSession):
+        differences = settle(_differences(pairable, block_pages))
 
     content = F.transform(
         "lines", lambda line: F.when(line.zone != Zone.FURNITURE.value, line.text)
