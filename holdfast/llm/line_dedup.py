@@ -1,17 +1,19 @@
 """Removing lines that repeat across a corpus exactly or nearly, with SQL functions only.
 
-Lines are normalised to their lower-cased words. Two lines link when their SimHash fingerprints are
-within a few bits and their edit similarity, counted in words, is high enough. Of each connected
-group only the first occurrence stays.
+Lines are normalised to their lower-cased words. Two lines link when their edit similarity, counted
+in words, is high enough. Of each connected group only the first occurrence stays.
 
 Equal lines are folded by an aggregate before anything is paired, and from then on a line is known
-by the place of its first occurrence. Lines with one fingerprint are compared with a leader, and
-leaders with those of the commonest fingerprints near them. Only lines that this leaves in different
-groups, though their fingerprints are near, are then compared. If both fingerprints have many lines,
-as those of a template do, only lines that share one of their rarest words meet. No link is lost.
+by the place of its first occurrence. Lines with one SimHash fingerprint or one rare bigram are
+compared with a leader, and leaders with those of the commonest fingerprints near them. Lines that
+this leaves in different groups are then compared if they share enough of their rarest bigrams, as
+all similar lines do, however far apart their fingerprints are. No link is lost.
+
+If the caller limits links to a radius, fingerprints choose the pairs instead. Where both have many
+lines, as those of a template do, only lines that share one of their rarest words meet.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +35,14 @@ from holdfast.llm.near_fingerprints import (
     pairs_across_groups,
     shared_buckets,
 )
-from holdfast.llm.simhash import simhashes
+from holdfast.llm.rare_bigrams import (
+    commonness,
+    leader_pairs,
+    rarest_keys,
+    remaining_pairs,
+    shared_keys,
+)
+from holdfast.llm.simhash import BITS, simhashes
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _GAP = r"[^\p{L}\p{M}\p{N}]*"
@@ -41,6 +50,10 @@ _GAP = r"[^\p{L}\p{M}\p{N}]*"
 _SYMBOLS = range(0x1000, 0xD800)
 # Up to this many lines of a fingerprint, comparing them is cheaper than ranking their words.
 _FEW_LINES = 64
+# These two change the cost only: fingerprints this near are tried first, and the words of about
+# this many lines are counted to tell which bigrams are rare.
+_FIRST_RADIUS = 3
+_COUNTED_LINES = 30_000
 
 _DOC = ["doc_id", "doc_hash"]
 _PLACE = [*_DOC, "line_no"]
@@ -48,12 +61,13 @@ _PLACE = [*_DOC, "line_no"]
 
 @dataclass(frozen=True)
 class LineMatch:
-    """Lines link within ``radius`` bits and from ``percent`` edit similarity.
+    """Lines link from ``percent`` edit similarity.
 
-    Lines of fewer than ``min_words`` words are never removed.
+    A ``radius`` under 64 also requires fingerprints within so many bits. A small one is cheaper,
+    but misses most edited lines. Lines of fewer than ``min_words`` words are never removed.
     """
 
-    radius: int = 3
+    radius: int = BITS
     percent: int = 80
     min_words: int = 1
 
@@ -89,22 +103,28 @@ def fingerprinted_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     return simhashes(hashed, [*_PLACE, "line_hash"])
 
 
-def _with_words(lines: DataFrame, docs: DataFrame) -> DataFrame:
+def _hashed_words(line: Column) -> Column:
+    return F.transform(normalised_words(line), lambda word: F.xxhash64(word))
+
+
+def _looked_up(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Look up each ``line`` in its document, and add its ``words`` as hashes."""
     per_doc = lines.groupBy(*[f"line.{name}" for name in _DOC])
     wanted = settle(per_doc.agg(F.collect_list(F.struct(*lines.columns)).alias("wanted")))
     texts = probably_among(_keyed(docs), F.col("doc_hash"), wanted.select("doc_hash"))
 
-    def hashed_words(line: Column) -> Column:
-        return F.transform(normalised_words(line), lambda word: F.xxhash64(word))
-
     def looked_up(split: Column) -> Column:
         return F.transform(
-            "wanted", lambda each: each.withField("words", hashed_words(split[each.line.line_no]))
+            "wanted", lambda each: each.withField("words", _hashed_words(split[each.line.line_no]))
         )
 
     found = with_matching(texts, _doc_keys(), wanted.hint("shuffle_hash")).dropna(subset="wanted")
-    return settle(found.select(F.inline(bind(F.split("text", "\n"), looked_up))).distinct())
+    return found.select(F.inline(bind(F.split("text", "\n"), looked_up)))
+
+
+def _with_words(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each ``line`` with its ``words``, once even if its document is repeated."""
+    return settle(_looked_up(lines, docs).distinct())
 
 
 def _allowed_edits(n_words: Column, percent: int) -> Column:
@@ -182,13 +202,18 @@ def _links_of_groups(lines: DataFrame, buckets: DataFrame, match: LineMatch) ->
     return links.select("group", "other_group")
 
 
-def _near_copies(docs: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
-    """Each distinct ``line`` that is connected to an earlier one."""
+def _candidates(docs: DataFrame, lines: DataFrame, prints: DataFrame, near: DataFrame) -> DataFrame:
+    """The lines whose ``print`` is repeated or among ``near``, with its ``count`` and ``words``."""
+    involved = prints.where("count > 1").union(near.select("print", F.lit(1)))
+    counted = as_lookup(involved.groupBy("print").agg(F.max("count").alias("count")))
+    return _with_words(lines.join(counted.hint("shuffle_hash"), "print"), docs)
+
+
+def _copies_within_radius(docs: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
+    """Each distinct ``line`` that links within the radius connect to an earlier one."""
     prints = settle(lines.groupBy("print").count())
     buckets = shared_buckets(prints, match.radius)
-    involved = prints.where("count > 1").union(buckets.select("print", F.lit(1)))
-    counted = as_lookup(involved.groupBy("print").agg(F.max("count").alias("count")))
-    candidates = _with_words(lines.join(counted.hint("shuffle_hash"), "print"), docs)
+    candidates = _candidates(docs, lines.drop("id"), prints, buckets)
 
     followers = connected_components(_links_of_leaders(candidates, buckets, match))
     grouped = settle(with_root(candidates, "line", followers, "group"))
@@ -196,10 +221,49 @@ def _near_copies(docs: DataFrame, lines: DataFrame, match: LineMatch) -> DataFra
     return followers.union(merged).select(F.col("node").alias("line"))
 
 
+def _shared_bigrams(docs: DataFrame, lines: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The rare bigrams that lines have in common, and each line's sketch."""
+    counted = docs.sample(_COUNTED_LINES / max(lines.count(), _COUNTED_LINES), seed=0)
+    levels = commonness(counted.select(F.explode(_hashed_words(F.col("text")))))
+    worded = _looked_up(lines.drop("print"), docs)
+    keyed = settle(rarest_keys(worded, levels, percent))
+    return shared_keys(keyed), settle(keyed.drop("keys"))
+
+
+def _named_in(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    ids = pairs.select(F.explode(F.array("id", "other_id")).alias("id")).distinct()
+    return lines.join(ids.hint("shuffle_hash"), "id", "semi")
+
+
+def _near_copies(docs: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
+    """Each distinct ``line`` that is connected to an earlier one."""
+    if match.radius < BITS:
+        return _copies_within_radius(docs, lines, match)
+    shared, sketches = _shared_bigrams(docs, lines, match.percent)
+    led = leader_pairs(shared, sketches, match.percent)
+    prints = settle(lines.groupBy("print").count())
+    buckets = shared_buckets(prints, _FIRST_RADIUS)
+    near = buckets.select("print").union(_named_in(led, lines).select("print"))
+    candidates = _candidates(docs, lines, prints, near)
+    by_print = _links_of_leaders(candidates, buckets, replace(match, radius=_FIRST_RADIUS))
+    by_bigram = _verified(led, candidates, ["id"], match.percent).select("line", "other_line")
+    followers = connected_components(by_print.union(by_bigram))
+
+    # Groups go by the ids of their first lines here, which are far smaller than places.
+    ids = candidates.select("line", "id")
+    roots = followers.join(ids.toDF("node", "id"), "node").join(ids.toDF("root", "group"), "root")
+    sketches = settle(with_root(sketches, "id", roots.select("id", "group"), "group"))
+    pairs = remaining_pairs(shared, sketches, match.percent)
+    grouped = _with_words(with_root(_named_in(pairs, lines), "line", followers, "group"), docs)
+    links = _verified(pairs, grouped, ["id"], match.percent).select("group", "other_group")
+    return followers.union(connected_components(links)).select(F.col("node").alias("line"))
+
+
 def first_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     """Per document, the numbers of the lines that are the ``firsts`` of their groups."""
     copies = fingerprinted_lines(docs, match.min_words).groupBy("print", "line_hash")
-    lines = settle(copies.agg(F.min(F.struct(*_PLACE)).alias("line")).drop("line_hash"))
+    distinct = copies.agg(F.min(F.struct(*_PLACE)).alias("line")).drop("line_hash")
+    lines = settle(distinct.withColumn("id", F.monotonically_increasing_id()))
     near = _near_copies(docs, lines, match).select("line.*").withColumnRenamed("line_no", "near_no")
     numbers = lines.select("line.*").unionByName(near, allowMissingColumns=True)
     firsts = F.array_except(F.collect_list("line_no"), F.collect_list("near_no"))

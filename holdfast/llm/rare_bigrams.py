@@ -1,0 +1,133 @@
+"""Finding all word sequences that may be within an edit similarity, with SQL functions only.
+
+An edit breaks at most two bigrams, so similar sequences share some of their rarest ones, whatever
+order says which are rare (prefix filtering; Chaudhuri et al., 2006). The order is estimated from
+word counts. It changes how many unlike sequences meet, never whether similar ones do.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from holdfast.llm.frames import bind, settle
+
+# Words are counted in this many slots, by their hashes.
+_SLOTS = 2**16
+# A key holds a bigram's hash in these bits, and above them how common its words are.
+_HASH_BITS = 48
+# Longer sequences get spare keys and have to share as many more, which chance hardly ever does.
+_WORDS_PER_SPARE_KEY = 8
+_MAX_SPARE_KEYS = 3
+# Up to this many sequences with one key, trying their leader first saves nothing.
+_FEW_SHARERS = 4
+# Each word sets one bit of these columns, so a bit that only one sequence has takes an edit.
+_BITMAP = [f"bits_{part}" for part in range(4)]
+
+
+def commonness(words: DataFrame) -> Column:
+    """From a column of word hashes, a constant array of each slot's count on a log scale."""
+    levels = [0] * _SLOTS
+    for slot, count in words.groupBy(words[0].bitwiseAND(_SLOTS - 1)).count().collect():
+        levels[slot] = (count**2).bit_length()
+    # The hash 0 stands for the edge of a sequence.
+    levels[0] = max(levels)
+    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<long>")
+
+
+def _numbered(keys: Column) -> Column:
+    """Make sorted keys distinct by counting up from each, so that every repeat is a key too."""
+
+    def counted_up(starts: Column) -> Column:
+        def run(start: Column, place: Column) -> Column:
+            stop = F.coalesce(F.get(starts, place + 1), F.size(keys))
+            return F.sequence(keys[start], keys[start] + (stop - start - 1))
+
+        return F.flatten(F.transform(starts, run))
+
+    places = F.sequence(F.lit(0), F.size(keys) - 1)
+    starts = F.filter(places, lambda place: ~keys[place].eqNullSafe(F.get(keys, place - 1)))
+    repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(repeats, bind(starts, counted_up)).otherwise(keys)
+
+
+def rarest_keys(rows: DataFrame, levels: Column, percent: int) -> DataFrame:
+    """Per ``id``, the ``keys`` of its rarest bigrams of ``words``, and a sketch of the words.
+
+    Two similar rows share at least the lesser of their ``needed`` numbers of keys.
+    """
+
+    def bits(part: int) -> Column:
+        bit = f"if(word & {64 * (len(_BITMAP) - 1)} = {64 * part}, 1L << int(word & 63), 0L)"
+        return F.expr(f"aggregate(words, 0L, (bits, word) -> bits | {bit})").alias(_BITMAP[part])
+
+    def key(left: Column, right: Column) -> Column:
+        first, second = (levels[word.bitwiseAND(_SLOTS - 1)] for word in (left, right))
+        hashed = F.xxhash64(left, right).bitwiseAND(2**_HASH_BITS - 1)
+        return F.shiftleft(first + second, _HASH_BITS).bitwiseOR(hashed)
+
+    edge = F.array(F.lit(0).cast("long"))
+    if percent >= 50:
+        width, keys = 2, F.zip_with(F.concat(edge, "words"), F.concat("words", edge), key)
+    else:
+        # So many edits can break every bigram, but they still leave a word.
+        width, keys = 1, F.zip_with("words", "words", key)
+    n_words = F.size("words").cast("long").alias("n_words")
+    bitmap = map(bits, range(len(_BITMAP)))
+    ranked = rows.select("id", n_words, *bitmap, F.sort_array(keys).alias("keys"))
+    # A longer partner allows more edits, but its added words break only one bigram each.
+    breakable = F.expr(f"n_words * {width * (100 - percent)} div 100")
+    wished = F.least(F.expr(f"n_words div {_WORDS_PER_SPARE_KEY}"), F.lit(_MAX_SPARE_KEYS)) + 1
+    needed = F.greatest(F.least(wished, F.size("keys") - breakable), F.lit(1))
+    rarest = F.slice("keys", 1, (breakable + needed).cast("int"))
+    cut = ranked.withColumns({"needed": needed, "keys": rarest})
+    return cut.withColumn("keys", _numbered(F.col("keys")))
+
+
+def shared_keys(keyed: DataFrame) -> DataFrame:
+    """Each ``key`` that an ``id`` shares with another, and its ``leader`` if many share it."""
+    postings = keyed.select("id", F.explode("keys").alias("key"))
+    sharers = Window.partitionBy("key")
+    least, most, count = (each("id").over(sharers) for each in (F.min, F.max, F.count))
+    leader = F.when(count > _FEW_SHARERS, least)
+    marked = postings.withColumns({"leader": leader, "shared": least < most})
+    return settle(marked.where("shared").drop("shared").distinct())
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*[f"other_{name}" for name in rows.columns])
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether two sketches, side by side, leave enough words that no edit has to touch."""
+
+    def most_kept(own: str, other: str) -> Column:
+        lacking = sum(F.expr(f"bit_count({own}{name} & ~{other}{name})") for name in _BITMAP)
+        return F.col(f"{own}n_words") - lacking
+
+    least = F.greatest("n_words", "other_n_words") * percent
+    return (most_kept("", "other_") * 100 >= least) & (most_kept("other_", "") * 100 >= least)
+
+
+def leader_pairs(shared: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pair each ``id`` with the leader of most of its keys, which joins up large families."""
+    led = shared.where("id != leader").groupBy("id", "leader").count()
+    best = led.groupBy("id").agg(F.max(F.struct("count", "leader"))["leader"].alias("other_id"))
+    met = best.join(sketches, "id").join(_as_other(sketches), "other_id")
+    return settle(met.where(_may_be_similar(percent)).select("id", "other_id"))
+
+
+def remaining_pairs(shared: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Every ``id`` and ``other_id`` that may be similar but whose sketches differ in ``group``.
+
+    The rows of a key's largest group are on one side of the join only, so they never meet.
+    """
+    rows = shared.drop("leader").join(sketches.hint("shuffle_hash"), "id").repartition("key")
+    sized = rows.withColumn("size", F.count("*").over(Window.partitionBy("key", "group")))
+    largest = F.max(F.struct("size", "group")).over(Window.partitionBy("key"))["group"]
+    marked = sized.withColumn("main", F.col("group") == largest)
+    once = F.expr("key = other_key AND (other_main OR group < other_group)")
+    met = marked.where("NOT main").join(_as_other(marked), once & _may_be_similar(percent))
+    needed = F.least("needed", "other_needed").alias("needed")
+    # Which of two rows is in the largest group can differ from key to key.
+    ends = F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id")
+    counted = met.select(*ends, needed).groupBy("id", "other_id", "needed").count()
+    return settle(counted.where("count >= needed").select("id", "other_id"))

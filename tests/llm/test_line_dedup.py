@@ -116,6 +116,35 @@ def test_the_first_line_of_each_connected_group_stays(spark, monkeypatch, match,
     )
 
 
+@pytest.mark.parametrize("match", [LineMatch(), LineMatch(percent=40)])
+def test_edit_similarity_alone_decides_what_goes(spark, match):
+    chance, lines = random.Random(5), []
+    for length in (2, 4, 5, 9, 10, 16, 25, 40):
+        original, allowed = words(chance, length), (100 - match.percent) * length // 100
+        lines += [edited(chance, original, chance.randint(1, allowed + 3)) for _ in range(8)]
+        # Edits that lie apart break the most bigrams, and the new ones are the rarest.
+        for edits, replaced in [(allowed, 1), (allowed + 1, 1), (allowed + 1, 0)]:
+            lines += [source := words(chance, length), copy := list(source)]
+            for place in reversed(range(edits)):
+                start = place * length // edits
+                copy[start : start + replaced] = words(chance, 1)
+    lines += [chance.choices(["la", "di", "da"], k=chance.randint(3, 12)) for _ in range(40)]
+    lines += [["ho"] * 30, ["ho"] * 36, ["hey", *["ho"] * 22, "hey"]]
+    lines = list(dict.fromkeys(tuple(line) for line in lines if line))
+    chance.shuffle(lines)
+
+    def is_link(left: tuple, right: tuple) -> bool:
+        allowed = (100 - match.percent) * max(len(left), len(right)) // 100
+        return edit_distance(left, right) <= allowed
+
+    ids, texts = range(len(lines)), list(map(" ".join, lines))
+    roots = roots_of(ids, [(a, b) for a, b in combinations(ids, 2) if is_link(lines[a], lines[b])])
+    assert_rows(
+        without_repeated_lines(table(spark, enumerate(texts)), match),
+        [(doc, texts[doc], 0) if roots[doc] == doc else (doc, "", 1) for doc in ids],
+    )
+
+
 def test_unlike_lines_with_one_fingerprint_stay_without_all_meeting(spark, monkeypatch):
     compared, verified = [], line_dedup._verified
 
