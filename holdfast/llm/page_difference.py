@@ -3,8 +3,13 @@
 Pages are paired and aligned as outlines of a few bytes per line. These are ranked by host and path
 and handled in blocks of fixed size that overlap at the edges. A host with a third of all pages thus
 spreads over the cluster, and no pair depends on partitioning. The text is shuffled once.
+
+A page that has only copies of itself beside it searches on through its host, in widening steps. A
+run of copies is represented there by its first and last page, so its length adds no comparisons.
 """
 
+from collections.abc import Iterator
+from functools import reduce
 from os.path import commonprefix
 
 import numpy as np
@@ -17,10 +22,10 @@ from holdfast.functions.numeric import whole_div
 from holdfast.llm.frames import job_step, settle, text_of, with_computed, with_matching
 from holdfast.llm.html_lines import Zone, text_lines
 from holdfast.llm.url_filter import url_host, url_path
-from holdfast.operators.ranking import with_rank
+from holdfast.operators.ranking import with_rank, with_running_totals
 
 BLOCK_PAGES = 64
-# A page's partner is one of this many pages on either side of it in path order.
+# A page's partner is first sought among this many pages on either side of it in path order.
 NEIGHBOURS = 2
 # A partner that would leave less than this share of a page's text is taken for a copy of it.
 MIN_OWN_SHARE = 0.1
@@ -31,8 +36,12 @@ _DIFFERENCE = pa.schema(
         "html_hash": pa.int64(),
         "paired_url": pa.string(),
         "shared": pa.list_(pa.bool_()),
+        "distance": pa.list_(pa.int64()),
+        "rank": pa.int64(),
+        "side": pa.int32(),
     }
 )
+_FIRST_LOOK = pa.schema([*_DIFFERENCE, ("in_run", pa.bool_()), ("sides", pa.list_(pa.int32()))])
 
 
 def _common_lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -69,23 +78,77 @@ def common_subsequence(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return marked
 
 
-def _difference(page: dict, neighbours: list[dict]) -> dict | None:
-    """Align a page with the nearest neighbour that is no copy, or else with the least alike."""
+def _distance(page: dict, other: dict) -> list[int]:
+    """Sorts by the longest common start of the path, then by path order, the earlier page first."""
+    common = len(commonprefix([page["path"], other["path"]]))
+    return [-common, abs(page["rank"] - other["rank"]), other["rank"]]
 
-    def distance(other: dict) -> tuple[int, int]:
-        return -len(commonprefix([page["path"], other["path"]])), abs(page["rank"] - other["rank"])
 
+def _difference(page: dict, others: list[dict]) -> dict | None:
+    """Align a page with the nearest of the others that is no copy of it."""
     hashes, zones = np.array(page["hashes"]), np.array(page["zones"])
     content = np.array(page["sizes"]) * (zones != Zone.FURNITURE)
-    best, most_left = None, 0
-    for other in sorted(neighbours, key=distance):
+    for other in sorted(others, key=lambda other: _distance(page, other)):
         shared = common_subsequence(hashes, np.array(other["hashes"])) & (zones != Zone.PROSE)
-        left = content[~shared].sum()
-        if left > most_left:
-            best, most_left = page | {"paired_url": other["page_url"], "shared": shared}, left
-        if left >= MIN_OWN_SHARE * content.sum():
-            break
-    return best
+        if content[~shared].sum() >= MIN_OWN_SHARE * content.sum() > 0:
+            distance = _distance(page, other)
+            return page | {"paired_url": other["page_url"], "shared": shared, "distance": distance}
+    return None
+
+
+def _first_look(page: dict, neighbours: list[dict]) -> dict:
+    """A page's difference among its neighbours, and the ``sides`` where a nearer one may follow.
+
+    The page is ``in_run`` if it and both pages next to it are copies of each other.
+    """
+    found = _difference(page, neighbours)
+    at = {other["rank"] - page["rank"]: other for other in neighbours}
+    has_content = any(zone != Zone.FURNITURE for zone in page["zones"])
+
+    def is_open(side: int) -> bool:
+        last = at.get(side * NEIGHBOURS)
+        return bool(last) and (not found or _distance(page, last)[0] < found["distance"][0])
+
+    def is_copy(other: dict | None) -> bool:
+        return bool(other) and not (_difference(page, [other]) or _difference(other, [page]))
+
+    sides = [side for side in (-1, 1) if has_content and is_open(side)]
+    borders_partner = found and found["distance"][1] == 1
+    in_run = not borders_partner and is_copy(at.get(-1)) and is_copy(at.get(1))
+    return (found or page) | {"in_run": in_run, "sides": sides}
+
+
+def _further_differences(pages: DataFrame, block_pages: int) -> Iterator[DataFrame]:
+    """Search each of a page's ``sides`` until it has a partner there or the host ends."""
+
+    def of_block(block: pa.Table) -> pa.Table:
+        rows = block.to_pylist()
+        others, found = [row for row in rows if not row["side"]], []
+        for page in (row for row in rows if row["side"]):
+            beyond = [each for each in others if (each["rank"] - page["rank"]) * page["side"] > 0]
+            found.append(_difference(page, beyond))
+        return pa.Table.from_pylist(list(filter(None, found)), _DIFFERENCE)
+
+    marked = pages.withColumn("offered", (~F.col("in_run")).cast("long"))
+    counted = with_running_totals(marked, ["offered"], ["rank"], ["host"])
+    placed = settle(counted.withColumn("block", whole_div(F.col("running_offered"), block_pages)))
+    offered = placed.where("NOT in_run")
+    # The pages of a long run ask for the same block, so they do it in parties of bounded size.
+    party = whole_div(F.col("rank"), block_pages).alias("party")
+    seekers = placed.select("*", party, F.explode("sides").alias("side"))
+    block, side, keys = F.col("block"), F.col("side"), ["host", "block", "party"]
+    last = whole_div(F.col("total_offered"), block_pages)
+    near, far = 0, 1
+    while not seekers.isEmpty():
+        reached = F.explode(F.sequence(block + side * near, block + side * far))
+        asking = seekers.withColumn("block", reached).where(block.between(0, last))
+        asked = offered.join(asking.select(*keys).distinct(), ["host", "block"])
+        met = asking.unionByName(asked, allowMissingColumns=True).groupBy(*keys)
+        found = settle(met.applyInArrow(of_block, from_arrow_schema(_DIFFERENCE)))
+        yield found
+        near, far = far + 1, 4 * far
+        unpaired = seekers.join(found.select("rank", "side"), ["rank", "side"], "anti")
+        seekers = settle(unpaired.where((block + side * near).between(0, last)))
 
 
 def _differences(outlines: DataFrame, block_pages: int) -> DataFrame:
@@ -96,14 +159,22 @@ def _differences(outlines: DataFrame, block_pages: int) -> DataFrame:
             if page["rank"] // block_pages == page["block"]:
                 around = pages[:place][-NEIGHBOURS:] + pages[place + 1 :][:NEIGHBOURS]
                 near = [other for other in around if other["host"] == page["host"]]
-                found.append(_difference(page, near))
-        return pa.Table.from_pylist(list(filter(None, found)), _DIFFERENCE)
+                found.append(_first_look(page, near))
+        return pa.Table.from_pylist(found, _FIRST_LOOK)
 
     ranked = with_rank(outlines, ["host", "path", "page_url", "html_hash"])
     first = whole_div(F.col("rank") - NEIGHBOURS, block_pages)
     last = whole_div(F.col("rank") + NEIGHBOURS, block_pages)
     blocks = ranked.withColumn("block", F.explode(F.sequence(first, last)))
-    return blocks.groupBy("block").applyInArrow(of_block, from_arrow_schema(_DIFFERENCE))
+    looked = settle(blocks.groupBy("block").applyInArrow(of_block, from_arrow_schema(_FIRST_LOOK)))
+    found = looked.dropna(subset="paired_url").select(*_DIFFERENCE.names)
+    keys, results = ["page_url", "html_hash"], ["paired_url", "shared"]
+    if looked.where("size(sides) > 0").isEmpty():
+        return found.select(*keys, *results)
+    pages = ranked.join(looked.select("rank", "in_run", "sides"), "rank")
+    found = reduce(DataFrame.unionByName, _further_differences(pages, block_pages), found)
+    nearest = [F.min_by(name, "distance").alias(name) for name in results]
+    return settle(found.groupBy(*keys).agg(*nearest))
 
 
 def extract_main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataFrame:
@@ -115,9 +186,10 @@ def extract_main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataF
     comments differ from page to page. The other lines are joined by single blanks.
 
     Null or empty html gives an empty text, and a page of any length is read whole. Of equally near
-    pages the earlier is taken. A page without a host, or with only copies of itself nearby, has no
-    partner and is judged by its markup alone. Repeated rows get equal results, other columns are
-    dropped, and an empty table gives an empty table.
+    pages the earlier is taken. Copies of a page are passed over, however many there are. A page
+    without a host, or whose host has only copies of it, has no partner and is judged by its markup
+    alone. Repeated rows get equal results, other columns are dropped, and an empty table gives an
+    empty table.
     """
     keys = {"page_url": text_of("url"), "html_hash": F.col("html_hash")}
     parsed = with_computed(
@@ -137,7 +209,7 @@ def extract_main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataF
     located = outlines.distinct().withColumns({"host": url_host(url), "path": url_path(url)})
     pairable = located.where("host != '' AND size(hashes) > 0")
     with job_step(pages.sparkSession):
-        differences = settle(_differences(pairable, block_pages))
+        differences = _differences(pairable, block_pages)
 
     content = F.transform(
         "lines", lambda line: F.when(line.zone != Zone.FURNITURE.value, line.text)

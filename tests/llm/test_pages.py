@@ -85,6 +85,35 @@ def test_unmarked_templates_go_by_section_and_host(spark, block_pages):
     assert_rows(found.select("page_id", "text", "n_shared"), expected)
 
 
+@pytest.mark.parametrize("block_pages", [1, 64])
+def test_the_partner_is_found_beyond_any_number_of_copies(spark, block_pages):
+    # The sites, their stories and the time stamps are made up.
+    chance, cases = random.Random(2), []
+    story, other, offer = (" ".join(made_up.words(chance, 60)) for _ in range(3))
+    for host, count, stamp in [("a", 150, "Seen at {}"), ("b", 7, ""), ("c", 7, "Seen at {}")]:
+        partner = None if host == "c" else f"http://{host}.test/news/2"
+        for number in range(count):
+            own = [story, stamp.format(number)]
+            lines = ["Our site", "All the news", *own]
+            text = " ".join(own if partner else lines).strip()
+            cases.append((f"http://{host}.test/news/1?from={number}", lines, text, partner))
+    # Each part of a growing story holds the first one whole, but is no copy of the part before.
+    parts = [" ".join(made_up.words(chance, 60)) for _ in range(7)]
+    cases.append(("http://d.test/1", ["Our site", parts[0]], parts[0], "http://d.test/8"))
+    around = [(f"http://d.test/{size}", ["Our site", *parts[:size]]) for size in range(2, 8)]
+    around.append(("http://d.test/8", ["Our site", other]))
+    for host in "ab":
+        around.append((f"http://{host}.test/market/1", ["Our site", offer]))
+        around.append((f"http://{host}.test/news/2", ["Our site", "All the news", other]))
+
+    rows = [(number, it[0], "<div>".join(it[1])) for number, it in enumerate(cases + around)]
+    found = extract_main_text(spark.createDataFrame(rows, PAGES), block_pages)
+    assert_rows(
+        found.where(f"page_id < {len(cases)}").select("url", "text", "paired_url"),
+        [(url, text, partner) for url, _, text, partner in cases],
+    )
+
+
 def test_copies_odd_rows_and_long_pages(spark):
     story, long_story = "<p>Menu<p>The same story", [f"line {number}" for number in range(30_000)]
     shared = "<article><p>{}<p>A saying.<div>Tell a friend</div></article>"
