@@ -50,10 +50,8 @@ _GAP = r"[^\p{L}\p{M}\p{N}]*"
 _SYMBOLS = range(0x1000, 0xD800)
 # Up to this many lines of a fingerprint, comparing them is cheaper than ranking their words.
 _FEW_LINES = 64
-# These two change the cost only: fingerprints this near are tried first, and the words of about
-# this many lines are counted to tell which bigrams are rare.
+# Fingerprints this near are tried first, which changes the cost only.
 _FIRST_RADIUS = 3
-_COUNTED_LINES = 30_000
 
 _DOC = ["doc_id", "doc_hash"]
 _PLACE = [*_DOC, "line_no"]
@@ -223,8 +221,7 @@ def _copies_within_radius(docs: DataFrame, lines: DataFrame, match: LineMatch) -
 
 def _shared_bigrams(docs: DataFrame, lines: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """The rare bigrams that lines have in common, and each line's sketch."""
-    counted = docs.sample(_COUNTED_LINES / max(lines.count(), _COUNTED_LINES), seed=0)
-    levels = commonness(counted.select(F.explode(_hashed_words(F.col("text")))))
+    levels = commonness(docs.select(F.explode(_hashed_words(F.col("text")))))
     worded = _looked_up(lines.drop("print"), docs)
     keyed = settle(rarest_keys(worded, levels, percent))
     return shared_keys(keyed), settle(keyed.drop("keys"))

@@ -160,6 +160,18 @@ def test_unlike_lines_with_one_fingerprint_stay_without_all_meeting(spark, monke
     assert compared == [1, 0, 1]
 
 
+def test_the_words_of_all_lines_are_counted(spark, monkeypatch):
+    counted, commonness = [], line_dedup.commonness
+
+    def counting_commonness(found):
+        counted.append(found.count())
+        return commonness(found)
+
+    monkeypatch.setattr(line_dedup, "commonness", counting_commonness)
+    line_dedup.first_lines(table(spark, [(doc, f"{doc} no{doc}") for doc in range(40_000)]))
+    assert counted == [80_000]
+
+
 def test_line_removal_on_odd_rows(spark):
     long_line = " ".join(words(random.Random(0), 20_000))
     cases = [
