@@ -4,9 +4,9 @@ Lines are normalised to their lower-cased words. Two lines link when their edit
 in words, is high enough. Of each connected group only the first occurrence stays.
 
 Equal lines are folded by an aggregate before anything is paired, and from then on a line is known
-by the place of its first occurrence. Lines with one SimHash fingerprint or one rare bigram are
+by the place of its first occurrence. Lines with one SimHash fingerprint or one rare trigram are
 compared with a leader, and leaders with those of the commonest fingerprints near them. Lines that
-this leaves in different groups are then compared if they share enough of their rarest bigrams, as
+this leaves in different groups are then compared if they share enough of their rarest trigrams, as
 all similar lines do, however far apart their fingerprints are. No link is lost.
 
 If the caller limits links to a radius, fingerprints choose the pairs instead. Where both have many
@@ -35,14 +35,15 @@ from holdfast.llm.near_fingerprints import (
     pairs_across_groups,
     shared_buckets,
 )
-from holdfast.llm.rare_bigrams import (
+from holdfast.llm.rare_ngrams import (
     commonness,
+    key_circles,
     leader_pairs,
     rarest_keys,
     remaining_pairs,
-    shared_keys,
+    with_words,
 )
-from holdfast.llm.simhash import BITS, simhashes
+from holdfast.llm.simhash import BITS, simhashes, word_code
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _GAP = r"[^\p{L}\p{M}\p{N}]*"
@@ -91,11 +92,14 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumns(_doc_keys()).select(*_DOC, "text")
 
 
+def _worded_lines(keyed: DataFrame) -> DataFrame:
+    numbered = F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line")
+    return keyed.select(*_DOC, numbered).withColumn("words", normalised_words(F.col("line")))
+
+
 def fingerprinted_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     """Each line with enough words: its place, a ``line_hash`` of its words and their ``print``."""
-    numbered = F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line")
-    lines = _keyed(docs).repartition(*_DOC).select(*_DOC, numbered)
-    worded = lines.withColumn("words", normalised_words(F.col("line")))
+    worded = _worded_lines(_keyed(docs).repartition(*_DOC))
     enough = F.when(F.size("words") >= min_words, F.col("words"))
     hashed = worded.withColumns({"line_hash": F.xxhash64("words"), "words": enough})
     return simhashes(hashed, [*_PLACE, "line_hash"])
@@ -200,68 +204,72 @@ def _links_of_groups(lines: DataFrame, buckets: DataFrame, match: LineMatch) ->
     return links.select("group", "other_group")
 
 
-def _candidates(docs: DataFrame, lines: DataFrame, prints: DataFrame, near: DataFrame) -> DataFrame:
-    """The lines whose ``print`` is repeated or among ``near``, with its ``count`` and ``words``."""
+def _candidates(lines: DataFrame, prints: DataFrame, near: DataFrame) -> DataFrame:
+    """The lines whose ``print`` is repeated or among ``near``, with its ``count``."""
     involved = prints.where("count > 1").union(near.select("print", F.lit(1)))
     counted = as_lookup(involved.groupBy("print").agg(F.max("count").alias("count")))
-    return _with_words(lines.join(counted.hint("shuffle_hash"), "print"), docs)
+    return lines.join(counted.hint("shuffle_hash"), "print")
 
 
-def _copies_within_radius(docs: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
-    """Each distinct ``line`` that links within the radius connect to an earlier one."""
+def _copies_within_radius(docs: DataFrame, match: LineMatch) -> tuple[DataFrame, DataFrame]:
+    """Each distinct ``line``, and those that links within the radius connect to an earlier one."""
+    copies = fingerprinted_lines(docs, match.min_words).groupBy("print", "line_hash")
+    lines = settle(copies.agg(F.min(F.struct(*_PLACE)).alias("line")).drop("line_hash"))
     prints = settle(lines.groupBy("print").count())
     buckets = shared_buckets(prints, match.radius)
-    candidates = _candidates(docs, lines.drop("id"), prints, buckets)
+    candidates = _with_words(_candidates(lines, prints, buckets), docs)
 
     followers = connected_components(_links_of_leaders(candidates, buckets, match))
     grouped = settle(with_root(candidates, "line", followers, "group"))
     merged = connected_components(_links_of_groups(grouped, buckets, match))
-    return followers.union(merged).select(F.col("node").alias("line"))
+    return lines, followers.union(merged).select(F.col("node").alias("line"))
 
 
-def _shared_bigrams(docs: DataFrame, lines: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The rare bigrams that lines have in common, and each line's sketch."""
-    levels = commonness(docs.select(F.explode(_hashed_words(F.col("text")))))
-    worded = _looked_up(lines.drop("print"), docs)
-    keyed = settle(rarest_keys(worded, levels, percent))
-    return shared_keys(keyed), settle(keyed.drop("keys"))
+def _coded_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Each distinct ``line`` with an ``id`` and the codes of its ``words``, for all later steps."""
+    codes = F.transform("words", word_code).alias("words")
+    hashed = _worded_lines(_keyed(docs)).select(*_PLACE, F.xxhash64("words").alias("hash"), codes)
+    distinct = hashed.groupBy("hash", "words").agg(F.min(F.struct(*_PLACE)).alias("line"))
+    numbered = settle(distinct.select(F.monotonically_increasing_id().alias("id"), "line", "words"))
+    return numbered.where(F.size("words") >= min_words)
 
 
 def _named_in(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     ids = pairs.select(F.explode(F.array("id", "other_id")).alias("id")).distinct()
-    return lines.join(ids.hint("shuffle_hash"), "id", "semi")
-
-
-def _near_copies(docs: DataFrame, lines: DataFrame, match: LineMatch) -> DataFrame:
-    """Each distinct ``line`` that is connected to an earlier one."""
-    if match.radius < BITS:
-        return _copies_within_radius(docs, lines, match)
-    shared, sketches = _shared_bigrams(docs, lines, match.percent)
-    led = leader_pairs(shared, sketches, match.percent)
-    prints = settle(lines.groupBy("print").count())
-    buckets = shared_buckets(prints, _FIRST_RADIUS)
+    return probably_among(lines, F.col("id"), ids).join(ids.hint("shuffle_hash"), "id", "semi")
+
+
+def _near_copies(docs: DataFrame, match: LineMatch) -> tuple[DataFrame, DataFrame]:
+    """Each distinct ``line``, and those that are connected to an earlier one."""
+    coded = _coded_lines(docs, match.min_words)
+    lines = settle(simhashes(coded.withColumn("n_words", F.size("words")), ["id", "n_words"]))
+    counts = commonness(coded.select(F.explode("words")))
+    postings = rarest_keys(coded, counts, match.percent)
+    circles = key_circles(postings, lines.drop("print"), match.percent)
+    led = leader_pairs(circles, match.percent)
+    sharing = lines.join(circles.hint("shuffle_hash"), "id", "semi")
+    buckets = shared_buckets(settle(sharing.select("print").distinct()), _FIRST_RADIUS)
     near = buckets.select("print").union(_named_in(led, lines).select("print"))
-    candidates = _candidates(docs, lines, prints, near)
+    candidates = settle(_candidates(lines, lines.groupBy("print").count(), near))
+    candidates = settle(with_words(candidates, coded))
     by_print = _links_of_leaders(candidates, buckets, replace(match, radius=_FIRST_RADIUS))
-    by_bigram = _verified(led, candidates, ["id"], match.percent).select("line", "other_line")
-    followers = connected_components(by_print.union(by_bigram))
+    by_ngram = _verified(led, candidates, ["id"], match.percent).select("line", "other_line")
+    followers = connected_components(by_print.union(by_ngram))
 
     # Groups go by the ids of their first lines here, which are far smaller than places.
     ids = candidates.select("line", "id")
     roots = followers.join(ids.toDF("node", "id"), "node").join(ids.toDF("root", "group"), "root")
-    sketches = settle(with_root(sketches, "id", roots.select("id", "group"), "group"))
-    pairs = remaining_pairs(shared, sketches, match.percent)
-    grouped = _with_words(with_root(_named_in(pairs, lines), "line", followers, "group"), docs)
+    circles = settle(with_root(circles, "id", roots.select("id", "group"), "group"))
+    pairs = remaining_pairs(circles, coded.drop("line"), match.percent)
+    grouped = settle(with_root(_named_in(pairs, coded), "line", followers, "group"))
     links = _verified(pairs, grouped, ["id"], match.percent).select("group", "other_group")
-    return followers.union(connected_components(links)).select(F.col("node").alias("line"))
+    return coded, followers.union(connected_components(links)).select(F.col("node").alias("line"))
 
 
 def first_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     """Per document, the numbers of the lines that are the ``firsts`` of their groups."""
-    copies = fingerprinted_lines(docs, match.min_words).groupBy("print", "line_hash")
-    distinct = copies.agg(F.min(F.struct(*_PLACE)).alias("line")).drop("line_hash")
-    lines = settle(distinct.withColumn("id", F.monotonically_increasing_id()))
-    near = _near_copies(docs, lines, match).select("line.*").withColumnRenamed("line_no", "near_no")
+    lines, copies = (_copies_within_radius if match.radius < BITS else _near_copies)(docs, match)
+    near = copies.select("line.*").withColumnRenamed("line_no", "near_no")
     numbers = lines.select("line.*").unionByName(near, allowMissingColumns=True)
     firsts = F.array_except(F.collect_list("line_no"), F.collect_list("near_no"))
     return settle(numbers.repartition(*_DOC).groupBy(*_DOC).agg(firsts.alias("firsts")))

@@ -11,6 +11,7 @@ from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 BITS = 64
 
@@ -26,6 +27,14 @@ _EVERY_BYTE = 0x0101010101010101
 _LANES = BITS // 2
 _BOTH_HALVES = 1 << _LANES | 1
 _CARRY_BIT = _LANES - 2
+# A word's code holds its hash in these bits, and above them its weight.
+_CODE_BITS = 28
+
+
+def word_code(word: Column) -> Column:
+    """An integer that can stand for a word, in half the room of a 64-bit hash."""
+    weight = F.least(F.octet_length(word), F.lit(_MAX_WEIGHT))
+    return F.shiftleft(weight, _CODE_BITS).bitwiseOR(F.hash(word).bitwiseAND(2**_CODE_BITS - 1))
 
 
 def _votes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,9 +54,13 @@ def _votes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return list(map(F.col, columns))
 
     found = (F.get("words", F.col("start") + place) for place in range(_WORDS_PER_ROW + 1))
-    words = named("word", (F.coalesce(word, F.lit("")) for word in found))
+    are_codes = rows.schema["words"].dataType.elementType == IntegerType()
+    words = named("word", (F.coalesce(word, F.lit(0 if are_codes else "")) for word in found))
     hashes = named("hash", map(F.xxhash64, words))
-    lengths = map(F.octet_length, words[:-1])
+    lengths = (
+        F.shiftrightunsigned(word, _CODE_BITS) if are_codes else F.octet_length(word)
+        for word in words[:-1]
+    )
     weights = named("weight", (F.least(length, F.lit(_MAX_WEIGHT)) for length in lengths))
     features = named(
         "feature",
@@ -65,7 +78,7 @@ def _votes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def simhashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``keys`` of each row that has ``words``, and their ``print``.
+    """The ``keys`` of each row that has ``words``, as texts or as codes, and their ``print``.
 
     Rows with equal keys have to be copies, and give one row. Partition the rows by some of the keys
     first, or the tallies are shuffled.

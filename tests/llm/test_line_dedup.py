@@ -160,6 +160,32 @@ def test_unlike_lines_with_one_fingerprint_stay_without_all_meeting(spark, monke
     assert compared == [1, 0, 1]
 
 
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs of lines each step compares word by word."""
+    counts, verified = [], line_dedup._verified
+
+    def counting_verified(pairs, *options):
+        counts.append(pairs.count())
+        return verified(pairs, *options)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting_verified)
+    return counts
+
+
+def test_lines_that_quote_one_passage_do_not_all_meet(spark, compared):
+    chance = random.Random(6)
+    passage = words(chance, 200)
+    lines = [words(chance, 56) + passage for _ in range(400)]
+    # Each of these is as far from one line as is allowed, and has no trigram of its own words.
+    for line in lines[100:110]:
+        lines.append(copy := words(chance, 56) + passage)
+        copy[10:60:10] = line[10:60:10]
+    found = without_repeated_lines(table(spark, enumerate(map(" ".join, lines))))
+    assert_rows(found.where("n_removed_lines > 0"), [(doc, "", 1) for doc in range(400, 410)])
+    assert sum(compared) < 3 * len(lines)
+
+
 def test_the_words_of_all_lines_are_counted(spark, monkeypatch):
     counted, commonness = [], line_dedup.commonness
 
