@@ -1,7 +1,8 @@
 """Till receipts: counting each once, summing them up and auditing their delivery.
 
 Receipts are the largest table, and one company account can hold a large share of them. They are
-therefore deduplicated by receipt and aggregated before any join or window on the member.
+therefore deduplicated by receipt and aggregated before any join or window on the member. Only the
+audit joins single receipts, unsorted, and leaves that account to adaptive execution to split.
 """
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,9 @@ from holdfast.schemas import BIGINT, DATE, schema_of
 
 ACTIVITY = schema_of(visits=BIGINT, spend_cents=BIGINT, last_purchase_date=DATE)
 
+# A task of the audit holds each of its receipts in memory, so larger tables get more tasks.
+_RECEIPTS_PER_TASK = 500_000
+
 
 def dated_receipts(purchases: DataFrame, *others: str) -> DataFrame:
     """Purchases that have a time, with ``purchase_date`` and ``spend_cents``; copies remain."""
@@ -63,34 +67,33 @@ def delivery_audit(purchases: DataFrame, accounts: DataFrame, stores: DataFrame)
         "no_time": F.col("bought_at").isNull(),
         "no_amount": F.col("amount_cents").isNull(),
     }
-    receipts = purchases.groupBy(
+    flagged = purchases.select(
         "receipt_id",
         "member_no",
         "store_no",
         date_of("received_at").alias("received_date"),
         (F.col("amount_cents") < 0).alias("refunds"),
         *[applies.alias(name) for name, applies in faults.items()],
-    ).agg(F.count("*").alias("copies"))
+    )
+    usual = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = flagged.repartition(max(usual, purchases.count() // _RECEIPTS_PER_TASK), "receipt_id")
+    receipts = dealt.groupBy(*flagged.columns).agg(F.count("*").alias("copies"))
 
     listed = broadcast_if_small(stores.select("store_no", F.lit(True).alias("is_listed")))
     is_unlisted = F.col("store_no").isNotNull() & F.col("is_listed").isNull()
-    per_member_day = (
+    # Receipts stream through a hash join, which holds only the task's share of the accounts.
+    enrolled = accounts.select("member_no", F.lit(True).alias("is_enrolled")).hint("shuffle_hash")
+    is_stranger = F.col("member_no").isNotNull() & F.col("is_enrolled").isNull()
+    return (
         receipts.join(listed, "store_no", "left")
-        .groupBy("received_date", "member_no")
+        .join(enrolled, "member_no", "left")
+        .groupBy("received_date")
         .agg(
             F.sum("copies").alias("delivered_rows"),
             F.count("*").alias("receipts"),
+            *[F.count_if(name).alias(name) for name in faults],
+            F.count_if(is_stranger).alias("unknown_member"),
             F.count_if(is_unlisted).alias("unknown_store"),
-            *[F.count_if(name).alias(name) for name in (*faults, "refunds")],
+            F.count_if("refunds").alias("refunds"),
         )
     )
-
-    enrolled = accounts.select("member_no", F.lit(True).alias("is_enrolled"))
-    is_stranger = F.col("member_no").isNotNull() & F.col("is_enrolled").isNull()
-    counts = ("delivered_rows", "receipts", *faults, "unknown_member", "unknown_store", "refunds")
-    return (
-        per_member_day.join(enrolled, "member_no", "left")
-        .withColumn("unknown_member", F.when(is_stranger, F.col("receipts")).otherwise(0))
-        .groupBy("received_date")
-        .agg(*[F.sum(name).alias(name) for name in counts])
-    )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.models import clustering
-from holdfast.operators import campaign_effects, order_statistics, segments
+from holdfast.operators import campaign_effects, order_statistics, receipts, segments
 from holdfast.plans import (
     campaigns,
     dashboard,
@@ -58,6 +58,17 @@ def test_the_latest_score_is_found_without_sorting(spark, sample_dir):
     assert "SortAggregate" not in physical_plan(campaigns.at_risk_high_value(spark, sample_dir))
 
 
+@pytest.mark.parametrize(("n_rows", "n_tasks"), [(5_000_000, 10), (50_000_000, 100)])
+def test_a_task_of_the_audit_holds_a_bounded_number_of_receipts(spark, n_rows, n_tasks):
+    numbers = dict.fromkeys(["receipt_id", "member_no", "store_no", "amount_cents"], F.col("id"))
+    times = dict.fromkeys(["bought_at", "received_at"], F.expr("TIMESTAMP_NTZ '2025-01-01'"))
+    purchases, known = (spark.range(n).withColumns(numbers | times) for n in (n_rows, 3))
+    with settings(spark, LIKE_A_CLUSTER):
+        plan = physical_plan(receipts.delivery_audit(purchases, known, known))
+    assert re.search(rf"hashpartitioning\(receipt_id#\d+L, {n_tasks}\)", plan)
+    assert not re.search(r"\bSort\b", plan)
+
+
 def test_the_best_campaign_is_picked_without_shuffling_members(spark, messy_dir):
     with settings(spark, LIKE_A_CLUSTER):
         plan = physical_plan(campaigns.campaign_uplift_model(spark, messy_dir))
