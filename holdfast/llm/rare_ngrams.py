@@ -34,6 +34,8 @@ _FEW_SHARERS = 4
 _SMALL_CIRCLE = 16
 # Ranking a word within a circle costs about as much as comparing this many pairs of sketches.
 _PAIRS_PER_WORD = 64
+# So many of a circle's commonest words are listed. Under 1000, each task picks its own first.
+_LISTED_WORDS = 960
 # Each word sets one bit of these columns, so a bit that only one sequence has takes an edit.
 _BITMAP = [f"bits_{part}" for part in range(8)]
 
@@ -204,20 +206,35 @@ def _bits(part: int) -> Column:
     return F.expr(f"aggregate(words, 0L, (bits, word) -> {bit})").alias(_BITMAP[part])
 
 
-def _by_rarest_words(members: DataFrame) -> DataFrame:
+def _by_rarest_words(members: DataFrame, percent: int) -> DataFrame:
     """Split each ``key`` by the ``words`` that are rarest among its ids.
 
     If a word is the rarest that an ``id`` has in common with another, ``kept`` words can be left.
+    A key's commonest words, such as those of a quoted passage, reach its ids as one list. Only the
+    others are looked up one by one, and only words that leave enough get a row.
     """
     spaced = F.transform(F.sort_array("words"), lambda word: F.shiftleft(word.cast("long"), 32))
-    rows = members.select("key", "id", spaced.alias("words"))
-    word = F.explode_outer(_numbered(F.col("words"))).alias("word")
-    postings = settle(rows.select("key", "id", word))
-    counted = postings.join(as_lookup(postings.groupBy("key", "word").count()), ["key", "word"])
-    of_member = Window.partitionBy("key", "id")
-    kept = F.row_number().over(of_member.orderBy(F.desc("count"), "word"))
-    shared = counted.where("count > 1")
-    return shared.select(F.xxhash64("key", "word").alias("key"), "id", kept.alias("kept"))
+    rows = settle(members.select("key", "id", bind(spaced, _numbered).alias("words")))
+    counts = rows.select("key", F.explode("words").alias("word")).groupBy("key", "word").count()
+    shared, order = settle(counts.where("count > 1")), [F.desc("count"), "word"]
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(order))
+    commonest = shared.withColumn("rank", rank).where(F.col("rank") <= _LISTED_WORDS)
+    listed = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("listed")
+    lists = as_lookup(commonest.groupBy("key").agg(listed))
+
+    fewest = F.ceil(F.size("words").cast("long") * percent / 100).cast("int").alias("fewest")
+    common = F.array_intersect("listed", "words").alias("common")
+    others = F.array_except("words", "listed").alias("others")
+    split = settle(rows.join(lists, "key").select("key", "id", fewest, common, others))
+    last = F.posexplode(F.slice("common", F.col("fewest"), _LISTED_WORDS)).alias("place", "word")
+    of_list = split.select("*", last).withColumn("kept", F.col("fewest") + F.col("place"))
+    postings = split.select(
+        "key", "id", "fewest", F.size("common").alias("n_common"), F.explode("others").alias("word")
+    )
+    kept = F.col("n_common") + F.row_number().over(Window.partitionBy("key", "id").orderBy(order))
+    looked_up = postings.join(as_lookup(shared), ["key", "word"]).withColumn("kept", kept)
+    columns = F.xxhash64("key", "word").alias("key"), "id", "kept"
+    return of_list.select(*columns).union(looked_up.where("kept >= fewest").select(*columns))
 
 
 def _merged(circles: DataFrame) -> DataFrame:
@@ -246,8 +263,7 @@ def _in_large_circles(circles: DataFrame, sequences: DataFrame, percent: int) ->
 
     crowded = members.where("crowded").join(sketches.select("id", "words"), "id")
     roomy = members.where("NOT crowded").select("key", "id", n_words.alias("kept"))
-    keyed = roomy.unionByName(_by_rarest_words(crowded)).join(sketches.drop("words"), "id")
-    return keyed.where(_is_enough(F.col("kept"), n_words, percent))
+    return roomy.unionByName(_by_rarest_words(crowded, percent)).join(sketches.drop("words"), "id")
 
 
 def _as_other(rows: DataFrame) -> DataFrame:

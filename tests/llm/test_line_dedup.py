@@ -2,13 +2,14 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from holdfast.llm import line_dedup
+from holdfast.llm import line_dedup, rare_ngrams
 from holdfast.llm.line_dedup import LineMatch, fingerprinted_lines, without_repeated_lines
 from holdfast.llm.near_fingerprints import (
     hub_pairs,
@@ -186,6 +187,45 @@ def test_lines_that_quote_one_passage_do_not_all_meet(spark, compared):
     assert sum(compared) < 3 * len(lines)
 
 
+@pytest.mark.parametrize("n_listed", [3, 960])
+def test_a_crowded_circle_gets_rows_for_its_rarest_words_only(spark, monkeypatch, n_listed):
+    monkeypatch.setattr(rare_ngrams, "_LISTED_WORDS", n_listed)
+    chance, passage = random.Random(7), [*range(40), 0, 0]
+    lines = [passage + chance.choices(range(30, 3000), k=5 + line % 12) for line in range(300)]
+    bags = [[(word, line[:at].count(word)) for at, word in enumerate(line)] for line in lines]
+    counts = Counter(word for bag in bags for word in bag)
+    sharers = {}
+    for number, bag in enumerate(bags):
+        for kept, word in enumerate(sorted(bag, key=lambda word: (-counts[word], word)), 1):
+            if counts[word] > 1 and 100 * kept >= 80 * len(bag):
+                sharers.setdefault(word, []).append((number, kept))
+
+    members = [(1, number, line) for number, line in enumerate(lines)]
+    rows = spark.createDataFrame(members, "key long, id long, words array<int>")
+    found = {}
+    for row in rare_ngrams._by_rarest_words(rows, 80).orderBy("id").collect():
+        found.setdefault(row.key, []).append((row.id, row.kept))
+    assert sorted(found.values()) == sorted(sharers.values())
+
+
+def test_a_quoted_passage_is_not_joined_word_by_word(spark, monkeypatch):
+    frame = type(spark.range(0))
+    by_word, join = [], frame.join
+
+    def noting_join(rows, other, on=None, how=None):
+        joined = join(rows, other, on, how)
+        if {"key", "word"} <= set(joined.columns):
+            by_word.append(joined)
+        return joined
+
+    monkeypatch.setattr(frame, "join", noting_join)
+    chance = random.Random(8)
+    passage = words(chance, 60)
+    lines = [" ".join(words(chance, 20) + passage) for _ in range(300)]
+    assert line_dedup.first_lines(table(spark, enumerate(lines))).count() == len(lines)
+    assert by_word and sum(joined.count() for joined in by_word) < len(lines)
+
+
 def test_the_words_of_all_lines_are_counted(spark, monkeypatch):
     counted, commonness = [], line_dedup.commonness
 
