@@ -141,17 +141,20 @@ def _spelt(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
-def _is_similar(left: Column, right: Column, percent: int) -> Column:
+def _n_lacking(left: Column, right: Column) -> Column:
+    return F.greatest(F.size(F.array_except(left, right)), F.size(F.array_except(right, left)))
+
+
+def _is_similar(left: Column, right: Column, lacking: Column, percent: int) -> Column:
     """Each word that one line lacks takes an edit, even where two words are spelt alike."""
     allowed = _allowed_edits(F.greatest(F.size(left), F.size(right)), percent)
-    lacking = F.greatest(F.size(F.array_except(left, right)), F.size(F.array_except(right, left)))
 
     def is_within(edits: Column) -> Column:
         return F.call_function("levenshtein", _spelt(left), _spelt(right), edits) >= 0
 
     # The cost grows with the bound, and a tight one settles most near copies however long they are.
-    likely = F.least(allowed, 4 * lacking + 8)
-    return F.when(lacking <= allowed, is_within(likely) | is_within(allowed))
+    likely = F.least(allowed, 2 * lacking + 4)
+    return F.when(lacking <= allowed, is_within(likely) | ((likely < allowed) & is_within(allowed)))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, keys: list[str], percent: int) -> DataFrame:
@@ -159,7 +162,9 @@ def _verified(pairs: DataFrame, lines: DataFrame, keys: list[str], percent: int)
     other_keys = [f"other_{name}" for name in keys]
     others = lines.toDF(*[f"other_{name}" for name in lines.columns])
     met = pairs.toDF(*keys, *other_keys).join(lines, keys).join(others, other_keys)
-    return met.where(_is_similar(F.col("words"), F.col("other_words"), percent))
+    sides = F.col("words"), F.col("other_words")
+    counted = with_fields(met, F.struct(_n_lacking(*sides).alias("lacking")), ["lacking"])
+    return counted.where(_is_similar(*sides, F.col("lacking"), percent))
 
 
 def _links_of_leaders(lines: DataFrame, buckets: DataFrame, match: LineMatch) -> DataFrame:
@@ -242,11 +247,13 @@ def _named_in(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 def _near_copies(docs: DataFrame, match: LineMatch) -> tuple[DataFrame, DataFrame]:
     """Each distinct ``line``, and those that are connected to an earlier one."""
     coded = _coded_lines(docs, match.min_words)
-    lines = settle(simhashes(coded.withColumn("n_words", F.size("words")), ["id", "n_words"]))
+    lengths = coded.select("id", F.size("words").alias("n_words"))
     counts = commonness(coded.select(F.explode("words")))
     postings = rarest_keys(coded, counts, match.percent)
-    circles = key_circles(postings, lines.drop("print"), match.percent)
+    circles = key_circles(postings, lengths, match.percent)
     led = leader_pairs(circles, match.percent)
+    # These come after the keys, whose shuffle is when the disk is fullest.
+    lines = settle(simhashes(coded, ["id"]))
     sharing = lines.join(circles.hint("shuffle_hash"), "id", "semi")
     buckets = shared_buckets(settle(sharing.select("print").distinct()), _FIRST_RADIUS)
     near = buckets.select("print").union(_named_in(led, lines).select("print"))
@@ -259,7 +266,7 @@ def _near_copies(docs: DataFrame, match: LineMatch) -> tuple[DataFrame, DataFram
     # Groups go by the ids of their first lines here, which are far smaller than places.
     ids = candidates.select("line", "id")
     roots = followers.join(ids.toDF("node", "id"), "node").join(ids.toDF("root", "group"), "root")
-    circles = settle(with_root(circles, "id", roots.select("id", "group"), "group"))
+    circles = with_root(circles, "id", roots.select("id", "group"), "group")
     pairs = remaining_pairs(circles, coded.drop("line"), match.percent)
     grouped = settle(with_root(_named_in(pairs, coded), "line", followers, "group"))
     links = _verified(pairs, grouped, ["id"], match.percent).select("group", "other_group")

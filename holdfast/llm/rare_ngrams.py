@@ -5,8 +5,8 @@ whatever order says which are rare (prefix filtering; Chaudhuri et al., 2006). T
 the counts of all words. It changes how many unlike sequences meet, never whether similar ones do.
 
 The sequences that share a key are its circle. A set phrase is commoner than its words suggest, so
-members of large circles get new keys by the exact counts of their trigrams. If a circle is large
-even then, its members also have to share one of the words that are rarest among them.
+sequences with many keys in large circles get new ones by the exact counts of their trigrams. If a
+circle is large even then, its members also have to share one of the words rarest among them.
 """
 
 from functools import reduce
@@ -25,9 +25,10 @@ _HASH_BITS = 48
 _SPARE_HASH_BITS = 10
 _MIN_KEY_BITS = 40
 _WORDS_PER_TASK = 2_000_000
-# Longer sequences get spare keys and have to share as many more, which chance hardly ever does.
+# Longer sequences get spare keys and have to share as many more, which neither chance nor a set
+# phrase is enough for.
 _WORDS_PER_SPARE_KEY = 8
-_MAX_SPARE_KEYS = 3
+_MAX_SPARE_KEYS = 8
 # Up to this many sequences with one key, trying their leader first saves nothing.
 _FEW_SHARERS = 4
 # Up to this many, pairing them all is cheaper than looking up their words.
@@ -64,6 +65,11 @@ def _needed(n_words: Column, percent: int) -> Column:
     return F.least(wished, n_words + (_width(percent) - 1) - _breakable(n_words, percent))
 
 
+def _fewest(n_words: Column, percent: int) -> Column:
+    """How many keys a sequence shares at least with any similar one."""
+    return _needed(F.ceil(n_words.cast("long") * percent / 100), percent)
+
+
 def _n_keys(n_words: Column, percent: int) -> Column:
     return _breakable(n_words, percent) + _needed(n_words, percent)
 
@@ -100,8 +106,10 @@ def _postings(rows: DataFrame, n_keys: Column, total_words: int, percent: int) -
     shifted = (F.slice("padded", place + 1, n_ngrams) for place in range(_width(percent)))
     keys = reduce(lambda keys, words: F.zip_with(keys, words, extended), shifted)
     least = rows.select("id", F.slice(F.sort_array(keys), 1, n_keys.cast("int")).alias("keys"))
+    # Inside the generator, Spark would interpret all of this instead of generating code.
+    numbered = least.withColumn("keys", _numbered(F.col("keys")))
     # An outer generator keeps Spark from adding a filter that would evaluate the keys again.
-    postings = least.select("id", F.explode_outer(_numbered(F.col("keys"))).alias("key"))
+    postings = numbered.select("id", F.explode_outer("keys").alias("key"))
 
     # This is the largest shuffle, and keys compress better without the bits that they do not need.
     bits = min(max(total_words.bit_length() + _SPARE_HASH_BITS, _MIN_KEY_BITS), 64)
@@ -140,7 +148,7 @@ def key_circles(postings: DataFrame, lengths: DataFrame, percent: int) -> DataFr
     named = shared.select(F.bit_xor(F.xxhash64("id")).over(of_key).alias("circle"), "id")
     members = named.repartition("id").groupBy("id", "circle").agg(F.count("*").alias("n_keys"))
     sized = settle(members).join(lengths, "id")
-    fewest = _needed(F.ceil(F.col("n_words").cast("long") * percent / 100), percent)
+    fewest = _fewest(F.col("n_words"), percent)
     hopeful = sized.withColumn("hopeful", F.sum("n_keys").over(of_id) >= fewest).where("hopeful")
     member = F.struct("id", "n_words")
     columns = {
@@ -173,11 +181,26 @@ def leader_pairs(circles: DataFrame, percent: int) -> DataFrame:
     return settle(enough.groupBy("id", "kind").agg(best).drop("kind").distinct())
 
 
-def _recounted(circles: DataFrame, sequences: DataFrame, percent: int) -> DataFrame:
-    """New circles for the members of those with several groups, by exact counts of n-grams."""
+def _mixed(circles: DataFrame, percent: int) -> DataFrame:
+    """The circles with several groups, for each ``id`` that has enough keys in them.
+
+    ``n_large`` of these keys are in large circles.
+    """
+    of_id = Window.partitionBy("id")
     low, high = (each("group").over(Window.partitionBy("circle")) for each in (F.min, F.max))
     mixed = circles.withColumn("mixed", low < high).where("mixed")
-    members = settle(mixed.select("id", "group", "n_words").distinct())
+    in_large = F.when(F.col("n_sharers") > _SMALL_CIRCLE, F.col("n_keys")).otherwise(0)
+    columns = {
+        "hopeful": F.sum("n_keys").over(of_id) >= _fewest(F.col("n_words"), percent),
+        "n_large": F.sum(in_large).over(of_id),
+    }
+    hopeful = mixed.withColumns(columns).where("hopeful")
+    return settle(hopeful.drop("mixed", "hopeful", "first", "shortest"))
+
+
+def _recounted(circles: DataFrame, sequences: DataFrame, percent: int) -> DataFrame:
+    """New circles for the members of ``circles``, by exact counts of n-grams."""
+    members = settle(circles.select("id", "group", "n_words").distinct())
     total_words = members.agg(F.sum("n_words")).first()[0] or 0
     padded = _padded(with_words(members, sequences), F.col("words"), 0, percent)
     postings = _postings(padded, F.size("padded"), total_words, percent)
@@ -285,15 +308,19 @@ def _may_be_similar(percent: int) -> Column:
 def remaining_pairs(circles: DataFrame, sequences: DataFrame, percent: int) -> DataFrame:
     """Every ``id`` and ``other_id`` of ``circles`` that may be similar but differ in ``group``.
 
-    The rows of a key's largest group are on one side of the join only, so they never meet.
+    The rows of a key's largest group are on one side of the join only, so they never meet. An id
+    with too few keys in large circles meets each partner in a small one too. It is not recounted;
+    those keys are taken to be shared instead.
     """
     is_large, n_words = F.col("n_sharers") > _SMALL_CIRCLE, F.col("n_words")
-    recounted = _recounted(circles.where(is_large), sequences, percent)
+    mixed = _mixed(circles, percent)
+    phrased = mixed.where(F.col("n_large") >= _fewest(n_words, percent))
+    recounted = _recounted(phrased, sequences, percent).withColumn("n_large", F.lit(0))
     large = _in_large_circles(recounted.where(is_large), sequences, percent)
     # To meet in a large circle is enough. In small ones keys add up, and blank sketches all pass.
-    large = large.withColumn("n_keys", _needed(n_words, percent))
+    large = large.withColumns({"n_keys": _needed(n_words, percent), "n_large": F.lit(0)})
     blank = {"key": F.col("circle"), "kept": n_words} | dict.fromkeys(_BITMAP, F.lit(0))
-    small = circles.unionByName(recounted).where(~is_large).withColumns(blank)
+    small = mixed.union(recounted.select(*mixed.columns)).where(~is_large).withColumns(blank)
     marked = settle(_contested(large.union(small.select(*large.columns))))
     once = F.expr("key = other_key AND (other_main OR group < other_group)")
     met = marked.where("NOT main").join(_as_other(marked), once & _may_be_similar(percent))
@@ -301,5 +328,7 @@ def remaining_pairs(circles: DataFrame, sequences: DataFrame, percent: int) -> D
     # Which of two rows is in the largest group can differ from key to key.
     ends = F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id")
     n_shared = F.sum(F.least("n_keys", "other_n_keys")).alias("n_shared")
-    counted = met.groupBy(*ends, needed).agg(n_shared)
-    return settle(counted.where("n_shared >= needed").select("id", "other_id"))
+    n_large = F.max(F.least("n_large", "other_n_large")).alias("n_large")
+    counted = met.groupBy(*ends, needed).agg(n_shared, n_large)
+    enough = counted.where("n_shared + if(n_large < needed, n_large, 0) >= needed")
+    return settle(enough.select("id", "other_id"))

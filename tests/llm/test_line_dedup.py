@@ -226,6 +226,28 @@ def test_a_quoted_passage_is_not_joined_word_by_word(spark, monkeypatch):
     assert by_word and sum(joined.count() for joined in by_word) < len(lines)
 
 
+def test_a_set_phrase_causes_no_recount_and_hides_no_link(spark, monkeypatch):
+    counts, recounted = [], rare_ngrams._recounted
+
+    def counting_recounted(circles, *options):
+        counts.append(circles.count())
+        return recounted(circles, *options)
+
+    monkeypatch.setattr(rare_ngrams, "_recounted", counting_recounted)
+    chance = random.Random(9)
+    usual, phrase = words(chance, 200), words(chance, 4)
+    lines = [chance.sample(usual, 100) for _ in range(600)]
+    for line in lines[:30]:
+        line[88:92] = phrase
+    # Each copy is as far from its line as is allowed, and needs the phrase to share enough keys.
+    for line in lines[:15]:
+        lines.append(copy := list(line))
+        copy[2:82:4] = words(chance, 20)
+    found = without_repeated_lines(table(spark, enumerate(map(" ".join, lines))))
+    assert_rows(found.where("n_removed_lines > 0"), [(doc, "", 1) for doc in range(600, 615)])
+    assert counts == [0]
+
+
 def test_the_words_of_all_lines_are_counted(spark, monkeypatch):
     counted, commonness = [], line_dedup.commonness
 
