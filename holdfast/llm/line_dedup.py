@@ -7,13 +7,15 @@ Equal lines are folded by an aggregate before anything is paired, and from then
 by the place of its first occurrence. Lines with one SimHash fingerprint or one rare trigram are
 compared with a leader, and leaders with those of the commonest fingerprints near them. Lines that
 this leaves in different groups are then compared if they share enough of their rarest trigrams, as
-all similar lines do, however far apart their fingerprints are. No link is lost.
+all similar lines do, however far apart their fingerprints are. A line's search of a large group
+ends at its first link, which connects as much as all of them would. No connection is lost.
 
 If the caller limits links to a radius, fingerprints choose the pairs instead. Where both have many
 lines, as those of a template do, only lines that share one of their rarest words meet.
 """
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,16 +41,15 @@ from holdfast.llm.rare_ngrams import (
     commonness,
     key_circles,
     leader_pairs,
+    links_and_candidates,
     rarest_keys,
-    remaining_pairs,
     with_words,
 )
 from holdfast.llm.simhash import BITS, simhashes, word_code
+from holdfast.llm.word_edits import allowed_edits, is_within, spelt
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _GAP = r"[^\p{L}\p{M}\p{N}]*"
-# For the edit distance a word is one of these code points, which lie below the surrogates.
-_SYMBOLS = range(0x1000, 0xD800)
 # Up to this many lines of a fingerprint, comparing them is cheaper than ranking their words.
 _FEW_LINES = 64
 # Fingerprints this near are tried first, which changes the cost only.
@@ -129,32 +130,17 @@ def _with_words(lines: DataFrame, docs: DataFrame) -> DataFrame:
     return settle(_looked_up(lines, docs).distinct())
 
 
-def _allowed_edits(n_words: Column, percent: int) -> Column:
-    return F.floor(n_words * (100.0 - percent) / 100).cast("int")
-
-
-def _spelt(words: Column) -> Column:
-    """A line with one character per word, so that ``levenshtein`` counts edits of words."""
-    codes = F.transform(
-        words, lambda word: F.hex(F.pmod(F.hash(word), F.lit(len(_SYMBOLS))) + _SYMBOLS.start)
-    )
-    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
-
-
 def _n_lacking(left: Column, right: Column) -> Column:
     return F.greatest(F.size(F.array_except(left, right)), F.size(F.array_except(right, left)))
 
 
 def _is_similar(left: Column, right: Column, lacking: Column, percent: int) -> Column:
     """Each word that one line lacks takes an edit, even where two words are spelt alike."""
-    allowed = _allowed_edits(F.greatest(F.size(left), F.size(right)), percent)
-
-    def is_within(edits: Column) -> Column:
-        return F.call_function("levenshtein", _spelt(left), _spelt(right), edits) >= 0
-
+    allowed = allowed_edits(F.greatest(F.size(left), F.size(right)), percent)
+    within = partial(is_within, spelt(left), spelt(right))
     # The cost grows with the bound, and a tight one settles most near copies however long they are.
     likely = F.least(allowed, 2 * lacking + 4)
-    return F.when(lacking <= allowed, is_within(likely) | ((likely < allowed) & is_within(allowed)))
+    return F.when(lacking <= allowed, within(likely) | ((likely < allowed) & within(allowed)))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, keys: list[str], percent: int) -> DataFrame:
@@ -184,7 +170,7 @@ def _rarest_words(lines: DataFrame, percent: int) -> DataFrame:
     postings = lines.select("line", F.size("words").alias("n_words"), word)
     counted = postings.join(as_lookup(postings.groupBy("word").count()), "word")
     ranked = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    rarest = F.slice("ranked", 1, _allowed_edits(F.col("n_words"), percent) + 1)
+    rarest = F.slice("ranked", 1, allowed_edits(F.col("n_words"), percent) + 1)
     per_line = counted.groupBy("line", "n_words").agg(ranked.alias("ranked"))
     return per_line.select("line", F.explode(rarest).alias("word"))
 
@@ -267,9 +253,11 @@ def _near_copies(docs: DataFrame, match: LineMatch) -> tuple[DataFrame, DataFram
     ids = candidates.select("line", "id")
     roots = followers.join(ids.toDF("node", "id"), "node").join(ids.toDF("root", "group"), "root")
     circles = with_root(circles, "id", roots.select("id", "group"), "group")
-    pairs = remaining_pairs(circles, coded.drop("line"), match.percent)
-    grouped = settle(with_root(_named_in(pairs, coded), "line", followers, "group"))
-    links = _verified(pairs, grouped, ["id"], match.percent).select("group", "other_group")
+    joined, pairs = links_and_candidates(circles, coded.drop("line"), match.percent)
+    grouped = settle(with_root(_named_in(pairs.union(joined), coded), "line", followers, "group"))
+    groups, ends = grouped.select("id", "group"), ["group", "other_group"]
+    known = joined.join(groups, "id").join(groups.toDF("other_id", "other_group"), "other_id")
+    links = _verified(pairs, grouped, ["id"], match.percent).select(ends).union(known.select(ends))
     return coded, followers.union(connected_components(links)).select(F.col("node").alias("line"))
 
 

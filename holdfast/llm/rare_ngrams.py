@@ -7,6 +7,7 @@ the counts of all words. It changes how many unlike sequences meet, never whethe
 The sequences that share a key are its circle. A set phrase is commoner than its words suggest, so
 sequences with many keys in large circles get new ones by the exact counts of their trigrams. If a
 circle is large even then, its members also have to share one of the words rarest among them.
+They first seek one link to each of its largest groups, and only those still apart are paired.
 """
 
 from functools import reduce
@@ -15,7 +16,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.llm.components import connected_components, with_root
 from holdfast.llm.frames import as_lookup, bind, probably_among, settle
+from holdfast.llm.word_edits import allowed_edits, is_within, spelt
 
 # Words are counted in this many slots, by their hashes.
 _SLOTS = 2**16
@@ -33,6 +36,8 @@ _MAX_SPARE_KEYS = 8
 _FEW_SHARERS = 4
 # Up to this many, pairing them all is cheaper than looking up their words.
 _SMALL_CIRCLE = 16
+# So many of a key's largest groups are searched for one link. Its other groups are paired in full.
+_SEARCHED_GROUPS = 3
 # Ranking a word within a circle costs about as much as comparing this many pairs of sketches.
 _PAIRS_PER_WORD = 64
 # So many of a circle's commonest words are listed. Under 1000, each task picks its own first.
@@ -226,7 +231,15 @@ def _contested(rows: DataFrame) -> DataFrame:
 
 def _bits(part: int) -> Column:
     bit = f"if(word & {64 * (len(_BITMAP) - 1)} = {64 * part}, bits | 1L << (word & 63), bits)"
-    return F.expr(f"aggregate(words, 0L, (bits, word) -> {bit})").alias(_BITMAP[part])
+    return F.expr(f"aggregate(bag, 0L, (bits, word) -> {bit})").alias(_BITMAP[part])
+
+
+def _sketches(worded: DataFrame) -> DataFrame:
+    """Add what comparing ``words`` takes. Their ``bag`` has a hash for every repeat as well."""
+    numbered = bind(F.sort_array("words").cast("array<long>"), _numbered)
+    bag = F.transform(numbered, lambda word: F.hash(word))
+    bagged = worded.withColumns({"bag": bag, "spelt": spelt(F.col("words"))})
+    return settle(bagged.select("*", *map(_bits, range(len(_BITMAP)))))
 
 
 def _by_rarest_words(members: DataFrame, percent: int) -> DataFrame:
@@ -267,8 +280,10 @@ def _merged(circles: DataFrame) -> DataFrame:
     return circles.withColumn("own", own).select(largest, "id", "group", "n_words").distinct()
 
 
-def _in_large_circles(circles: DataFrame, sequences: DataFrame, percent: int) -> DataFrame:
-    """Sketches under a ``key`` that any two similar sequences of a circle have in common.
+def _in_large_circles(
+    circles: DataFrame, sequences: DataFrame, percent: int
+) -> tuple[DataFrame, DataFrame]:
+    """Ids under a ``key`` that any two similar ones of a circle have in common, and their sketches.
 
     A circle is split by words where that is cheaper than comparing its sketches. This is so much
     sooner if most members are in no other circle, because their sketches are then alike.
@@ -281,12 +296,12 @@ def _in_large_circles(circles: DataFrame, sequences: DataFrame, percent: int) ->
     pairs_per_word = F.when(F.avg("n_circles").over(of_key) < 1.5, 1).otherwise(_PAIRS_PER_WORD)
     is_crowded = F.col("n_outside") > pairs_per_word * F.avg("n_words").over(of_key)
     members = settle(members.withColumn("crowded", is_crowded))
-    worded = with_words(members.select("id", "group", "n_words").distinct(), sequences)
-    sketches = settle(worded.select("*", *map(_bits, range(len(_BITMAP)))))
+    sketches = _sketches(with_words(members.select("id", "group", "n_words").distinct(), sequences))
 
     crowded = members.where("crowded").join(sketches.select("id", "words"), "id")
     roomy = members.where("NOT crowded").select("key", "id", n_words.alias("kept"))
-    return roomy.unionByName(_by_rarest_words(crowded, percent)).join(sketches.drop("words"), "id")
+    keyed = roomy.unionByName(_by_rarest_words(crowded, percent))
+    return keyed.join(sketches.select("id", "group"), "id"), sketches.drop("group", "words")
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
@@ -296,39 +311,91 @@ def _as_other(rows: DataFrame) -> DataFrame:
 def _may_be_similar(percent: int) -> Column:
     """Whether two sketches, side by side, leave enough words that no edit has to touch."""
 
-    def most_kept(own: str, other: str) -> Column:
-        lacking = sum(F.expr(f"bit_count({own}{name} & ~{other}{name})") for name in _BITMAP)
-        return F.col(f"{own}n_words") - lacking
+    def by_bits(own: str, other: str) -> Column:
+        return sum(F.expr(f"bit_count({own}{name} & ~{other}{name})") for name in _BITMAP)
+
+    def by_bags(own: str, other: str) -> Column:
+        return F.size(F.array_except(f"{own}bag", f"{other}bag"))
 
-    bounds = F.least("kept", "other_kept"), most_kept("", "other_"), most_kept("other_", "")
+    bounds = [F.least("kept", "other_kept")] + [
+        F.col(f"{own}n_words") - lacking(own, other)
+        for lacking in (by_bits, by_bags)
+        for own, other in (("", "other_"), ("other_", ""))
+    ]
     longer = F.greatest("n_words", "other_n_words")
     return reduce(and_, (_is_enough(kept, longer, percent) for kept in bounds))
 
 
-def remaining_pairs(circles: DataFrame, sequences: DataFrame, percent: int) -> DataFrame:
-    """Every ``id`` and ``other_id`` of ``circles`` that may be similar but differ in ``group``.
+def _searched(rows: DataFrame, sketches: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The components that links to each key's largest groups make, and the rows of its others.
 
-    The rows of a key's largest group are on one side of the join only, so they never meet. An id
-    with too few keys in large circles meets each partner in a small one too. It is not recounted;
-    those keys are taken to be shared instead.
+    A semi join ends a row's search at the first link, so a line that is similar to a whole family
+    costs one comparison and one row.
+    """
+    of_key = Window.partitionBy("key")
+    size = F.count("*").over(Window.partitionBy("key", "group"))
+    columns = {
+        "rank": F.dense_rank().over(of_key.orderBy(F.desc("size"), "group")),
+        "n_rows": F.count("*").over(of_key),
+    }
+    ranked = settle(rows.repartition("key").withColumn("size", size).withColumns(columns))
+    is_searched = (F.col("rank") <= _SEARCHED_GROUPS) & (F.col("n_rows") > _SMALL_CIRCLE)
+    searched = ranked.where(is_searched)
+    targets = searched.selectExpr("key", "group AS target", "rank AS target_rank").distinct()
+    seekers = ranked.join(as_lookup(targets), "key").where("rank > target_rank")
+
+    allowed = allowed_edits(F.greatest("n_words", "other_n_words"), percent)
+    is_similar = is_within(F.col("spelt"), F.col("other_spelt"), allowed)
+    meet = F.expr("key = other_key AND target = other_group") & _may_be_similar(percent)
+    members = _as_other(searched.join(sketches, "id"))
+    linked = seekers.join(sketches, "id").join(members, meet & is_similar, "semi")
+    rest = ranked.where(~is_searched).select(*rows.columns)
+    return connected_components(linked.select("group", "target")), rest
+
+
+def _across_groups(marked: DataFrame, condition: Column) -> DataFrame:
+    """Pair the contested rows of a key, with the lesser of the two ids as ``id``.
+
+    The rows of its largest group are on one side of the join only, so they never meet.
     """
-    is_large, n_words = F.col("n_sharers") > _SMALL_CIRCLE, F.col("n_words")
-    mixed = _mixed(circles, percent)
-    phrased = mixed.where(F.col("n_large") >= _fewest(n_words, percent))
-    recounted = _recounted(phrased, sequences, percent).withColumn("n_large", F.lit(0))
-    large = _in_large_circles(recounted.where(is_large), sequences, percent)
-    # To meet in a large circle is enough. In small ones keys add up, and blank sketches all pass.
-    large = large.withColumns({"n_keys": _needed(n_words, percent), "n_large": F.lit(0)})
-    blank = {"key": F.col("circle"), "kept": n_words} | dict.fromkeys(_BITMAP, F.lit(0))
-    small = mixed.union(recounted.select(*mixed.columns)).where(~is_large).withColumns(blank)
-    marked = settle(_contested(large.union(small.select(*large.columns))))
     once = F.expr("key = other_key AND (other_main OR group < other_group)")
-    met = marked.where("NOT main").join(_as_other(marked), once & _may_be_similar(percent))
-    needed = _needed(F.least("n_words", "other_n_words"), percent).alias("needed")
+    met = marked.where("NOT main").join(_as_other(marked), once & condition)
     # Which of two rows is in the largest group can differ from key to key.
-    ends = F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id")
+    ends = {"id": F.least("id", "other_id"), "other_id": F.greatest("id", "other_id")}
+    return met.withColumns(ends)
+
+
+def _pairs_in_small_circles(circles: DataFrame, percent: int) -> DataFrame:
+    """The ids of different groups whose shared keys add up to enough."""
+    rows = circles.selectExpr("circle AS key", "id", "group", "n_words", "n_keys", "n_large")
+    fewer, more = (each("n_words", "other_n_words") for each in (F.least, F.greatest))
+    met = _across_groups(settle(_contested(rows)), _is_enough(fewer, more, percent))
     n_shared = F.sum(F.least("n_keys", "other_n_keys")).alias("n_shared")
     n_large = F.max(F.least("n_large", "other_n_large")).alias("n_large")
-    counted = met.groupBy(*ends, needed).agg(n_shared, n_large)
+    pairs = met.groupBy("id", "other_id", _needed(fewer, percent).alias("needed"))
+    counted = pairs.agg(n_shared, n_large)
     enough = counted.where("n_shared + if(n_large < needed, n_large, 0) >= needed")
-    return settle(enough.select("id", "other_id"))
+    return enough.select("id", "other_id")
+
+
+def links_and_candidates(
+    circles: DataFrame, sequences: DataFrame, percent: int
+) -> tuple[DataFrame, DataFrame]:
+    """Pairs of ``id`` and ``other_id``: groups found to be connected, and ids still to compare.
+
+    Together they connect any two similar ids of ``circles`` that differ in ``group``. An id with
+    too few keys in large circles meets each partner in a small one too. It is not recounted; those
+    keys are taken to be shared instead.
+    """
+    is_large = F.col("n_sharers") > _SMALL_CIRCLE
+    mixed = _mixed(circles, percent)
+    phrased = mixed.where(F.col("n_large") >= _fewest(F.col("n_words"), percent))
+    recounted = _recounted(phrased, sequences, percent).withColumn("n_large", F.lit(0))
+    large, sketches = _in_large_circles(recounted.where(is_large), sequences, percent)
+    joined, rest = _searched(large, sketches, percent)
+
+    apart = settle(_contested(with_root(rest, "group", joined, "group"))).join(sketches, "id")
+    of_large = _across_groups(apart, _may_be_similar(percent)).select("id", "other_id")
+    small = mixed.union(recounted.select(*mixed.columns)).where(~is_large)
+    of_small = _pairs_in_small_circles(with_root(small, "group", joined, "group"), percent)
+    return joined.toDF("id", "other_id"), settle(of_large.union(of_small).distinct())

@@ -187,6 +187,37 @@ def test_lines_that_quote_one_passage_do_not_all_meet(spark, compared):
     assert sum(compared) < 3 * len(lines)
 
 
+def test_copies_far_from_their_leader_do_not_meet_the_whole_family(spark, compared):
+    chance = random.Random(10)
+    original = words(chance, 60)
+
+    def replaced(places: list[int]) -> list[str]:
+        return [words(chance, 1)[0] if at in places else word for at, word in enumerate(original)]
+
+    lines = [replaced([0]) for _ in range(100)]
+    # Each of these is as far from the first hundred as is allowed, and hardly near any other.
+    lines += [replaced([0, *chance.sample(range(1, 60), 11)]) for _ in range(1000)]
+    found = without_repeated_lines(table(spark, enumerate(map(" ".join, lines))))
+    assert_rows(found.where("n_removed_lines = 0"), [(0, " ".join(lines[0]), 0)])
+    assert sum(compared) < 3 * len(lines)
+
+
+def test_a_word_of_a_quoted_passage_does_not_stand_in_for_its_repeat(spark, compared):
+    chance = random.Random(11)
+    passage = words(chance, 60)
+    lines = [chance.sample(passage, 6) * 8 + passage for _ in range(100)]
+    links = [
+        (a, b)
+        for a, b in combinations(range(len(lines)), 2)
+        if len(set(lines[a][:6]) - set(lines[b][:6])) < 3
+        and edit_distance(lines[a], lines[b]) <= len(lines[a]) // 5
+    ]
+    staying = set(roots_of(range(len(lines)), links).values())
+    found = without_repeated_lines(table(spark, enumerate(map(" ".join, lines))))
+    assert {row.doc_id for row in found.where("n_removed_lines = 0").collect()} == staying
+    assert sum(compared) < 3 * len(lines)
+
+
 @pytest.mark.parametrize("n_listed", [3, 960])
 def test_a_crowded_circle_gets_rows_for_its_rarest_words_only(spark, monkeypatch, n_listed):
     monkeypatch.setattr(rare_ngrams, "_LISTED_WORDS", n_listed)
