@@ -135,12 +135,18 @@ def _n_lacking(left: Column, right: Column) -> Column:
 
 
 def _is_similar(left: Column, right: Column, lacking: Column, percent: int) -> Column:
-    """Each word that one line lacks takes an edit, even where two words are spelt alike."""
-    allowed = allowed_edits(F.greatest(F.size(left), F.size(right)), percent)
+    """Each word that one line lacks takes an edit, even where two words are spelt alike.
+
+    Words in the same place take none, and enough of them spare the edit distance.
+    """
+    longer = F.greatest(F.size(left), F.size(right))
+    allowed = allowed_edits(longer, percent)
+    in_place = F.size(F.filter(left, lambda word, place: word == F.get(right, place)))
     within = partial(is_within, spelt(left), spelt(right))
     # The cost grows with the bound, and a tight one settles most near copies however long they are.
     likely = F.least(allowed, 2 * lacking + 4)
-    return F.when(lacking <= allowed, within(likely) | ((likely < allowed) & within(allowed)))
+    by_distance = within(likely) | ((likely < allowed) & within(allowed))
+    return F.when(lacking <= allowed, (longer - in_place <= allowed) | by_distance)
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, keys: list[str], percent: int) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from holdfast.llm import line_dedup, rare_ngrams
@@ -146,6 +147,22 @@ def test_edit_similarity_alone_decides_what_goes(spark, match):
     )
 
 
+def test_words_that_keep_their_places_spare_the_edit_distance(spark, monkeypatch):
+    line = list(range(20))
+    near = [[*line[:9], 30, 31, 32, 33, *line[13:]], line[:16], [*line, *range(30, 35)]]
+    far = [[*line[:9], *range(30, 35), *line[14:]], line[:15], [*line, *[0] * 6], line[::-1]]
+    rows = list(enumerate([line, *near, line[1:], *far]))
+    lines = spark.createDataFrame(rows, "id long, words array<int>")
+    pairs = spark.range(1, len(rows)).selectExpr("0 AS first", "id")
+
+    def linked():
+        return line_dedup._verified(pairs, lines, ["id"], 80).select("other_id")
+
+    assert_rows(linked(), [(1,), (2,), (3,), (4,)])
+    monkeypatch.setattr(line_dedup, "is_within", lambda *_: F.lit(False))
+    assert_rows(linked(), [(1,), (2,), (3,)])
+
+
 def test_unlike_lines_with_one_fingerprint_stay_without_all_meeting(spark, monkeypatch):
     compared, verified = [], line_dedup._verified
 
