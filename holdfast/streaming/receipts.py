stream_daily_tier_spend: stream receipts through the tier lookup

Symptom: Tasks held nearly every receipt of their input in memory to look up tiers, and spilled when memory was short.
Evidence: The sums per member and day shrank 10.9 million rows to only 10.0 million before their shuffle, and were then shuffled again and sorted for the join.
Fix: Receipts and new shoppers stream through a hash join that holds only a task's share of the tiers, and are summed once, by day and tier.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 902 -> 807 s, shuffle 5.68 -> 4.90 GB, spill 0.13 -> 0.00 GB, read 8.51 -> 8.28 GB, longest task 15 -> 2 s, peak JVM execution memory of a task 604 -> 101 MB; at 6 GB of input CPU 6978 -> 5647 s, shuffle 56.01 -> 54.05 GB, spill 4.83 -> 0.00 GB, read 75.47 -> 75.20 GB, longest task 20 -> 3 s, peak JVM execution memory of a task 772 -> 185 MB; with hot keys, at 1 GB of input CPU 769 -> 812 s, shuffle 5.18 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 8.25 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 436 -> 101 MB.

@@ -50,6 +50,10 @@ class DailyTierSpend(StreamJob):
 
     A member's day enters a ledger with their first receipt of it, which makes the count of distinct
     shoppers a plain sum.
+
+    Few members shop twice a day, so sums per member and day would hold nearly every receipt in
+    memory. Rows stream through a hash join instead, which holds only a task's share of the tiers.
+    Adaptive execution splits the busiest account over several tasks.
     """
 
     _SHOPPER = schema_of(purchase_date=DATE, member_no=BIGINT)
@@ -71,16 +75,15 @@ class DailyTierSpend(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         receipts = self._receipts.new_receipts(batch, batch_id)
         shoppers = self._shoppers.admit(receipts.where(F.col("member_no").isNotNull()), batch_id)
-        member_days = (
+        tiers = tiers_near(self._members, batch).hint("shuffle_hash")
+        # A receipt always has a spend, so the rows without one are the shoppers.
+        is_visit = F.col("spend_cents").isNotNull()
+        tiered = (
             receipts.unionByName(shoppers, allowMissingColumns=True)
-            .groupBy(*self._SHOPPER.names)
-            .agg(
-                F.count("receipt_id").alias("visits"),
-                F.count_if(F.col("receipt_id").isNull()).alias("shoppers"),
-                F.sum("spend_cents").alias("spend_cents"),
-            )
+            .join(tiers, "member_no", "left")
+            .withColumn("visits", is_visit.cast("bigint"))
+            .withColumn("shoppers", (~is_visit).cast("bigint"))
         )
-        tiered = member_days.join(tiers_near(self._members, batch), "member_no", "left")
         self._days.commit(tiered.fillna(UNKNOWN_TIER, ["member_tier"]), batch_id)
 
     def result(self) -> DataFrame:

@@ -17,7 +17,8 @@ from holdfast.plans import (
     segmentation,
 )
 from holdfast.runtime import materialize
-from holdfast.streaming.receipts import CampaignConversions
+from holdfast.sources.batch_table import BatchTable
+from holdfast.streaming.receipts import CampaignConversions, DailyTierSpend
 from tests.support import LIKE_A_CLUSTER, assert_rows, physical_plan, settings
 
 # With these, adaptive execution treats a few hundred kilobytes as it would a few gigabytes.
@@ -142,6 +143,27 @@ def test_the_sales_of_a_hot_member_meet_their_offers_in_many_tasks(spark, tmp_pa
     assert len(found) == 150_000 and found[found.member_no == 0].task.nunique() > 8
 
 
+def test_receipts_meet_their_tiers_without_being_held_in_a_task(spark, tmp_path, monkeypatch):
+    committed, commit = [], BatchTable.commit
+
+    def recording_commit(table, rows, batch_id):
+        committed.append(rows)
+        commit(table, rows, batch_id)
+
+    monkeypatch.setattr(BatchTable, "commit", recording_commit)
+    times = dict.fromkeys(["bought_at", "received_at"], F.expr("TIMESTAMP_NTZ '2024-05-01'"))
+    numbers = dict.fromkeys(["receipt_id", "amount_cents"], F.col("id"))
+    tiers = spark.range(5_001).selectExpr("id AS member_no", "'Gold' AS member_tier")
+    job = DailyTierSpend(spark, str(tmp_path), tiers)
+    with settings(spark, SPLIT_EARLY):
+        job.store(hot_rows(spark).withColumns(numbers | times), 0)
+        committed[-1].collect()
+        plan = physical_plan(committed[-1])
+    assert not re.search(r"\bSort\b|\nKeys .*member_no", plan)
+    assert "skew=true" in plan
+    assert_rows(job.result().drop("purchase_date"), [("Gold", 150_000, 5_001, sum(range(150_000)))])
+
+
 def test_a_member_who_dominates_contacts_and_receipts_is_never_paired_up(spark, monkeypatch):
     plans = []
 

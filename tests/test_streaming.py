@@ -149,6 +149,28 @@ def test_a_folder_cannot_be_resumed_for_another_year(spark, inbox):
         streams.stream_member_profile(spark, inbox.path, inbox.output, date(2025, 1, 1))
 
 
+def test_daily_spend_counts_odd_and_repeated_receipts(spark, inbox):
+    noon, day = datetime(2025, 3, 1, 12), date(2025, 3, 1)
+    members = [made_up.member(1, member_tier="Gold"), made_up.member(2, member_tier=None)]
+    made_up.write_tables(Path(inbox.path), members_raw=members)
+
+    def days_after(*receipts):
+        rows = [(no, member_no, 1, at, cents, noon) for no, member_no, at, cents in receipts]
+        inbox.deliver("purchases", rows)
+        return streams.stream_daily_tier_spend(spark, inbox.path, inbox.output)
+
+    assert_rows(days_after(), [])
+    assert_rows(days_after((1, None, noon, None)), [(day, "Unknown", 1, 0, 0)])
+    assert_rows(
+        days_after((2, 1, noon, 500), (2, 1, noon, 500), (3, 2, noon, None), (4, 1, None, 900)),
+        [(day, "Gold", 1, 1, 500), (day, "Unknown", 2, 1, 0)],
+    )
+    assert_rows(
+        days_after((2, 1, noon, 500), (5, 1, noon, -200), (6, 3, noon, 70)),
+        [(day, "Gold", 2, 1, 300), (day, "Unknown", 3, 2, 70)],
+    )
+
+
 def test_late_receipts_split_and_withdraw_a_lapse(spark, inbox):
     def lapses_after(*months):
         moments = [datetime(2025, month, 1) for month in months]
