@@ -1,10 +1,10 @@
 """Taking deliveries in: member exports and till receipts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime, timedelta
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import store_time
@@ -16,7 +16,7 @@ from holdfast.schemas import BIGINT, DATE, MEMBERS, schema_of
 from holdfast.sources import files
 from holdfast.sources.batch_table import BatchTable, Ledger
 from holdfast.sources.csv_tables import read_export_lines, store_report
-from holdfast.sources.receipt_ledger import ReceiptLedger
+from holdfast.sources.receipt_ledger import ReceiptLedger, arrival_fortnight
 from holdfast.sources.tables import (
     FILE_LISTING,
     list_files,
@@ -128,11 +128,16 @@ class ActivityStore:
         progress = files.read_json(self._spark, self._progress_path)
         return progress and datetime.fromisoformat(progress["loaded_until"])
 
-    def load(self, purchases: DataFrame, until: datetime) -> None:
-        """Add the receipts received up to ``until`` that have not been loaded yet."""
+    def load(
+        self, purchases: DataFrame, until: datetime, fortnights: Collection[int] | None = None
+    ) -> None:
+        """Add the receipts received up to ``until`` that have not been loaded yet.
+
+        Naming all the ``fortnights`` in which they arrived saves a pass over them.
+        """
         batch_id = self._ledger.next_batch_id()
         due = purchases.where(F.col("received_at") <= store_time(until))
-        self._ledger.new_receipts(due, batch_id)
+        self._ledger.new_receipts(due, batch_id, fortnights)
         admitted = self._ledger.admitted_since(self.months.next_batch_id())
         self.months.commit(receipts.monthly_activity(admitted), batch_id)
         furthest = max(until, self.loaded_until() or until)
@@ -145,15 +150,33 @@ class ActivityStore:
         """
         new_files = purchase_files.join(self._done_files.read(), FILE_LISTING.names, "anti")
         with cached(read_files(new_files, "purchases").drop("store_no")) as purchases:
-            first, last = purchases.agg(F.min("received_at"), F.max("received_at")).first()
-            if first is None:
+            arrivals = _arrivals(purchases)
+            if not arrivals:
                 return
+            first, last = min(row.first for row in arrivals), max(row.last for row in arrivals)
             cuts = [first + (last - first) * batch // batches for batch in range(1, batches + 1)]
             for since, until in pairwise([first - _MICROSECOND, *cuts]):
-                self.load(purchases.where(F.col("received_at") > store_time(since)), until)
+                fortnights = {
+                    row.fortnight
+                    for row in arrivals
+                    if row.is_dated and row.last > since and row.first <= until
+                }
+                pending = purchases.where(F.col("received_at") > store_time(since))
+                self.load(pending, until, fortnights)
         self._done_files.commit(new_files)
 
 
+def _arrivals(purchases: DataFrame) -> list[Row]:
+    """Each fortnight's first and last arrival, apart for undated receipts, which no ledger gets."""
+    is_dated = F.col("bought_at").isNotNull()
+    return (
+        purchases.where(F.col("received_at").isNotNull())
+        .groupBy(arrival_fortnight().alias("fortnight"), is_dated.alias("is_dated"))
+        .agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+        .collect()
+    )
+
+
 def _lines(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
     if csv_dir:
         files.require(spark, csv_dir)

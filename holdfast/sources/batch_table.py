@@ -5,7 +5,7 @@ all folders that make up the table from then on. A job that stops halfway theref
 previous table readable, and a batch that is sent again is ignored. Committed folders never change.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +27,7 @@ _PARTITION = "part"
 _FOLD_RATIO = 2
 
 Merge = Callable[[DataFrame], DataFrame]
+Near = DataFrame | Collection[int]
 
 
 class _Folder(NamedTuple):
@@ -72,10 +73,11 @@ class BatchTable:
         last_id = self.last_batch_id()
         return 0 if last_id is None else last_id + 1
 
-    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, near: Near | None = None) -> DataFrame:
         """The table as it stands, or as it stood before the given batch.
 
-        With ``near``, only the partitions that those rows would fall into are read.
+        With ``near``, only the partitions that those rows would fall into are read. Finding them
+        takes a pass over the rows, which a caller saves by giving their ``partition`` values.
         """
         live = self._live(before)
         rows = self._scan(live, near)
@@ -136,12 +138,14 @@ class BatchTable:
             partitions = sorted(int(name.partition("=")[2]) for name in names if "=" in name)
         return _Folder(batch_id, files.size_in_bytes(self._spark, path), partitions)
 
-    def _scan(self, folders: list[_Folder], near: DataFrame | None = None) -> DataFrame:
+    def _scan(self, folders: list[_Folder], near: Near | None = None) -> DataFrame:
         paths = [self._path_of(folder.batch_id) for folder in folders]
         if paths and self._partition is not None:
             wanted = range(MAX_PARTITIONS)
-            if near is not None:
+            if isinstance(near, DataFrame):
                 wanted = {row[0] for row in near.select(self._partition).distinct().collect()}
+            elif near is not None:
+                wanted = {number % MAX_PARTITIONS for number in near}
             paths = [
                 files.join(path, f"{_PARTITION}={number}")
                 for path, folder in zip(paths, folders, strict=True)
@@ -180,9 +184,15 @@ class Ledger(BatchTable):
         self._columns = schema.names
         self._keys = list(keys)
 
-    def admit(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows with new keys and return them. A replay returns the same rows again."""
-        known = self.read(before=batch_id, near=rows).select(*self._keys)
+    def admit(
+        self, rows: DataFrame, batch_id: int, partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        """Store the rows with new keys and return them. A replay returns the same rows again.
+
+        ``partitions`` are all the ``partition`` values of the rows, if the caller has them already.
+        """
+        near = rows if partitions is None else partitions
+        known = self.read(before=batch_id, near=near).select(*self._keys)
         new = rows.select(*self._columns).distinct().join(known, self._keys, "anti")
         self.commit(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         return self.admitted_since(batch_id).where(F.col("batch_id") == batch_id).drop("batch_id")

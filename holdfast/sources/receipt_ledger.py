@@ -1,6 +1,8 @@
 """The receipts that a job has counted, so that it counts none again however late a copy comes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from holdfast.functions.dates import day_block
 from holdfast.operators.receipts import dated_receipts
@@ -19,13 +21,20 @@ _RECEIPT = schema_of(
 )
 
 
+def arrival_fortnight() -> Column:
+    """The number of the fortnight under which the ledger keeps a receipt."""
+    return day_block("received_at", PARTITION_DAYS)
+
+
 class ReceiptLedger(Ledger):
     """Copies share their time of arrival, so a batch is checked only against those fortnights."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        arrival = day_block("received_at", PARTITION_DAYS)
+        arrival = arrival_fortnight()
         super().__init__(spark, files.join(folder, "receipts"), _RECEIPT, ["receipt_id"], arrival)
 
-    def new_receipts(self, purchases: DataFrame, batch_id: int) -> DataFrame:
+    def new_receipts(
+        self, purchases: DataFrame, batch_id: int, fortnights: Collection[int] | None = None
+    ) -> DataFrame:
         """Admit a batch of purchases, and return its dated receipts that no earlier batch had."""
-        return self.admit(dated_receipts(purchases, "received_at"), batch_id)
+        return self.admit(dated_receipts(purchases, "received_at"), batch_id, fortnights)

@@ -2,13 +2,14 @@
 
 import io
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
@@ -84,6 +85,25 @@ def read_report(folder: Path | str, name: str) -> pd.DataFrame:
     return pd.read_csv(path)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans of all rows that are collected, counted or written during a block."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action: Callable) -> Callable:
+        def record(rows: DataFrame) -> object:
+            plans.append(physical_plan(rows))
+            return action(rows)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "collect", recording(frame.collect))
+        patch.setattr(frame, "count", recording(frame.count))
+        patch.setattr(frame, "write", property(recording(frame.write.fget)))
+        yield plans
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The text of the plan that Spark would run."""
     with redirect_stdout(io.StringIO()) as text:

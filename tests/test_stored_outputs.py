@@ -24,7 +24,7 @@ from holdfast.plans import (
 from holdfast.sources.batch_table import BatchTable
 from holdfast.sources.tables import read_table
 from tests import made_up
-from tests.support import assert_matches_sql, assert_rows, in_duckdb, read_report
+from tests.support import assert_matches_sql, assert_rows, executed_plans, in_duckdb, read_report
 
 
 def stored_rows(folder):
@@ -213,6 +213,31 @@ def test_activity_loading_does_not_reopen_loaded_files(spark, messy_dir, tmp_pat
     assert_matches_sql(caught_up, intake_sql.INCREMENTAL_MEMBER_ACTIVITY, messy_dir)
 
 
+def test_activity_loading_passes_over_a_delivery_once_and_once_per_batch(spark, messy_dir):
+    with executed_plans(spark) as plans:
+        months = intake.incremental_member_activity(spark, messy_dir, batches=4)
+    assert sum("InMemoryTableScan" in plan for plan in plans) == 1 + 4
+    assert_matches_sql(months, intake_sql.INCREMENTAL_MEMBER_ACTIVITY, messy_dir)
+
+
+def test_activity_loading_counts_odd_and_repeated_receipts(spark, tmp_path):
+    out, march = str(tmp_path / "out"), datetime(2024, 3, 1)
+    long_ago, far_ahead = datetime(1960, 1, 1), datetime(2200, 1, 1)
+
+    def visits_after(name, *receipts):
+        rows = [(no, member_no, 1, at, None, received) for no, member_no, at, received in receipts]
+        made_up.write_rows(tmp_path / "purchases.parquet" / f"{name}.parquet", "purchases", rows)
+        months = intake.incremental_member_activity(spark, str(tmp_path), out)
+        return [(row.member_no, row.visits, row.spend_cents) for row in months.collect()]
+
+    assert visits_after("empty") == visits_after("never received", (1, 1, march, None)) == []
+    resent = [(2, 1, march, march), (2, 1, march, march.replace(hour=9))]
+    assert visits_after("resent", *resent, (3, None, march, march)) == [(1, 1, 0)]
+    odd = [(4, 1, march, long_ago), (5, 1, march, far_ahead), (6, 1, None, datetime(2201, 1, 1))]
+    assert visits_after("odd", *odd, *odd) == visits_after("again", *odd, *resent) == [(1, 3, 0)]
+    assert intake.ActivityStore(spark, out).loaded_until() == datetime(2201, 1, 1)
+
+
 def test_dashboard_files_are_ordered_and_hold_no_row_numbers(spark, messy_dir, tmp_path):
     for _ in range(2):
         dashboard.export_dashboard(spark, messy_dir, str(tmp_path))
