stream_campaign_conversions: read each micro-batch fewer times

Symptom: A micro-batch was scanned up to seven times, and when offers came with it, its new sales were read back from their ledger twice.
Evidence: Each of four ledger lookups made its own pass to find its blocks, a count made another, and new sales entered both joins. Three deliveries of both sides, 0.01 GB in all, took 59 stages and read 1.68 million rows in a local session.
Fix: One pass finds the blocks of both sides and replaces the count. New sales meet all offers, and new offers meet only earlier sales.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 562 -> 609 s, shuffle 4.10 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 11.83 -> 9.37 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3861 -> 3849 s, shuffle 42.97 -> 42.97 GB, spill 1.26 -> 1.26 GB, read 113.98 -> 65.19 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 617 -> 655 s, shuffle 4.01 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 11.82 -> 9.36 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -73,6 +73,10 @@ class BatchTable:
         last_id = self.last_batch_id()
         return 0 if last_id is None else last_id + 1
 
+    def partitions(self) -> set[int]:
+        """The partitions that hold rows, found without opening any."""
+        return {number for folder in self._live() for number in folder.partitions}
+
     def read(self, before: int | None = None, near: Near | None = None) -> DataFrame:
         """The table as it stands, or as it stood before the given batch.
 
@@ -197,7 +201,10 @@ class Ledger(BatchTable):
         self.commit(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         return self.admitted_since(batch_id).where(F.col("batch_id") == batch_id).drop("batch_id")
 
-    def admitted_since(self, batch_id: int) -> DataFrame:
-        """The rows of this and later batches, without opening older folders."""
+    def admitted_since(self, batch_id: int, near: Near | None = None) -> DataFrame:
+        """The rows of this and later batches, without opening older folders.
+
+        ``near`` picks partitions as it does for ``read``.
+        """
         recent = [folder for folder in self._live() if folder.batch_id >= batch_id]
-        return self._scan(recent).where(F.col("batch_id") >= batch_id)
+        return self._scan(recent, near).where(F.col("batch_id") >= batch_id)

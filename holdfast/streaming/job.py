@@ -36,6 +36,9 @@ class StreamJob(ABC):
     hold that batch ignore it, so nothing is lost or counted twice.
     """
 
+    # A job whose ``changes`` keep no Spark state saves a pass over each batch by saying so.
+    _KEEPS_STATE = True
+
     def __init__(self, spark: SparkSession, folder: str, **settings: object) -> None:
         """``settings`` are those that shape the stored state; a folder never changes them."""
         self._spark = spark
@@ -98,7 +101,8 @@ class StreamJob(ABC):
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # State is committed by evaluating the batch, so do that even if every table skips it.
-            batch.count()
+            if self._KEEPS_STATE:
+                batch.count()
             self.store(batch, batch_id)
 
 

@@ -141,6 +141,7 @@ class CampaignConversions(StreamJob):
     splits the busiest account over as many tasks as it needs.
     """
 
+    _KEEPS_STATE = False
     _SALE = schema_of(
         receipt_id=BIGINT, member_no=BIGINT, bought_at=STORE_TIME, amount_cents=BIGINT
     )
@@ -171,16 +172,23 @@ class CampaignConversions(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         offers, sales = (batch.dropna(subset=key) for key in ("contact_id", "receipt_id"))
-        window = days(self._window_days)
-        earlier = F.explode(F.array(F.col("bought_at") - window, "bought_at")).alias("sent_at")
-        later = F.explode(F.array("sent_at", F.col("sent_at") + window)).alias("bought_at")
-        new_offers = self._contacts.admit(offers, batch_id)
-        new_sales = self._sales.admit(sales, batch_id)
-        old_offers = self._contacts.read(before=batch_id, near=sales.select(earlier))
-        all_sales = self._sales.read(near=offers.select(later))
-        pairs = self.matches(new_offers, all_sales).union(self.matches(old_offers, new_sales))
+        sent, bought = self._blocks_of(batch)
+        new_offers = self._contacts.admit(offers, batch_id, sent)
+        self._sales.admit(sales, batch_id, bought)
+        # Sales far outnumber offers, so each sale enters just one of the two joins.
+        all_offers = self._contacts.read(near=_widened(bought, -1))
+        new_sales = self._sales.admitted_since(batch_id, _widened(self._contacts.partitions(), +1))
+        old_sales = self._sales.read(before=batch_id, near=_widened(sent, +1))
+        pairs = self.matches(all_offers, new_sales).union(self.matches(new_offers, old_sales))
         self._pairs.commit(pairs, batch_id)
 
+    def _blocks_of(self, batch: DataFrame) -> tuple[set[int], set[int]]:
+        """The blocks of a batch's offers and those of its sales, from one pass over it."""
+        blocks = [day_block(moment, self._window_days) for moment in ("sent_at", "bought_at")]
+        keyed = batch.dropna(how="all", subset=["contact_id", "receipt_id"])
+        found = keyed.select(*blocks).distinct().collect()
+        return {sent for sent, _ in found} - {None}, {bought for _, bought in found} - {None}
+
     def matches(self, offers: DataFrame, sales: DataFrame) -> DataFrame:
         """Pair distinct contacts with the distinct sales in their windows."""
         length = self._window_days
@@ -196,3 +204,8 @@ class CampaignConversions(StreamJob):
 
     def result(self) -> DataFrame:
         return self._pairs.read()
+
+
+def _widened(blocks: set[int], step: int) -> set[int]:
+    """The blocks with their neighbours on one side, which is as far as a window reaches."""
+    return blocks | {block + step for block in blocks}

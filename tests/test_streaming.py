@@ -1,7 +1,7 @@
 """Streams give the same tables for any order and batching of arrival, and across stops."""
 
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +17,7 @@ from holdfast.sources.tables import stream_table
 from holdfast.streaming.member_lines import CsvIntake, RecordScoring
 from holdfast.streaming.receipts import MemberProfiles
 from tests import made_up
-from tests.support import assert_matches_sql, assert_rows, in_duckdb, pairwise_auc
+from tests.support import assert_matches_sql, assert_rows, executed_plans, in_duckdb, pairwise_auc
 
 STREAMED_TABLES = {
     "stream_member_profile": ["purchases"],
@@ -171,6 +171,54 @@ def test_daily_spend_counts_odd_and_repeated_receipts(spark, inbox):
     )
 
 
+def test_conversions_read_a_new_sale_once_and_only_near_an_offer(spark, inbox, monkeypatch):
+    scan, opened = BatchTable._scan, []
+
+    def recording_scan(table, folders, near=None):
+        rows = scan(table, folders, near)
+        if near is not None:
+            opened.extend(path for path in rows.inputFiles() if "sales/batch_1" in path)
+        return rows
+
+    monkeypatch.setattr(BatchTable, "_scan", recording_scan)
+    for number in (1, 2):
+        inbox.deliver("campaign_contacts", [(number, *one_row("campaign_contacts", 4)[1:])])
+        sales = [(number * place, *one_row("purchases", place)[1:]) for place in (4, 9)]
+        inbox.deliver("purchases", sales)
+        with executed_plans(spark) as plans:
+            result = streams.stream_campaign_conversions(spark, inbox.path, inbox.output)
+    assert sum("InMemoryTableScan" in plan for plan in plans) == 3
+    assert plans[-1].count("sales/batch_1") == len(opened) == 1
+    assert_rows(result[["contact_id", "receipt_id"]], [(1, 4), (1, 8), (2, 4), (2, 8)])
+
+
+def test_conversions_pair_odd_and_repeated_rows_whichever_side_comes_first(spark, inbox):
+    # Block numbers are negative in 1960, and the block around the start of 1970 is twice as long.
+    sent = dict(enumerate([datetime(1960, 5, 1), datetime(1969, 12, 18), datetime(1970, 1, 14)]))
+    window, tick = timedelta(days=14), timedelta(microseconds=1)
+
+    def offers(first_id):
+        return [(first_id + no, no, "vip", at, 0) for no, at in sent.items()]
+
+    def sales(first_id, delay, cents=100):
+        return [(first_id + no, no, 1, at + delay, cents, at) for no, at in sent.items()]
+
+    def pairs_after(contacts, purchases):
+        inbox.deliver("campaign_contacts", contacts)
+        inbox.deliver("purchases", purchases)
+        pairs = streams.stream_campaign_conversions(spark, inbox.path, inbox.output)
+        return pairs[["contact_id", "receipt_id", "amount_cents"]]
+
+    unusable = [(40, None, 1, sent[0], 100, sent[0]), (41, 0, 1, None, 100, sent[0])]
+    first_sales = sales(10, window - tick) * 2 + sales(20, window) + sales(30, tick, None)
+    assert_rows(pairs_after([], first_sales + unusable), [])
+    unsent = [(None, 0, "vip", sent[0], 0), (9, 0, "vip", None, 0)]
+    expected = [(no, 10 + no, 100) for no in sent]
+    assert_rows(pairs_after(offers(0) * 2 + unsent, sales(10, window - tick, 999)), expected)
+    expected += [(no, 50 + no, 100) for no in sent]
+    assert_rows(pairs_after(offers(0), sales(50, window - tick)), expected)
+
+
 def test_late_receipts_split_and_withdraw_a_lapse(spark, inbox):
     def lapses_after(*months):
         moments = [datetime(2025, month, 1) for month in months]
