stream_daily_tier_spend: catch up in small tasks

Symptom: With Spark's default task sizes, dropping copies and writing the two ledgers still spilled when memory was short.
Evidence: On 0.13 GB in a local session with a 1400 MB heap, those stages spilled 242 MB, since rows take five to ten times their compressed size in memory.
Fix: While the job catches up, file splits and adaptive partitions default to 8 MB, so more data makes more tasks. Sizes that the session sets are kept.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 902 -> 807 s, shuffle 5.68 -> 4.90 GB, spill 0.13 -> 0.00 GB, read 8.51 -> 8.28 GB, longest task 15 -> 2 s, peak JVM execution memory of a task 604 -> 101 MB; at 6 GB of input CPU 6978 -> 5647 s, shuffle 56.01 -> 54.05 GB, spill 4.83 -> 0.00 GB, read 75.47 -> 75.20 GB, longest task 20 -> 3 s, peak JVM execution memory of a task 772 -> 185 MB; with hot keys, at 1 GB of input CPU 769 -> 812 s, shuffle 5.18 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 8.25 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 436 -> 101 MB.

@@ -73,9 +73,14 @@ class StreamJob(ABC):
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
-        self.start(*streams).awaitTermination()
+        with _session_defaults(self._spark, self._task_options()):
+            self.start(*streams).awaitTermination()
         return self.result()
 
+    def _task_options(self) -> dict[str, str]:
+        """Options that size the tasks while the job catches up, unless the session sets them."""
+        return {}
+
     def _table(
         self,
         name: str,

@@ -16,6 +16,9 @@ from holdfast.streaming.job import StreamJob, newest_by, summed_by, tiers_near
 
 UNKNOWN_TIER = "Unknown"
 
+# Receipts and shoppers take five to ten times their compressed size in a task's memory.
+_BYTES_PER_TASK = 8 * 2**20
+
 
 class MemberProfiles(StreamJob):
     """Each member's recency, frequency, spend and visit band over the year before ``as_of``.
@@ -89,6 +92,13 @@ class DailyTierSpend(StreamJob):
     def result(self) -> DataFrame:
         return self._days.read()
 
+    def _task_options(self) -> dict[str, str]:
+        """Both ledgers hold all rows of a task in memory, so a larger batch gets more tasks."""
+        return {
+            "spark.sql.files.maxPartitionBytes": str(_BYTES_PER_TASK),
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_BYTES_PER_TASK),
+        }
+
 
 class LapseAlerts(StreamJob):
     """Every absence of more than ``lapse_days`` before ``as_of``, and the return that ended it.

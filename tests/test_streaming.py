@@ -15,7 +15,7 @@ from holdfast.plans.modelling_sql import FEATURE_MATRIX
 from holdfast.sources.batch_table import BatchTable
 from holdfast.sources.tables import stream_table
 from holdfast.streaming.member_lines import CsvIntake, RecordScoring
-from holdfast.streaming.receipts import MemberProfiles
+from holdfast.streaming.receipts import DailyTierSpend, MemberProfiles
 from tests import made_up
 from tests.support import assert_matches_sql, assert_rows, executed_plans, in_duckdb, pairwise_auc
 
@@ -171,6 +171,26 @@ def test_daily_spend_counts_odd_and_repeated_receipts(spark, inbox):
     )
 
 
+def test_daily_spend_runs_in_small_tasks_and_restores_the_session(spark, inbox, monkeypatch):
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    session, used = spark.newSession(), []
+
+    def record_options(job, batch, batch_id):
+        used.append([int(session.conf.get(name)) for name in names])
+        assert [int(batch.sparkSession.conf.get(name)) for name in names] == used[-1]
+
+    monkeypatch.setattr(DailyTierSpend, "store", record_options)
+    inbox.deliver_third("purchases", 0)
+    streams.stream_daily_tier_spend(session, inbox.path, inbox.output)
+    assert used[0] == [8 * 2**20, 8 * 2**20]
+    assert [session.conf.get(name, None) for name in names] == [None, None]
+
+    session.conf.set(names[0], 2**30)
+    inbox.deliver_third("purchases", 1)
+    streams.stream_daily_tier_spend(session, inbox.path, inbox.output)
+    assert used[1] == [2**30, 8 * 2**20]
+
+
 def test_conversions_read_a_new_sale_once_and_only_near_an_offer(spark, inbox, monkeypatch):
     scan, opened = BatchTable._scan, []
 
